@@ -26,10 +26,14 @@ def running_totals(
 ) -> DataFrame:
     """For each amount, add its sum through this row (``name``) and over the group (``name_total``).
 
-    ``bucket`` must never decrease along ``order`` within a group, and must have a bounded number of
-    values. Without one, balanced buckets are found by range partitioning, at the cost of a shuffle.
+    ``bucket`` must never be null nor decrease along ``order`` within a group, and must have a bounded
+    number of values. Without one, balanced buckets are found by range partitioning, which costs a shuffle.
     """
-    rows = _range_buckets(df, groups, order) if bucket is None else df.withColumn("_bucket", bucket)
+    if bucket is None:
+        rows = _range_buckets(df, groups, order)
+    else:
+        # For a nullable join key Spark would push a null check, and all that computes the key, into the scan.
+        rows = df.withColumn("_bucket", F.coalesce(bucket, F.lit(0)))
     rows = rows.withColumn("_peers", group_key(groups))
     cell = ["_bucket", "_peers"]
 

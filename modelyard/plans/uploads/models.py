@@ -90,7 +90,7 @@ def evaluate_new_uploads(
     )
     missing = pin(wanted.join(history.recorded(wanted.schema), identity, "left_anti"))
     unfinished = replace(uploads, headers=uploads.headers.join(missing, "file_id", "left_semi"))
-    scored = with_malignancy(usable(materialize(uploaded_tumors(unfinished))), models)
+    scored = with_malignancy(usable(uploaded_tumors(unfinished)), models)
     measured = malignancy_curve(scored, identity).summary()
     return history.append(grade(measured.join(missing, identity, "left_semi"), thresholds))
 

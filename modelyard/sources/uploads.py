@@ -103,11 +103,9 @@ class Uploads:
             "line_no",
             *(f"get(fields, places[{place}]) AS {quoted(name)}" for place, name in enumerate(columns)),
         )
-        return texts.selectExpr(
-            "file_id",
-            "line_no",
-            *(f"{typed_sql(quoted(name), data_type)} AS {quoted(name)}" for name, data_type in columns.items()),
-        )
+        typed = ", ".join(f"{typed_sql(quoted(name), kind)} AS {quoted(name)}" for name, kind in columns.items())
+        # Filters are not pushed through a generator. If they were, they would parse each field again.
+        return texts.selectExpr("file_id", "line_no", f"inline(array(struct({typed})))")
 
     def columns(self) -> DataFrame:
         """One row per header field: ``file_id``, ``column_no`` from 1 and ``column_name``."""

@@ -38,7 +38,7 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         for path in Path(data_dir).glob("*.parquet"):
             files = f"{path}/*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def assert_matches_sql(df: DataFrame, data_dir: str, statement: str) -> None:
