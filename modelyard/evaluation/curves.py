@@ -49,12 +49,13 @@ class ScoreCurve:
         Scores are probabilities and are rounded to ``decimals``, which bounds the length of the curve.
         With ``decimals=None`` they may be any numbers and are used as they are.
         """
+        score = F.nanvl(score, F.lit(None))
         threshold = score if decimals is None else round_probability(score, decimals)
         tallies = (
             df.select(*map(quoted, groups), threshold.alias("threshold"), is_positive.alias("_positive"))
             .groupBy(*map(quoted, groups), "threshold")
             .agg(F.expr("count_if(_positive) AS positives"), F.expr("count_if(NOT _positive) AS negatives"))
-            .where("if(isnull(threshold) OR isnan(threshold), 0, positives + negatives) > 0")
+            .where("if(isnull(threshold), 0, positives + negatives) > 0")
         )
         amounts = {"point_no": F.lit(1), "true_positives": F.col("positives"), "false_positives": F.col("negatives")}
         bucket = None if decimals is None else falling_bucket("threshold")

@@ -20,7 +20,7 @@ from modelyard.features.signature import Signature
 from modelyard.functions.matrices import map_matrix
 from modelyard.functions.numbers import finite_sql
 from modelyard.functions.sql_text import double_sql, quoted, text_sql
-from modelyard.operators.cleaning import without_columns
+from modelyard.operators.cleaning import name_positions, without_columns
 from modelyard.operators.moments import column_moments, comoments
 
 
@@ -119,8 +119,8 @@ class Preparation:
 
     def as_columns(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The columns in ``keep``, followed by one named column per feature."""
-        entries = (f"_vector[{place}] AS {quoted(name)}" for place, name in enumerate(self.names))
-        return self.transform(df, "_vector").selectExpr(*map(quoted, keep), *entries)
+        vectors = self.transform(df, "_vector").select(*map(quoted, keep), "_vector")
+        return name_positions(vectors, "_vector", self.names)
 
     def fill(self, df: DataFrame) -> DataFrame:
         """Only fill the inputs' missing values, in place. Numbers become doubles."""

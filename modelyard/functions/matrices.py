@@ -16,15 +16,17 @@ def to_matrix(arrays: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return pc.list_flatten(arrays).to_numpy(zero_copy_only=False).reshape(len(arrays), width)
 
 
-def map_matrix(arrays: Column, width: int, function: Callable[[np.ndarray], np.ndarray]) -> Column:
-    """Apply a function from matrix to matrix of doubles, row for row, to a column of arrays."""
+def map_matrix(
+    arrays: Column, width: int, function: Callable[[np.ndarray], np.ndarray], element_type: str = "double"
+) -> Column:
+    """Apply a function from matrix to matrix, row for row, to a column of arrays."""
 
     def apply(batch: pa.Array) -> pa.Array:
         result = function(to_matrix(batch, width))
         offsets = np.arange(len(result) + 1, dtype=np.int32) * result.shape[1]
         return pa.ListArray.from_arrays(offsets, result.ravel())
 
-    return F.arrow_udf(apply, "array<double>")(arrays)
+    return F.arrow_udf(apply, f"array<{element_type}>")(arrays)
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:

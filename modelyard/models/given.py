@@ -122,7 +122,7 @@ class Stages:
     def add(self, expressions: Mapping[str, str]) -> dict[str, str]:
         """Compute the expressions, and return for each key the column that holds its value."""
         new = [text for text in dict.fromkeys(expressions.values()) if text not in self._names]
-        self._names |= {text: f"_stage{len(self._names) + place}" for place, text in enumerate(new)}
+        self._names |= {text: f"_stage{len(self.df.columns) + place}" for place, text in enumerate(new)}
         if new:
             self.df = self.df.selectExpr("*", *(f"{text} AS {self._names[text]}" for text in new))
         return {key: self._names[text] for key, text in expressions.items()}

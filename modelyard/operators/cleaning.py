@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -39,6 +39,13 @@ def stringify_all(df: DataFrame) -> DataFrame:
     return df.selectExpr(*(f"string({name}) AS {name}" for name in map(quoted, df.columns)))
 
 
+def name_positions(df: DataFrame, values: str, names: Sequence[str]) -> DataFrame:
+    """Replace the array column ``values`` by one named column per position; null beyond a short array."""
+    others = (quoted(name) for name in df.columns if name != values)
+    named = (f"get({quoted(values)}, {place}) AS {quoted(name)}" for place, name in enumerate(names))
+    return df.selectExpr(*others, *named)
+
+
 def column_range(df: DataFrame, first: str | int, last: str | int) -> list[str]:
     """The names of the columns from ``first`` through ``last``, each a name or a position from 0."""
     names = df.columns

@@ -9,6 +9,7 @@ from modelyard.features.preparation import fit_dummy_coded
 from modelyard.models.classifier import Classifier, train
 from modelyard.models.learners import RandomForest
 from modelyard.models.lifecycle import Release, release
+from modelyard.models.proximity import nearest_by_proximity
 from modelyard.models.store import ModelStore, SavedVersion
 from modelyard.models.tuning import Bootstrap, CrossValidation, Tuning, grid, tune
 from modelyard.operators.bounded import local_table
@@ -96,3 +97,29 @@ def new_brake_event_classification(spark: SparkSession, data_dir: str, store_dir
     """Save a forest fitted on history, then load it to classify each new event."""
     store = ModelStore(spark, store_dir)
     return classify_events(new_events(spark, data_dir), store, save_driver_forest(spark, data_dir, store).version)
+
+
+def forest_proximity_neighbours(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
+    """For each new event, the five past events that the forest treats most alike, which explain its class.
+
+    Neighbours are ranked by the trees in which they share the event's leaf, ties by id. An invalid event
+    cannot be placed in the forest and gets one row without a neighbour.
+    """
+    history = valid_history(spark, data_dir)
+    events = new_events(spark, data_dir).withColumn("is_valid", is_valid(INPUT_RULES))
+    nearest = nearest_by_proximity(
+        fit_driver_forest(history), events.where("is_valid"), "event_id", history, ["event_id", "driver_type"], count
+    )
+    return (
+        events.select("event_id", "is_valid")
+        .join(nearest, "event_id", "left")
+        .selectExpr(
+            "event_id",
+            "is_valid",
+            "place",
+            "neighbour.event_id AS neighbour_id",
+            "neighbour.driver_type AS neighbour_type",
+            "shared_trees",
+            "proximity",
+        )
+    )

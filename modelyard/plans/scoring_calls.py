@@ -49,6 +49,7 @@ WITH {REQUESTS},
          FROM sent
          UNION ALL
          SELECT *, 'unknown' FROM (SELECT model_name, unnest(json_keys(record)) AS field_name FROM request_records)
+         SEMI JOIN (SELECT model_name FROM expected) USING (model_name)
          ANTI JOIN expected USING (model_name, field_name))
 SELECT *, count(*) AS record_count FROM findings WHERE problem IS NOT NULL GROUP BY ALL
 """

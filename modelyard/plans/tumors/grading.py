@@ -51,11 +51,12 @@ def logit_model_grading(
 
 LOGIT_MODEL_GRADING_SQL = f"""
 WITH {_POINTS},
-     strips AS (SELECT model_version, b,
+     strips AS (SELECT model_version,
                        (tp - lag(tp, 1, 0) OVER w) / m * (tp / (tp + fp) + lag(tp / (tp + fp), 1, 1) OVER w) / 2 AS area
                 FROM points WHERE m > 0 AND b > 0 WINDOW w AS (PARTITION BY model_version ORDER BY point_no))
-SELECT *, {graded("area_under_roc")} AS performance
-FROM ({roc_areas("scores", "model_version")})
+SELECT * REPLACE (coalesce(row_count, 0) AS row_count), {graded("area_under_roc")} AS performance
+FROM (SELECT DISTINCT model_version FROM model_weights WHERE model_name = 'tumor_logit')
+LEFT JOIN ({roc_areas("scores", "model_version")}) USING (model_version)
 LEFT JOIN (SELECT model_version, sum(area) AS area_under_pr FROM strips GROUP BY ALL) USING (model_version)
 """
 

@@ -47,8 +47,7 @@ def refine_uploads(spark: SparkSession, source: str, output: str | None = None,
     ``source`` is an error, and so is an existing ``output`` unless ``overwrite`` is set.
     """
     complete, incomplete = read_uploads(spark, source).refuse(lacks(list(RENAMES)))
-    refined, _ = complete.renamed(RENAMES).refuse(repeats_a_name())
-    ambiguous = complete.renamed(RENAMES).headers.select("file_id", repeats_a_name().alias("reason")).dropna()
+    refined, ambiguous = complete.renamed(RENAMES).refuse(repeats_a_name())
     if output is not None:
         refined.write(output, overwrite)
     return Outcome(refined.table(dict.fromkeys(TUMOR_COLUMNS, "string")), incomplete.unionByName(ambiguous)).logged()

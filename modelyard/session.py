@@ -5,9 +5,14 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# By default Spark does not cut files into smaller pieces than this.
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
 
 RECOMMENDED_SETTINGS = {
+    # Recording the Python call site of every column expression triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # HotSpot never compiles a longer method, so very wide stages are better off split up.
@@ -30,6 +35,13 @@ def parallelism(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Before costly work on each row, give every core a share. A table of any real size is left as it is."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    estimated_bytes = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return df.repartition(cores) if estimated_bytes < cores * _SMALLEST_SPLIT_BYTES else df
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those ``settings`` that the session leaves unset."""

@@ -45,8 +45,8 @@ class Outcome:
 class Uploads:
     """CSV files as ``lines`` (file_id, line_no, line_text, fields) and ``headers`` (file_id, names).
 
-    Line 1 of a file is its header. A record is any later line with as many well-formed fields.
-    Renaming columns or refusing files touches only the headers.
+    Line 1 of a file is its header; ``names`` is null if it is not well-formed. A record is any later line
+    with as many well-formed fields. Renaming columns or refusing files touches only the headers.
     """
 
     lines: DataFrame
@@ -57,8 +57,7 @@ class Uploads:
         """Take a table of ``file_id``, ``line_no`` and ``line_text``."""
         bare = lines.select("file_id", "line_no", bare_line(F.col("line_text")).alias("line_text"))
         split = bare.withColumn("fields", split_fields(F.col("line_text")))
-        headers = split.where("line_no = 1 AND fields IS NOT NULL").selectExpr("file_id", "fields AS names")
-        return cls(split, headers)
+        return cls(split, split.where("line_no = 1").selectExpr("file_id", "fields AS names"))
 
     def normalized(self, separator: str = "_") -> Uploads:
         """The same files with ``separator`` for every space in their column names."""
@@ -71,20 +70,19 @@ class Uploads:
 
     def refuse(self, reason: Column) -> tuple[Uploads, DataFrame]:
         """The files for whose ``names`` the ``reason`` is null, and a report on all the others."""
-        accepted = replace(self, headers=self.headers.where(reason.isNull()))
-        files = self.lines.where("line_no = 1").selectExpr("file_id").join(self.headers, "file_id", "left")
-        judged = files.select("file_id", F.when(F.isnull("names"), "has no header").otherwise(reason).alias("reason"))
-        return accepted, judged.where("reason IS NOT NULL")
+        judged = self.headers.withColumn("reason", F.when(F.isnull("names"), "has no header").otherwise(reason))
+        accepted = replace(self, headers=judged.where("reason IS NULL").drop("reason"))
+        return accepted, judged.where("reason IS NOT NULL").drop("names")
 
     def records(self, *header_facts: str) -> DataFrame:
         """The lines that are records, each with the named expressions over its file's ``names``."""
-        layouts = self.headers.selectExpr("file_id", "size(names) AS width", *header_facts)
+        layouts = self.headers.selectExpr("file_id", "array_size(names) AS width", *header_facts)
         joined = lookup_join(self.lines.where("line_no > 1"), layouts, "file_id", "inner")
-        return joined.where("size(fields) = width").drop("width")
+        return joined.where("array_size(fields) = width").drop("width")
 
     def rejected_lines(self) -> DataFrame:
         """The lines that are neither header nor record, with the ``reason``."""
-        widths = self.headers.selectExpr("file_id", "size(names) AS width")
+        widths = self.headers.selectExpr("file_id", "array_size(names) AS width")
         reason = """CASE WHEN line_text = '' THEN 'blank' WHEN fields IS NULL THEN 'broken_quoting'
             WHEN width IS NULL THEN 'no_header' WHEN size(fields) < width THEN 'too_few_fields'
             WHEN size(fields) > width THEN 'too_many_fields' END AS reason"""
@@ -139,7 +137,7 @@ class Uploads:
         """
         part = f"(line_no - 1) DIV {lines_per_part:d} AS part"
         parts = self.lines.where("line_no >= 1").selectExpr("file_id", part).distinct()
-        header_lines = parts.join(self.headers, "file_id").select(
+        header_lines = parts.join(self.headers.where("names IS NOT NULL"), "file_id").select(
             "file_id", "part", F.lit(1).alias("line_no"), join_fields(F.col("names")).alias("line_text")
         )
         ordered = (
