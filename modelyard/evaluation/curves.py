@@ -91,10 +91,8 @@ class ScoreCurve:
         own = f"array({point('roc', 'point_no', fallout, recall)}, {point('pr', 'point_no', recall, _PRECISION)})"
         starts = f"array({point('roc', '0', '0D', '0D')}, {point('pr', '0', '0D', _ANCHORS[anchor])})"
         end = f"array({point('roc', 'point_no + 1', '1D', '1D')})"
-        return self.counts.where(_HAS_BOTH_CLASSES).selectExpr(
-            *map(quoted, self.groups),
-            f"inline(concat(if(point_no = 1, {starts}, array()), {own}, if(point_no = point_no_total, {end}, array())))",
-        )
+        points = f"concat(if(point_no = 1, {starts}, array()), {own}, if(point_no = point_no_total, {end}, array()))"
+        return self.counts.where(_HAS_BOTH_CLASSES).selectExpr(*map(quoted, self.groups), f"inline({points})")
 
     def summary(self, cutoff: float = 0.5, anchor: Anchor = "one") -> DataFrame:
         """Per group: ``row_count``, ``accuracy`` above ``cutoff``, and the trapezoid areas under both curves.
@@ -108,7 +106,7 @@ class ScoreCurve:
             F.expr("coalesce(sum(positives), 0) AS p"),
             F.expr("coalesce(sum(negatives), 0) AS n"),
             F.sum(F.when(F.col("threshold") > cutoff, F.col("positives")).otherwise(F.col("negatives"))).alias("hits"),
-            F.expr("double(sum(CAST(negatives AS decimal(17)) * (2 * true_positives - positives))) AS half_pairs"),
+            F.expr("sum(negatives * (2D * true_positives - positives)) AS half_pairs"),
             F.expr(f"sum(positives * ({_PRECISION} + {previous})) AS precisions"),
         )
         return sums.selectExpr(

@@ -151,7 +151,7 @@ def _binned(
                 "margins": np.zeros((models, table.num_rows)),
             }
 
-        with Blocks.of(kept, pack) as blocks:
+        with Blocks.of(kept, pack).checkpoint() as blocks:
             yield blocks, edges
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from modelyard.features.levels import declared_code
 from modelyard.features.preparation import Preparation, TooFewRows
 from modelyard.functions.sql_text import column
+from modelyard.session import spread
 from modelyard.storage import shared_folder
 
 Block = dict[str, np.ndarray]
@@ -27,6 +28,7 @@ _BATCHES_PER_BLOCK = 6
 # How many partial results one task, or the application, adds up at a time.
 _FAN_IN = 64
 _UPDATES_PER_CHECKPOINT = 10
+_MOST_TASKS = 2**31 - 1
 
 
 @dataclass(frozen=True)
@@ -56,18 +58,16 @@ class Examples:
 def cached(rows: DataFrame, rows_per_task: int) -> Iterator[DataFrame]:
     """Keep training rows cached for the length of the block.
 
-    A large table keeps its partitions. One too small to occupy the cluster gets a task per
-    ``rows_per_task`` rows, because a learner pays for each task again in each of its many passes.
+    Partitions with fewer than ``rows_per_task`` rows are merged, because a learner pays for each task
+    again in each of its many passes.
     """
     shared_folder(rows.sparkSession)
-    rows.persist()
+    rows = spread(rows).persist()
     try:
         tasks = math.ceil(rows.count() / rows_per_task)
         if not tasks:
             raise TooFewRows("there are no rows to train on")
-        cores, partitions = rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions()
-        wanted = min(tasks, max(cores, partitions))
-        yield rows.repartition(wanted) if wanted > partitions else rows.coalesce(wanted)
+        yield rows.coalesce(min(tasks, _MOST_TASKS))
     finally:
         rows.unpersist()
 
@@ -103,7 +103,12 @@ class Blocks:
         self.rdd = self.rdd.map(function).persist(StorageLevel.MEMORY_AND_DISK)
         self._updates += 1
         if self._updates % _UPDATES_PER_CHECKPOINT == 0:
-            self.rdd.checkpoint()
+            self.checkpoint()
+
+    def checkpoint(self) -> Blocks:
+        """Have the next pass save the blocks in the shared folder. Later tasks no longer carry their lineage."""
+        self.rdd.checkpoint()
+        return self
 
     def __enter__(self) -> Blocks:
         return self

@@ -148,10 +148,11 @@ def score_given(df: DataFrame, models: Sequence[GivenModel]) -> DataFrame:
         values = stages.add(model.inputs_sql({name: quoted(name) for name in model.signature.numbers}))
         values |= stages.add(model.hidden_sql(values, texts))
         totals = [f"{text} AS {name}" for name, text in zip(sums, model.class_sums_sql(values, texts), strict=True)]
-        entries.append([f"{text_sql(model.name)} AS model_name", f"{model.version:d} AS model_version", *totals])
+        identity = f"{text_sql(model.name)} AS model_name, {model.version:d} AS model_version"
+        entries.append(f"struct({identity}, {', '.join(totals)})")
 
-    structs = ", ".join(f"struct({', '.join(entry)})" for entry in entries)
-    summed = stages.df.selectExpr(*kept, *(entries[0] if len(models) == 1 else [f"inline(array({structs}))"]))
+    # The generator also keeps a later filter on the results from computing all sums again.
+    summed = stages.df.selectExpr(*kept, f"inline(array({', '.join(entries)}))")
     missing = " OR ".join(f"isnan({name})" for name in sums)
     return summed.selectExpr(
         *kept,

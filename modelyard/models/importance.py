@@ -10,6 +10,7 @@ from modelyard.functions.sql_text import column, double_sql, quoted, text_sql
 from modelyard.models.classifier import Classifier
 from modelyard.models.given import GivenModel, Stages
 from modelyard.operators.bounded import local_table
+from modelyard.operators.moments import column_moments
 
 
 def impurity_importance(spark: SparkSession, model: Classifier) -> DataFrame:
@@ -28,8 +29,7 @@ def substitution_importance(df: DataFrame, label: str, model: GivenModel) -> Dat
     """
     names = model.signature.numbers
     rows = df.where(column(label).isin(*model.classes) & all_finite(names))
-    means = rows.selectExpr(*(f"coalesce(avg({quoted(name)}), 0)" for name in names)).first()
-    typical = model.inputs_sql(dict(zip(names, map(double_sql, means), strict=True)))
+    typical = model.inputs_sql({name: double_sql(found.mean) for name, found in column_moments(rows, names).items()})
 
     stages, texts = Stages(rows), {name: quoted(name) for name in model.signature.texts}
     inputs = stages.add(model.inputs_sql({name: quoted(name) for name in names}))

@@ -16,6 +16,7 @@ from modelyard.models.classifier import Classifier
 from modelyard.models.store import ModelStore, SavedVersion
 from modelyard.operators.bounded import as_records
 from modelyard.operators.splits import part
+from modelyard.session import spread
 
 _SPLITS = ("train", "validation", "test")
 
@@ -46,7 +47,7 @@ def release(store: ModelStore, name: str, model: Classifier, rows: DataFrame, ke
     saved = store.save(name, model)
     reloaded = saved.load()
     columns = map(column, [*keep, model.label, "split", "probabilities", "predicted"])
-    predictions = saved.attach("predictions", reloaded.score(rows).select(*columns))
+    predictions = saved.attach("predictions", reloaded.score(spread(rows)).select(*columns))
 
     cells = as_records(confusion_matrix(predictions, model.label, model.classes, {"split": _SPLITS}), "cells")
     matrices = {split: {actual: {} for actual in model.classes} for split in _SPLITS}

@@ -53,7 +53,8 @@ class LinearFit:
                 for value, error in zip(self.estimates, self.errors, strict=True)
             ]
         rows = [(term, *own) for term, own in zip(terms, figures, strict=True)]
-        return local_table(spark, rows, "term string, estimate double, std_error double, t_value double, p_value double")
+        schema = "term string, estimate double, std_error double, t_value double, p_value double"
+        return local_table(spark, rows, schema)
 
     def diagnostics(self, df: DataFrame, groups: Sequence[str]) -> DataFrame:
         """Per group: ``row_count``, ``rmse``, ``r_squared``, and the extremes and quartiles of the residuals."""

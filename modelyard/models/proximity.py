@@ -16,6 +16,7 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import batched
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -43,8 +44,8 @@ class _RouteLayout:
     leaf_bits: int
 
     @property
-    def tree_groups(self) -> list[range]:
-        return [range(first, min(first + _TREES_PER_WORD, self.trees)) for first in range(0, self.trees, _TREES_PER_WORD)]
+    def tree_groups(self) -> list[tuple[int, ...]]:
+        return list(batched(range(self.trees), _TREES_PER_WORD))
 
     def encode(self, leaves: np.ndarray) -> np.ndarray:
         numbers = leaves.astype(np.int64)
@@ -89,9 +90,8 @@ def nearest_by_proximity(
     layout = _RouteLayout(forest.getNumTrees, max(1, forest.getMaxDepth()))
     asking = materialize(_routes(model, probes, layout).select(column(probe_key), F.col("route").alias("asked")))
     members = _routes(model, known, layout).select("route", F.struct(*map(column, shown)).alias("neighbour"))
-    routes = materialize(
-        _first(members, "route", ["neighbour"], count).groupBy("route").agg(F.collect_list("neighbour").alias("members"))
-    )
+    contenders = _first(members, "route", ["neighbour"], count)
+    routes = materialize(contenders.groupBy("route").agg(F.collect_list("neighbour").alias("members")))
 
     waiting, answers = asking.select("asked").distinct(), []
     for bands in layout.band_counts():
@@ -106,7 +106,11 @@ def nearest_by_proximity(
 
     shared = layout.trees - F.col("distance")
     return salted_join(asking, reduce(DataFrame.unionByName, answers), "asked", "inner").select(
-        column(probe_key), "place", shared.alias("shared_trees"), (shared / layout.trees).alias("proximity"), "neighbour"
+        column(probe_key),
+        "place",
+        shared.alias("shared_trees"),
+        (shared / layout.trees).alias("proximity"),
+        "neighbour",
     )
 
 
@@ -135,7 +139,10 @@ def _within_reach(waiting: DataFrame, routes: DataFrame, layout: _RouteLayout, b
         f"differing{group}": F.expr(" | ".join(f"({a} ^ {b})" for a, b in zip(*words, strict=True)))
         for group, words in enumerate(zip(layout.words_sql("asked"), layout.words_sql("route"), strict=True))
     }
-    agreements = (" AND ".join(f"{name} & {bits}L = 0" for name, bits in zip(differing, mask, strict=True)) for mask in masks)
+    # A pair may agree on several bands; it is kept only for the first of them.
+    agreements = (
+        " AND ".join(f"({name} & {bits}L) = 0" for name, bits in zip(differing, mask, strict=True)) for mask in masks
+    )
     first_agreeing = " ".join(f"WHEN {agrees} THEN {band}" for band, agrees in enumerate(agreements))
     return (
         by_band(waiting, "asked")

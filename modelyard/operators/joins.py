@@ -43,8 +43,8 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left")
     sketch = rows.selectExpr(f"{fingerprint} AS key").freqItems(["key"], max(_FINEST_SUPPORT, 0.5 / tasks))
     frequent = ", ".join(f"{value}L" for value in sketch.first()[0])
     is_hot = F.expr(f"{fingerprint} IN ({frequent})" if frequent else "false")
-    # The partition id also separates rows that are exact copies of each other.
-    dealt = F.pmod(F.xxhash64(*map(quoted, rows.columns), F.spark_partition_id()), F.lit(tasks)).cast("int")
+    # Salting by source partition also separates rows that are exact copies of each other.
+    dealt = F.spark_partition_id() % tasks
     salts = F.sequence(F.lit(0), F.when(is_hot, tasks - 1).otherwise(0))
     return (
         rows.withColumn("_salt", F.when(is_hot, dealt).otherwise(0))

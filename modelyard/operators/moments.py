@@ -49,14 +49,17 @@ def column_moments(df: DataFrame, names: Sequence[str]) -> dict[str, Moments]:
     """The moments of each named column, skipping its own missing values."""
     if not names:
         return {}
-    values = df.selectExpr(*(f"double({finite_sql(quoted(name))}) AS v{i}" for i, name in enumerate(names)))
-    # Rounding can leave a constant column a tiny variance, which scaling would blow up.
-    figures = (
-        f"struct(count({v}), coalesce(avg({v}), 0), if(min({v}) < max({v}), var_pop({v}) * count({v}), 0))"
-        for v in values.columns
+    # Stacked, thirty columns need five aggregates rather than 150, whose code takes longer to compile than to run.
+    stacked = df.selectExpr(f"posexplode(array({', '.join(f'double({quoted(name)})' for name in names)}))")
+    figures = stacked.selectExpr("pos", f"{finite_sql('col')} AS x").groupBy("pos").agg(
+        F.count("*"),
+        F.count("x"),
+        F.expr("coalesce(avg(x), 0)"),
+        # Rounding can leave a constant column a tiny variance, which scaling would blow up.
+        F.expr("if(min(x) < max(x), var_pop(x) * count(x), 0)"),
     )
-    rows, *found = values.selectExpr("count(*)", *figures).first()
-    return {name: Moments(rows, *figure) for name, figure in zip(names, found, strict=True)}
+    found = {place: Moments(*own) for place, *own in figures.collect()}
+    return {name: found.get(place, Moments(0, 0, 0.0, 0.0)) for place, name in enumerate(names)}
 
 
 def comoments(df: DataFrame, names: Sequence[str]) -> Comoments:

@@ -49,7 +49,10 @@ def bank_project_sector_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return projects.selectExpr("line_id", "id AS project_id", "borrower", "sector.Name AS sector_names")
 
 
-BANK_PROJECT_SECTOR_NAMES_SQL = f"WITH {PROJECTS} SELECT line_id, id AS project_id, borrower, sector_names FROM projects"
+BANK_PROJECT_SECTOR_NAMES_SQL = f"""
+WITH {PROJECTS}
+SELECT line_id, id AS project_id, borrower, sector_names FROM projects
+"""
 
 
 def sector_counts_by_region(spark: SparkSession, data_dir: str) -> DataFrame:

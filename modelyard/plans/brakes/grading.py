@@ -12,7 +12,8 @@ from modelyard.plans.brakes.events import DRIVER_TYPES, given_driver_models, lab
 from modelyard.plans.sql_parts import BRAKE_NUMBERS, driver_scores, each
 
 _LABELLED = f"""(FROM brake_history WHERE driver_type IN ('aggressive', 'distracted', 'quality')
-    AND road_type IN ('residential', 'main road', 'highway') AND {each("isfinite(@::DOUBLE)", BRAKE_NUMBERS, " AND ")})"""
+    AND road_type IN ('residential', 'main road', 'highway')
+    AND {each("isfinite(@::DOUBLE)", BRAKE_NUMBERS, " AND ")})"""
 _SCORED = driver_scores(_LABELLED, "event_id, driver_type")
 
 

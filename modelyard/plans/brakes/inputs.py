@@ -110,7 +110,8 @@ _LEVELS = """(SELECT list({'level': level, 'sd': sqrt(n * (total - n) / total /
 _SCALED = "coalesce(@ / nullif(stddev_samp(@) FILTER (is_train) OVER (), 0), 0)"
 _INDICATORS = "[if(l.level = coalesce(@, '$NNUULL') AND l.sd > 0, 1 / l.sd, 0) FOR l IN coalesce(@_levels, [])]"
 BRAKE_AUTO_PREPARATION_SQL = f"""
-WITH used AS (SELECT *, {drawn(9876392, "event_id")} < 0.6 AS is_train FROM brake_history WHERE driver_type IS NOT NULL),
+WITH used AS (SELECT *, {drawn(9876392, "event_id")} < 0.6 AS is_train
+              FROM brake_history WHERE driver_type IS NOT NULL),
      fitted AS (FROM used WHERE is_train),
      filled AS (SELECT * REPLACE ({each(_FILLED, BRAKE_NUMBERS)}), {each(_LEVELS, ("vin", "road_type"))} FROM used),
      labels AS (SELECT driver_type, (row_number() OVER (ORDER BY count(*) DESC, driver_type) - 1)::INT AS label_index

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from modelyard.features.levels import MISSING_TEXT, LevelIndex
 from modelyard.operators.profiling import describe
@@ -22,12 +23,33 @@ def patient_column_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _NUMBER_FIGURES = """SELECT '@' AS column_name, count(@) AS value_count, avg(@) AS mean_value,
     stddev_samp(@) AS stddev_value, min(@)::DOUBLE AS min_value, max(@)::DOUBLE AS max_value FROM patients"""
-_TEXT_FIGURES = "SELECT '@' AS column_name, count(@) AS value_count, min(@) AS min_text, max(@) AS max_text FROM patients"
+_TEXT_FIGURES = """SELECT '@' AS column_name, count(@) AS value_count, min(@) AS min_text, max(@) AS max_text
+    FROM patients"""
 PATIENT_COLUMN_STATISTICS_SQL = f"""
 ({each(_NUMBER_FIGURES, _NUMBERS, " UNION ALL ")}) UNION ALL BY NAME ({each(_TEXT_FIGURES, _TEXTS, " UNION ALL ")})
 """
 
 
+def heart_failure_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bar chart data: check-ups, heart failures and their rate for every level of the three text inputs."""
+    known = read_table(spark, data_dir, "patients").where("heartfailure IN ('Y', 'N')")
+    failures = F.count_if(F.col("heartfailure") == "Y")
+    return (
+        known.unpivot("heartfailure", list(_FLAG_COLUMNS), "input_name", "level")
+        .groupBy("input_name", "level")
+        .agg(F.count("*").alias("row_count"), failures.alias("failures"), (failures / F.count("*")).alias("rate"))
+    )
+
+
+HEART_FAILURE_BY_CATEGORY_SQL = each(
+    """SELECT '@' AS input_name, @ AS level, count(*) AS row_count, count(*) FILTER (heartfailure = 'Y') AS failures,
+              failures / row_count AS rate
+       FROM patients WHERE heartfailure IN ('Y', 'N') GROUP BY @""",
+    _FLAG_COLUMNS,
+    " UNION ALL ",
+)
+
+
 def patient_three_way_split(
     spark: SparkSession, data_dir: str, weights: tuple[float, ...] = (0.6, 0.2, 0.2), seed: int = 24
 ) -> DataFrame:

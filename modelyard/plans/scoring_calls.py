@@ -40,7 +40,8 @@ _EXPECTED = ", ".join(
 REQUEST_SIGNATURE_CHECK_SQL = f"""
 WITH {REQUESTS},
      expected(model_name, field_name, is_text) AS (VALUES {_EXPECTED}),
-     sent AS (SELECT *, json_extract(record, '$.' || field_name) AS v FROM request_records JOIN expected USING (model_name)),
+     sent AS (SELECT *, json_extract(record, '$.' || field_name) AS v
+              FROM request_records JOIN expected USING (model_name)),
      findings AS (
          SELECT model_name, field_name,
                 CASE WHEN coalesce(json_type(v), 'NULL') = 'NULL' THEN 'missing'

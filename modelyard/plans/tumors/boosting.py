@@ -15,9 +15,9 @@ from modelyard.models.lifecycle import release
 from modelyard.models.store import ModelStore
 from modelyard.models.tuning import CrossValidation, grid, tune
 from modelyard.operators.bounded import local_table
-from modelyard.operators.splits import part
+from modelyard.operators.splits import part, split_by_weights
 from modelyard.plans.tumors.samples import DIAGNOSES, MALIGNANT, released_predictions, usable_tumors, with_exact_holdout
-from modelyard.plans.tumors.training import fit_on_measures
+from modelyard.plans.tumors.training import SEED, THREE_WAYS, fit_on_measures
 from modelyard.sources.tables import MEASURES
 
 LONG_RUN = RegularizedBoosting(rounds=100)
@@ -44,8 +44,8 @@ def tumor_regularized_boosting(spark: SparkSession, data_dir: str, store_dir: st
     tumors = with_exact_holdout(usable_tumors(spark, data_dir))
     model = fit_on_measures(part(tumors, "train"), LONG_RUN)
     chance = model.probability_of(MALIGNANT)
-    with_all = model.score(tumors).withColumn("p_all", chance)
-    released = release(ModelStore(spark, store_dir), "tumor_boosting", first_trees(model, 30), with_all, ["id", "p_all"])
+    scored, shortened = model.score(tumors).withColumn("p_all", chance), first_trees(model, SHORT_RUN.rounds)
+    released = release(ModelStore(spark, store_dir), "tumor_boosting", shortened, scored, ["id", "p_all"])
     return released.predictions.select("id", "diagnosis", "split", chance.alias("p_first_30"), "p_all", "predicted")
 
 
@@ -56,6 +56,17 @@ def boosting_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return learning_curve(model, tumors, ("train", "test")).orderBy("round_no")
 
 
+def tumor_early_stopped_boosting(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Keep as many trees as give the lowest error on validation rows, so that the test rows stay untouched."""
+    tumors = split_by_weights(usable_tumors(spark, data_dir), ["id"], THREE_WAYS, SEED)
+    model = fit_on_measures(part(tumors, "train"), LONG_RUN)
+    curve = learning_curve(model, part(tumors, "validation"), ("validation",))
+    best = curve.orderBy("validation_error", "round_no").first()
+    stopped = first_trees(model, best.round_no) if best else model
+    released = release(ModelStore(spark, store_dir), "tumor_stopped_boosting", stopped, tumors, ["id"])
+    return released_predictions(released).withColumn("trees", F.lit(stopped.algorithm["rounds"]))
+
+
 def boosting_penalty_grid_search(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Compare leaf penalties by five-fold cross-validation; refit, test and save the best pair."""
     tumors = with_exact_holdout(usable_tumors(spark, data_dir))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.features.levels import declared_indicators
-from modelyard.functions.numbers import finite_sql
+from modelyard.functions.numbers import all_finite, finite_sql
 from modelyard.models.given import GivenModel, latest, score_given
 from modelyard.models.importance import substitution_importance
 from modelyard.plans.sql_parts import LABELLED_TUMORS, each, logit_scores, network_scores, normalized
@@ -51,8 +51,12 @@ FROM ({normalized("tumors")}) WHERE {_NEWEST} GROUP BY id, diagnosis
 def tumor_network_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both class probabilities from the newest network, and the propensity that its adjustment makes of them."""
     network = _network(spark, data_dir)
-    scored = score_given(read_table(spark, data_dir, "tumors"), [network]).selectExpr(
-        "id", "probabilities[0] AS p_benign", "probabilities[1] AS p_malignant", "predicted"
+    tumors = read_table(spark, data_dir, "tumors").withColumn("is_complete", all_finite(MEASURES))
+    scored = score_given(tumors, [network]).selectExpr(
+        "id",
+        "if(is_complete, probabilities[0], NULL) AS p_benign",
+        "if(is_complete, probabilities[1], NULL) AS p_malignant",
+        "if(is_complete, predicted, NULL) AS predicted",
     )
     return scored.withColumn("adjusted_propensity", network.adjusted("p_malignant"))
 
@@ -62,8 +66,8 @@ WITH scored AS (FROM ({network_scores(normalized("tumors"), "id")}) WHERE {_NEWE
      w AS (FROM model_weights WHERE model_name = 'tumor_network' AND {_NEWEST}),
      inner_units AS (SELECT id, unit AS term, tanh(sum(weight * if(term = 'bias', 1, p))) AS a
                      FROM scored JOIN w ON layer = 'adjust_hidden' WHERE p IS NOT NULL GROUP BY id, unit),
-     adjusted AS (SELECT id, sum(weight * a) + (SELECT sum(weight) FROM w WHERE layer = 'adjust_output' AND term = 'bias')
-                             AS adjusted_propensity
+     adjusted AS (SELECT id, sum(weight * a) + (SELECT sum(weight) FROM w WHERE layer = 'adjust_output'
+                                                                            AND term = 'bias') AS adjusted_propensity
                   FROM inner_units JOIN w USING (term) WHERE layer = 'adjust_output' GROUP BY id)
 SELECT id, 1 - p AS p_benign, p AS p_malignant, CASE WHEN p > 0.5 THEN 'M' WHEN p <= 0.5 THEN 'B' END AS predicted,
        adjusted_propensity

@@ -37,7 +37,8 @@ def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CSV_TYPE_INFERENCE_SQL = f"""
 WITH {UPLOADS},
-     named AS (SELECT file_id, generate_subscripts(names, 1)::INT AS column_no, unnest(names) AS column_name FROM headers),
+     named AS (SELECT file_id, generate_subscripts(names, 1)::INT AS column_no, unnest(names) AS column_name
+               FROM headers),
      cells AS (SELECT file_id, generate_subscripts(fields, 1) AS column_no, unnest(fields) AS raw FROM records),
      filled AS (SELECT *, nullif(nullif(raw, ''), 'NA') AS v FROM cells)
 SELECT file_id, column_no, column_name,

@@ -32,7 +32,8 @@ def answer_calls(calls: DataFrame, versions: Sequence[GivenModel], rules: Rules
         return calls.selectExpr("call_id", "'unknown_model' AS status", "array(string(NULL)) AS classes", answers)
 
     signature, classes = versions[0].signature, versions[0].classes
-    numbers, texts = ({n: f"record.inputs.{quoted(n)}" for n in names} for names in (signature.numbers, signature.texts))
+    numbers = {name: f"record.inputs.{quoted(name)}" for name in signature.numbers}
+    texts = {name: f"record.inputs.{quoted(name)}" for name in signature.texts}
     cases = []
     for model in versions:
         values = model.inputs_sql(numbers)

@@ -11,13 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 
 RECOMMENDED_SETTINGS = {
-    # Recording the Python call site of every column expression triples the time to build a plan.
+    # Recording the Python call site of every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # HotSpot never compiles a longer method, so very wide stages are better off split up.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.session.timeZone": "UTC",
+    # Otherwise a JSON object that names a member twice counts as malformed; with it, the last one wins.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.ui.enabled": "false",
 }
 
@@ -38,8 +40,9 @@ def parallelism(spark: SparkSession) -> int:
 def spread(df: DataFrame) -> DataFrame:
     """Before costly work on each row, give every core a share. A table of any real size is left as it is."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    estimated_bytes = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return df.repartition(cores) if estimated_bytes < cores * _SMALLEST_SPLIT_BYTES else df
+    sources = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    source_bytes = (int(str(sources.apply(place).stats().sizeInBytes())) for place in range(sources.size()))
+    return df.repartition(cores) if max(source_bytes) < cores * _SMALLEST_SPLIT_BYTES else df
 
 
 @contextmanager

@@ -12,6 +12,7 @@ from collections.abc import Callable
 from datetime import UTC, datetime
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -60,7 +61,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 def claim(spark: SparkSession, path: str) -> bool:
     """Create an empty marker file, and tell whether this call was the one that created it."""
     filesystem, place = _locate(spark, path)
-    return filesystem.createNewFile(place)
+    try:
+        return filesystem.createNewFile(place)
+    except Py4JJavaError:
+        if filesystem.exists(place):
+            return False
+        raise
 
 
 def write_json(spark: SparkSession, path: str, content: Any) -> None:

@@ -134,16 +134,16 @@ def _scoring_calls(pick: random.Random, tumors: list[dict]) -> list[tuple]:
         requests += [(model, 1, body) for body in bodies] + [(model, version, good) for version in (2, 9, None)]
     requests += [(None, 1, "[{}]"), ("Driver_logit", 1, '[{"a": 1}]'), ("driver_logit", None, None)]
 
-    result = {"classes": ["N", '\u00e9"\n'], "probabilities": [[0.25, 0.75], [1, 1e-3]], "predictions": ["Y", "N"], "x": 1}
+    result = {"classes": ["N", '\u00e9"\n'], "probabilities": [[0.25, 0.75], [1, 1e-3]], "predictions": ["Y", "N"]}
     changes = [
-        {},
+        {"extra": 1},
         *({"classes": value} for value in ([], ["N"], ["N", 1], ["N", None], "NY", None)),
         *({"predictions": value} for value in ([], ["Y"], ["Y", 0])),
         *({"probabilities": value} for value in ([[1, 0]], [[1, 0], [1]], [[1, "0"], [1, 0]], [[1, 0], None], [1, 0])),
     ]
     inner = json.dumps(result)
     replies = [json.dumps({"result": json.dumps(result | change), "status": 200}) for change in changes]
-    replies += [json.dumps(reply) for reply in ({"result": result}, {"result": inner + "}"}, {"Result": inner}, [inner])]
+    replies += map(json.dumps, [{"result": result}, {"result": inner + "}"}, {"Result": inner}, [inner]])
     replies += [None, "", "<h1>down</h1>", replies[0] + "x"]
 
     sent = datetime(2024, 3, 1)
@@ -205,7 +205,8 @@ def _batting(pick: random.Random) -> list[tuple]:
 def _cars(pick: random.Random) -> list[tuple]:
     def car(key: int) -> tuple:
         weight, cylinders = pick.uniform(2, 5), pick.choice([4.0, 6.0, 8.0])
-        figures = [40 - 3 * weight - cylinders + pick.gauss(0, 1), cylinders, pick.choice([99.9, 100.0, 180.0]), weight, 5.0]
+        mileage = 40 - 3 * weight - cylinders + pick.gauss(0, 1)
+        figures = [mileage, cylinders, pick.choice([99.9, 100.0, 180.0]), weight, 5.0]
         if key % 4 == 0:
             figures[key // 4 % 5] = pick.choice([None, nan, inf])
         return key, None, *figures
@@ -215,8 +216,9 @@ def _cars(pick: random.Random) -> list[tuple]:
 
 def _sightings() -> list[tuple]:
     days = ["1/31/68", "01/31/69", " 2/29/00 ", "2/29/01", "2/30/15", "0/1/10", "13/1/10", "1/1/2010", "2010-01-01"]
-    days += ["1/1/1", "\t1/1/10", "1/1/10\n", "\u0661/\u0661/\u0661\u0660", "\ufeff1/1/10", "\ufeffReports", "12/31/99", "1/1/00", *ODD_TEXTS]
-    counts = ["3", " -4 ", "+05", str(LARGEST_INT), str(LARGEST_INT + 1), str(-LARGEST_INT - 1), "1.0", "1,000", "", None]
+    days += ["1/1/1", "\t1/1/10", "1/1/10\n", "\u0661/\u0661/\u0661\u0660", "\ufeff1/1/10", "\ufeffReports"]
+    days += ["12/31/99", "1/1/00", *ODD_TEXTS]
+    counts = ["3", " -4 ", "+05", "2147483647", "2147483648", "-2147483648", "1.0", "1,000", "", None]
     return [(day, count) for day in days for count in counts] + [("5/5/55", "many"), ("5/5/56", "7\n")]
 
 

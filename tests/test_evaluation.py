@@ -20,7 +20,11 @@ from modelyard.plans.brakes.events import DRIVER_TYPES, given_driver_models, lab
 from modelyard.plans.brakes.grading import roc_area_approx
 from modelyard.plans.tumors.grading import logit_model_grading
 from modelyard.plans.tumors.samples import given_tumor_models
-from modelyard.plans.uploads.models import UPLOAD_EVALUATION_HISTORY_SQL, evaluate_new_uploads, upload_evaluation_history
+from modelyard.plans.uploads.models import (
+    UPLOAD_EVALUATION_HISTORY_SQL,
+    evaluate_new_uploads,
+    upload_evaluation_history,
+)
 from modelyard.sources.tables import read_table
 from modelyard.sources.uploads import Uploads
 from tests.support import assert_matches_sql, roc_area
@@ -56,8 +60,9 @@ def test_unbounded_scores_give_the_areas_that_mllib_gives(spark):
     table = spark.createDataFrame(pa.table({"y": labels, "p": scores}))
     found = curve_of(table, decimals=None).summary(anchor="first_point").first()
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="p", numBins=0)
+    labelled = table.selectExpr("p", "double(y) AS label")
     for metric, area in (("areaUnderROC", found.area_under_roc), ("areaUnderPR", found.area_under_pr)):
-        assert area == pytest.approx(evaluator.setMetricName(metric).evaluate(table.selectExpr("p", "double(y) AS label")))
+        assert area == pytest.approx(evaluator.setMetricName(metric).evaluate(labelled))
 
 
 def test_one_class_has_accuracy_but_no_areas_and_unscored_rows_do_not_count(spark):
@@ -107,7 +112,8 @@ def test_every_grading_is_added_to_the_records(spark, small_data, tmp_path):
     strict = logit_model_grading(spark, small_data, Thresholds("accuracyScore", 1.0, 1.5), str(tmp_path))
     assert {row.performance for row in strict.collect()} == {"poor"}
     records = EvaluationHistory(spark, f"{tmp_path}/evaluations").read().orderBy("started_at").collect()
-    assert [(row.model_name, row.threshold_mid) for row in records] == [("tumor_logit", 0.7)] * 5 + [("tumor_logit", 1.5)] * 5
+    assert [row.threshold_mid for row in records] == [0.7] * 5 + [1.5] * 5
+    assert {row.model_name for row in records} == {"tumor_logit"}
 
 
 def test_a_restart_adds_only_the_missing_evaluations(spark, small_data, tmp_path):
@@ -116,5 +122,6 @@ def test_a_restart_adds_only_the_missing_evaluations(spark, small_data, tmp_path
     evaluate_new_uploads(first_files, given_tumor_models(spark, small_data)[:3], history)
     before = history.read().collect()
 
-    assert_matches_sql(upload_evaluation_history(spark, small_data, history.path), small_data, UPLOAD_EVALUATION_HISTORY_SQL)
+    completed = upload_evaluation_history(spark, small_data, history.path)
+    assert_matches_sql(completed, small_data, UPLOAD_EVALUATION_HISTORY_SQL)
     assert len(before) == 6 and set(before) < set(history.read().collect())

@@ -72,7 +72,8 @@ def test_automatic_preparation_fills_codes_and_scales(spark):
 def test_a_saved_preparation_applies_to_rows_without_a_label(spark, small_data, tmp_path):
     fitted = dict(brake_auto_preparation(spark, small_data, f"{tmp_path}/p").select("event_id", "features").collect())
     unlabelled = read_table(spark, small_data, "brake_history").drop("driver_type")
-    again = dict(TablePreparer.load(spark, f"{tmp_path}/p").transform(unlabelled).select("event_id", "features").collect())
+    preparer = TablePreparer.load(spark, f"{tmp_path}/p")
+    again = dict(preparer.transform(unlabelled).select("event_id", "features").collect())
     assert len(again) == unlabelled.count() > len(fitted)
     assert all(again[key] == features for key, features in fitted.items())
 
@@ -85,7 +86,8 @@ def test_the_design_matrix_names_its_predictors(spark, small_data):
 
 
 def test_a_numeric_column_can_be_declared_categorical(spark, tmp_path):
-    data_dir = write_tables(tmp_path, patients=[{"patient_id": key, "bmi": bmi} for key, bmi in enumerate([20, 30, 30])])
+    patients = [{"patient_id": key, "bmi": bmi} for key, bmi in enumerate([20, 30, 30])]
+    data_dir = write_tables(tmp_path, patients=patients)
     flags = patient_category_indicators(spark, data_dir, also=("bmi",)).select("patient_id", "bmi_flags")
     assert_same_rows(flags, [(0, [0, 1]), (1, [1, 0]), (2, [1, 0])])
 

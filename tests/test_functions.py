@@ -1,4 +1,4 @@
-"""Column expressions."""
+"""Column expressions. The corrupted CSV and JSON is made up for the tests."""
 
 from __future__ import annotations
 

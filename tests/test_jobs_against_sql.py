@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from modelyard.cli import ready_made_jobs
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of
 
 JOBS = ready_made_jobs()
 STATEMENTS = {
@@ -18,22 +19,28 @@ STATEMENTS = {
 
 
 def check(spark, data_dir, name):
-    assert_matches_sql(JOBS[name](spark, data_dir), data_dir, STATEMENTS[name])
-
-
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_realistic_tables(spark, small_data, name):
-    check(spark, small_data, name)
-
-
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_tables(spark, awkward_data, name):
-    check(spark, awkward_data, name)
-
-
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_empty_tables(spark, empty_data, name):
-    check(spark, empty_data, name)
+    result = JOBS[name](spark, data_dir)
+    assert "Cartesian" not in plan_of(result) and "NestedLoop" not in plan_of(result)
+    assert_matches_sql(result, data_dir, STATEMENTS[name])
+
+
+class TestJobs:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def checks(cls, spark, request):
+        """Start all selected checks, a few at a time. On tables this small, one job leaves most cores idle."""
+        cases = [item.callspec.params for item in request.session.items if item.cls is cls]
+        pool = ThreadPoolExecutor(4)
+        yield {
+            (case["name"], case["data"]): pool.submit(check, spark, request.getfixturevalue(case["data"]), case["name"])
+            for case in cases
+        }
+        pool.shutdown(cancel_futures=True)
+
+    @pytest.mark.parametrize("name", STATEMENTS)
+    @pytest.mark.parametrize("data", ["small_data", "awkward_data", "empty_data"])
+    def test_result_equals_the_statement(self, checks, name, data):
+        checks[name, data].result()
 
 
 @pytest.mark.parametrize(
@@ -43,6 +50,7 @@ def test_on_empty_tables(spark, empty_data, name):
         "brake_stratified_split",
         "label_encoding_roundtrip",
         "tumor_area_by_diagnosis",
+        "tumor_lift_table",
         "tumor_quartile_summary",
         "upload_text_key_join",
     ],

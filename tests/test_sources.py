@@ -1,4 +1,4 @@
-"""Files, databases and shared storage."""
+"""Files, databases and shared storage. The broken lines are made up for the tests."""
 
 from __future__ import annotations
 

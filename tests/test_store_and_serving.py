@@ -92,7 +92,7 @@ def test_the_score_command_obeys_the_environment_and_replaces_its_target(spark,
 
 def test_the_evaluate_command_appends_a_graded_record(store, files, capsys):
     command = ["evaluate", "--store", store.root, "--model", "sizes", "--dataset", files, "--positive", "big"]
-    assert [main(command, {}), main([*command, "--mid", "0.8"], {}), main([*command, "--version", "9"], {})] == [0, 0, 1]
+    assert [main([*command, *extra], {}) for extra in ([], ["--mid", "0.8"], ["--version", "9"])] == [0, 0, 1]
     printed = [json.loads(line) for line in capsys.readouterr().out.splitlines()]
     assert [(row["row_count"], row["area_under_roc"]) for row in printed] == [(3, 0.75)] * 2
     assert [row.performance for row in store.evaluations.read().orderBy("started_at").collect()] == ["good", "fair"]

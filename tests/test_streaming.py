@@ -12,7 +12,13 @@ from modelyard.models.store import ModelStore
 from modelyard.operators.bounded import local_table
 from modelyard.operators.validation import validate
 from modelyard.plans import streams
-from modelyard.plans.brakes.events import DRIVER_TYPES, INPUT_RULES, class_probabilities, given_driver_models, new_events
+from modelyard.plans.brakes.events import (
+    DRIVER_TYPES,
+    INPUT_RULES,
+    class_probabilities,
+    given_driver_models,
+    new_events,
+)
 from modelyard.plans.brakes.forests import classify_events, save_driver_forest
 from modelyard.plans.scoring_calls import calls_to
 from modelyard.plans.tumors.samples import given_tumor_models
@@ -23,7 +29,7 @@ from modelyard.streaming.runner import StreamOutput, finish, read_arrivals
 from tests.support import assert_same_rows
 
 
-def run_with_a_restart(spark, data_dir, table, folder, start):
+def run_with_a_restart(spark, data_dir, table, folder, start, *arguments):
     """Deliver the table in two files, with copies in both, and lose the first run's commit in between."""
     rows, arrivals, output = pq.read_table(table_path(data_dir, table)), folder / "in", StreamOutput(f"{folder}/out")
     arrivals.mkdir()
@@ -31,15 +37,13 @@ def run_with_a_restart(spark, data_dir, table, folder, start):
         for commit in Path(output.folder).glob("progress/*/commits/*0*"):
             commit.unlink()
         pq.write_table(piece, arrivals / f"{number}.parquet")
-        finish(*start(read_arrivals(spark, str(arrivals), SCHEMAS[table]), output))
+        finish(*start(read_arrivals(spark, str(arrivals), SCHEMAS[table]), *arguments, output))
     return output
 
 
 def test_each_event_is_written_once_to_the_right_table(spark, awkward_data, tmp_path):
     model = latest(given_driver_models(spark, awkward_data))
-    output = run_with_a_restart(
-        spark, awkward_data, "brake_incoming", tmp_path, lambda rows, to: streams.start_event_scoring(rows, model, to)
-    )
+    output = run_with_a_restart(spark, awkward_data, "brake_incoming", tmp_path, streams.start_event_scoring, model)
     events = validate(new_events(spark, awkward_data), INPUT_RULES)
     scored = score_given(events.where("is_valid"), [model])
     assert_same_rows(
@@ -52,18 +56,14 @@ def test_each_event_is_written_once_to_the_right_table(spark, awkward_data, tmp_
 def test_the_forest_scores_a_stream_as_it_scores_a_table(spark, awkward_data, tmp_path):
     store = ModelStore(spark)
     save_driver_forest(spark, awkward_data, store)
-    output = run_with_a_restart(
-        spark, awkward_data, "brake_incoming", tmp_path, lambda rows, to: streams.start_forest_scoring(rows, store, 1, to)
-    )
+    output = run_with_a_restart(spark, awkward_data, "brake_incoming", tmp_path, streams.start_forest_scoring, store, 1)
     at_once = classify_events(read_table(spark, awkward_data, "brake_incoming"), store)
     assert_same_rows(streams.scored_events(spark, output), at_once.where("is_valid").drop("is_valid"))
 
 
 def test_vehicle_counts_survive_a_restart(spark, awkward_data, tmp_path):
     model = latest(given_driver_models(spark, awkward_data))
-    output = run_with_a_restart(
-        spark, awkward_data, "brake_incoming", tmp_path, lambda rows, to: streams.start_vehicle_counts(rows, model, to)
-    )
+    output = run_with_a_restart(spark, awkward_data, "brake_incoming", tmp_path, streams.start_vehicle_counts, model)
     events = validate(new_events(spark, awkward_data), INPUT_RULES).where("is_valid AND vin IS NOT NULL")
     classes = {}
     for event in score_given(events, [model]).orderBy("event_time", "event_id").collect():
@@ -74,9 +74,7 @@ def test_vehicle_counts_survive_a_restart(spark, awkward_data, tmp_path):
 
 def test_each_call_is_answered_once(spark, awkward_data, tmp_path):
     models = given_tumor_models(spark, awkward_data)
-    output = run_with_a_restart(
-        spark, awkward_data, "scoring_calls", tmp_path, lambda rows, to: streams.start_tumor_responses(rows, models, to)
-    )
+    output = run_with_a_restart(spark, awkward_data, "scoring_calls", tmp_path, streams.start_tumor_responses, models)
     at_once = answer_calls(calls_to(read_table(spark, awkward_data, "scoring_calls"), "tumor_logit"), models)
     answers = F.when(F.col("status") == "ok", F.col("answers"))
     chances = F.transform(answers, lambda answer: F.round(answer["probabilities"][1], 6))

@@ -42,8 +42,9 @@ def assert_likeliest_class_is_predicted(events):
         (training.tumor_auto_boosted_training, "tumor_auto_boosted", DIAGNOSED_TUMORS),
         (training.tumor_auto_forest_training, "tumor_auto_forest", DIAGNOSED_TUMORS),
         (boosting.tumor_pca_boosting, "tumor_pca_boosting", LABELLED_TUMORS),
+        (boosting.tumor_early_stopped_boosting, "tumor_stopped_boosting", LABELLED_TUMORS),
     ],
-    ids=["forest", "network", "auto_boosted", "auto_forest", "pca_boosting"],
+    ids=["forest", "network", "auto_boosted", "auto_forest", "pca_boosting", "early_stopped"],
 )
 def test_tumour_classifiers(spark, small_data, store, job, name, used):
     scored = job(spark, small_data, store.root).toPandas()

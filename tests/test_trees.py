@@ -18,6 +18,7 @@ from modelyard.models.examples import Blocks, Examples
 from modelyard.models.learners import RandomForest
 from modelyard.models.proximity import nearest_by_proximity
 from modelyard.models.tuning import Bootstrap, CrossValidation, Score, fit_one_by_one, grid, tune
+from modelyard.session import default_settings
 
 NAMES = ["a", "b", "c", "d"]
 RANDOM = np.random.default_rng(11)
@@ -71,7 +72,8 @@ def test_boosting_equals_exact_greedy_search(spark, monkeypatch, penalties):
 
     for count in (3, 7):
         scored = trees.first(count).add_probabilities(examples.rows, F.col("features")).orderBy("id").collect()
-        assert [row.probabilities[1] for row in scored] == pytest.approx(1 / (1 + np.exp(-margins[count - 1])), abs=1e-5)
+        expected = 1 / (1 + np.exp(-margins[count - 1]))
+        assert [row.probabilities[1] for row in scored] == pytest.approx(expected, abs=1e-5)
     errors = [row.error for row in trees.errors_by_round(examples, "all").orderBy("round_no").collect()]
     assert errors == pytest.approx(((margins > 0) != labels).mean(axis=1))
 
@@ -110,11 +112,9 @@ def test_the_forest_sweep_grows_the_same_trees_as_recursive_search(spark, monkey
     expected = np.zeros((3, 3), int)
     np.add.at(expected, (labels[~fitted], predict(np.ones(600, bool), 4)[~fitted]), 1)
 
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "30")
-    try:
+    # Tiny batches make several blocks, whose counts have to be merged.
+    with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "30"}):
         found = forest_sweep.sweep(examples, [RandomForest(trees=2, depth=4, inputs_per_split=4)], 1)
-    finally:
-        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert found[0, 0].tolist() == expected.tolist()
 
 

@@ -48,8 +48,8 @@ def test_ingest_sets_every_other_line_aside(spark, tmp_path):
     data_dir = write_tables(tmp_path, tumor_csv_lines=[*lines, (2, 2, "5,a")])
     assert tumor_csv_ingest(spark, data_dir, f"{tmp_path}/out").select("id").collect() == [(1,)]
     rejected = spark.read.parquet(f"{tmp_path}/out/rejected_lines").drop("line_text")
-    reasons = ["blank", "too_few_fields", "too_many_fields", "broken_quoting"]
-    assert_same_rows(rejected, [(2, 2, "no_header"), *((1, number, why) for number, why in enumerate(reasons, start=3))])
+    first_file = [(1, 3, "blank"), (1, 4, "too_few_fields"), (1, 5, "too_many_fields"), (1, 6, "broken_quoting")]
+    assert_same_rows(rejected, [*first_file, (2, 2, "no_header")])
 
 
 def test_only_files_without_colliding_names_are_delivered(spark, tmp_path):
