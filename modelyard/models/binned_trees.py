@@ -43,13 +43,18 @@ def nodes_of(level: int) -> slice:
     return slice(2**level - 1, 2 ** (level + 1) - 1)
 
 
+def gather(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``values[..., places]`` for places that are known to be valid; skipping the check halves the time."""
+    return values.take(places, axis=-1, mode="wrap")
+
+
 def descend(values: np.ndarray, feature: np.ndarray, cut: np.ndarray, levels: int) -> np.ndarray:
     """For each row of ``values``, which of the nodes of level ``levels`` it reaches, counted from 0."""
     flat, starts = values.ravel(), np.arange(0, values.size, values.shape[1])
     node = np.zeros(len(values), np.intp)
     for level in range(levels):
         here = nodes_of(level)
-        goes_right = flat.take(starts + feature[here].astype(np.intp).take(node)) > cut[here].take(node)
+        goes_right = gather(flat, starts + gather(feature[here].astype(np.intp), node)) > gather(cut[here], node)
         node += node
         node += goes_right
     return node

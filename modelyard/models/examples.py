@@ -123,14 +123,14 @@ class Blocks:
 
 
 def packed(rows: DataFrame, pack: Callable[[pa.Table], Iterable[Block]]) -> DataFrame:
-    """A table with one serialised block per row, made from runs of consecutive rows."""
+    """A table of the serialised blocks that ``pack`` makes of each run of rows, numbered by ``variant``."""
 
     def pack_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in batched(batches, _BATCHES_PER_BLOCK):
-            for block in pack(pa.Table.from_batches(run)):
-                yield pa.record_batch({"block": [pickle.dumps(block)]})
+            for variant, block in enumerate(pack(pa.Table.from_batches(run))):
+                yield pa.record_batch({"variant": [variant], "block": [pickle.dumps(block)]})
 
-    return rows.mapInArrow(pack_task, "block binary")
+    return rows.mapInArrow(pack_task, "variant bigint, block binary")
 
 
 def unpacked(blocks: DataFrame) -> RDD:

@@ -1,11 +1,12 @@
 """Measure random-forest settings on many resamples at once.
 
 Three settings on thirty folds are ninety forests; fitted one by one they read the table about a thousand
-times. Here the table is reduced once to its distinct cells of binned values, with a count per resample,
-and a cell's count stops adding work as the table grows. All trees of all forests are then grown together:
-per level, tasks count classes by node and bin, and a shuffle brings each forest's counts together to
-choose its splits. The method is that of the final model: Poisson bagging, quantile bins, a random subset
-of features per node, Gini impurity, and averaged leaf shares.
+times. Here the table is reduced once to its distinct cells of binned values, with a count per resample;
+the larger the table, the more rows share a cell. All trees of all forests are then grown together: per level,
+tasks count classes by node and bin, and a shuffle brings each forest's counts together to choose its splits.
+
+The method is that of MLlib, which fits the final model: Poisson bagging, quantile bins, a random subset of
+features per node, Gini impurity, and averaged leaf shares.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.matrices import to_matrix
-from modelyard.models.binned_trees import NO_SPLIT, descend, nodes_of, quantile_edges, to_bins
+from modelyard.models.binned_trees import NO_SPLIT, descend, gather, nodes_of, quantile_edges, to_bins
 from modelyard.models.examples import Block, Blocks, Examples, cached, packed, unpacked
 from modelyard.models.learners import RandomForest
 from modelyard.storage import materialize
@@ -33,7 +34,7 @@ Counts = tuple[np.ndarray, np.ndarray]
 Forest = tuple[int, int]
 
 _ROWS_PER_TASK = 20_000
-_BLOCKS_PER_TASK = 4
+_BLOCKS_PER_TASK = 16
 # Trees are complete arrays, which would waste too much memory beyond this depth.
 _DEEPEST = 10
 
@@ -76,8 +77,9 @@ def sweep(examples: Examples, candidates: Sequence[RandomForest], resamples: int
         features=np.zeros((*trees, 2**shared.depth - 1), np.min_scalar_type(width)),
         cuts=np.full((*trees, 2**shared.depth - 1), NO_SPLIT, np.uint8),
     )
-    bagged = unpacked(pieces.repartition(tasks)).map(partial(_bag, trees=shared.trees, seed=state.seed))
-    with Blocks(bagged) as blocks:
+    # A task gets blocks of the same resample, so it can add up their counts before the shuffle.
+    dealt = unpacked(pieces.repartitionByRange(tasks, "variant", F.xxhash64("block")))
+    with Blocks(dealt.map(partial(_bag, trees=shared.trees, seed=state.seed))) as blocks:
         for level in range(shared.depth):
             counts = blocks.rdd.flatMap(partial(_count_level, state=state, level=level))
             merged = counts.reduceByKey(_merge, min(cores, len(candidates) * resamples))
@@ -122,26 +124,27 @@ def _bag(block: Block, trees: int, seed: int) -> Block:
 
 def _count_level(block: Block, state: _Sweep, level: int) -> Iterator[tuple[Forest, Counts]]:
     """This block's share of the class counts at one level, for the forests of its resample."""
-    nodes, width, resample = 2**level, block["bins"].shape[1], int(block["resample"])
+    nodes, (cells, width), resample = 2**level, block["bins"].shape, int(block["resample"])
     node_size = state.first_slots[-1] * state.classes
-    places = (block["bins"] + state.first_slots[:-1]) * state.classes + block["label"][:, None]
+    # By feature and cell: where in a node's counts the cell belongs.
+    places = ((block["bins"] + state.first_slots[:-1]) * state.classes + block["label"][:, None]).T.copy()
     # Seeded alike in every task, so all blocks agree on the features that a node considers.
     random = np.random.default_rng([state.seed, resample, level])
-    preferred = random.random((len(block["weights"]), nodes, width)).argsort(axis=2)
+    preferred = random.random((len(block["weights"]), width, nodes)).argsort(axis=1) * cells
 
     found: list[list[Counts]] = [[] for _ in state.subset_sizes]
     for tree, weights in enumerate(block["weights"]):
-        rows = np.flatnonzero(weights)
-        bins, weights = block["bins"].take(rows, axis=0), weights[rows].astype(float)
+        rows = np.flatnonzero(weights > 0)
+        bins, amounts = block["bins"].take(rows, axis=0), np.tile(weights[rows].astype(float), width)
         for candidate, size in enumerate(state.subset_sizes):
             where = (candidate, resample, tree)
             node = descend(bins, state.features[where], state.cuts[where], level)
             if size < width:
-                hit = places.take(preferred[tree, :, :size].take(node, axis=0) + (rows * width)[:, None])
+                hit = gather(places.ravel(), gather(preferred[tree, :size], node) + rows)
             else:
-                hit = places.take(rows, axis=0)
-            hit += (node * node_size)[:, None]
-            counts = np.bincount(hit.ravel(), weights.repeat(size))
+                hit = gather(places, rows)
+            hit += node * node_size
+            counts = np.bincount(hit.ravel(), amounts[: hit.size])
             filled = np.flatnonzero(counts > 0)
             found[candidate].append((filled + tree * nodes * node_size, counts[filled]))
     for candidate, parts in enumerate(found):
