@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from modelyard.models.examples import Examples, cached
 
-_ROWS_PER_TASK = 5_000
+# Fewer rows than this are not worth a task of their own.
+_TREE_ROWS_PER_TASK = 5_000
+_NETWORK_ROWS_PER_TASK = 25_000
 _COLUMNS = {"featuresCol": "_vector", "predictionCol": ""}
 
 
@@ -55,7 +57,7 @@ class RandomForest:
             seed=self.seed,
             **_COLUMNS,
         )
-        return _fit(estimator, examples)
+        return _fit(estimator, examples, _TREE_ROWS_PER_TASK)
 
 
 @dataclass(frozen=True)
@@ -77,7 +79,7 @@ class GradientBoosting:
             seed=self.seed,
             **_COLUMNS,
         )
-        return _fit(estimator, examples)
+        return _fit(estimator, examples, _TREE_ROWS_PER_TASK)
 
 
 @dataclass(frozen=True)
@@ -95,15 +97,15 @@ class NeuralNetwork:
             seed=self.seed,
             **_COLUMNS,
         )
-        return _fit(estimator, examples)
+        return _fit(estimator, examples, _NETWORK_ROWS_PER_TASK)
 
 
-def _fit(estimator: Estimator, examples: Examples) -> SparkPredictor:
+def _fit(estimator: Estimator, examples: Examples, rows_per_task: int) -> SparkPredictor:
     """Fit on cached rows. Column metadata tells MLlib the classes and which features are categories."""
     categories = [{"idx": place, "num_vals": arity} for place, arity in enumerate(examples.arities) if arity]
     features = {"ml_attr": {"attrs": {"nominal": categories}, "num_attrs": examples.width}} if categories else {}
     label = {"ml_attr": {"type": "nominal", "num_vals": examples.classes}}
-    with cached(examples.rows, _ROWS_PER_TASK) as rows:
+    with cached(examples.rows, rows_per_task) as rows:
         model = estimator.fit(
             rows.select(
                 array_to_vector("features").alias("_vector", metadata=features),

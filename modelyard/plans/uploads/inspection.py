@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from modelyard.functions.binding import unless_null
 from modelyard.operators.joins import join_text_key
 from modelyard.plans.sql_parts import UPLOADED_TUMORS, UPLOADS, decimal, each, field, whole
 from modelyard.plans.tumors.samples import SIGNATURE
@@ -19,7 +21,7 @@ def stored_uploads(spark: SparkSession, data_dir: str) -> Uploads:
 
 def csv_untyped_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every well-formed line, headers included, as positional text fields. Empty fields are null."""
-    lines = stored_uploads(spark, data_dir).lines.where("fields IS NOT NULL")
+    lines = stored_uploads(spark, data_dir).lines.withColumn("fields", unless_null(F.col("fields")))
     values = "transform(fields, field -> nullif(field, '')) AS field_values"
     return lines.selectExpr("file_id", "line_no", "size(fields) AS field_count", values)
 

@@ -8,10 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from modelyard.session import default_settings
+from modelyard.session import temporary_settings
 
 # A copy may arrive however late, so every id that was seen is remembered: on disk, not on the heap.
-_STATE_SETTINGS = {
+_STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -29,10 +29,13 @@ class StreamOutput:
     """Where a job's tables and progress are kept. Starting again with the same folder resumes the job.
 
     With an ``interval``, such as '1 minute', the job keeps running. Without, it ends once it has caught up.
+    ``state_partitions`` is fixed by the first run and defaults to the session's shuffle partitions. Every batch
+    commits each of them, so there should not be many more than there are cores.
     """
 
     folder: str
     interval: str | None = None
+    state_partitions: int | None = None
 
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}"
@@ -48,7 +51,11 @@ class StreamOutput:
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter, table: str) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with default_settings(spark, _STATE_SETTINGS):
+        settings = {name: spark.conf.get(name, value) for name, value in _STATE_DEFAULTS.items()}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        # A query takes a copy of the session's settings when it starts.
+        with temporary_settings(spark, settings):
             return writer.option("checkpointLocation", f"{self.folder}/progress/{table}").trigger(**trigger).start()
 
 

@@ -3,7 +3,7 @@ from __future__ import annotations
 import pytest
 
 from modelyard.operators.bounded import SMALL_ROWS_SETTING
-from modelyard.session import build_session, default_settings
+from modelyard.session import build_session, temporary_settings
 from modelyard.sources.tables import SCHEMAS
 from tests.awkward_tables import model_weights, write_awkward_tables
 from tests.support import data_folder, write_tables
@@ -36,5 +36,5 @@ def empty_data(tmp_path_factory):
 @pytest.fixture
 def nothing_is_small(spark):
     """Fail every size check, so that operators take the path meant for large lookup tables."""
-    with default_settings(spark, {SMALL_ROWS_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with temporary_settings(spark, {SMALL_ROWS_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield

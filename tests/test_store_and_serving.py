@@ -12,6 +12,7 @@ from modelyard.features.signature import SignatureError
 from modelyard.models.boosting import RegularizedBoosting
 from modelyard.models.classifier import train_automatically
 from modelyard.models.learners import GradientBoosting, NeuralNetwork, RandomForest
+from modelyard.models.lifecycle import evaluate_saved
 from modelyard.models.store import ModelStore
 from modelyard.plans.brakes.inputs import brake_request_encoding
 from modelyard.plans.scoring_calls import driver_request_scoring
@@ -69,6 +70,13 @@ def test_a_table_that_lacks_an_input_is_refused(store, samples):
         store.load("sizes").score(samples.drop("shade"))
 
 
+def test_a_saved_model_is_graded_on_a_table(store, samples):
+    record = evaluate_saved(store, "sizes", None, samples, positive="small").first()
+    assert (record.model_version, record.row_count, record.area_under_roc, record.performance) == (1, 60, 1, "good")
+    one_class = evaluate_saved(store, "sizes", 1, samples.where("y = 'big'"), positive="small").first()
+    assert (one_class.accuracy, one_class.area_under_roc, one_class.performance) == (1, None, None)
+
+
 @pytest.fixture
 def files(tmp_path):
     folder = tmp_path / "files"

@@ -14,7 +14,7 @@ from modelyard.operators.bounded import collect_bounded, local_table
 from modelyard.operators.joins import lookup_join, salted_join
 from modelyard.operators.user_code import map_rows, register_function
 from modelyard.plans.sightings import times_ten
-from modelyard.session import default_settings
+from modelyard.session import temporary_settings
 from tests.support import assert_same_rows, plan_of
 
 
@@ -33,7 +33,7 @@ def test_a_salted_join_equals_a_plain_one(skewed, how):
 
 
 def test_a_large_lookup_is_not_broadcast_and_its_hot_key_is_spread(spark, skewed, nothing_is_small):
-    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         joined = lookup_join(*skewed, "key")
         sizes = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert "Broadcast" not in plan_of(joined)

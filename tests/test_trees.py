@@ -18,7 +18,7 @@ from modelyard.models.examples import Blocks, Examples
 from modelyard.models.learners import RandomForest
 from modelyard.models.proximity import nearest_by_proximity
 from modelyard.models.tuning import Bootstrap, CrossValidation, Score, fit_one_by_one, grid, tune
-from modelyard.session import default_settings
+from modelyard.session import temporary_settings
 
 NAMES = ["a", "b", "c", "d"]
 RANDOM = np.random.default_rng(11)
@@ -113,7 +113,7 @@ def test_the_forest_sweep_grows_the_same_trees_as_recursive_search(spark, monkey
     np.add.at(expected, (labels[~fitted], predict(np.ones(600, bool), 4)[~fitted]), 1)
 
     # Tiny batches make several blocks, whose counts have to be merged.
-    with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "30"}):
+    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "30"}):
         found = forest_sweep.sweep(examples, [RandomForest(trees=2, depth=4, inputs_per_split=4)], 1)
     assert found[0, 0].tolist() == expected.tolist()
 

@@ -8,7 +8,7 @@ import pytest
 
 from modelyard.cli import main
 from modelyard.plans.uploads.cleaning import csv_header_normalization, refine_uploads, tumor_csv_ingest
-from modelyard.session import default_settings
+from modelyard.session import temporary_settings
 from modelyard.sources.uploads import read_numbered_lines, read_uploads
 from tests.support import assert_same_rows, write_tables
 
@@ -23,7 +23,7 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     lines = [f"line {number}" if number % 50 else "" for number in range(1, 2000)]
     (tmp_path / "long.csv").write_text("\n".join(lines))
     (tmp_path / "short.csv.gz").write_bytes(gzip.compress(b"a\nb\n"))
-    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
         numbered = read_numbered_lines(spark, str(tmp_path))
     found = numbered.selectExpr("substring_index(file_id, '/', -1)", "line_no", "line_text")
     expected = [("long.csv", number, text) for number, text in enumerate(lines, start=1)]
