@@ -19,7 +19,7 @@ from modelyard.features.roles import MAX_LEVELS, input_roles
 from modelyard.features.signature import Signature
 from modelyard.functions.matrices import map_matrix
 from modelyard.functions.numbers import finite_sql
-from modelyard.functions.sql_text import double_sql, quoted, text_sql
+from modelyard.functions.sql_text import column, double_sql, quoted, text_sql
 from modelyard.operators.cleaning import name_positions, without_columns
 from modelyard.operators.moments import column_moments, comoments
 
@@ -62,9 +62,11 @@ class Category:
     levels: Sequence[str]
     heights: Sequence[float] | None = None
     fill: str | None = None
+    data_type: str = "string"
 
     def value_sql(self) -> str:
-        value = f"string({quoted(self.name)})"
+        # Through the fitted type, so that a level 3 is still recognised when it arrives as 3.0.
+        value = f"string(try_cast({quoted(self.name)} AS {self.data_type}))"
         return value if self.fill is None else f"coalesce({value}, {text_sql(self.fill)})"
 
     def features_sql(self) -> dict[str, str]:
@@ -193,16 +195,19 @@ def fit_automatic(
     deviation after filling, and none is centred.
     """
     roles = input_roles(without_columns(df, label, *keys), max_levels, categorical)
-    numbers, categories = ([field.name for field in roles if field.role == r] for r in ("numeric", "categorical"))
+    numbers = [field.name for field in roles if field.role == "numeric"]
+    categories = [field.name for field in roles if field.role == "categorical"]
+    signature = Signature.of(df, [*numbers, *categories])
+
     steps: list[Number | Category] = [
         Number(name, fill=found.mean, spread=found.filled_deviation)
         for name, found in column_moments(df, numbers).items()
     ]
-    marked = df.withColumns({name: F.expr(Category(name, [], fill=MISSING_TEXT).value_sql()) for name in categories})
-    for name, counts in collect_levels(marked, categories).items():
+    marked = {name: F.coalesce(column(name).cast("string"), F.lit(MISSING_TEXT)) for name in categories}
+    for name, counts in collect_levels(df.withColumns(marked), categories).items():
         heights = [_unit_height(copies, sum(counts.values())) for copies in counts.values()]
-        steps.append(Category(name, list(counts), heights, MISSING_TEXT))
-    return Preparation(Signature.of(df, [*numbers, *categories]), steps)
+        steps.append(Category(name, list(counts), heights, MISSING_TEXT, signature.inputs[name]))
+    return Preparation(signature, steps)
 
 
 def _unit_height(ones: int, rows: int) -> float:

@@ -9,21 +9,24 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.numbers import parse_integer
 from modelyard.functions.sql_text import column, quoted
-from modelyard.operators.bounded import copy_if_small
+from modelyard.operators.bounded import collect_bounded, copy_if_small
 from modelyard.session import parallelism
 from modelyard.storage import materialize
 
 # The smallest share of rows that Spark's frequent-items sketch can look for.
 _FINEST_SUPPORT = 1e-4
+_WHOLE_TABLE = "_whole_table"
 
 
 def group_key(names: Sequence[str]) -> Column:
     """Several columns, or none, as one join key. Inside a struct, null equals null, as in ``groupBy``."""
-    return F.expr(f"struct({', '.join(map(quoted, names)) or '0 AS whole'})")
+    return F.expr(f"struct({', '.join(map(quoted, names)) or f'0 AS {_WHOLE_TABLE}'})")
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Attach a lookup table that is usually small: by broadcast if it proves to be, else by salting."""
+    if rows.schema[key].dataType.simpleString() == f"struct<{_WHOLE_TABLE}:int>":
+        return _attach_constants(rows, lookup.drop(key), how)
     small = copy_if_small(lookup)
     if small is None:
         return salted_join(rows, materialize(lookup), key, how)
@@ -66,3 +69,11 @@ def sample_and_rest(df: DataFrame, sample: DataFrame, key: str) -> tuple[DataFra
     """
     listed = sample.select(column(key)).distinct()
     return df.join(listed, key, "left_semi"), df.join(listed, key, "left_anti")
+
+
+def _attach_constants(rows: DataFrame, figures: DataFrame, how: str) -> DataFrame:
+    """Attach the figures of a whole table as literals. A join on a constant key would be a nested loop."""
+    found = collect_bounded(figures, "rows of figures for a whole table", limit=1)
+    values = found[0].asDict() if found else {}
+    constants = {field.name: F.lit(values.get(field.name)).cast(field.dataType) for field in figures.schema}
+    return rows.withColumns(constants).where(F.lit(bool(found) or how == "left"))

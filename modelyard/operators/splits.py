@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelyard.functions.draws import draw
-from modelyard.functions.sql_text import column
+from modelyard.functions.sql_text import column, quoted
 from modelyard.operators.joins import group_key, lookup_join
 from modelyard.operators.ranking import number_rows
 from modelyard.session import parallelism
@@ -51,8 +51,7 @@ def split_exact(
     a histogram of the draws shows the bucket in which the cut falls, and only that bucket is ranked.
     """
     drawn = df.withColumns({"_stratum": group_key(strata), "_draw": draw(seed, key)})
-    ticket = F.struct(F.col("_draw"), column(key).alias("key"))
-    tickets = drawn.select("_stratum", _draw_bucket(df).alias("bucket"), ticket.alias("_last_taken"))
+    tickets = drawn.select("_stratum", _draw_bucket(df).alias("bucket"), "_draw", column(key).alias("key"))
 
     cut_buckets = (
         tickets.groupBy("_stratum", "bucket")
@@ -69,13 +68,13 @@ def split_exact(
     cuts = (
         lookup_join(tickets, cut_buckets, "_stratum", "inner")
         .where("bucket = cut_bucket")
-        .withColumn("place", F.row_number().over(Window.partitionBy("_stratum").orderBy("_last_taken")))
+        .withColumn("place", F.row_number().over(Window.partitionBy("_stratum").orderBy("_draw", "key")))
         .where("place = wanted")
-        .select("_stratum", "_last_taken")
+        .selectExpr("_stratum", "_draw AS _last_draw", "key AS _last_key")
     )
-    side = F.when(ticket <= F.col("_last_taken"), names[0]).otherwise(names[1])
-    marked = lookup_join(drawn, cuts, "_stratum").withColumn("split", side)
-    return marked.drop("_stratum", "_draw", "_last_taken")
+    is_taken = F.expr(f"(_draw, {quoted(key)}) <= (_last_draw, _last_key)")
+    marked = lookup_join(drawn, cuts, "_stratum").withColumn("split", F.when(is_taken, names[0]).otherwise(names[1]))
+    return marked.drop("_stratum", "_draw", "_last_draw", "_last_key")
 
 
 def sample_exact(df: DataFrame, key: str, fraction: float, seed: int) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,8 +20,8 @@ from modelyard.sources.uploads import Outcome, Uploads, absent_names, lacks, rea
 
 def check_files(uploads: Uploads, signature: Signature, key: str, label: str) -> DataFrame:
     """Per file: the inputs it lacks, its extra columns, whether it has the label, and its usable records."""
-    files = uploads.normalized()
-    known = ", ".join(map(text_sql, [key, label, *signature.inputs]))
+    expected = [key, label, *signature.inputs]
+    files, known = _spelled_like(uploads, expected), ", ".join(map(text_sql, expected))
     complete = all_finite(signature.numbers)
     for name in signature.texts:
         complete &= column(name).isNotNull()
@@ -82,9 +82,15 @@ def _read_inputs(
     store: ModelStore, model: Classifier, path: str, passing: Sequence[str], required: Sequence[str] = ()
 ) -> Outcome:
     """The records of the files that fit the model, with its inputs and the ``passing`` columns as text."""
-    files = read_uploads(store.spark, path).normalized()
+    columns = dict.fromkeys(passing, "string") | _csv_types(model.signature)
+    files = _spelled_like(read_uploads(store.spark, path), columns)
     accepted, refused = files.refuse(lacks([*model.signature.inputs, *required]))
-    return Outcome(accepted.table(dict.fromkeys(passing, "string") | _csv_types(model.signature)), refused).logged()
+    return Outcome(accepted.table(columns), refused).logged()
+
+
+def _spelled_like(uploads: Uploads, names: Iterable[str]) -> Uploads:
+    """Let a space and an underscore stand for each other in the names that a model knows."""
+    return uploads.normalized().renamed({name.replace(" ", "_"): name for name in names if " " in name})
 
 
 def _csv_types(signature: Signature) -> dict[str, str]:

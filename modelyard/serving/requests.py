@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -90,7 +90,7 @@ def signature_problems(calls: DataFrame, signatures: Mapping[str, Signature]) ->
     def finding(name: Column, problem: Column) -> Column:
         return F.struct(name.alias("field_name"), problem.alias("problem"))
 
-    def inspected(names: Column, read) -> Column:
+    def inspected(names: Column, read: Callable[[Column], Column]) -> Column:
         def problem(value: Column) -> Column:
             return F.when(is_absent(value), "missing").when(read(value).isNull(), "wrong_type")
 

@@ -69,6 +69,13 @@ def test_automatic_preparation_fills_codes_and_scales(spark):
         preparation.transform(table.selectExpr("kind", "string(flat) AS flat"))
 
 
+def test_a_numeric_category_is_recognised_in_another_numeric_type(spark):
+    table = local_table(spark, [("p", 4), ("q", 4), ("p", 6)], "y string, cylinders int")
+    preparation = fit_automatic(table, "y", [], categorical=["cylinders"])
+    as_doubles = table.selectExpr("double(cylinders) AS cylinders")
+    assert_same_rows(*(preparation.transform(rows).select("features") for rows in (as_doubles, table)))
+
+
 def test_a_saved_preparation_applies_to_rows_without_a_label(spark, small_data, tmp_path):
     fitted = dict(brake_auto_preparation(spark, small_data, f"{tmp_path}/p").select("event_id", "features").collect())
     unlabelled = read_table(spark, small_data, "brake_history").drop("driver_type")

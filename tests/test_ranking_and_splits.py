@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from modelyard.operators import splits
 from modelyard.operators.bounded import local_table
 from modelyard.operators.ranking import head, number_rows, running_totals, tail
 from modelyard.operators.splits import sample_exact, split_by_weights, split_exact
@@ -63,10 +64,16 @@ def test_an_exact_sample_may_be_empty_or_everything(spark):
 def test_an_exact_split_ignores_the_layout_and_does_not_shuffle_the_table(spark):
     whole, scattered = spark.range(0, 999, numPartitions=1), spark.range(998, -1, -1, numPartitions=7)
     first, second = (split_exact(table, "id", 0.35, seed=5) for table in (whole, scattered))
-    assert "Exchange hashpartitioning" not in plan_of(second)
+    assert "Exchange" not in plan_of(second) and "Join" not in plan_of(second)
     assert_same_rows(first, second)
 
 
+def test_equal_draws_are_ordered_by_key(spark, monkeypatch):
+    monkeypatch.setattr(splits, "draw", lambda seed, key: F.length(key) * 0.0)
+    table = local_table(spark, [("d",), ("a",), ("c",), ("b",)], "name string")
+    assert_same_rows(sample_exact(table, "name", 0.5, seed=1), [("a",), ("b",)])
+
+
 def test_more_rows_never_move_a_weighted_split(spark):
     few, many = (dict(split_by_weights(spark.range(n), ["id"], {"a": 3, "b": 1}, 9).collect()) for n in (500, 4000))
     assert few.items() <= many.items()

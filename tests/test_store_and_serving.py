@@ -16,6 +16,7 @@ from modelyard.models.lifecycle import evaluate_saved
 from modelyard.models.store import ModelStore
 from modelyard.plans.brakes.inputs import brake_request_encoding
 from modelyard.plans.scoring_calls import driver_request_scoring
+from modelyard.serving.files import score_files
 from modelyard.sources.csv_files import read_csv
 from modelyard.sources.tables import BRAKE_INPUTS
 from tests.support import run_sql
@@ -98,6 +99,14 @@ def test_the_score_command_obeys_the_environment_and_replaces_its_target(spark,
     assert not (tmp_path / "unused").exists()
 
 
+def test_a_model_with_spaces_and_dots_in_its_names_scores_files(spark, samples, store, tmp_path):
+    odd_names = samples.toDF("id", "the size", "the.shade", "the class")
+    store.save("odd names", train_automatically(odd_names, "the class", ["id"], RandomForest(3)))
+    (tmp_path / "new.csv").write_text("id,the_size,the.shade\na,55,1\n")
+    scored = score_files(store, "odd names", None, f"{tmp_path}/new.csv", f"{tmp_path}/scored").table
+    assert scored.first().asDict().items() >= {"the size": 55.0, "the.shade": "1", "predicted": "big"}.items()
+
+
 def test_the_evaluate_command_appends_a_graded_record(store, files, capsys):
     command = ["evaluate", "--store", store.root, "--model", "sizes", "--dataset", files, "--positive", "big"]
     assert [main([*command, *extra], {}) for extra in ([], ["--mid", "0.8"], ["--version", "9"])] == [0, 0, 1]
