@@ -22,6 +22,7 @@ class TablePreparer:
 
     @classmethod
     def fit(cls, df: DataFrame, label: str, keys: Sequence[str]) -> TablePreparer:
+        """Fit on training rows. Every column but the label and the keys is a candidate input."""
         return cls(label, LevelIndex.fit(df, [label]), fit_automatic(df, label, keys))
 
     def transform(self, df: DataFrame) -> DataFrame:
@@ -31,6 +32,7 @@ class TablePreparer:
         return self.preparation.transform(df)
 
     def save(self, folder: str) -> None:
+        """Write the preparation, with its input schema, and the label index into a new folder."""
         self.labels.table.write.parquet(f"{folder}/labels")
         content = {"label": self.label, "preparation": self.preparation.to_dict()}
         storage.write_json(self.labels.table.sparkSession, f"{folder}/preparation.json", content)

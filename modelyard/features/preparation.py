@@ -38,10 +38,12 @@ class Number:
     spread: float = 1.0
 
     def value_sql(self) -> str:
+        """The input with its gaps filled; null where it is missing and there is no fill."""
         value = f"double({finite_sql(quoted(self.name))})"
         return value if self.fill is None else f"coalesce({value}, {double_sql(self.fill)})"
 
     def features_sql(self) -> dict[str, str]:
+        """The one feature, by name."""
         value = self.value_sql()
         if self.center:
             value = f"({value} - {double_sql(self.center)})"
@@ -66,10 +68,12 @@ class Category:
 
     def value_sql(self) -> str:
         # Through the fitted type, so that a level 3 is still recognised when it arrives as 3.0.
+        """The input as text, with its gaps filled."""
         value = f"string(try_cast({quoted(self.name)} AS {self.data_type}))"
         return value if self.fill is None else f"coalesce({value}, {text_sql(self.fill)})"
 
     def features_sql(self) -> dict[str, str]:
+        """The index or the indicators, by name; null for a missing input."""
         value = self.value_sql()
         if self.heights is None:
             place = f"array_position(array({', '.join(map(text_sql, self.levels))}), {value})"
@@ -130,6 +134,7 @@ class Preparation:
         return df.withColumns({step.name: F.expr(step.value_sql()) for step in self.steps})
 
     def to_dict(self) -> dict:
+        """Everything that was fitted, ready to be stored as JSON."""
         return asdict(self)
 
     @classmethod

@@ -48,6 +48,7 @@ class BoostedTrees:
         return BoostedTrees(self.width, self.features[:count], self.cuts[:count], self.leaves[:count])
 
     def add_probabilities(self, df: DataFrame, features: Column) -> DataFrame:
+        """Add ``probabilities`` of both classes. Each Arrow batch walks the trees as one matrix."""
         trees = (self.features, self.cuts, self.leaves)
 
         def probabilities(values: np.ndarray) -> np.ndarray:
@@ -77,6 +78,7 @@ class BoostedTrees:
         )
 
     def save(self, spark: SparkSession, folder: str) -> dict:
+        """The trees are small enough to live in the model's description, so no file is written."""
         return {name: np.asarray(value).tolist() for name, value in vars(self).items()}
 
     @classmethod
@@ -137,6 +139,7 @@ def sweep(examples: Examples, candidates: Sequence[RegularizedBoosting], resampl
 def _binned(
     rows: DataFrame, examples: Examples, candidates: Sequence[RegularizedBoosting], resamples: int
 ) -> Iterator[tuple[Blocks, list[np.ndarray]]]:
+    """Cache the rows as blocks of bins, labels, uses by resample and margins by model; also give the edges."""
     if examples.classes != 2:
         raise ValueError("boosting with logistic loss takes exactly two classes")
     width, models = examples.width, len(candidates) * resamples
@@ -203,6 +206,7 @@ def _lighter_children(sums: np.ndarray) -> np.ndarray:
 
 
 def _with_siblings(found: np.ndarray, parents: np.ndarray, counted: np.ndarray) -> np.ndarray:
+    """The histograms of a whole level, from those of the counted children and of their parents."""
     return np.where(counted[:, None, :, None, None], found.repeat(2, axis=2), (parents - found).repeat(2, axis=2))
 
 
@@ -213,6 +217,7 @@ def _outputs(values: np.ndarray, trees: Trees) -> Iterator[np.ndarray]:
 
 
 def _with_trees_added(block: Block, trees: Trees) -> Block:
+    """The block with the outputs of ``trees`` added to each model's margins."""
     by_model = zip(block["margins"], *trees, strict=True)
     return block | {"margins": np.array([sum(_outputs(block["bins"], own), margin) for margin, *own in by_model])}
 
@@ -220,11 +225,12 @@ def _with_trees_added(block: Block, trees: Trees) -> Block:
 def _histograms(block: Block, trees: Trees, counted: np.ndarray, bins: int) -> np.ndarray:
     """Sums by model, gradient or Hessian, counted node, feature and bin, for the last of ``trees``."""
     (models, nodes), width = counted.shape, block["bins"].shape[1]
-    margins = _with_trees_added(block, tuple(part[:, :-1] for part in trees))["margins"]
+    features, cuts, leaves = trees
+    margins = _with_trees_added(block, (features[:, :-1], cuts[:, :-1], leaves[:, :-1]))["margins"]
     sums = np.zeros((models, 2, (nodes + 1) // 2 * width * bins))
     for model in range(models):
         uses = block["uses"][model % len(block["uses"])]
-        node = descend(block["bins"], trees[0][model, -1], trees[1][model, -1], nodes.bit_length() - 1)
+        node = descend(block["bins"], features[model, -1], cuts[model, -1], nodes.bit_length() - 1)
         rows = np.flatnonzero(counted[model, node] & (uses > 0))
         chance = sigmoid(margins[model, rows])
         slots = block["bins"][rows] + np.arange(width) * bins
@@ -236,6 +242,7 @@ def _histograms(block: Block, trees: Trees, counted: np.ndarray, bins: int) -> n
 
 
 def _held_out_counts(block: Block, trees: Trees) -> np.ndarray:
+    """Per model, the four confusion counts of the rows that its resample holds out."""
     counts = []
     for model, own in enumerate(zip(*trees, strict=True)):
         held_out = block["uses"][model % len(block["uses"])] == 0

@@ -109,6 +109,7 @@ def _cells(rows: DataFrame, edges: Sequence[np.ndarray], resamples: int) -> Data
 
 
 def _by_resample(cells: pa.Table, resamples: int) -> Iterator[Block]:
+    """One block per resample, so that resamples can be worked on by different tasks."""
     bins = np.frombuffer(b"".join(cells["cell"].to_pylist()), np.uint8).reshape(cells.num_rows, -1)
     fitted, held_out = (to_matrix(cells[name], resamples).T for name in ("fitted", "held_out"))
     for resample in range(resamples):
@@ -153,6 +154,7 @@ def _count_level(block: Block, state: _Sweep, level: int) -> Iterator[tuple[Fore
 
 
 def _merge(first: Counts, second: Counts) -> Counts:
+    """Add two sets of sparse counts."""
     counts = np.bincount(np.concatenate([first[0], second[0]]), np.concatenate([first[1], second[1]]))
     filled = np.flatnonzero(counts > 0)
     return _narrow(filled), _narrow(counts[filled])
@@ -212,6 +214,7 @@ def _runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _held_out_counts(block: Block, state: _Sweep, shares: np.ndarray, depth: int) -> np.ndarray:
+    """This block's share of the confusion counts, from the cells that its resample holds out."""
     confusion = np.zeros((*state.cuts.shape[:2], state.classes, state.classes), np.int64)
     rows = np.flatnonzero(block["held_out"])
     bins, copies = block["bins"][rows], block["held_out"][rows].astype(np.int64)

@@ -69,9 +69,11 @@ class GivenModel:
         return {name: f"coalesce({value}, {_NAN})" for name, value in values.items()}
 
     def hidden_sql(self, values: Mapping[str, str], texts: Mapping[str, str]) -> dict[str, str]:
+        """The value of each hidden unit; none for a linear model."""
         return {unit: f"tanh{total}" for unit, total in self.sums_sql("hidden", values, texts).items()}
 
     def class_sums_sql(self, values: Mapping[str, str], texts: Mapping[str, str]) -> list[str]:
+        """The output sums, in the order of ``classes``."""
         sums = self.sums_sql("output", values, texts)
         return [sums.get(name, "0D") for name in self.classes]
 

@@ -25,10 +25,12 @@ class SparkPredictor:
     model: Model
 
     def add_probabilities(self, df: DataFrame, features: Column) -> DataFrame:
+        """Add ``probabilities``, an array with one entry per class."""
         scored = self.model.transform(df.withColumn("_vector", array_to_vector(features)))
         return scored.withColumn("probabilities", vector_to_array("_chances")).drop("_vector", "_chances")
 
     def save(self, spark: SparkSession, folder: str) -> dict:
+        """Write the model in MLlib's own format, and return what :meth:`load` needs to know."""
         self.model.write().session(spark).save(f"{folder}/predictor")
         return {"mllib_class": type(self.model).__name__}
 

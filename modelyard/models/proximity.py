@@ -45,9 +45,11 @@ class _RouteLayout:
 
     @property
     def tree_groups(self) -> list[tuple[int, ...]]:
+        """The trees, in groups that fit one word."""
         return list(batched(range(self.trees), _TREES_PER_WORD))
 
     def encode(self, leaves: np.ndarray) -> np.ndarray:
+        """From leaf numbers by row and tree to words by row."""
         numbers = leaves.astype(np.int64)
         words = [
             (numbers[:, group] >> bit & 1) @ (1 << np.arange(len(group)))

@@ -48,6 +48,7 @@ class SavedVersion:
         return write_table(df, self.table_path(table))
 
     def table(self, table: str) -> DataFrame:
+        """A table kept by :meth:`attach`."""
         return self.spark.read.parquet(self.table_path(table))
 
     def report(self, title: str, content: Any) -> None:
@@ -56,6 +57,7 @@ class SavedVersion:
         log.info("%s version %d, %s: %s", self.name, self.version, title, json.dumps(content))
 
     def read_report(self, title: str) -> Any:
+        """A report kept by :meth:`report`."""
         return storage.read_json(self.spark, f"{self.folder}/reports/{title}.json")
 
 
@@ -102,6 +104,7 @@ class ModelStore:
         raise LookupError(f"{self.root} has no {wanted}model {name!r}")
 
     def load(self, name: str, version: int | None = None) -> Classifier:
+        """The given version of a model, or its latest, ready to score."""
         return self.find(name, version).load()
 
     def entry(self, name: str) -> dict:

@@ -43,6 +43,7 @@ class CrossValidation:
         return self.folds * self.repeats
 
     def assign(self, df: DataFrame, key: str, label: str) -> DataFrame:
+        """Add ``uses``. A row comes once per repeat, and takes part only in that repeat's folds."""
         uses = ", ".join(
             f"if(repeat_no = {repeat + 1}, int(fold_no != {fold + 1}), -1)"
             for repeat, fold in product(range(self.repeats), range(self.folds))
@@ -59,6 +60,7 @@ class Bootstrap:
     seed: int = 0
 
     def assign(self, df: DataFrame, key: str, label: str) -> DataFrame:
+        """Add ``uses``. All rows have the same chance, whatever their label."""
         return df.withColumn("uses", bootstrap_counts(self.seed, key, self.resamples))
 
 
@@ -71,6 +73,7 @@ class Score(NamedTuple):
 
     @classmethod
     def of(cls, confusion: np.ndarray) -> Score:
+        """From counts by actual and predicted class."""
         counts = confusion.astype(object)
         rows, right = counts.sum(), counts.trace()
         by_chance = counts.sum(axis=0) @ counts.sum(axis=1)
@@ -105,6 +108,7 @@ class Tuning:
     model: Classifier
 
     def summary(self) -> list[dict]:
+        """Each candidate's settings and mean figures, and whether it was chosen, for a JSON report."""
         return [
             {
                 "settings": asdict(trial.learner),
@@ -151,6 +155,7 @@ def fit_one_by_one(examples: Examples, candidates: Sequence[Learner], resamples:
 
     def measure(place: tuple[int, int]) -> None:
         candidate, resample = place
+        # Repeating the candidate's number also gives each fit a plan, and so a cache entry, of its own.
         fitted = rows.selectExpr("features", "label", f"explode(array_repeat({candidate}, uses[{resample}]))")
         predictor = candidates[candidate].fit(replace(examples, rows=fitted))
         scored = predictor.add_probabilities(rows.where(f"uses[{resample}] = 0"), F.col("features"))

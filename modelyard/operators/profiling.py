@@ -51,6 +51,7 @@ def quartile_summary(df: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def _description_sql(field: StructField) -> str:
+    """One row of :func:`describe` as a struct of aggregates."""
     name = quoted(field.name)
     if isinstance(field.dataType, NumericType):
         value = f"double({finite_sql(name)})"

@@ -100,6 +100,7 @@ def _rank_in_brackets(rows: DataFrame, brackets: int) -> DataFrame:
 
 
 def _interpolate(share: float) -> Column:
+    """The aggregate that picks a quantile's two neighbours out of the ranked values."""
     place = f"1 + (value_count - 1) * {double_sql(share)}"
     below, above = (
         f"max(if({side}({place}) BETWEEN through - copies + 1 AND through, _value, NULL))"

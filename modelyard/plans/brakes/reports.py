@@ -80,6 +80,7 @@ def brake_scatter_cells(
 
 
 def _cells_sql(events: str, groups: str) -> str:
+    """DuckDB SQL for the scatter cells of distance and score."""
     bins = (
         f"""CASE WHEN max({name}) OVER () = min({name}) OVER () THEN 0
                  ELSE least(39, floor(40 * ({name}::DOUBLE - min({name}) OVER ())

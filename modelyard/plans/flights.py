@@ -64,7 +64,7 @@ HAVING flight_count > 20 AND mean_distance < 2000 AND mean_delay IS NOT NULL
 
 
 def aircraft_delay_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A smooth curve through those aircraft, showing whether longer routes mean more delay."""
+    """A smooth curve of mean delay against mean distance over the busy aircraft."""
     trend = local_trend(aircraft_delay_summary(spark, data_dir), "mean_distance", "mean_delay")
     return trend.toDF("point_no", "mean_distance", "smooth_delay")
 

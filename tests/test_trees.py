@@ -92,6 +92,12 @@ def test_cached_blocks_are_rebuilt_after_they_are_lost(spark):
             blocks.rdd.unpersist(blocking=True)
 
 
+def test_many_partitions_are_added_up_in_a_tree(spark, monkeypatch):
+    monkeypatch.setattr("modelyard.models.examples._FAN_IN", 3)
+    with Blocks.of(spark.range(0, 6, numPartitions=9), lambda table: {"x": table["id"].to_numpy()}) as blocks:
+        assert blocks.total(lambda block: np.array([block["x"].sum(), len(block["x"])])).tolist() == [15, 6]
+
+
 def test_the_forest_sweep_grows_the_same_trees_as_recursive_search(spark, monkeypatch):
     def without_bagging(block, trees, seed):
         return block | {"weights": np.tile(block["fitted"], (trees, 1))}
