@@ -1,4 +1,4 @@
-"""Command-line entry points for cleaning files, batch scoring, evaluating, and the ready-made jobs."""
+"""Command-line entry points for loading and cleaning files, batch scoring, evaluating, and the ready-made jobs."""
 
 from __future__ import annotations
 
@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from modelyard import plans
 from modelyard.evaluation.grading import DEFAULT_THRESHOLDS, METRICS, Thresholds
 from modelyard.models.store import ModelStore
-from modelyard.plans.uploads.cleaning import refine_uploads
+from modelyard.plans.uploads.cleaning import ingest_uploads, refine_uploads
 from modelyard.serving.files import evaluate_files, score_files
 from modelyard.session import build_session
+from modelyard.sources.uploads import read_uploads
 
 # A scheduler can redirect a stored command: MODELYARD_<NAME> in the environment overrides --<name>.
 _OVERRIDABLE = {
@@ -62,6 +63,10 @@ def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 
 
+def _ingest(options: argparse.Namespace) -> None:
+    ingest_uploads(read_uploads(_session(), options.input), options.output)
+
+
 def _refine(options: argparse.Namespace) -> None:
     outcome = refine_uploads(_session(), options.input, options.output, options.overwrite)
     if options.output is None:
@@ -110,6 +115,10 @@ def _parser() -> argparse.ArgumentParser:
             own.add_argument("--version", type=int, help="version of the model (default: the latest)")
         return own
 
+    ingest = command("ingest", _ingest, "Load uploaded tumour files into one typed table.")
+    ingest.add_argument("--input", required=True, help="a CSV file or a folder of them")
+    ingest.add_argument("--output", required=True, help="new folder for the tables 'tumors' and 'rejected_lines'")
+
     refine = command("refine", _refine, "Respell the column names of uploaded tumour files.")
     refine.add_argument("--input", required=True, help="a CSV file or a folder of them")
     refine.add_argument("--output", help="folder to write (default: only show the first rows)")

@@ -81,6 +81,13 @@ def test_the_recipe_reports_misfits_and_writes_nothing_unasked(spark, uploads, t
     assert [path.name for path in tmp_path.iterdir()] == ["uploads"]
 
 
+def test_the_ingest_command_loads_a_folder_of_files(spark, uploads, tmp_path):
+    assert main(["ingest", "--input", uploads, "--output", f"{tmp_path}/out"]) == 0
+    loaded = spark.read.parquet(f"{tmp_path}/out/tumors").select("id", "concave_points_se")
+    assert_same_rows(loaded, [(7, None), (1, 3.0), (None, 2.0)])
+    assert spark.read.parquet(f"{tmp_path}/out/rejected_lines").count() == 2
+
+
 def test_the_refine_command_guards_its_input_and_output(spark, uploads, tmp_path, capsys):
     command = ["refine", "--input", uploads, "--output", f"{tmp_path}/out"]
     assert [main(command), main(command), main([*command, "--overwrite"])] == [0, 1, 0]
