@@ -70,6 +70,12 @@ def find_benchmark_passages(
     return searched.withColumns(results).drop(name)
 
 
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
+    """The rows in which :func:`find_benchmark_passages` marks nothing, unchanged."""
+    packed = docs.select("text", F.struct("*").alias("row"))
+    return find_benchmark_passages(packed, benchmark, window).where(~F.col("contaminated")).select("row.*")
+
+
 def _batches(benchmark: DataFrame, batch_bytes: int) -> Iterator[pa.Table]:
     items = benchmark.select(F.col("item_id").cast("string"), "text").where(F.col("text") != "").distinct()
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0] or 1

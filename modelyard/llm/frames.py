@@ -67,6 +67,16 @@ def join_results(docs: DataFrame, facts: DataFrame, results: Results) -> DataFra
     return keyed.join(packed, [doc, variant], "left").withColumns(dict(results(F.col(found)))).drop(doc, variant, found)
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
+    """Inner join of rows with an aggregate by the integer ``key``, in a form whose hot keys Spark can split.
+
+    Adaptive execution only splits a join that shuffles both sides for itself. Joining on the key's complement
+    keeps it from reusing the layout of the aggregate.
+    """
+    flipped = summary.withColumn("_flipped", F.bitwise_not(key)).drop(key)
+    return rows.join(flipped, F.bitwise_not(key) == F.col("_flipped")).drop("_flipped")
+
+
 def map_texts(
     text: Column, function: Callable[[pa.Array], Mapping], schema: str, block_bytes: int, row_bytes: int = 16
 ) -> Column:

@@ -5,17 +5,29 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from modelyard.llm.byte_bpe import ByteBpe
 from modelyard.llm.decontamination import find_benchmark_passages
 from modelyard.llm.language_id import train_language_identifier
+from modelyard.llm.line_dedup import find_repeated_lines
+from modelyard.llm.near_duplicates import find_near_duplicates
+from modelyard.llm.toxicity import train_toxicity_model
 from modelyard.session import spread
 from modelyard.sources.tables import read_as_stored
 
+VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
+
 
 def in_fold(folds: int, fold: int) -> Column:
     """Whether a checksum of ``doc_id`` deals the row to the given fold. A null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of each document, where a link needs 85% of the five-word shingles in common."""
+    grouped = find_near_duplicates(_documents(spark, data_dir), threshold=0.85)
+    return grouped.select("doc_id", "n_shingles", "component_id", "kept")
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word windows of the benchmark, and a digest of the items found."""
     found = find_benchmark_passages(_documents(spark, data_dir), read_as_stored(spark, data_dir, "benchmark"))
@@ -37,5 +49,29 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, learned from the labels of four fifths of them."""
+    held_out = in_fold(5, 0)
+    labels = read_as_stored(spark, data_dir, "labels").where(~held_out)
+    model = train_toxicity_model(read_as_stored(spark, data_dir, "documents"), labels)
+    return model.score(_documents(spark, data_dir)).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that are within two edits of an earlier one, and how many those were."""
+    return find_repeated_lines(_documents(spark, data_dir)).select("doc_id", "n_lines", "n_removed", "clean_text")
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each document's byte-level BPE ids and of the bytes that they decode to."""
+    vocabulary = ByteBpe.load(VOCABULARY_FILE)
+    return vocabulary.encode(_documents(spark, data_dir)).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(vocabulary.decode(F.col("token_ids")), 256).alias("decoded_sha256"),
+    )
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_as_stored(spark, data_dir, "documents").select("doc_id", "text"))

@@ -58,3 +58,13 @@ def assert_passed_through(rows: Iterable[Row]) -> None:
 def by_id(df: DataFrame, key: str = "doc_id") -> list[Row]:
     """All rows in the order of their ids, null last."""
     return sorted(df.collect(), key=lambda row: (row[key] is None, row[key]))
+
+
+def smallest_linked(count: int, links: Iterable[tuple[int, int]]) -> list[int]:
+    """For each of ``count`` rows, the smallest one that the links reach."""
+    labels = list(range(count))
+    for one, other in links:
+        low, high = sorted((labels[one], labels[other]))
+        if low != high:
+            labels = [low if label == high else label for label in labels]
+    return labels
