@@ -7,9 +7,14 @@ from pyspark.sql import functions as F
 
 from modelyard.llm.byte_bpe import ByteBpe
 from modelyard.llm.decontamination import find_benchmark_passages
+from modelyard.llm.identifiers import KINDS
 from modelyard.llm.language_id import train_language_identifier
+from modelyard.llm.language_model import train_language_model
 from modelyard.llm.line_dedup import find_repeated_lines
 from modelyard.llm.near_duplicates import find_near_duplicates
+from modelyard.llm.repeated_passages import find_repeated_passages
+from modelyard.llm.sanitization import sanitize
+from modelyard.llm.similar_vectors import find_similar_vectors
 from modelyard.llm.toxicity import train_toxicity_model
 from modelyard.session import spread
 from modelyard.sources.tables import read_as_stored
@@ -41,6 +46,38 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of each document under a model of six sevenths of them, beside a unigram baseline."""
+    held_out, docs = in_fold(7, 2), _documents(spark, data_dir)
+    model = train_language_model(docs.where(~held_out))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The identifiers of each kind in each document, a digest of their spans, and all spans that are to be hidden."""
+
+    def of_kinds(*names: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*names))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ",")
+
+    return sanitize(_documents(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind.name)).cast("long").alias(f"n_{kind.name}") for kind in KINDS),
+        F.sha2(listed(of_kinds(*(kind.name for kind in KINDS))), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted language of each document, learned from two thirds of them."""
     held_out = in_fold(3, 1)
@@ -73,5 +110,22 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in 100-byte strings that occurred before, and a digest of the rest."""
+    return find_repeated_passages(_documents(spark, data_dir), window=100).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The links and the group of each embedding at a cosine of 0.95, with the audited recall of the search."""
+    linked = find_similar_vectors(read_as_stored(spark, data_dir, "embeddings"), threshold=0.95)
+    return linked.select("vec_id", "n_links", "component_id", "kept", "recall")
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_as_stored(spark, data_dir, "documents").select("doc_id", "text"))

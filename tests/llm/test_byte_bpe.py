@@ -17,7 +17,7 @@ from modelyard.operators.bounded import local_table
 from tests.llm.corpora import ODD_TEXTS, assert_passed_through, by_id, documents, prose, with_clashing_columns
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-TRICKY = "'''stremvld  \n\t\xa0 \x1c\x00é語😀1½.S"
+TRICKY = "'''stremvld  \n\t\xa0\u2003\x1c\x00é語😀1½.S"
 KINDS = character_kinds()
 
 
