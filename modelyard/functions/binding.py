@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with ``value`` computed once. Spark does not share work between branches."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
+    # A fold over nothing hands its start to its finish, and unlike ``transform`` it copies neither.
+    return F.aggregate(F.array(), value, lambda bound, _: bound, lambda bound: use(bound))
 
 
 def unless_null(value: Column) -> Column:
