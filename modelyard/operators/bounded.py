@@ -7,21 +7,26 @@ from collections.abc import Iterable, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from modelyard.storage import materialize
 
 SMALL_ROWS_SETTING = "spark.modelyard.smallTableRows"
 _SMALL_ROWS = 100_000
 _SMALL_BYTES = 64 * 2**20
+_OF_ANY_LENGTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
 
 def collect_bounded(df: DataFrame, what: str, limit: int = _SMALL_ROWS) -> list[Row]:
     """All rows of a table that must be small, such as model weights; an error if it is not."""
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} {what}")
-    return rows
+    rows = _short_rows(df, limit).collect()
+    sizes = [row[-1] for row in rows]
+    if len(sizes) > limit or sum(sizes) > _SMALL_BYTES:
+        raise ValueError(f"more than {limit} {what}, or more than {_SMALL_BYTES} bytes of them")
+    if _any_withheld(sizes, limit):
+        return df.collect()
+    as_row = Row(*df.columns)
+    return [as_row(*row[:-1]) for row in rows]
 
 
 def as_records(df: DataFrame, what: str) -> list[dict]:
@@ -40,13 +45,36 @@ def copy_if_small(df: DataFrame) -> DataFrame | None:
     """A computed copy of ``df`` that is safe to broadcast, or ``None`` if the table is too large."""
     spark = df.sparkSession
     limit = int(spark.conf.get(SMALL_ROWS_SETTING, str(_SMALL_ROWS)))
-    head = df.limit(limit + 1).toArrow()
-    if head.num_rows > limit or head.nbytes > _SMALL_BYTES:
+    head = _short_rows(df, limit).toArrow()
+    sizes = head.columns[-1].to_pylist()
+    if len(sizes) > limit or max(sum(sizes), head.nbytes) > _SMALL_BYTES:
         return None
-    return spark.createDataFrame(head, df.schema)
+    whole = df.toArrow() if _any_withheld(sizes, limit) else pa.table(head.columns[:-1], df.columns)
+    return spark.createDataFrame(whole, df.schema)
 
 
 def pin(summary: DataFrame) -> DataFrame:
     """Compute an aggregated table that will be read several times: in memory if small, else on disk."""
     small = copy_if_small(summary)
     return materialize(summary) if small is None else small
+
+
+def _short_rows(df: DataFrame, limit: int) -> DataFrame:
+    """Up to ``limit + 1`` rows, each followed by its size, and together never larger than a small table may be.
+
+    The executors withhold the long values of a row that takes more than its share. Those are fetched only once
+    the sizes have shown that the whole table is small.
+    """
+    is_long = {f"c{place}": isinstance(field.dataType, _OF_ANY_LENGTH) for place, field in enumerate(df.schema)}
+    measured = ", ".join(filter(is_long.get, is_long))
+    size = f"octet_length(to_json(struct({measured})))" if measured else "0"
+    values = (f"if(size <= {_share(limit)}, {name}, NULL) AS {name}" if is_long[name] else name for name in is_long)
+    return df.toDF(*is_long).selectExpr("*", f"{size} AS size").selectExpr(*values, "size").limit(limit + 1)
+
+
+def _any_withheld(sizes: Sequence[int], limit: int) -> bool:
+    return max(sizes, default=0) > _share(limit)
+
+
+def _share(limit: int) -> int:
+    return _SMALL_BYTES // (limit + 1)

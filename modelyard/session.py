@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 
 RECOMMENDED_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -18,8 +19,6 @@ RECOMMENDED_SETTINGS = {
     # HotSpot never compiles a longer method, so very wide stages are better off split up.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.session.timeZone": "UTC",
-    # Otherwise a JSON object that names a member twice counts as malformed; with it, the last one wins.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.ui.enabled": "false",
 }
 
@@ -45,6 +44,15 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if max(source_bytes) < cores * _SMALLEST_SPLIT_BYTES else df
 
 
+def frozen(df: DataFrame) -> DataFrame:
+    """The same rows in partitions that stay as they are however often they are read, without storing a copy.
+
+    File splits and range bounds are chosen once. Each read starts again from the files, or from the last shuffle.
+    """
+    spark = df.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(df._jdf.rdd(), df._jdf.schema()), spark)
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` for the length of the block, then put back what the session had."""
