@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import operator
 import pickle
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import batched
@@ -14,11 +14,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from modelyard.features.levels import declared_code
 from modelyard.features.preparation import Preparation, TooFewRows
 from modelyard.functions.sql_text import column
-from modelyard.session import spread
 from modelyard.storage import shared_folder
 
 Block = dict[str, np.ndarray]
@@ -28,7 +28,8 @@ _BATCHES_PER_BLOCK = 6
 # How many partial results one task, or the application, adds up at a time.
 _FAN_IN = 64
 _UPDATES_PER_CHECKPOINT = 10
-_MOST_TASKS = 2**31 - 1
+_MOST_ROWS_PER_TASK = 1_000_000
+_BUNDLE = 10_000
 
 
 @dataclass(frozen=True)
@@ -56,20 +57,30 @@ class Examples:
 
 @contextmanager
 def cached(rows: DataFrame, rows_per_task: int) -> Iterator[DataFrame]:
-    """Keep training rows cached for the length of the block.
+    """Keep training rows cached for the length of the block, in a layout that follows from the rows alone.
 
-    Partitions with fewer than ``rows_per_task`` rows are merged, because a learner pays for each task
-    again in each of its many passes.
+    Learners draw their random numbers partition by partition, so neither files nor cores may decide where a row
+    lies. A task gets at least ``rows_per_task`` rows, because a learner pays for it again in each of its passes.
     """
     shared_folder(rows.sparkSession)
-    rows = spread(rows).persist()
+    distinct = rows.groupBy(rows.columns).agg(F.count("*").alias("_copies"))
+    # The copies of a very common row are dealt out in bundles, so that they do not fill one task.
+    bundles = distinct.withColumn("_first", F.expr(f"explode(sequence(0L, _copies - 1, {_BUNDLE}L))"))
+    bundles = bundles.withColumn("_place", F.xxhash64(*rows.columns, "_first")).persist()
+    kept = [bundles]
     try:
-        tasks = math.ceil(rows.count() / rows_per_task)
-        if not tasks:
+        count = bundles.where("_first = 0").agg(F.sum("_copies")).first()[0]
+        if not count:
             raise TooFewRows("there are no rows to train on")
-        yield rows.coalesce(min(tasks, _MOST_TASKS))
+        full_tasks = count / rows_per_task
+        tasks = math.ceil(max(min(full_tasks, 2 * math.sqrt(full_tasks)), count / _MOST_ROWS_PER_TASK))
+        dealt = bundles.repartition(tasks, "_place").sortWithinPartitions("_place")
+        copies = F.expr(f"explode(array_repeat(0, int(least({_BUNDLE}, _copies - _first))))")
+        kept.insert(0, dealt.withColumn("_copy", copies).select(rows.columns).persist())
+        yield kept[0]
     finally:
-        rows.unpersist()
+        for table in kept:
+            table.unpersist()
 
 
 class Blocks:
@@ -87,7 +98,7 @@ class Blocks:
     @classmethod
     def of(cls, rows: DataFrame, pack: Callable[[pa.Table], Block]) -> Blocks:
         """One block for each run of consecutive rows."""
-        return cls(unpacked(packed(rows, lambda table: [pack(table)])))
+        return cls(unpacked(packed(rows, pack)))
 
     def total(self, function: Callable[[Block], np.ndarray]) -> np.ndarray:
         """One pass: the sum of ``function`` over all blocks, added up in a tree on a large cluster."""
@@ -122,15 +133,14 @@ class Blocks:
             self._superseded.pop().unpersist()
 
 
-def packed(rows: DataFrame, pack: Callable[[pa.Table], Iterable[Block]]) -> DataFrame:
-    """A table of the serialised blocks that ``pack`` makes of each run of rows, numbered by ``variant``."""
+def packed(rows: DataFrame, pack: Callable[[pa.Table], Block]) -> DataFrame:
+    """A table of the serialised blocks that ``pack`` makes of each run of rows."""
 
     def pack_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in batched(batches, _BATCHES_PER_BLOCK):
-            for variant, block in enumerate(pack(pa.Table.from_batches(run))):
-                yield pa.record_batch({"variant": [variant], "block": [pickle.dumps(block)]})
+            yield pa.record_batch({"block": [pickle.dumps(pack(pa.Table.from_batches(run)))]})
 
-    return rows.mapInArrow(pack_task, "variant bigint, block binary")
+    return rows.mapInArrow(pack_task, "block binary")
 
 
 def unpacked(blocks: DataFrame) -> RDD:

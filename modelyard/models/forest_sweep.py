@@ -1,9 +1,9 @@
-"""Measure random-forest settings on many resamples at once.
+"""Measure random-forest settings on many resamples of one table.
 
-Three settings on thirty folds are ninety forests; fitted one by one they read the table about a thousand
-times. Here the table is reduced once to its distinct cells of binned values, with a count per resample;
-the larger the table, the more rows share a cell. All trees of all forests are then grown together: per level,
-tasks count classes by node and bin, and a shuffle brings each forest's counts together to choose its splits.
+Three settings on thirty folds are ninety forests. The table is reduced once to its distinct cells of binned values,
+with a count per resample; the larger the table, the more rows share a cell. The trees of all settings of a resample
+then grow together: per level, they are broadcast, tasks count classes by node and bin, and a shuffle brings each
+tree's counts together to choose its splits.
 
 The method is that of MLlib, which fits the final model: Poisson bagging, quantile bins, a random subset of
 features per node, Gini impurity, and averaged leaf shares.
@@ -14,81 +14,146 @@ from __future__ import annotations
 import math
 import zlib
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast, SparkContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.matrices import to_matrix
-from modelyard.models.binned_trees import NO_SPLIT, descend, gather, nodes_of, quantile_edges, to_bins
+from modelyard.models.binned_trees import gather, quantile_edges, to_bins
 from modelyard.models.examples import Block, Blocks, Examples, cached, packed, unpacked
+from modelyard.models.growing_trees import Counts, Tree, add_up, best_splits, narrow
 from modelyard.models.learners import RandomForest
 from modelyard.storage import materialize
 
-# The non-zero counts of one forest's level: sorted positions in (tree, node, slot, class), and values.
-Counts = tuple[np.ndarray, np.ndarray]
-# A candidate's number and a resample's.
-Forest = tuple[int, int]
+# A candidate's number and a tree's.
+TreeKey = tuple[int, int]
 
 _ROWS_PER_TASK = 20_000
-_BLOCKS_PER_TASK = 16
-# Trees are complete arrays, which would waste too much memory beyond this depth.
-_DEEPEST = 10
-
-
-@dataclass(frozen=True)
-class _Sweep:
-    """What tasks know of the forests. A slot is one bin of one feature; ``first_slots`` ends with their number."""
-
-    subset_sizes: Sequence[int]
-    seed: int
-    classes: int
-    first_slots: np.ndarray
-    features: np.ndarray
-    cuts: np.ndarray
+_CELLS_PER_TASK = 200_000
+_RESAMPLES_AT_A_TIME = 10
 
 
 def can_sweep(candidates: Sequence[object], examples: Examples) -> bool:
-    """Whether these are shallow forests, over numeric features, that differ only in ``inputs_per_split``."""
+    """Whether these are forests over numeric features that share their bins. They may have any depth."""
     if any(examples.arities) or not all(isinstance(learner, RandomForest) for learner in candidates):
         return False
-    shapes = {replace(learner, inputs_per_split=None) for learner in candidates}
-    return len(shapes) == 1 and shapes.pop().depth <= _DEEPEST
+    return len({learner.bins for learner in candidates}) == 1
 
 
 def sweep(examples: Examples, candidates: Sequence[RandomForest], resamples: int) -> np.ndarray:
     """Held-out confusion counts by candidate and resample."""
-    shared, width, classes = candidates[0], examples.width, examples.classes
     with cached(examples.rows, _ROWS_PER_TASK) as rows:
-        edges = quantile_edges(rows, width, shared.bins)
-        pieces = materialize(packed(_cells(rows, edges, resamples), partial(_by_resample, resamples=resamples)))
-    count, cores = pieces.count(), pieces.sparkSession.sparkContext.defaultParallelism
-    tasks = min(count, max(cores, math.ceil(count / _BLOCKS_PER_TASK)))
-
-    trees = (len(candidates), resamples, shared.trees)
-    state = _Sweep(
-        subset_sizes=[min(width, c.inputs_per_split or math.ceil(math.sqrt(width))) for c in candidates],
-        seed=shared.seed % 2**32,
-        classes=classes,
-        first_slots=np.cumsum([0, *(len(upper) + 1 for upper in edges)]),
-        features=np.zeros((*trees, 2**shared.depth - 1), np.min_scalar_type(width)),
-        cuts=np.full((*trees, 2**shared.depth - 1), NO_SPLIT, np.uint8),
-    )
-    # A task gets blocks of the same resample, so it can add up their counts before the shuffle.
-    dealt = unpacked(pieces.repartitionByRange(tasks, "variant", F.xxhash64("block")))
-    with Blocks(dealt.map(partial(_bag, trees=shared.trees, seed=state.seed))) as blocks:
-        for level in range(shared.depth):
-            counts = blocks.rdd.flatMap(partial(_count_level, state=state, level=level))
-            merged = counts.reduceByKey(_merge, min(cores, len(candidates) * resamples))
-            shares = np.zeros((*trees, 2 ** (level + 1), classes), np.float32)
-            for forest, (feature, cut, children) in merged.map(partial(_split, state=state, level=level)).collect():
-                state.features[forest][:, nodes_of(level)] = feature
-                state.cuts[forest][:, nodes_of(level)] = cut
-                shares[forest] = children
-        return blocks.total(partial(_held_out_counts, state=state, shares=shares, depth=shared.depth))
+        edges = quantile_edges(rows, examples.width, candidates[0].bins)
+        cells = materialize(_cells(rows, edges, resamples))
+    dealt = cells.repartition(math.ceil(cells.count() / _CELLS_PER_TASK), "cell").sortWithinPartitions("cell", "label")
+    first_slots = np.cumsum([0, *(len(upper) + 1 for upper in edges)])
+    with Blocks(unpacked(materialize(packed(dealt, partial(_as_block, resamples=resamples))))) as blocks:
+
+        def measure(resample: int) -> np.ndarray:
+            return _measure(blocks, _Resample(resample, candidates, first_slots, examples.classes))
+
+        with ThreadPoolExecutor(_RESAMPLES_AT_A_TIME) as pool:
+            return np.stack(list(pool.map(measure, range(resamples))), axis=1)
+
+
+@dataclass(frozen=True)
+class _Resample:
+    """What tasks do for the forests of one resample."""
+
+    number: int
+    candidates: Sequence[RandomForest]
+    first_slots: np.ndarray
+    classes: int
+
+    def class_counts(self, block: Block) -> np.ndarray:
+        return np.bincount(block["label"], block["fitted"][self.number], self.classes)
+
+    def count_level(self, block: Block, trees: Broadcast, level: int) -> Iterator[tuple[TreeKey, Counts]]:
+        """This block's share of the class counts at the frontier of each tree."""
+        bins, (cells, width), drawn_for = block["bins"], block["bins"].shape, None
+        # By feature and cell: where in a node's counts the cell belongs.
+        places = ((bins + self.first_slots[:-1]) * self.classes + block["label"][:, None]).T.copy()
+        own_seed = zlib.crc32(bins)
+        for (candidate, number), fields in trees.value.items():
+            learner, tree = self.candidates[candidate], Tree(*fields)
+            if drawn_for != (seed := [learner.seed % 2**32, self.number, number]):
+                weights = _bag(block["fitted"][self.number], [*seed, own_seed]).astype(float)
+                bag, drawn_for = np.flatnonzero(weights > 0), seed
+            node = tree.descend(bins, bag, level) - tree.frontier
+            live = np.flatnonzero(node >= 0)
+            rows, node = gather(bag, live), gather(node, live)
+
+            size = min(width, learner.inputs_per_split or math.ceil(math.sqrt(width)))
+            if size < width:
+                # Seeded alike in every task, so all blocks agree on the features that a node considers.
+                preferred = np.random.default_rng([*seed, level]).random((width, tree.open_nodes)).argsort(axis=0)
+                hit = gather(places.ravel(), gather(preferred[:size] * cells, node) + rows)
+            else:
+                hit = gather(places, rows)
+            hit += node * (self.first_slots[-1] * self.classes)
+            yield (candidate, number), add_up(hit.ravel(), np.tile(gather(weights, rows), size))
+
+    def held_out_counts(self, block: Block, trees: Broadcast) -> np.ndarray:
+        """This block's share of the confusion counts, from the cells that the resample holds out."""
+        rows = np.flatnonzero(block["held_out"][self.number])
+        votes = np.zeros((len(self.candidates), len(rows), self.classes), np.float32)
+        for (candidate, _), (fields, shares) in trees.value.items():
+            leaves = Tree(*fields).descend(block["bins"], rows, self.candidates[candidate].depth)
+            votes[candidate] += shares.take(leaves, axis=0)
+        confusion = np.zeros((len(votes), self.classes, self.classes), np.int64)
+        for counts, predicted in zip(confusion, votes.argmax(axis=2), strict=True):
+            np.add.at(counts, (block["label"][rows], predicted), block["held_out"][self.number, rows])
+        return confusion
+
+
+def _measure(blocks: Blocks, resample: _Resample) -> np.ndarray:
+    """Grow the forests of one resample, and count how they classify what it holds out."""
+    context, candidates = blocks.rdd.context, resample.candidates
+    keys = [(place, number) for place, learner in enumerate(candidates) for number in range(learner.trees)]
+    # Trees with the same number follow each other, because they share their bag.
+    trees = dict.fromkeys(sorted(keys, key=lambda key: key[1]), Tree.root())
+    overall = blocks.total(resample.class_counts)
+    shares = {key: [overall[None] / max(overall.sum(), 1)] for key in trees}
+    choose = partial(best_splits, first_slots=resample.first_slots, classes=resample.classes)
+
+    level = 0
+    while growing := {key: tuple(tree) for key, tree in trees.items() if tree.open_nodes and level < candidates[key[0]].depth}:
+        with _broadcast(context, growing) as shared:
+            counts = blocks.rdd.flatMap(partial(resample.count_level, trees=shared, level=level))
+            merged = counts.reduceByKey(_merge, min(len(growing), blocks.rdd.getNumPartitions()))
+            for key, splits in merged.mapValues(choose).collect():
+                trees[key] = trees[key].grown(splits)
+                shares[key].append(splits.child_shares)
+        level += 1
+    finished = {key: (tuple(tree), np.concatenate(shares[key], dtype=np.float32)) for key, tree in trees.items()}
+    with _broadcast(context, finished) as shared:
+        return blocks.total(partial(resample.held_out_counts, trees=shared))
+
+
+@contextmanager
+def _broadcast(context: SparkContext, trees: dict) -> Iterator[Broadcast]:
+    """Share trees for one pass. Their size is bounded by their number and depth, not by the table."""
+    shared = context.broadcast(trees)
+    try:
+        yield shared
+    finally:
+        shared.destroy()
+
+
+def _bag(copies: np.ndarray, seed: Sequence[int]) -> np.ndarray:
+    """One tree's bootstrap. The sum of n Poisson(1) row weights is one Poisson(n) cell weight."""
+    return np.random.default_rng(seed).poisson(copies)
+
+
+def _merge(first: Counts, second: Counts) -> Counts:
+    return add_up(*map(np.concatenate, zip(first, second, strict=True)))
 
 
 def _cells(rows: DataFrame, edges: Sequence[np.ndarray], resamples: int) -> DataFrame:
@@ -98,134 +163,16 @@ def _cells(rows: DataFrame, edges: Sequence[np.ndarray], resamples: int) -> Data
         bins = to_bins(to_matrix(features, len(edges)), edges)
         return pa.Array.from_buffers(pa.binary(len(edges)), len(bins), [None, pa.py_buffer(bins)]).cast(pa.binary())
 
-    fitted = ", ".join(f"sum(greatest(uses[{resample}], 0))" for resample in range(resamples))
+    fitted = ", ".join(f"sum(uses[{resample}])" for resample in range(resamples))
     held_out = ", ".join(f"count_if(uses[{resample}] = 0)" for resample in range(resamples))
     return (
         rows.select(F.arrow_udf(cell, "binary")("features").alias("cell"), "label", "uses")
         .groupBy("cell", "label")
         .agg(F.expr(f"array({fitted}) AS fitted"), F.expr(f"array({held_out}) AS held_out"))
-        .sortWithinPartitions("cell", "label")
     )
 
 
-def _by_resample(cells: pa.Table, resamples: int) -> Iterator[Block]:
-    """One block per resample, so that resamples can be worked on by different tasks."""
+def _as_block(cells: pa.Table, resamples: int) -> Block:
     bins = np.frombuffer(b"".join(cells["cell"].to_pylist()), np.uint8).reshape(cells.num_rows, -1)
-    fitted, held_out = (to_matrix(cells[name], resamples).T for name in ("fitted", "held_out"))
-    for resample in range(resamples):
-        counts = {"fitted": _narrow(fitted[resample]), "held_out": _narrow(held_out[resample])}
-        yield {"resample": np.intp(resample), "bins": bins, "label": _narrow(cells["label"].to_numpy()), **counts}
-
-
-def _bag(block: Block, trees: int, seed: int) -> Block:
-    """Draw each tree's bootstrap. The sum of n Poisson(1) row weights is one Poisson(n) cell weight."""
-    random = np.random.default_rng([seed, block["resample"], zlib.crc32(block["bins"])])
-    return block | {"weights": _narrow(random.poisson(block["fitted"], (trees, len(block["fitted"]))))}
-
-
-def _count_level(block: Block, state: _Sweep, level: int) -> Iterator[tuple[Forest, Counts]]:
-    """This block's share of the class counts at one level, for the forests of its resample."""
-    nodes, (cells, width), resample = 2**level, block["bins"].shape, int(block["resample"])
-    node_size = state.first_slots[-1] * state.classes
-    # By feature and cell: where in a node's counts the cell belongs.
-    places = ((block["bins"] + state.first_slots[:-1]) * state.classes + block["label"][:, None]).T.copy()
-    # Seeded alike in every task, so all blocks agree on the features that a node considers.
-    random = np.random.default_rng([state.seed, resample, level])
-    preferred = random.random((len(block["weights"]), width, nodes)).argsort(axis=1) * cells
-
-    found: list[list[Counts]] = [[] for _ in state.subset_sizes]
-    for tree, weights in enumerate(block["weights"]):
-        rows = np.flatnonzero(weights > 0)
-        bins, amounts = block["bins"].take(rows, axis=0), np.tile(weights[rows].astype(float), width)
-        for candidate, size in enumerate(state.subset_sizes):
-            where = (candidate, resample, tree)
-            node = descend(bins, state.features[where], state.cuts[where], level)
-            if size < width:
-                hit = gather(places.ravel(), gather(preferred[tree, :size], node) + rows)
-            else:
-                hit = gather(places, rows)
-            hit += node * node_size
-            counts = np.bincount(hit.ravel(), amounts[: hit.size])
-            filled = np.flatnonzero(counts > 0)
-            found[candidate].append((filled + tree * nodes * node_size, counts[filled]))
-    for candidate, parts in enumerate(found):
-        positions, values = zip(*parts, strict=True)
-        yield (candidate, resample), (_narrow(np.concatenate(positions)), _narrow(np.concatenate(values)))
-
-
-def _merge(first: Counts, second: Counts) -> Counts:
-    """Add two sets of sparse counts."""
-    counts = np.bincount(np.concatenate([first[0], second[0]]), np.concatenate([first[1], second[1]]))
-    filled = np.flatnonzero(counts > 0)
-    return _narrow(filled), _narrow(counts[filled])
-
-
-def _split(item: tuple[Forest, Counts], state: _Sweep, level: int) -> tuple[Forest, tuple[np.ndarray, ...]]:
-    """The best split of every node of one forest's level, and the class shares of the children."""
-    forest, (positions, values) = item
-    trees = state.cuts.shape[2]
-    feature, cut = np.zeros(trees << level, state.features.dtype), np.full(trees << level, NO_SPLIT, np.uint8)
-    children = np.zeros((trees << level, 2, state.classes))
-    if len(positions):
-        # One entry per occupied slot of a node: the split that sends this slot, and those below it, left.
-        occupied, labels = np.divmod(positions.astype(np.intp), state.classes)
-        starts, entry = _runs(occupied)
-        counts = np.zeros((state.classes, len(starts)), np.int64)
-        counts[labels, entry] = values
-        node, slot = np.divmod(occupied[starts], state.first_slots[-1])
-        owner = np.arange(len(state.first_slots) - 1).repeat(np.diff(state.first_slots))[slot]
-        left, right = _sides(counts, node * len(state.first_slots) + owner)
-
-        purity = _purity(left) + _purity(right)
-        starts, member = _runs(node)
-        winners = np.flatnonzero(purity == np.maximum.reduceat(purity, starts)[member])
-        best = winners[_runs(node[winners])[0]]
-        node, whole = node[best], left[:, best] + right[:, best]
-        splits = purity[best] > _purity(whole) * (1 + 1e-12)
-        if level:
-            splits &= state.cuts[forest][:, nodes_of(level - 1)].ravel()[node // 2] != NO_SPLIT
-        feature[node] = owner[best]
-        cut[node] = np.where(splits, slot[best] - state.first_slots[owner[best]], NO_SPLIT)
-        children[node, 0] = np.where(splits, left[:, best], whole).T
-        children[node, 1] = whole.T - children[node, 0]
-    shares = (children / np.maximum(children.sum(axis=2, keepdims=True), 1)).astype(np.float32)
-    return forest, (feature.reshape(trees, -1), cut.reshape(trees, -1), shares.reshape(trees, -1, state.classes))
-
-
-def _sides(counts: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Within each run of equal ``groups``: the class counts through each entry, and those after it."""
-    starts, _ = _runs(groups)
-    lengths = np.diff(starts, append=len(groups))
-    through = counts.cumsum(axis=1)
-    before, end = through[:, starts] - counts[:, starts], through[:, starts + lengths - 1]
-    return through - before.repeat(lengths, axis=1), end.repeat(lengths, axis=1) - through
-
-
-def _purity(counts: np.ndarray) -> np.ndarray:
-    """Row count times one minus Gini impurity. The best split has the largest sum over its sides."""
-    counts = counts.astype(float)
-    return (counts * counts).sum(axis=0) / np.maximum(counts.sum(axis=0), 1)
-
-
-def _runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each run of equal values starts, and each value's run."""
-    is_first = np.concatenate([[True], ordered[1:] != ordered[:-1]])
-    return np.flatnonzero(is_first), is_first.cumsum() - 1
-
-
-def _held_out_counts(block: Block, state: _Sweep, shares: np.ndarray, depth: int) -> np.ndarray:
-    """This block's share of the confusion counts, from the cells that its resample holds out."""
-    confusion = np.zeros((*state.cuts.shape[:2], state.classes, state.classes), np.int64)
-    rows = np.flatnonzero(block["held_out"])
-    bins, copies = block["bins"][rows], block["held_out"][rows].astype(np.int64)
-    for candidate in range(len(state.subset_sizes)):
-        forest = (candidate, block["resample"])
-        trees = zip(state.features[forest], state.cuts[forest], shares[forest], strict=True)
-        votes = sum(leaves.take(descend(bins, feature, cut, depth), axis=0) for feature, cut, leaves in trees)
-        np.add.at(confusion[forest], (block["label"][rows], votes.argmax(axis=1)), copies)
-    return confusion
-
-
-def _narrow(counts: np.ndarray) -> np.ndarray:
-    """Whole numbers in the smallest type that holds them, to keep caches and shuffles small."""
-    return counts.astype(np.min_scalar_type(int(counts.max(initial=0))))
+    counts = {name: narrow(to_matrix(cells[name], resamples)).T.copy() for name in ("fitted", "held_out")}
+    return {"bins": bins, "label": narrow(cells["label"].to_numpy()), **counts}

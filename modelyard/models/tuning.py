@@ -1,7 +1,7 @@
 """Choose among learner settings by their accuracy on rows that each resample holds out.
 
 A resampling scheme adds the column ``uses`` with one entry per resample: how often the row is fitted on,
-0 if it is held out, or -1 if it takes no part.
+or 0 if it is held out.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from modelyard.features.preparation import Preparation
 from modelyard.functions.draws import bootstrap_counts
+from modelyard.functions.sql_text import column
 from modelyard.models import boosting, forest_sweep
 from modelyard.models.classifier import Classifier, Learner, train
 from modelyard.models.examples import Examples
@@ -43,13 +44,13 @@ class CrossValidation:
         return self.folds * self.repeats
 
     def assign(self, df: DataFrame, key: str, label: str) -> DataFrame:
-        """Add ``uses``. A row comes once per repeat, and takes part only in that repeat's folds."""
-        uses = ", ".join(
-            f"if(repeat_no = {repeat + 1}, int(fold_no != {fold + 1}), -1)"
-            for repeat, fold in product(range(self.repeats), range(self.folds))
-        )
-        dealt = repeated_folds(df, key, [label], self.folds, self.repeats, self.seed)
-        return dealt.withColumn("uses", F.expr(f"array({uses})"))
+        """Add ``uses``. Only the keys, which must be unique, and the labels are ranked."""
+        dealt = repeated_folds(df.select(column(key), column(label)), key, [label], self.folds, self.repeats, self.seed)
+        numbers = ", ".join(f"max(if(repeat_no = {repeat + 1}, fold_no, 0))" for repeat in range(self.repeats))
+        folds = dealt.groupBy(column(key)).agg(F.expr(f"array({numbers}) AS _folds"))
+        pairs = product(range(self.repeats), range(self.folds))
+        uses = ", ".join(f"int(_folds[{repeat}] != {fold + 1})" for repeat, fold in pairs)
+        return df.join(folds, key).withColumn("uses", F.expr(f"array({uses})")).drop("_folds")
 
 
 @dataclass(frozen=True)

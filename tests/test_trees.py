@@ -14,11 +14,12 @@ from modelyard.features.preparation import fit_indexed
 from modelyard.models import boosting, forest_sweep
 from modelyard.models.boosting import RegularizedBoosting
 from modelyard.models.classifier import train
-from modelyard.models.examples import Blocks, Examples
+from modelyard.models.examples import Blocks, Examples, cached
 from modelyard.models.learners import RandomForest
 from modelyard.models.proximity import nearest_by_proximity
 from modelyard.models.tuning import Bootstrap, CrossValidation, Score, fit_one_by_one, grid, tune
 from modelyard.session import temporary_settings
+from modelyard.sources.tables import write_table
 
 NAMES = ["a", "b", "c", "d"]
 RANDOM = np.random.default_rng(11)
@@ -84,6 +85,24 @@ def test_boosting_many_models_together_equals_boosting_each_alone(spark):
     assert boosting.sweep(examples, candidates, 2).tolist() == fit_one_by_one(examples, candidates, 2).tolist()
 
 
+def test_a_forest_does_not_depend_on_the_layout_of_its_rows(spark, tmp_path):
+    def probabilities(name, rows):
+        table = write_table(rows, f"{tmp_path}/{name}")
+        model = train(table, "y", ["0", "1"], fit_indexed(table, NAMES), RandomForest(seed=3))
+        return [row.probabilities for row in model.score(table).orderBy("id").collect()]
+
+    # Enough rows for several tasks, and a third of them alike.
+    values = (f"if(id % 3 = 0, 0D, pmod(hash(id, '{name}'), 1000)) AS {name}" for name in NAMES)
+    rows = spark.range(36_000).selectExpr("id", *values).selectExpr("*", "string(int(a + b > c + d)) AS y")
+    assert probabilities("one", rows.coalesce(1)) == probabilities("many", rows.repartition(7))
+
+
+def test_training_rows_that_are_alike_are_all_kept_and_dealt_out(spark):
+    with cached(spark.range(250_000).selectExpr("least(id, 2) AS x"), rows_per_task=1000) as rows:
+        assert sorted(rows.groupBy("x").count().collect()) == [(0, 1), (1, 1), (2, 249_998)]
+        assert max(size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()) < 60_000
+
+
 def test_cached_blocks_are_rebuilt_after_they_are_lost(spark):
     with Blocks.of(spark.range(0, 100, numPartitions=3), lambda table: {"x": table["id"].to_numpy()}) as blocks:
         for added in range(1, 13):
@@ -98,10 +117,8 @@ def test_many_partitions_are_added_up_in_a_tree(spark, monkeypatch):
         assert blocks.total(lambda block: np.array([block["x"].sum(), len(block["x"])])).tolist() == [15, 6]
 
 
-def test_the_forest_sweep_grows_the_same_trees_as_recursive_search(spark, monkeypatch):
-    def without_bagging(block, trees, seed):
-        return block | {"weights": np.tile(block["fitted"], (trees, 1))}
-
+@pytest.mark.parametrize("deepest", [4, 25])
+def test_the_forest_sweep_grows_the_same_trees_as_recursive_search(spark, monkeypatch, deepest):
     def purity(rows):
         return (np.bincount(labels[rows]) ** 2).sum() / max(1, rows.sum())
 
@@ -112,15 +129,16 @@ def test_the_forest_sweep_grows_the_same_trees_as_recursive_search(spark, monkey
             return reached * np.bincount(labels[reached & fitted]).argmax()
         return sum(predict(side, depth - 1) for side in best)
 
-    monkeypatch.setattr(forest_sweep, "_bag", without_bagging)
+    monkeypatch.setattr(forest_sweep, "_bag", lambda copies, seed: copies)
     labels, fitted = np.digitize(SIGNAL, [-1, 3]), np.arange(600) % 3 > 0
     examples = as_examples(as_table(spark, labels).selectExpr("*", "array(int(id % 3 > 0)) AS uses"), "012", ["uses"])
     expected = np.zeros((3, 3), int)
-    np.add.at(expected, (labels[~fitted], predict(np.ones(600, bool), 4)[~fitted]), 1)
+    np.add.at(expected, (labels[~fitted], predict(np.ones(600, bool), deepest)[~fitted]), 1)
+    assert (predict(np.ones(600, bool), deepest) != predict(np.ones(600, bool), 10)).any()
 
     # Tiny batches make several blocks, whose counts have to be merged.
     with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "30"}):
-        found = forest_sweep.sweep(examples, [RandomForest(trees=2, depth=4, inputs_per_split=4)], 1)
+        found = forest_sweep.sweep(examples, [RandomForest(trees=2, depth=deepest, inputs_per_split=4)], 1)
     assert found[0, 0].tolist() == expected.tolist()
 
 
