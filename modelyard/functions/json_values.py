@@ -6,29 +6,32 @@ messages needs the opposite: here a value of the wrong JSON type is null, never
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from modelyard.functions.binding import bind
 
+# A string, with its colon if it is a member's name; a brace; or what lies between those.
+_PIECE = r'(?s)"(?:[^"\\]++|\\.?)*+(?:"(?:\s*+:)?)?|[{}]|[^"{}]++'
+# Starts the name of a member that a later one of the same name has replaced.
+_REPLACED = "\0replaced "
+
 
 def parse_document(text: Column) -> Column:
     """The text as a variant, or null unless all of it is one well-formed JSON value.
 
-    Spark stops reading after the first value. To notice text beyond it, the document is parsed as
-    the first element of a list whose second and last element must be the document's own hash.
+    Of an object's members with the same name, the last counts. Whether Spark accepts such an object depends on a
+    setting of the session, so text that it refuses is tried again with the earlier members renamed.
     """
+    return bind(text, lambda document: F.coalesce(_parse(document), bind(_with_unique_names(document), _parse)))
 
-    def parse(document: Column) -> Column:
-        seal = F.xxhash64(document).cast("string")
-        sealed = F.try_parse_json(F.concat(F.lit("["), document, F.lit(',"'), seal, F.lit('"]')))
-        return bind(
-            elements(sealed),
-            lambda pair: F.when((F.size(pair) == 2) & (F.get(pair, 1).try_cast("string") == seal), pair[0]),
-        )
 
-    return bind(text, parse)
+def member_names(found: Column) -> Column:
+    """The names of the :func:`members` of an object, each once."""
+    return F.filter(F.map_keys(found), lambda name: ~name.startswith(_REPLACED))
 
 
 def members(value: Column) -> Column:
@@ -70,6 +73,8 @@ def as_type(value: Column, data_type: T.DataType) -> Column:
         if isinstance(data_type.elementType, T.StructType):
             items = F.coalesce(items, F.when(members(value).isNotNull(), F.array(value)))
         return F.transform(items, lambda item: as_type(item, data_type.elementType))
+    if isinstance(data_type, T.VariantType):
+        return value
     if isinstance(data_type, T.StringType):
         return as_text(value)
     if isinstance(data_type, T.FractionalType):
@@ -84,3 +89,47 @@ def as_type(value: Column, data_type: T.DataType) -> Column:
 def fields(found: Column, schema: T.StructType) -> list[Column]:
     """One named, typed column per field of ``schema``, from the :func:`members` of an object."""
     return [as_type(found[field.name], field.dataType).alias(field.name) for field in schema]
+
+
+def _parse(document: Column) -> Column:
+    """Spark stops reading after the first value. To notice text beyond it, the document's own hash must follow it."""
+    seal = F.xxhash64(document).cast("string")
+    sealed = F.try_parse_json(F.concat(F.lit("["), document, F.lit(',"'), seal, F.lit('"]')))
+    return bind(
+        elements(sealed),
+        lambda pair: F.when((F.size(pair) == 2) & (F.get(pair, 1).try_cast("string") == seal), pair[0]),
+    )
+
+
+def _with_unique_names(document: Column) -> Column:
+    """The text with a mark and a number before each name that its object uses again later; null if there is none."""
+
+    def state(place: Column, later: Column, replaced: Column) -> Column:
+        return F.struct(place.alias("place"), later.alias("later"), replaced.alias("replaced"))
+
+    # From the end backwards, ``later`` is a stack with the names met so far in each object that is still open.
+    def step_back(known: Column, piece: Column) -> Column:
+        place, later, replaced = known["place"] - 1, known["later"], known["replaced"]
+        own, outer = F.get(later, 0), F.slice(later, 2, F.size(later))
+
+        def note(name: Column) -> Column:
+            again = F.when(F.array_contains(own, name), F.array_append(replaced, place)).otherwise(replaced)
+            return state(place, F.concat(F.array(F.array_append(own, name)), outer), again)
+
+        name = F.try_parse_json(F.left(piece, F.length(piece) - 1)).try_cast("string")
+        nested = F.when(piece == "}", F.concat(F.array(F.array()), later)).when(piece == "{", outer).otherwise(later)
+        is_name = piece.startswith('"') & piece.endswith(":")
+        return F.when(is_name, bind(name, note)).otherwise(state(place, nested, replaced))
+
+    def rename(pieces: Column) -> Column:
+        def rewrite(replaced: Column) -> Column:
+            def marked(piece: Column, place: Column) -> Column:
+                renamed = F.concat(F.lit(json.dumps(_REPLACED)[:-1]), place, F.lit(" "), F.substr(piece, F.lit(2)))
+                return F.when(F.array_contains(replaced, place), renamed).otherwise(piece)
+
+            return F.when(F.size(replaced) > 0, F.array_join(F.transform(pieces, marked), ""))
+
+        start = state(F.size(pieces), F.array().cast("array<array<string>>"), F.array().cast("array<int>"))
+        return F.aggregate(F.reverse(pieces), start, step_back, lambda known: rewrite(known["replaced"]))
+
+    return bind(F.regexp_extract_all(document, F.lit(_PIECE), 0), rename)

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from modelyard.operators.bounded import local_table
 from modelyard.operators.summaries import count_by, top_groups
 from modelyard.operators.user_code import sql_over_views
 from modelyard.plans.sql_parts import PROJECTS
-from modelyard.sources.json_lines import parse_json_lines, read_json_lines
+from modelyard.sources.json_lines import infer_json_lines, parse_json_lines, read_json_lines
 from modelyard.sources.tables import read_table
 
 PROJECT_SCHEMA = (
@@ -17,6 +18,13 @@ PROJECT_SCHEMA = (
 )
 
 
+def describe_export(spark: SparkSession, path: str, view: str = "bank_export") -> DataFrame:
+    """Infer the schema of an export, register its objects under it as ``view``, and list every field with its type."""
+    inferred = infer_json_lines(spark, path)
+    read_json_lines(spark, path, inferred).createOrReplaceTempView(view)
+    return local_table(spark, inferred.listed(), "field_path string, inferred_type string, value_count bigint")
+
+
 def count_export_by_region(spark: SparkSession, export_path: str) -> DataFrame:
     """Register a JSON-lines export as the view ``bank_projects``, and count its projects per region."""
     projects = read_json_lines(spark, export_path, PROJECT_SCHEMA)

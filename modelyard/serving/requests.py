@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from modelyard.features.signature import Signature
 from modelyard.functions.binding import bind
-from modelyard.functions.json_values import as_number, as_text, elements, is_absent, members, parse_document
+from modelyard.functions.json_values import as_number, as_text, elements, is_absent, member_names, members, parse_document
 from modelyard.functions.numbers import finite_sql, is_finite_sql
 from modelyard.functions.sql_text import quoted, text_sql
 from modelyard.operators.validation import Rules
@@ -97,7 +97,7 @@ def signature_problems(calls: DataFrame, signatures: Mapping[str, Signature]) ->
         return F.transform(names, lambda name: finding(name, problem(record[name])))
 
     record, numbers, texts = F.col("record"), expected("numbers"), expected("texts")
-    unknown = F.array_except(F.map_keys(record), F.concat(numbers, texts))
+    unknown = F.array_except(member_names(record), F.concat(numbers, texts))
     findings = F.concat(
         inspected(numbers, as_number),
         inspected(texts, as_text),

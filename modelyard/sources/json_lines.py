@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType, VariantType
 
 from modelyard.functions import json_values
 from modelyard.functions.binding import unless_null
 from modelyard.functions.sql_text import column
+from modelyard.sources.json_schema import JsonField, infer_fields
 
 
-def parse_json_lines(lines: DataFrame, text: str, schema: str) -> DataFrame:
+def parse_json_lines(lines: DataFrame, text: str, schema: StructType | str) -> DataFrame:
     """Replace the column ``text`` by the fields of ``schema``, keeping the lines that are one JSON object.
 
     Member names match exactly. A member of another type than declared is null; the rest of its line stays.
@@ -18,15 +20,24 @@ def parse_json_lines(lines: DataFrame, text: str, schema: str) -> DataFrame:
     others = [column(name) for name in lines.columns if name != text]
     found = json_values.members(json_values.parse_document(column(text)))
     objects = lines.select(*others, unless_null(found).alias("_members"))
-    return objects.select(*others, *json_values.fields(column("_members"), StructType.fromDDL(schema)))
+    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return objects.select(*others, *json_values.fields(column("_members"), declared))
 
 
-def read_json_lines(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+def infer_json_lines(spark: SparkSession, path: str) -> JsonField:
+    """The fields of all objects in JSON-lines files."""
+    return infer_fields(spark.read.text(path, lineSep="\n"), F.col("value"))
+
+
+def read_json_lines(spark: SparkSession, path: str, schema: str | JsonField | None = None) -> DataFrame:
     """Read JSON-lines files and leave out broken lines.
 
-    Without a ``schema``, Spark infers a nested one in an extra scan; a member that is sometimes an
-    object and sometimes a list then becomes text.
+    Without a ``schema`` one is inferred in an extra scan. Under an inferred schema, a member whose values are of
+    several kinds, such as sometimes an object and sometimes a list, is their JSON text.
     """
-    if schema is None:
-        return spark.read.json(path, mode="DROPMALFORMED", allowSingleQuotes=False, allowNonNumericNumbers=False)
-    return parse_json_lines(spark.read.text(path, lineSep="\n"), "value", schema)
+    lines = spark.read.text(path, lineSep="\n")
+    if isinstance(schema, str):
+        return parse_json_lines(lines, "value", schema)
+    inferred = schema or infer_json_lines(spark, path)
+    parsed = parse_json_lines(lines, "value", inferred.struct(text=VariantType()))
+    return parsed.select(F.struct("*").cast(inferred.struct()).alias("object")).select("object.*")
