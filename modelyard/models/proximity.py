@@ -4,10 +4,11 @@ Joining rows on (tree, leaf) would pair up everything in a leaf, which is quadra
 and avoids that in two ways.
 
 * Rows with the same leaf in every tree are one *route*. A route keeps only its first ``count`` rows, since no
-  later one can win a tie, and there are only so many routes however large the table grows.
+  later one can win a tie.
 * Cut the trees into b bands. Two routes that differ in fewer than b trees agree on some whole band, so a
   join on bands finds all of them. The search starts with one band and narrows the bands step by step, only
   for the probes that still lack neighbours. Those lie in sparse regions, where few routes share a band.
+  A band that very many routes share all the same, such as one large leaf, is dealt out over all tasks.
 """
 
 from __future__ import annotations
@@ -135,7 +136,7 @@ def _within_reach(waiting: DataFrame, routes: DataFrame, layout: _RouteLayout, b
             for word in words
         )
         banded = df.withColumn("band", F.expr(f"explode(sequence(0, {bands - 1}))"))
-        return banded.withColumn("leaves", F.expr(f"xxhash64({', '.join(visible)})"))
+        return banded.select(*df.columns, F.expr(f"struct(band, xxhash64({', '.join(visible)}) AS leaves) AS shared"))
 
     differing = {
         f"differing{group}": F.expr(" | ".join(f"({a} ^ {b})" for a, b in zip(*words, strict=True)))
@@ -147,9 +148,8 @@ def _within_reach(waiting: DataFrame, routes: DataFrame, layout: _RouteLayout, b
     )
     first_agreeing = " ".join(f"WHEN {agrees} THEN {band}" for band, agrees in enumerate(agreements))
     return (
-        by_band(waiting, "asked")
-        .join(by_band(routes, "route"), ["leaves", "band"])
-        .withColumns(differing)
+        salted_join(by_band(routes, "route"), by_band(waiting, "asked"), "shared", "inner")
+        .withColumns({"band": F.col("shared.band"), **differing})
         .withColumn("distance", F.expr(" + ".join(f"bit_count({name})" for name in differing)))
         .where(F.col("distance") < bands)
         .selectExpr("asked", "distance", f"explode(if(band = CASE {first_agreeing} END, members, NULL)) AS neighbour")

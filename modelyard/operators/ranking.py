@@ -6,16 +6,22 @@ sort order. Each bucket is sorted on its own, and starts from the total of the b
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from modelyard.functions.sql_text import column
-from modelyard.operators.bounded import copy_if_small
+from modelyard.operators.bounded import collect_bounded, copy_if_small
 from modelyard.operators.joins import group_key
+from modelyard.session import frozen
 from modelyard.storage import materialize
 
+_MOST_RANGES = 2**21
+
 
 def running_totals(
     df: DataFrame,
@@ -63,6 +69,25 @@ def number_rows(
     return running_totals(df, groups, order, {name: F.lit(1)}, bucket).drop(f"{name}_total")
 
 
+def sort_and_number(df: DataFrame, groups: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:
+    """The rows sorted by group and then by ``order``, and numbered from 1 in each group, with a single shuffle.
+
+    Each range is numbered on its own. Only a group that runs on from the range before needs an offset.
+    """
+    keys = [*map(column, groups), *order]
+    ranged = df.withColumn("_source", F.spark_partition_id()).repartitionByRange(*keys, "_source").drop("_source")
+    marks = {"_range": F.spark_partition_id(), "_group": F.xxhash64(F.to_json(group_key(groups)))}
+    ranges = frozen(ranged.sortWithinPartitions(*keys).withColumns(marks))
+
+    ends = _numbered(ranges.select(*marks), name, {}).withColumn("_serial", F.monotonically_increasing_id())
+    last_rows = ends.groupBy("_range").agg(F.max_by("_group", "_serial"), F.max_by(name, "_serial"))
+    carried, (group, count) = {}, (None, 0)
+    for number, last_group, size in sorted(collect_bounded(last_rows, "ranges", _MOST_RANGES)):
+        carried[number] = group, count
+        group, count = last_group, size + count * (last_group == group)
+    return _numbered(ranges, name, carried).drop(*marks)
+
+
 def summary_totals(
     summary: DataFrame, groups: Sequence[str], order: Sequence[Column], name: str, amount: Column
 ) -> DataFrame:
@@ -104,3 +129,19 @@ def _range_buckets(df: DataFrame, groups: Sequence[str], order: Sequence[Column]
         *map(column, groups), *order, "_source"
     )
     return materialize(ranged.withColumn("_bucket", F.spark_partition_id()).drop("_source"))
+
+
+def _numbered(ranges: DataFrame, name: str, carried: Mapping[int, tuple[int | None, int]]) -> DataFrame:
+    """Number each run of equal ``_group``. A range goes on from the group and count that are ``carried`` into it."""
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
+        for batch in batches:
+            group, count = last or carried.get(batch["_range"][0].as_py(), (None, 0))
+            groups, places = batch["_group"].to_numpy(), np.arange(len(batch))
+            opens = np.concatenate([[groups[0] != group], groups[1:] != groups[:-1]])
+            numbers = places + 1 - np.maximum.accumulate(np.where(opens, places, -count))
+            last = groups[-1], numbers[-1]
+            yield batch.append_column(name, pa.array(numbers))
+
+    return ranges.mapInArrow(number, StructType(list(ranges.schema)).add(name, "long"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.operators.cleaning import column_range
-from modelyard.operators.ranking import number_rows
+from modelyard.operators.ranking import sort_and_number
 from modelyard.sources.tables import read_table
 
 
@@ -14,8 +14,9 @@ def batting_career_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's seasons, numbered and sorted by year and team, with games, at bats, runs and hits."""
     batting = read_table(spark, data_dir, "batting")
     season = ["year_id", "team_id", "g", *column_range(batting, "ab", "h")]
-    numbered = number_rows(batting.select("player_id", *season), ["player_id"], list(map(F.col, season)), "row_no")
-    return numbered.select("player_id", F.col("row_no").cast("int"), *season).orderBy("player_id", "row_no")
+    seasons = batting.select("player_id", *season)
+    numbered = sort_and_number(seasons, ["player_id"], list(map(F.col, season)), "row_no")
+    return numbered.select("player_id", F.col("row_no").cast("int"), *season)
 
 
 BATTING_CAREER_ORDER_SQL = """

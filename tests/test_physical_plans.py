@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
 from modelyard.cli import ready_made_jobs
+from modelyard.functions.json_values import parse_document
+from modelyard.models import proximity
 from tests.support import plan_of
 
 JOBS = ready_made_jobs()
@@ -48,7 +53,20 @@ def test_filters_and_columns_reach_the_scan(spark, small_data):
 
 @pytest.mark.parametrize("name", ["sector_counts_by_region", "request_signature_check"])
 def test_json_is_parsed_once(spark, small_data, name):
-    assert plan_of(JOBS[name](spark, small_data)).count("parseJson") == 1
+    once = plan_of(spark.range(1).select(parse_document(F.col("id").cast("string")).alias("document")))
+    assert plan_of(JOBS[name](spark, small_data)).count("parseJson") == once.count("parseJson")
+
+
+def test_careers_are_shuffled_once_and_not_copied(spark, small_data):
+    lineage = JOBS["batting_career_order"](spark, small_data)._jdf.queryExecution().toRdd().toDebugString()
+    assert lineage.count("ShuffledRowRDD") == lineage.count("FileScanRDD") == 1
+
+
+def test_the_proximity_search_deals_out_a_band_that_all_routes_share(spark):
+    routes = spark.range(1000).selectExpr("array(2 * id) AS route", "array(id) AS members")
+    waiting = routes.selectExpr("route AS asked").limit(1)
+    joined = proximity._within_reach(waiting, routes, proximity._RouteLayout(trees=2, leaf_bits=1), bands=2)
+    assert re.search(r"Join \[shared#\d+, _salt#", plan_of(joined)) and "SPARK_PARTITION_ID" in plan_of(joined)
 
 
 @pytest.mark.parametrize("name", ["flights_head_and_tail", "top_project_regions"])
