@@ -75,7 +75,7 @@ def _refine(options: argparse.Namespace) -> None:
 
 def _score(options: argparse.Namespace) -> None:
     store = ModelStore(_session(), options.store)
-    score_files(store, options.model, options.version, options.source, options.target, options.key)
+    score_files(store, options.model, options.version, options.source, options.target)
 
 
 def _evaluate(options: argparse.Namespace) -> None:
@@ -127,7 +127,6 @@ def _parser() -> argparse.ArgumentParser:
     score = command("score", _score, "Score CSV files with a saved model.")
     score.add_argument("--source", required=True, help="a CSV file or a folder of them")
     score.add_argument("--target", required=True, help="folder for the scored CSV; a rerun replaces it")
-    score.add_argument("--key", default="id", help="column to pass through (default: id)")
 
     evaluate = command("evaluate", _evaluate, "Grade a saved model on labelled CSV files and record the result.")
     evaluate.add_argument("--dataset", required=True, help="a CSV file or a folder of them")

@@ -42,12 +42,12 @@ class ScoreCurve:
 
     @classmethod
     def of(
-        cls, df: DataFrame, is_positive: Column, score: Column, groups: Sequence[str] = (), decimals: int | None = 6
+        cls, df: DataFrame, is_positive: Column, score: Column, groups: Sequence[str] = (), decimals: int | None = None
     ) -> ScoreCurve:
         """Count the rows that have both a label and a score.
 
-        Scores are probabilities and are rounded to ``decimals``, which bounds the length of the curve.
-        With ``decimals=None`` they may be any numbers and are used as they are.
+        Scores may be any numbers and are used as they are. With ``decimals`` they must be probabilities and are
+        rounded, for reports whose thresholds are published at that precision.
         """
         score = F.nanvl(score, F.lit(None))
         threshold = score if decimals is None else round_probability(score, decimals)
@@ -151,7 +151,7 @@ def approximate_roc_area(
     )
     if areas.where(F.col("error_bound") > tolerance).isEmpty():
         return areas.drop("error_bound")
-    exact = ScoreCurve.of(rows, F.col("_positive"), F.col("_chance"), groups, decimals=None).summary()
+    exact = ScoreCurve.of(rows, F.col("_positive"), F.col("_chance"), groups).summary()
     exact = exact.select(group_key(groups).alias("_group"), "area_under_roc")
     sizes = areas.select(*keys, "positives", "negatives", group_key(groups).alias("_group"))
     return sizes.join(exact, "_group").drop("_group")

@@ -13,6 +13,11 @@ from modelyard import storage
 from modelyard.operators.bounded import local_table, pin
 
 
+def now() -> datetime:
+    """The time to note as an evaluation begins, before it loads or reads anything."""
+    return datetime.now(UTC)
+
+
 @dataclass(frozen=True)
 class EvaluationHistory:
     """Records name a ``model_name`` and ``model_version``, and say when the evaluation ``started_at``."""
@@ -20,9 +25,8 @@ class EvaluationHistory:
     spark: SparkSession
     path: str
 
-    def append(self, records: DataFrame) -> DataFrame:
+    def append(self, records: DataFrame, started: datetime) -> DataFrame:
         """Run the evaluation that ``records`` describes, add it to the history, and return what was added."""
-        started = datetime.now(UTC)
         computed = pin(records)
         computed.withColumn("started_at", F.lit(started)).hint("rebalance").write.mode("append").parquet(self.path)
         return computed

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,10 +12,11 @@ from pyspark.sql import functions as F
 from modelyard.evaluation.agreement import confusion_matrix
 from modelyard.evaluation.curves import ScoreCurve
 from modelyard.evaluation.grading import DEFAULT_THRESHOLDS, Thresholds, grade
+from modelyard.evaluation.history import now
 from modelyard.functions.sql_text import column
 from modelyard.models.classifier import Classifier
 from modelyard.models.store import ModelStore, SavedVersion
-from modelyard.operators.bounded import as_records
+from modelyard.operators.bounded import as_records, local_table
 from modelyard.operators.splits import part
 from modelyard.session import spread
 
@@ -42,9 +44,11 @@ class Release:
 def release(store: ModelStore, name: str, model: Classifier, rows: DataFrame, keep: Sequence[str]) -> Release:
     """Save ``model``, score ``rows`` with the saved copy, and report on each value of their ``split``.
 
-    Scoring with the reloaded model means that the reports describe what users of the store will get.
+    Scoring with the reloaded model means that the reports describe what users of the store will get. The whole
+    test rows are kept as ``test_rows``, so that the version can be evaluated again without its source table.
     """
     saved = store.save(name, model)
+    saved.attach("test_rows", part(rows, "test").drop("split"))
     reloaded = saved.load()
     columns = map(column, [*keep, model.label, "split", "probabilities", "predicted"])
     predictions = saved.attach("predictions", reloaded.score(spread(rows)).select(*columns))
@@ -70,11 +74,15 @@ def score_curve(model: Classifier, scored: DataFrame, positive: str) -> ScoreCur
 
 
 def record_evaluation(
-    store: ModelStore, saved: SavedVersion, curve: ScoreCurve, thresholds: Thresholds = DEFAULT_THRESHOLDS
+    store: ModelStore,
+    saved: SavedVersion,
+    curve: ScoreCurve,
+    started: datetime,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
     """Grade a curve, append the result to the records of ``saved``, and return that one record."""
     identity = [F.lit(saved.name).alias("model_name"), F.lit(saved.version).alias("model_version")]
-    return store.evaluations.append(grade(curve.summary().select(*identity, "*"), thresholds))
+    return store.evaluations.append(grade(curve.summary().select(*identity, "*"), thresholds), started)
 
 
 def evaluate_saved(
@@ -86,6 +94,33 @@ def evaluate_saved(
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
     """Load a saved model, score labelled rows, and record its accuracy, both areas and its grade."""
-    saved = store.find(name, version)
+    started, saved = now(), store.find(name, version)
     model = saved.load()
-    return record_evaluation(store, saved, score_curve(model, model.score(labelled), positive), thresholds)
+    return record_evaluation(store, saved, score_curve(model, model.score(labelled), positive), started, thresholds)
+
+
+def reevaluate_store(store: ModelStore) -> DataFrame:
+    """Score the stored test rows of every version that has some, and append its accuracy to the history.
+
+    The result has a row per version, ``actual`` and ``predicted`` class, with today's ``accuracy`` beside the
+    ``saved_accuracy`` of its release. A difference means that the store or the scoring code has changed.
+    """
+    rows = []
+    for name in store.names():
+        for saved in (store.find(name, version) for version in store.versions(name)):
+            if saved.has_table("test_rows"):
+                rows += _reevaluate(store, saved)
+    schema = "model_name string, model_version int, actual string, predicted string, row_count bigint"
+    return local_table(store.spark, rows, f"{schema}, accuracy double, saved_accuracy double")
+
+
+def _reevaluate(store: ModelStore, saved: SavedVersion) -> list[tuple]:
+    started, model = now(), saved.load()
+    scored = model.score(spread(saved.table("test_rows")))
+    cells = as_records(confusion_matrix(scored, model.label, model.classes), "cells")
+    size = sum(cell["row_count"] for cell in cells)
+    accuracy = sum(cell["row_count"] for cell in cells if cell["actual"] == cell["predicted"]) / size if size else None
+    schema = "model_name string, model_version int, row_count bigint, accuracy double"
+    store.evaluations.append(local_table(store.spark, [(saved.name, saved.version, size, accuracy)], schema), started)
+    figures = accuracy, saved.read_report("splits").get("test", {}).get("accuracy")
+    return [(saved.name, saved.version, cell["actual"], cell["predicted"], cell["row_count"], *figures) for cell in cells]

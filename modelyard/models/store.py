@@ -47,6 +47,9 @@ class SavedVersion:
         """Keep a table with this version, and return a reader of it."""
         return write_table(df, self.table_path(table))
 
+    def has_table(self, table: str) -> bool:
+        return storage.exists(self.spark, self.table_path(table))
+
     def table(self, table: str) -> DataFrame:
         """A table kept by :meth:`attach`."""
         return self.spark.read.parquet(self.table_path(table))
@@ -91,6 +94,11 @@ class ModelStore:
         log.info("saved %s version %d in %s", name, number, saved.folder)
         return saved
 
+    def names(self) -> list[str]:
+        """The models that have a complete version, sorted."""
+        folders = storage.list_names(self.spark, self.root)
+        return [name for name in folders if storage.exists(self.spark, f"{self.root}/{name}/entry.json")]
+
     def versions(self, name: str) -> list[int]:
         """The versions whose saving was completed, ascending."""
         return [number for number in self._numbers(name) if self._is_complete(name, number)]

@@ -24,38 +24,49 @@ from modelyard.plans.brakes.events import (
     labelled_events,
     new_events,
 )
+from modelyard.sources.csv_files import write_csv
+from modelyard.storage import materialize, run_folder
 
 MODEL_NAME = "driver_forest"
-# Deeper trees gain about a point of accuracy on these events, for several times the work.
-FOREST = RandomForest(trees=50, depth=8, seed=SEED)
+# On 200,000 events, held-out accuracy rises up to this depth, stays level, and falls again beyond 16.
+DEPTH = 13
 INPUTS_PER_SPLIT = (2, 7, 12)
 
 
+def forest(depth: int = DEPTH) -> RandomForest:
+    """The settings that all forests of brake events share."""
+    return RandomForest(trees=50, depth=depth, seed=SEED)
+
+
 def tune_and_release(
-    events: DataFrame, resampling: CrossValidation | Bootstrap, store: ModelStore
+    events: DataFrame, resampling: CrossValidation | Bootstrap, store: ModelStore, depth: int = DEPTH
 ) -> tuple[Tuning, Release]:
     """Choose how many inputs a split considers on the train rows, refit, and save with the test rows."""
     training = part(events, "train")
     design = fit_dummy_coded(training, SIGNATURE.inputs)
-    candidates = grid(FOREST, inputs_per_split=INPUTS_PER_SPLIT)
+    candidates = grid(forest(depth), inputs_per_split=INPUTS_PER_SPLIT)
     tuning = tune(training, "event_id", "driver_type", DRIVER_TYPES, design, candidates, resampling)
     released = release(store, MODEL_NAME, tuning.model, events, keep=["event_id", "vin"])
     released.saved.report("tuning", tuning.summary())
-    released.saved.attach("test_rows", part(events, "test").drop("split"))
     return tuning, released
 
 
-def driver_forest_training(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def driver_forest_training(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, depth: int = DEPTH
+) -> DataFrame:
     """Tune the forest by three ten-fold cross-validations on a stratified 70%, and score every event."""
     events = split_exact(labelled_events(spark, data_dir), "event_id", 0.7, SEED, strata=["driver_type"])
-    _, released = tune_and_release(events, CrossValidation(10, repeats=3, seed=SEED), ModelStore(spark, store_dir))
+    folds = CrossValidation(10, repeats=3, seed=SEED)
+    _, released = tune_and_release(events, folds, ModelStore(spark, store_dir), depth)
     return released.predictions.select("event_id", "vin", "driver_type", "split", *class_probabilities(), "predicted")
 
 
-def driver_forest_bootstrap_tuning(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def driver_forest_bootstrap_tuning(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, depth: int = DEPTH
+) -> DataFrame:
     """Tune the forest on 25 bootstrap resamples of a random 70%, and list every out-of-bag result."""
     events = split_exact(labelled_events(spark, data_dir), "event_id", 0.7, SEED, rounding="nearest")
-    tuning, released = tune_and_release(events, Bootstrap(25, SEED), ModelStore(spark, store_dir))
+    tuning, released = tune_and_release(events, Bootstrap(25, SEED), ModelStore(spark, store_dir), depth)
     train_rows = released.saved.read_report("splits")["train"]["rows"]
     rows = [
         (trial.learner.inputs_per_split, number, train_rows, score.held_out, accuracy, kappa, trial is tuning.best)
@@ -76,14 +87,14 @@ def valid_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled_events(spark, data_dir).where(is_valid(INPUT_RULES))
 
 
-def fit_driver_forest(events: DataFrame) -> Classifier:
+def fit_driver_forest(events: DataFrame, depth: int = DEPTH) -> Classifier:
     """The forest with its default settings, fitted on all the given events."""
-    return train(events, "driver_type", DRIVER_TYPES, fit_dummy_coded(events, SIGNATURE.inputs), FOREST)
+    return train(events, "driver_type", DRIVER_TYPES, fit_dummy_coded(events, SIGNATURE.inputs), forest(depth))
 
 
-def save_driver_forest(spark: SparkSession, data_dir: str, store: ModelStore) -> SavedVersion:
+def save_driver_forest(spark: SparkSession, data_dir: str, store: ModelStore, depth: int = DEPTH) -> SavedVersion:
     """Fit the forest on all valid history and add it to the store."""
-    return store.save(MODEL_NAME, fit_driver_forest(valid_history(spark, data_dir)))
+    return store.save(MODEL_NAME, fit_driver_forest(valid_history(spark, data_dir), depth))
 
 
 def classify_events(events: DataFrame, store: ModelStore, version: int | None = None) -> DataFrame:
@@ -93,13 +104,35 @@ def classify_events(events: DataFrame, store: ModelStore, version: int | None =
     return scored.select("event_id", "vin", "is_valid", *class_probabilities(), "predicted")
 
 
-def new_brake_event_classification(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def new_brake_event_classification(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, depth: int = DEPTH
+) -> DataFrame:
     """Save a forest fitted on history, then load it to classify each new event."""
     store = ModelStore(spark, store_dir)
-    return classify_events(new_events(spark, data_dir), store, save_driver_forest(spark, data_dir, store).version)
+    saved = save_driver_forest(spark, data_dir, store, depth)
+    return classify_events(new_events(spark, data_dir), store, saved.version)
+
+
+def vehicle_driving_style(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, target: str | None = None, depth: int = DEPTH
+) -> DataFrame:
+    """Each vehicle's mean class probabilities over its valid new events, and the style that they point to.
 
+    The scored events are written to ``target`` as CSV, each once, with all source columns before the scores.
+    """
+    model = save_driver_forest(spark, data_dir, ModelStore(spark, store_dir), depth).load()
+    events, chances = new_events(spark, data_dir), [f"p_{name}" for name in DRIVER_TYPES]
+    scored = model.score(events, only=is_valid(INPUT_RULES))
+    scored = materialize(scored.select(*events.columns, *class_probabilities(), "predicted"))
+    write_csv(scored.where("predicted IS NOT NULL"), target or run_folder(spark, "scored-events"))
+
+    counts = F.count("*").alias("event_count"), F.count("predicted").alias("scored_events")
+    vehicles = scored.where("vin != ''").groupBy("vin").agg(*counts, *(F.avg(name).alias(name) for name in chances))
+    styles = (F.when(F.col(f"p_{name}") == F.greatest(*chances), name) for name in DRIVER_TYPES)
+    return vehicles.withColumn("driving_style", F.coalesce(*styles))
 
-def forest_proximity_neighbours(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
+
+def forest_proximity_neighbours(spark: SparkSession, data_dir: str, count: int = 5, depth: int = DEPTH) -> DataFrame:
     """For each new event, the five past events that the forest treats most alike, which explain its class.
 
     Neighbours are ranked by the trees in which they share the event's leaf, ties by id. An invalid event
@@ -107,9 +140,8 @@ def forest_proximity_neighbours(spark: SparkSession, data_dir: str, count: int =
     """
     history = valid_history(spark, data_dir)
     events = new_events(spark, data_dir).withColumn("is_valid", is_valid(INPUT_RULES))
-    nearest = nearest_by_proximity(
-        fit_driver_forest(history), events.where("is_valid"), "event_id", history, ["event_id", "driver_type"], count
-    )
+    model, probes = fit_driver_forest(history, depth), events.where("is_valid")
+    nearest = nearest_by_proximity(model, probes, "event_id", history, ["event_id", "driver_type"], count)
     return (
         events.select("event_id", "is_valid")
         .join(nearest, "event_id", "left")

@@ -9,15 +9,17 @@ from modelyard.features.preparation import fit_indexed
 from modelyard.models.classifier import Classifier, train
 from modelyard.models.importance import impurity_importance
 from modelyard.models.learners import RandomForest
-from modelyard.models.lifecycle import release
+from modelyard.models.lifecycle import Release, release
 from modelyard.models.store import ModelStore
-from modelyard.operators.cleaning import rename_columns
 from modelyard.operators.splits import part, split_by_weights
 from modelyard.plans.scoring_calls import calls_to
 from modelyard.serving.responses import score_requests
 from modelyard.sources.tables import PATIENT_INPUTS, read_table
 
-MODEL_NAME = "heart_forest"
+MODEL_NAME = "heart"
+# What callers of the scoring service call this model and its inputs.
+SERVICE_NAME = "heart_forest"
+REQUEST_SPELLING = {name: name.upper() for name in PATIENT_INPUTS}
 OUTCOMES = ("N", "Y")
 SEED = 24
 
@@ -28,17 +30,21 @@ def labelled_patients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_heart_forest(patients: DataFrame, seed: int = SEED) -> Classifier:
-    """Twenty trees of depth five over the nine inputs, in the table's own spelling; texts are categories."""
-    inputs = [name for name in patients.columns if name.lower() in PATIENT_INPUTS]
-    return train(patients, "heartfailure", OUTCOMES, fit_indexed(patients, inputs), RandomForest(seed=seed))
+    """Twenty trees of depth five over the nine inputs; texts are categories."""
+    preparation = fit_indexed(patients, list(PATIENT_INPUTS))
+    return train(patients, "heartfailure", OUTCOMES, preparation, RandomForest(seed=seed))
 
 
-def heart_failure_forest_training(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Train on about 80% of the check-ups, save the forest with its test figures, and score all of them."""
+def release_heart_forest(spark: SparkSession, data_dir: str, store: ModelStore) -> Release:
+    """Train on about 80% of the check-ups, and save the forest with the other rows and its figures on them."""
     patients = split_by_weights(labelled_patients(spark, data_dir), ["patient_id"], {"train": 0.8, "test": 0.2}, SEED)
-    model = fit_heart_forest(part(patients, "train"))
-    released = release(ModelStore(spark, store_dir), MODEL_NAME, model, patients, keep=["patient_id"])
-    risk = model.probability_of("Y").alias("p_failure")
+    return release(store, MODEL_NAME, fit_heart_forest(part(patients, "train")), patients, keep=["patient_id"])
+
+
+def heart_failure_forest_training(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Train and save the heart-failure forest, and score all check-ups with it."""
+    released = release_heart_forest(spark, data_dir, ModelStore(spark, store_dir))
+    risk = released.model.probability_of("Y").alias("p_failure")
     return released.predictions.select("patient_id", "heartfailure", "split", risk, "predicted")
 
 
@@ -74,9 +80,10 @@ def heart_model_versioning(spark: SparkSession, data_dir: str, store_dir: str |
 
 
 def heart_request_scoring(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Save a forest whose inputs have the service's upper-case names, and answer the logged requests with it."""
-    as_requested = rename_columns(labelled_patients(spark, data_dir), {name: name.upper() for name in PATIENT_INPUTS})
+    """Save a forest fitted on all check-ups, and answer the logged requests with it."""
     store = ModelStore(spark, store_dir)
-    model = store.load(MODEL_NAME, store.save(MODEL_NAME, fit_heart_forest(as_requested)).version)
-    answers = score_requests(calls_to(read_table(spark, data_dir, "scoring_calls"), MODEL_NAME), model)
+    saved = store.save(MODEL_NAME, fit_heart_forest(labelled_patients(spark, data_dir)))
+    calls = calls_to(read_table(spark, data_dir, "scoring_calls"), SERVICE_NAME)
+    model = store.load(MODEL_NAME, saved.version)
+    answers = score_requests(calls, model, REQUEST_SPELLING)
     return answers.select("call_id", "record_no", "status", model.probability_of("Y").alias("p_failure"), "predicted")

@@ -11,7 +11,7 @@ from modelyard.features.preparation import fit_indexed, fit_principal_components
 from modelyard.models.boosting import RegularizedBoosting
 from modelyard.models.classifier import Classifier, train
 from modelyard.models.examples import Examples
-from modelyard.models.lifecycle import release
+from modelyard.models.lifecycle import Release, release
 from modelyard.models.store import ModelStore
 from modelyard.models.tuning import CrossValidation, grid, tune
 from modelyard.operators.bounded import local_table
@@ -96,9 +96,14 @@ def boosting_penalty_grid_search(spark: SparkSession, data_dir: str, store_dir:
     return local_table(spark, rows, schema)
 
 
-def tumor_pca_boosting(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def release_pca_boosting(spark: SparkSession, data_dir: str, store: ModelStore) -> Release:
     """Boost 30 trees on ten principal components, and save both steps as one model of the raw measures."""
     tumors = with_exact_holdout(usable_tumors(spark, data_dir))
     training = part(tumors, "train")
     model = train(training, "diagnosis", DIAGNOSES, fit_principal_components(training, MEASURES, 10), SHORT_RUN)
-    return released_predictions(release(ModelStore(spark, store_dir), "tumor_pca_boosting", model, tumors, ["id"]))
+    return release(store, "tumor", model, tumors, ["id"])
+
+
+def tumor_pca_boosting(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Train and save boosted trees on principal components, and score all samples with them."""
+    return released_predictions(release_pca_boosting(spark, data_dir, ModelStore(spark, store_dir)))

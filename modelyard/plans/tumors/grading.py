@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from modelyard.evaluation.agreement import fold_summary
 from modelyard.evaluation.grading import DEFAULT_THRESHOLDS, Thresholds, grade
+from modelyard.evaluation.history import now
 from modelyard.evaluation.lift import lift_table
 from modelyard.functions.draws import draw
 from modelyard.models.store import ModelStore
@@ -41,11 +42,11 @@ def logit_model_grading(
     spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS, store_dir: str | None = None
 ) -> DataFrame:
     """Accuracy, both areas and a grade for every version, each also appended to the store's evaluations."""
-    models = given_tumor_models(spark, data_dir)
+    started, models = now(), given_tumor_models(spark, data_dir)
     measured = malignancy_curve(with_malignancy(usable_tumors(spark, data_dir), models), ["model_version"]).summary()
     versions = local_table(spark, [(m.name, m.version) for m in models], "model_name string, model_version int")
     records = grade(versions.join(measured, "model_version", "left").fillna({"row_count": 0}), thresholds)
-    appended = ModelStore(spark, store_dir).evaluations.append(records)
+    appended = ModelStore(spark, store_dir).evaluations.append(records, started)
     return appended.select(*measured.columns, "performance")
 
 
@@ -116,10 +117,13 @@ FROM buckets WINDOW g AS (PARTITION BY model_version, target_class)
 
 def fold_accuracy_and_kappa(spark: SparkSession, data_dir: str, folds: int = 10, seed: int = 22) -> DataFrame:
     """How steady each version is: mean and spread of its accuracy and kappa over random folds."""
-    scored = _scored(spark, data_dir).withColumns(
+    models = given_tumor_models(spark, data_dir)
+    scored = with_malignancy(usable_tumors(spark, data_dir), models).withColumns(
         {"fold": F.floor(draw(seed, "id") * folds), "predicted": F.expr("if(p_malignant > 0.5, 'M', 'B')")}
     )
-    return fold_summary(scored, "diagnosis", "fold", ["model_version"])
+    versions = local_table(spark, [(model.version,) for model in models], "model_version int")
+    summary = fold_summary(scored, "diagnosis", "fold", ["model_version"])
+    return versions.join(summary, "model_version", "left").fillna({"fold_count": 0})
 
 
 FOLD_ACCURACY_AND_KAPPA_SQL = f"""
@@ -128,9 +132,11 @@ WITH {_SCORES},
                       avg((diagnosis = 'M')::INT) AS actual, avg((p > 0.5)::INT) AS called,
                       actual * called + (1 - actual) * (1 - called) AS e, (accuracy - e) / nullif(1 - e, 0) AS kappa
                FROM scores GROUP BY model_version, floor(10 * {drawn(22, "id")}))
-SELECT model_version, count(*)::INT AS fold_count, avg(accuracy) AS mean_accuracy, stddev_samp(accuracy) AS sd_accuracy,
-       avg(kappa) AS mean_kappa, stddev_samp(kappa) AS sd_kappa
-FROM folds GROUP BY model_version
+SELECT model_version, count(accuracy)::INT AS fold_count, avg(accuracy) AS mean_accuracy,
+       stddev_samp(accuracy) AS sd_accuracy, avg(kappa) AS mean_kappa, stddev_samp(kappa) AS sd_kappa
+FROM (SELECT DISTINCT model_version FROM model_weights WHERE model_name = 'tumor_logit')
+     LEFT JOIN folds USING (model_version)
+GROUP BY model_version
 """
 
 

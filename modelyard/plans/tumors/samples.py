@@ -52,7 +52,7 @@ def with_malignancy(tumors: DataFrame, models: Sequence[GivenModel]) -> DataFram
 
 def malignancy_curve(scored: DataFrame, groups: Sequence[str]) -> ScoreCurve:
     """The curve of ``p_malignant`` against the diagnosis, per group."""
-    return ScoreCurve.of(scored, F.col("diagnosis") == MALIGNANT, F.col("p_malignant"), groups)
+    return ScoreCurve.of(scored, F.col("diagnosis") == MALIGNANT, F.col("p_malignant"), groups, decimals=6)
 
 
 def released_predictions(released: Release) -> DataFrame:

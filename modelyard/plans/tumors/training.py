@@ -15,7 +15,7 @@ from modelyard.operators.bounded import local_table
 from modelyard.operators.splits import part, split_by_weights
 from modelyard.plans.tumors.samples import BENIGN, DIAGNOSES, MALIGNANT, diagnosed, released_predictions, usable_tumors
 from modelyard.serving.files import evaluate_files
-from modelyard.sources.csv_files import export_csv
+from modelyard.sources.csv_files import write_csv
 from modelyard.sources.tables import MEASURES, read_table, write_table
 from modelyard.storage import run_folder
 
@@ -35,7 +35,7 @@ def tumor_forest_training(spark: SparkSession, data_dir: str, store_dir: str | N
     model = fit_on_measures(part(tumors, "train"), RandomForest(seed=SEED))
     released = release(ModelStore(spark, store_dir), "tumor_forest", model, tumors, keep=["id"])
     released.record_test_areas(MALIGNANT)
-    export_csv(part(tumors, "test").drop("split"), released.saved.table_path("holdout_csv"))
+    write_csv(part(tumors, "test").drop("split"), released.saved.table_path("holdout_csv"))
     return released_predictions(released)
 
 
@@ -84,7 +84,7 @@ def saved_model_evaluation(spark: SparkSession, data_dir: str, store_dir: str |
     """Save boosted trees and a forest, export the holdout, then grade each saved model on that file."""
     tumors = split_by_weights(usable_tumors(spark, data_dir), ["id"], HOLDOUT, SEED)
     store, holdout = ModelStore(spark, store_dir), run_folder(spark, "tumor-holdout")
-    export_csv(part(tumors, "test").drop("split"), holdout)
+    write_csv(part(tumors, "test").drop("split"), holdout)
 
     def save_and_grade(name: str, learner: Learner) -> DataFrame:
         saved = store.save(name, fit_on_measures(part(tumors, "train"), learner))

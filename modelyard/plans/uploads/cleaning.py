@@ -50,7 +50,8 @@ def refine_uploads(spark: SparkSession, source: str, output: str | None = None,
     refined, ambiguous = complete.renamed(RENAMES).refuse(repeats_a_name())
     if output is not None:
         refined.write(output, overwrite)
-    return Outcome(refined.table(dict.fromkeys(TUMOR_COLUMNS, "string")), incomplete.unionByName(ambiguous)).logged()
+    records = refined.table(dict.fromkeys(TUMOR_COLUMNS, "string"))
+    return Outcome(records, incomplete.unionByName(ambiguous)).reported(output)
 
 
 def tumor_csv_refine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from modelyard.evaluation.curves import ScoreCurve
 from modelyard.evaluation.grading import DEFAULT_THRESHOLDS, Thresholds, grade
-from modelyard.evaluation.history import EvaluationHistory
+from modelyard.evaluation.history import EvaluationHistory, now
 from modelyard.functions.sql_text import text_sql
 from modelyard.models.classifier import train_automatically
 from modelyard.models.given import GivenModel
@@ -32,7 +32,7 @@ from modelyard.plans.tumors.training import HOLDOUT, SEED, fit_on_measures
 from modelyard.plans.uploads.cleaning import uploaded_tumors
 from modelyard.plans.uploads.inspection import stored_uploads
 from modelyard.serving.files import score_files
-from modelyard.sources.csv_files import export_csv
+from modelyard.sources.csv_files import write_csv
 from modelyard.sources.tables import read_table, table_path
 from modelyard.sources.uploads import Uploads
 from modelyard.storage import materialize, run_folder
@@ -63,12 +63,13 @@ def tumor_uploads_to_graded_model(spark: SparkSession, data_dir: str, store_dir:
     store = ModelStore(spark, store_dir)
     saved = store.save("upload_forest", fit_on_measures(part(tumors, "train"), RandomForest(seed=SEED)))
     holdout, scores = saved.table_path("holdout_csv"), saved.table_path("holdout_scores_csv")
-    export_csv(part(tumors, "test").drop("split"), holdout)
+    write_csv(part(tumors, "test").drop("split"), holdout)
+    started = now()
     scored = score_files(store, saved.name, saved.version, holdout, scores).table
 
     curve = ScoreCurve.of(scored, F.col("diagnosis") == MALIGNANT, F.col(f"p_{MALIGNANT}"))
     counts = {"used": sum(sizes.values()), **sizes}
-    return record_evaluation(store, saved, curve).selectExpr(
+    return record_evaluation(store, saved, curve, started).selectExpr(
         *(f"{count}L AS {name}_rows" for name, count in counts.items()), "accuracy", "area_under_roc", "performance"
     )
 
@@ -83,7 +84,7 @@ def evaluate_new_uploads(
 
     Files that every model has been measured on are not parsed again, so a rerun costs only what is missing.
     """
-    identity = ["file_id", "model_name", "model_version"]
+    started, identity = now(), ["file_id", "model_name", "model_version"]
     entries = ", ".join(f"struct({text_sql(model.name)}, {model.version:d})" for model in models)
     wanted = uploads.headers.selectExpr(
         "file_id", f"inline(CAST(array({entries}) AS array<struct<model_name: string, model_version: int>>))"
@@ -92,7 +93,7 @@ def evaluate_new_uploads(
     unfinished = replace(uploads, headers=uploads.headers.join(missing, "file_id", "left_semi"))
     scored = with_malignancy(usable(uploaded_tumors(unfinished)), models)
     measured = malignancy_curve(scored, identity).summary()
-    return history.append(grade(measured.join(missing, identity, "left_semi"), thresholds))
+    return history.append(grade(measured.join(missing, identity, "left_semi"), thresholds), started)
 
 
 def upload_evaluation_history(spark: SparkSession, data_dir: str, history_dir: str | None = None) -> DataFrame:

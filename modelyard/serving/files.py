@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.evaluation.grading import DEFAULT_THRESHOLDS, Thresholds
+from modelyard.evaluation.history import now
 from modelyard.features.signature import Signature
 from modelyard.functions.numbers import all_finite
 from modelyard.functions.sql_text import column, text_sql
 from modelyard.models.classifier import Classifier
 from modelyard.models.lifecycle import record_evaluation, score_curve
 from modelyard.models.store import ModelStore
-from modelyard.sources.csv_files import export_csv, import_csv
 from modelyard.sources.uploads import Outcome, Uploads, absent_names, lacks, read_uploads
 
 
@@ -47,20 +48,21 @@ def check_files(uploads: Uploads, signature: Signature, key: str, label: str) ->
     )
 
 
-def score_files(
-    store: ModelStore, name: str, version: int | None, source: str, target: str, key: str = "id"
-) -> Outcome:
+def score_files(store: ModelStore, name: str, version: int | None, source: str, target: str) -> Outcome:
     """Score the CSV files at ``source`` with a saved model, and replace ``target`` with the result.
 
-    The result is CSV with each record's place, ``key``, label and inputs, one ``p_<class>`` per class, and
-    ``predicted``. Files that lack an input are refused; see :func:`storage.publish` for the replacing.
+    Each file keeps all its columns just as they were written, and gains one ``p_<class>`` per class and
+    ``predicted``; see :meth:`Uploads.write` for the layout. Files that lack an input are refused and reported.
+    The returned table has each record's place, label and scores.
     """
     model = store.load(name, version)
-    rows = _read_inputs(store, model, source, passing=[key, model.label])
-    chances = [model.probability_of(level).alias(f"p_{level}") for level in model.classes]
-    scored = model.score(rows.table).select(*map(column, rows.table.columns), *chances, "predicted")
-    export_csv(scored, target, overwrite=True)
-    return Outcome(import_csv(store.spark, target, scored.schema), rows.refused)
+    uploads, columns = read_uploads(store.spark, source), _label_and_inputs(model)
+    accepted, refused = _spelled_like(uploads, columns).refuse(lacks(list(model.signature.inputs)))
+    scored = model.score(accepted.table(columns, also=["line_text"]))
+    scores = [*(model.probability_of(level).alias(f"p_{level}") for level in model.classes), "predicted"]
+    as_uploaded = replace(uploads, headers=uploads.headers.join(accepted.headers, "file_id", "left_semi"))
+    as_uploaded.write(target, overwrite=True, extended=scored.select("file_id", "line_no", "line_text", *scores))
+    return Outcome(scored.select("file_id", "line_no", column(model.label), *scores), refused).reported(target)
 
 
 def evaluate_files(
@@ -72,20 +74,16 @@ def evaluate_files(
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
     """Measure a saved model on labelled CSV files, grade it, and append the record to the store's history."""
-    saved = store.find(name, version)
+    started, saved = now(), store.find(name, version)
     model = saved.load()
-    rows = _read_inputs(store, model, dataset, passing=[model.label], required=[model.label])
-    return record_evaluation(store, saved, score_curve(model, model.score(rows.table), positive), thresholds)
-
-
-def _read_inputs(
-    store: ModelStore, model: Classifier, path: str, passing: Sequence[str], required: Sequence[str] = ()
-) -> Outcome:
-    """The records of the files that fit the model, with its inputs and the ``passing`` columns as text."""
-    columns = dict.fromkeys(passing, "string") | _csv_types(model.signature)
-    files = _spelled_like(read_uploads(store.spark, path), columns)
-    accepted, refused = files.refuse(lacks([*model.signature.inputs, *required]))
-    return Outcome(accepted.table(columns), refused).logged()
+    columns = _label_and_inputs(model)
+    accepted, refused = _spelled_like(read_uploads(store.spark, dataset), columns).refuse(lacks(list(columns)))
+    rows = Outcome(accepted.table(columns), refused).reported(None).table
+    return record_evaluation(store, saved, score_curve(model, model.score(rows), positive), started, thresholds)
+
+
+def _label_and_inputs(model: Classifier) -> dict[str, str]:
+    return {model.label: "string"} | _csv_types(model.signature)
 
 
 def _spelled_like(uploads: Uploads, names: Iterable[str]) -> Uploads:

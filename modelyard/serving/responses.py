@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from modelyard.features.signature import Signature
 from modelyard.functions.binding import bind
 from modelyard.functions.json_values import as_type, parse_document
 from modelyard.functions.sql_text import quoted, text_sql
@@ -82,19 +83,31 @@ def by_record(answered: DataFrame) -> DataFrame:
     )
 
 
-def score_requests(calls: DataFrame, model: Classifier) -> DataFrame:
-    """The rows of :func:`by_record`, from a trained classifier and checked against its signature."""
-    records = decode_requests(calls, model.signature).selectExpr("call_id", "posexplode_outer(records) AS (place, r)")
+def score_requests(calls: DataFrame, model: Classifier, spelling: Mapping[str, str] | None = None) -> DataFrame:
+    """The rows of :func:`by_record`, from a trained classifier and checked against its signature.
+
+    ``spelling`` gives the name that requests use for an input, where that is not the model's own.
+    """
+    asked = {name: (spelling or {}).get(name, name) for name in model.signature.inputs}
+    signature = Signature({asked[name]: kind for name, kind in model.signature.inputs.items()})
+    records = decode_requests(calls, signature).selectExpr("call_id", "posexplode_outer(records) AS (place, r)")
     flat = records.selectExpr(
         "call_id",
         "coalesce(place + 1, 0) AS record_no",
         "CASE WHEN place IS NULL THEN 'bad_request' WHEN r.is_ok THEN 'ok' ELSE 'bad_record' END AS status",
-        "r.inputs.*",
+        *(f"r.inputs.{quoted(theirs)} AS {quoted(ours)}" for ours, theirs in asked.items()),
     )
     scored = model.score(flat, only=F.col("status") == "ok")
     return scored.select("call_id", "record_no", "status", "probabilities", "predicted")
 
 
+def by_call(records: DataFrame, classes: Sequence[str]) -> DataFrame:
+    """The reverse of :func:`by_record`: one row per call, as :func:`as_responses` takes it."""
+    answers = F.sort_array(F.collect_list(F.struct("record_no", "probabilities", "predicted"))).alias("answers")
+    status = F.expr("coalesce(max(nullif(status, 'ok')), 'ok') AS status")
+    return records.groupBy("call_id").agg(status, answers).withColumn("classes", F.lit(list(classes)))
+
+
 def decode_replies(calls: DataFrame) -> DataFrame:
     """One row per record and class of each ``reply_body``, whose ``result`` is JSON inside a JSON string.
 

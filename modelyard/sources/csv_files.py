@@ -15,6 +15,8 @@ from modelyard.functions.sql_text import column
 
 # Standard CSV: a quote inside a field is doubled, and white space is data.
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Spark's default formats would cut times off at the millisecond.
+_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 # What an export writes for characters that would split a line or be swallowed by a reader.
 _ESCAPES = {"\n": r"\n", "\r": r"\r", "\0": r"\0", "\ufeff": r"\m"}
 # Stands in for a quoted empty field while reading; Spark would otherwise turn it into null.
@@ -46,7 +48,7 @@ def read_csv_untyped(spark: SparkSession, path: str) -> DataFrame:
 def write_csv(df: DataFrame, path: str, overwrite: bool = False) -> None:
     """Write UTF-8 CSV with a header and no row index. Existing output is refused unless ``overwrite``."""
     # With a single column, a null or blank value would be a blank line, which readers skip.
-    writer = df.write.options(header=True, quoteAll=len(df.columns) == 1, **_DIALECT)
+    writer = df.write.options(header=True, quoteAll=len(df.columns) == 1, **_DIALECT, **_TIMES)
     storage.publish(df.sparkSession, path, writer.csv, overwrite)
 
 

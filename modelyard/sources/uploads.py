@@ -16,12 +16,15 @@ from pyspark.sql import functions as F
 from modelyard import storage
 from modelyard.functions.csv_text import bare_line, join_fields, present_sql, split_fields
 from modelyard.functions.numbers import parse_decimal_sql, parse_integer_sql
-from modelyard.functions.sql_text import quoted, text_sql
+from modelyard.functions.sql_text import column, quoted, text_sql
+from modelyard.operators.bounded import pin
 from modelyard.operators.joins import lookup_join
+from modelyard.session import frozen
 from modelyard.sources.tables import SCHEMAS
 
 log = logging.getLogger(__name__)
 
+_LINE = ("file_id", "line_no", "line_text")
 _LINES_PER_PART = 500_000
 _REASONS_IN_LOG = 20
 
@@ -33,12 +36,18 @@ class Outcome:
     table: DataFrame
     refused: DataFrame
 
-    def logged(self) -> Outcome:
-        """Warn about the most common reasons for refusal."""
-        reasons = self.refused.groupBy("reason").agg(F.count("*").alias("files"), F.min("file_id"))
-        for reason, files, example in reasons.orderBy(F.desc("files"), "reason").take(_REASONS_IN_LOG):
-            log.warning("refused %d file(s), such as %s: %s", files, example, reason)
-        return self
+    def reported(self, output: str | None) -> Outcome:
+        """List every refused file in the table ``<output>-refused``, and warn about the commonest reasons.
+
+        A job without an output leaves the list in the shared folder.
+        """
+        spark = self.refused.sparkSession
+        path = f"{(output or storage.run_folder(spark, 'uploads')).rstrip('/')}-refused"
+        storage.publish(spark, path, self.refused.hint("rebalance").write.parquet, overwrite=True)
+        refused = spark.read.schema(self.refused.schema).parquet(path)
+        for reason, files in refused.groupBy("reason").count().orderBy(F.desc("count"), "reason").take(_REASONS_IN_LOG):
+            log.warning("refused %d file(s), all listed in %s: %s", files, path, reason)
+        return replace(self, refused=refused)
 
 
 @dataclass(frozen=True)
@@ -89,8 +98,8 @@ class Uploads:
         judged = lookup_join(self.lines, widths, "file_id").selectExpr("file_id", "line_no", "line_text", reason)
         return judged.where("reason IS NOT NULL")
 
-    def table(self, columns: Mapping[str, str]) -> DataFrame:
-        """One row per record: ``file_id``, ``line_no`` and the wanted columns, by name and type.
+    def table(self, columns: Mapping[str, str], also: Sequence[str] = ()) -> DataFrame:
+        """One row per record: ``file_id``, ``line_no``, ``also`` from ``lines``, and the wanted columns by name and type.
 
         Names match exactly and the first of equal names wins. Absent columns, empty fields, ``NA`` and
         text that is not of the wanted type are null.
@@ -99,11 +108,12 @@ class Uploads:
         texts = self.records(places).selectExpr(
             "file_id",
             "line_no",
+            *also,
             *(f"get(fields, places[{place}]) AS {quoted(name)}" for place, name in enumerate(columns)),
         )
         typed = ", ".join(f"{typed_sql(quoted(name), kind)} AS {quoted(name)}" for name, kind in columns.items())
         # Filters are not pushed through a generator. If they were, they would parse each field again.
-        return texts.selectExpr("file_id", "line_no", f"inline(array(struct({typed})))")
+        return texts.selectExpr("file_id", "line_no", *also, f"inline(array(struct({typed})))")
 
     def columns(self) -> DataFrame:
         """One row per header field: ``file_id``, ``column_no`` from 1 and ``column_name``."""
@@ -130,18 +140,26 @@ class Uploads:
             "coalesce(size - filled, 0) AS missing_count",
         )
 
-    def write(self, path: str, overwrite: bool = False, lines_per_part: int = _LINES_PER_PART) -> None:
+    def write(
+        self, path: str, overwrite: bool = False, lines_per_part: int = _LINES_PER_PART, extended: DataFrame | None = None
+    ) -> None:
         """Write each file's header and records as CSV under ``path/file_id=<id>/part=<n>``.
 
-        A large file is written by many tasks, as numbered parts that each start with the header.
+        A large file is written by many tasks, as numbered parts that each start with the header. ``extended`` stands
+        in for the records: beside ``file_id``, ``line_no`` and ``line_text`` it has columns to append to every file.
         """
+        records = self.records().select(*_LINE) if extended is None else extended
+        added = [name for name in records.columns if name not in _LINE]
+        names, line = F.concat("names", F.expr(_names_sql(added))), F.col("line_text")
+        if added:
+            line = F.concat_ws(",", line, join_fields(F.array(*(column(name).cast("string") for name in added))))
         part = f"(line_no - 1) DIV {lines_per_part:d} AS part"
         parts = self.lines.where("line_no >= 1").selectExpr("file_id", part).distinct()
         header_lines = parts.join(self.headers.where("names IS NOT NULL"), "file_id").select(
-            "file_id", "part", F.lit(1).alias("line_no"), join_fields(F.col("names")).alias("line_text")
+            "file_id", "part", F.lit(1).alias("line_no"), join_fields(names).alias("line_text")
         )
         ordered = (
-            header_lines.unionByName(self.records().selectExpr("file_id", part, "line_no", "line_text"))
+            header_lines.unionByName(records.select("file_id", F.expr(part), "line_no", line.alias("line_text")))
             .repartition("file_id", "part")
             .sortWithinPartitions("file_id", "part", "line_no")
         )
@@ -187,30 +205,32 @@ def read_uploads(spark: SparkSession, path: str) -> Uploads:
         raise FileNotFoundError(f"{path} does not exist")
     if path.rstrip("/").endswith(".parquet"):
         return Uploads.from_lines(spark.read.schema(SCHEMAS["tumor_csv_lines"]).parquet(path))
-    return Uploads.from_lines(read_numbered_lines(spark, path))
+    lines, first_lines = _read_numbered_lines(spark, path)
+    return replace(Uploads.from_lines(lines), headers=Uploads.from_lines(first_lines).headers)
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of all text files under ``path``, with the file's path as ``file_id`` and a ``line_no``.
+def _read_numbered_lines(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """All lines of the text files under ``path``, and only their first ones. ``file_id`` is the file's path.
 
-    Large files are read in splits. A task numbers the lines of its split, and each split then starts from
-    the line count of the splits before it, so no file has to pass through one task.
+    Large files are read in splits, and nothing is copied. One pass takes the line count of each split and the first
+    line of each file. A task can then number the lines of its split from the counts of the splits before it.
     """
     text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-    lines = storage.materialize(
+    lines = frozen(
         text.selectExpr(
             "struct(_metadata.file_path AS file, _metadata.file_block_start AS start) AS split",
             "monotonically_increasing_id() AS serial",
             "value AS line_text",
         )
     )
-    starts = (
-        lines.groupBy("split")
-        .agg(F.count("*").alias("size"), F.max("serial").alias("last"))
-        .selectExpr("split", "sum(size) OVER (PARTITION BY split.file ORDER BY split.start) - last AS shift")
-    )
+    opening = F.expr("min_by(if(split.start = 0, line_text, NULL), serial) AS line_text")
+    splits = pin(lines.groupBy("split").agg(F.count("*").alias("size"), F.max("serial").alias("last"), opening))
+    starts = splits.selectExpr("split", "sum(size) OVER (PARTITION BY split.file ORDER BY split.start) - last AS shift")
     numbered = lookup_join(lines, starts, "split", "inner")
-    return numbered.selectExpr("split.file AS file_id", "serial + shift AS line_no", "line_text")
+    return (
+        numbered.selectExpr("split.file AS file_id", "serial + shift AS line_no", "line_text"),
+        splits.where("split.start = 0").selectExpr("split.file AS file_id", "1L AS line_no", "line_text"),
+    )
 
 
 def _names_sql(names: Sequence[str] | Mapping[str, str]) -> str:

@@ -21,6 +21,11 @@ def small_data():
     return data_folder("sf0.001")
 
 
+@pytest.fixture(scope="session")
+def medium_data():
+    return data_folder("sf0.01")
+
+
 @pytest.fixture(scope="session")
 def awkward_data(tmp_path_factory):
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))

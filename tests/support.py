@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import math
 import os
 from collections.abc import Iterable, Mapping, Sequence
@@ -11,6 +12,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -19,7 +21,9 @@ from modelyard.sources.tables import SCHEMAS
 
 
 def data_folder(name: str) -> str:
-    """One of the shared data sets, such as 'sf0.01'."""
+    """One of the shared data sets, such as 'sf0.01'. Tests that need one are skipped where there are none."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR names no folder of sample data")
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
@@ -67,6 +71,15 @@ def roc_area(is_positive: Sequence[bool], scores: Sequence[float]) -> float:
     return below / (2 * len(positives) * len(negatives))
 
 
+def csv_records(folder: str | Path) -> list[dict[str, str]]:
+    """The records of all CSV files that a job wrote below ``folder``, as Python's own reader sees them."""
+    records = []
+    for path in sorted(Path(folder).rglob("part-*")):
+        with path.open(newline="", encoding="utf-8") as lines:
+            records += csv.DictReader(lines)
+    return records
+
+
 def plan_of(df: DataFrame) -> str:
     """The physical plan as text."""
     return df._jdf.queryExecution().executedPlan().toString()

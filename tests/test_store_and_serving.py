@@ -6,20 +6,20 @@ import json
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from modelyard.cli import main
 from modelyard.features.signature import SignatureError
 from modelyard.models.boosting import RegularizedBoosting
 from modelyard.models.classifier import train_automatically
 from modelyard.models.learners import GradientBoosting, NeuralNetwork, RandomForest
-from modelyard.models.lifecycle import evaluate_saved
+from modelyard.models.lifecycle import evaluate_saved, reevaluate_store, release, score_curve
 from modelyard.models.store import ModelStore
 from modelyard.plans.brakes.inputs import brake_request_encoding
 from modelyard.plans.scoring_calls import driver_request_scoring
-from modelyard.serving.files import score_files
-from modelyard.sources.csv_files import read_csv
+from modelyard.serving.files import evaluate_files, score_files
 from modelyard.sources.tables import BRAKE_INPUTS
-from tests.support import run_sql
+from tests.support import csv_records, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -92,10 +92,13 @@ def test_the_score_command_obeys_the_environment_and_replaces_its_target(spark,
     command = ["score", "--store", store.root, "--model", "sizes", "--source", files, "--target", f"{tmp_path}/unused"]
     for _ in range(2):
         assert main(command, {"MODELYARD_TARGET": f"{tmp_path}/scored", "MODELYARD_VERSION": "1"}) == 0
-    scored = read_csv(spark, f"{tmp_path}/scored")
-    assert scored.columns == ["file_id", "line_no", "id", "y", "the_size", "shade", "p_big", "p_small", "predicted"]
-    assert [row.predicted for row in scored.orderBy("id").collect()] == ["big", "small", "big", "big", "big"]
-    assert "misfit.csv: lacks the_size" in caplog.text
+    scored = sorted(csv_records(tmp_path / "scored"), key=lambda record: record["id"])
+    assert list(scored[0]) == ["y", "shade", "the size", "id", "p_big", "p_small", "predicted"]
+    assert list(scored[4]) == ["id", "the_size", "shade", "p_big", "p_small", "predicted"]
+    assert [record["predicted"] for record in scored] == ["big", "small", "big", "big", "big"]
+    (refused,) = spark.read.parquet(f"{tmp_path}/scored-refused").collect()
+    assert refused.file_id.endswith("misfit.csv") and refused.reason == "lacks the_size"
+    assert "refused 1 file(s)" in caplog.text
     assert not (tmp_path / "unused").exists()
 
 
@@ -104,7 +107,43 @@ def test_a_model_with_spaces_and_dots_in_its_names_scores_files(spark, samples,
     store.save("odd names", train_automatically(odd_names, "the class", ["id"], RandomForest(3)))
     (tmp_path / "new.csv").write_text("id,the_size,the.shade\na,55,1\n")
     scored = score_files(store, "odd names", None, f"{tmp_path}/new.csv", f"{tmp_path}/scored").table
-    assert scored.first().asDict().items() >= {"the size": 55.0, "the.shade": "1", "predicted": "big"}.items()
+    assert scored.first().predicted == "big"
+    (record,) = csv_records(tmp_path / "scored")
+    assert record.items() >= {"the_size": "55", "the.shade": "1", "predicted": "big"}.items()
+
+
+def test_scored_files_keep_every_source_column_as_it_was(store, tmp_path):
+    (tmp_path / "new.csv").write_text('id,lab note,the_size,shade\r\nlab\\7,"said ""é"", twice",5.50e1,NA\r\n')
+    score_files(store, "sizes", None, f"{tmp_path}/new.csv", f"{tmp_path}/scored")
+    (record,) = csv_records(tmp_path / "scored")
+    assert list(record.values())[:4] == ["lab\\7", 'said "é", twice', "5.50e1", "NA"]
+    assert float(record["p_big"]) + float(record["p_small"]) == pytest.approx(1)
+
+
+def test_very_confident_scores_keep_their_order(spark, model):
+    rows = [(label, [score, 1 - score]) for label, score in [("small", 1e-9), ("small", 2e-9), ("big", 3e-9), ("big", 4e-9)]]
+    scored = spark.createDataFrame(rows, "y string, probabilities array<double>")
+    assert score_curve(model, scored, "big").summary().first().area_under_roc == 1
+
+
+def test_evaluation_stores_no_copy_of_its_input(spark, store, files, monkeypatch):
+    frame, stored = type(spark.range(1)), []
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda df: stored.extend(df.columns) or checkpoint(df))
+    assert evaluate_files(store, "sizes", None, files, "big").first().row_count == 3
+    assert not {"line_text", "fields", "the_size"} & set(stored)
+
+
+def test_versions_with_test_rows_are_evaluated_again_from_the_store(store, samples, model):
+    # Ids 20 to 29 are the test rows, and the label of 20 is wrong.
+    rows = samples.withColumn("split", F.expr("if(id DIV 10 = 2, 'test', 'train')"))
+    release(store, "sizes", model, rows.withColumn("y", F.expr("if(id = 20, 'big', y)")), ["id"])
+    release(store, "untested", model, rows.where("split = 'train'"), ["id"])
+    pairs = [("big", "big"), ("big", "small"), ("small", "big"), ("small", "small")]
+    expected = [("sizes", 2, *pair, count, 0.9, 0.9) for pair, count in zip(pairs, (5, 1, 0, 4), strict=True)]
+    assert sorted(reevaluate_store(store).collect()) == expected + [("untested", 1, *pair, 0, None, None) for pair in pairs]
+    reevaluate_store(store)
+    assert store.evaluations.read().where("started_at IS NOT NULL").count() == 4
 
 
 def test_the_evaluate_command_appends_a_graded_record(store, files, capsys):

@@ -2,23 +2,30 @@
 
 from __future__ import annotations
 
+import json
 import math
+from dataclasses import replace
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from modelyard.models.store import ModelStore
+from modelyard.operators.splits import part
+from modelyard.plans import stored_models
 from modelyard.plans.brakes import forests as brakes
 from modelyard.plans.brakes.events import DRIVER_TYPES, labelled_events, new_events
 from modelyard.plans.patients import forests as patients
 from modelyard.plans.sql_parts import LABELLED_TUMORS, REQUESTS
 from modelyard.plans.tumors import boosting, training
+from modelyard.plans.tumors.samples import usable_tumors
 from modelyard.plans.uploads import models as uploads
 from modelyard.plans.uploads.cleaning import TUMOR_CSV_INGEST_SQL
 from modelyard.plans.uploads.inspection import UPLOAD_SIGNATURE_CHECK_SQL
+from modelyard.serving.responses import RESPONSE_SCHEMA
 from modelyard.sources.csv_files import read_csv
 from modelyard.sources.tables import MEASURES
-from tests.support import roc_area, run_sql, write_tables
+from tests.support import csv_records, roc_area, run_sql, write_tables
 
 DIAGNOSED_TUMORS = "(FROM tumors WHERE diagnosis IN ('B', 'M'))"
 CLASS_COLUMNS = [f"p_{name}" for name in DRIVER_TYPES]
@@ -29,6 +36,16 @@ def store(spark, tmp_path):
     return ModelStore(spark, f"{tmp_path}/store")
 
 
+def requested(data_dir, answers):
+    """The record that each answer is about."""
+    calls = run_sql(data_dir, "SELECT call_id, request_body FROM scoring_calls").to_pydict()
+    bodies, records = dict(zip(*calls.values(), strict=True)), []
+    for answer in answers.itertuples():
+        body = json.loads(bodies[answer.call_id])
+        records.append((body if isinstance(body, list) else body["args"]["input_json"])[answer.record_no - 1])
+    return pd.DataFrame(records, answers.index)
+
+
 def assert_likeliest_class_is_predicted(events):
     assert events[CLASS_COLUMNS].sum(axis=1).to_numpy() == pytest.approx(1)
     assert (events[CLASS_COLUMNS].idxmax(axis=1) == "p_" + events.predicted).all()
@@ -41,19 +58,19 @@ def assert_likeliest_class_is_predicted(events):
         (training.tumor_network_fit, "tumor_network", LABELLED_TUMORS),
         (training.tumor_auto_boosted_training, "tumor_auto_boosted", DIAGNOSED_TUMORS),
         (training.tumor_auto_forest_training, "tumor_auto_forest", DIAGNOSED_TUMORS),
-        (boosting.tumor_pca_boosting, "tumor_pca_boosting", LABELLED_TUMORS),
+        (boosting.tumor_pca_boosting, "tumor", LABELLED_TUMORS),
         (boosting.tumor_early_stopped_boosting, "tumor_stopped_boosting", LABELLED_TUMORS),
     ],
     ids=["forest", "network", "auto_boosted", "auto_forest", "pca_boosting", "early_stopped"],
 )
-def test_tumour_classifiers(spark, small_data, store, job, name, used):
-    scored = job(spark, small_data, store.root).toPandas()
+def test_tumour_classifiers(spark, medium_data, store, job, name, used):
+    scored = job(spark, medium_data, store.root).toPandas()
     test = scored[scored.split == "test"]
-    assert sorted(scored.id) == run_sql(small_data, f"SELECT id FROM {used} ORDER BY id")["id"].to_pylist()
+    assert sorted(scored.id) == run_sql(medium_data, f"SELECT id FROM {used} ORDER BY id")["id"].to_pylist()
     assert scored.p_malignant.between(0, 1).all()
     assert ((scored.p_malignant > 0.5) == (scored.predicted == "M")).all()
     area = roc_area(test.diagnosis == "M", test.p_malignant)
-    assert area >= 0.7
+    assert area >= 0.9
 
     saved = store.find(name)
     assert list(store.entry(name)["inputs"]) == list(MEASURES)
@@ -61,7 +78,7 @@ def test_tumour_classifiers(spark, small_data, store, job, name, used):
     assert {split: figures["rows"] for split, figures in splits.items()} == scored.split.value_counts().to_dict()
     assert splits["test"]["accuracy"] == pytest.approx((test.diagnosis == test.predicted).mean())
     if "auto" in name:
-        assert saved.read_report("test_metrics")["area_under_roc"] == pytest.approx(area, abs=0.01)
+        assert saved.read_report("test_metrics")["area_under_roc"] == pytest.approx(area, abs=1e-12)
         assert saved.table("test_curves").count() == 2 * saved.table("test_thresholds").count() + 3
     if name == "tumor_forest":
         assert {row.id for row in read_csv(spark, saved.table_path("holdout_csv")).collect()} == set(test.id)
@@ -130,7 +147,7 @@ def test_uploads_become_a_graded_model(spark, small_data, store):
     assert result.used_rows == result.train_rows + result.test_rows == records.diagnosis.isin(["B", "M"]).sum()
     scores = read_csv(spark, store.find("upload_forest").table_path("holdout_scores_csv")).toPandas()
     assert len(scores) == result.test_rows
-    assert result.area_under_roc == pytest.approx(roc_area(scores.diagnosis == "M", scores.p_M.round(6)))
+    assert result.area_under_roc == pytest.approx(roc_area(scores.diagnosis == "M", scores.p_M))
     assert result.performance == store.evaluations.read().first().performance == "good"
 
 
@@ -139,8 +156,8 @@ def test_the_heart_forest_ranks_held_out_patients(spark, small_data, store):
     test = scored[scored.split == "test"]
     assert len(scored) == patients.labelled_patients(spark, small_data).count()
     assert roc_area(test.heartfailure == "Y", test.p_failure) >= 0.8
-    assert store.find("heart_forest").read_report("splits")["test"]["rows"] == len(test)
-    assert store.load("heart_forest").preparation.arities[5] >= 2
+    assert store.find("heart").read_report("splits")["test"]["rows"] == len(test)
+    assert store.load("heart").preparation.arities[5] >= 2
 
 
 def test_pulse_and_palpitations_matter_more_than_sex_and_cholesterol(spark, small_data):
@@ -155,6 +172,49 @@ def test_heart_versions_differ_from_each_other_but_not_from_their_copies(spark,
     assert (rows.p_fitted == rows.p_reloaded).all() and (rows.is_latest == (rows.model_version == 2)).all()
     by_version = rows.pivot(index="patient_id", columns="model_version", values="p_fitted")
     assert (by_version[1] != by_version[2]).any()
+    known = by_version.join(patients.labelled_patients(spark, small_data).toPandas().set_index("patient_id"))
+    assert min(roc_area(known.heartfailure == "Y", known[version]) for version in (1, 2)) >= 0.8
+
+
+def test_requested_risks_rise_with_palpitations(spark, medium_data):
+    answers = patients.heart_request_scoring(spark, medium_data).where("status = 'ok'").toPandas()
+    assert answers.p_failure.corr(requested(medium_data, answers).PALPITATIONSPERDAY) > 0.4
+
+
+def test_requests_are_answered_by_the_models_of_the_training_jobs(spark, medium_data, store, tmp_path):
+    answers = stored_models.trained_model_request_scoring(spark, medium_data, store.root, f"{tmp_path}/out").toPandas()
+    for called, name, telling in (("heart_forest", "heart", "palpitationsperday"), ("tumor_logit", "tumor", "radius_worst")):
+        own, model = answers[(answers.model_name == called) & (answers.status == "ok")], store.load(name)
+        inputs = requested(medium_data, own)[list(map(str.upper if name == "heart" else str, model.signature.inputs))]
+        inputs = inputs.rename(columns=str.lower)
+        as_table = model.score(spark.createDataFrame(inputs)).collect()
+        assert own.p_positive.tolist() == pytest.approx([row.probabilities[1] for row in as_table])
+        assert own.p_positive.corr(inputs[telling]) > 0.4
+
+    responses = {row.call_id: row for row in spark.read.json(f"{tmp_path}/out", RESPONSE_SCHEMA).collect()}
+    assert len(responses) == answers.call_id.nunique()
+    for call_id, own in answers.sort_values("record_no").groupby("call_id"):
+        errors = set(own.status) - {"ok"}
+        expected = (errors.pop(), None) if errors else (None, own.predicted.tolist())
+        assert (responses[call_id].error, responses[call_id].predictions) == expected
+
+
+def test_three_stored_models_repeat_their_test_accuracy(spark, small_data, store):
+    cells = stored_models.stored_model_reevaluation(spark, small_data, store.root).toPandas()
+    assert cells.model_name.value_counts().to_dict() == {"driver": 9, "heart": 4, "tumor": 4}
+    assert (cells.accuracy == cells.saved_accuracy).all() and cells.accuracy.min() >= 0.75
+    for name, rows in cells.groupby("model_name").row_count.sum().items():
+        assert store.find(name).table("test_rows").count() == rows
+
+
+def test_early_stopping_keeps_the_fewest_trees_with_the_lowest_validation_error(spark, medium_data, monkeypatch):
+    monkeypatch.setattr(boosting, "LONG_RUN", replace(boosting.LONG_RUN, rounds=12, step=1.0))
+    scored = boosting.tumor_early_stopped_boosting(spark, medium_data)
+    tumors = usable_tumors(spark, medium_data).join(scored.select("id", "split"), "id")
+    model = training.fit_on_measures(part(tumors, "train"), boosting.LONG_RUN)
+    shortened = (boosting.first_trees(model, trees).score(part(tumors, "validation")) for trees in range(1, 13))
+    errors = [own.where("predicted != diagnosis").count() for own in shortened]
+    assert 1 < scored.first().trees == errors.index(min(errors)) + 1
 
 
 def test_heart_requests_are_checked_against_the_signature(spark, awkward_data):
@@ -208,3 +268,18 @@ def test_every_new_event_appears_among_the_neighbour_lists(spark, awkward_data):
     for (_, is_valid), own in rows.groupby(["event_id", "is_valid"]):
         assert own.place.dropna().tolist() == ([1, 2, 3, 4, 5] if is_valid else [])
         assert own.shared_trees.dropna().is_monotonic_decreasing
+
+
+def test_driving_styles_are_the_means_of_the_written_scores(spark, small_data, tmp_path):
+    styles = brakes.vehicle_driving_style(spark, small_data, target=f"{tmp_path}/scored").toPandas().set_index("vin")
+    events, written = new_events(spark, small_data).toPandas(), pd.DataFrame(csv_records(tmp_path / "scored"))
+    assert list(written) == [*events, *CLASS_COLUMNS, "predicted"] and written.event_id.is_unique
+    source = events.set_index("event_id").loc[written.event_id.astype(int)]
+    assert pd.to_datetime(written.event_time).tolist() == source.event_time.tolist()
+    assert styles.event_count.to_dict() == events.vin[events.vin != ""].value_counts().to_dict()
+
+    scored = styles[styles.scored_events > 0].sort_index()
+    means = written[written.vin != ""].astype(dict.fromkeys(CLASS_COLUMNS, float)).groupby("vin")[CLASS_COLUMNS].mean()
+    np.testing.assert_allclose(scored[CLASS_COLUMNS], means)
+    assert_likeliest_class_is_predicted(scored.rename(columns={"driving_style": "predicted"}))
+    assert styles[styles.scored_events == 0][[*CLASS_COLUMNS, "driving_style"]].isna().all(axis=None)

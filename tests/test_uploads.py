@@ -9,7 +9,7 @@ import pytest
 from modelyard.cli import main
 from modelyard.plans.uploads.cleaning import csv_header_normalization, refine_uploads, tumor_csv_ingest
 from modelyard.session import temporary_settings
-from modelyard.sources.uploads import read_numbered_lines, read_uploads
+from modelyard.sources.uploads import read_uploads
 from tests.support import assert_same_rows, write_tables
 
 SPACED = "concave points_mean,concave points_se,concave points_worst"
@@ -24,7 +24,7 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     (tmp_path / "long.csv").write_text("\n".join(lines))
     (tmp_path / "short.csv.gz").write_bytes(gzip.compress(b"a\nb\n"))
     with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
-        numbered = read_numbered_lines(spark, str(tmp_path))
+        numbered = read_uploads(spark, str(tmp_path)).lines
     found = numbered.selectExpr("substring_index(file_id, '/', -1)", "line_no", "line_text")
     expected = [("long.csv", number, text) for number, text in enumerate(lines, start=1)]
     assert_same_rows(found, [*expected, ("short.csv.gz", 1, "a"), ("short.csv.gz", 2, "b")])
@@ -97,3 +97,12 @@ def test_the_refine_command_guards_its_input_and_output(spark, uploads, tmp_path
     assert "already exists" in errors and "does not exist" in errors
     with pytest.raises(SystemExit):
         main(["refine"])
+
+
+def test_every_refused_file_is_listed_beside_the_output(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for name in "abc":
+        (tmp_path / "in" / f"{name}.csv").write_text(f"{SPACED},x,x\n1,2,3,4,5\n")
+    refine_uploads(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    listed = spark.read.parquet(f"{tmp_path}/out-refused").selectExpr("right(file_id, 5)", "reason")
+    assert_same_rows(listed, [(f"{name}.csv", "holds a name twice") for name in "abc"])
