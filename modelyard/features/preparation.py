@@ -197,19 +197,20 @@ def fit_automatic(
     """Find the inputs of a raw table, fill their gaps, give each level an indicator, and scale.
 
     Numbers come first in the vector, then the indicators. Every feature is divided by its sample standard
-    deviation after filling, and none is centred.
+    deviation after filling, and none is centred. The mark for missing text counts as one of the ``max_levels``.
     """
     roles = input_roles(without_columns(df, label, *keys), max_levels, categorical)
     numbers = [field.name for field in roles if field.role == "numeric"]
-    categories = [field.name for field in roles if field.role == "categorical"]
+    texts = [field.name for field in roles if field.role == "categorical"]
+    marked = df.withColumns({name: F.coalesce(column(name).cast("string"), F.lit(MISSING_TEXT)) for name in texts})
+    categories = {name: counts for name, counts in collect_levels(marked, texts).items() if len(counts) <= max_levels}
     signature = Signature.of(df, [*numbers, *categories])
 
     steps: list[Number | Category] = [
         Number(name, fill=found.mean, spread=found.filled_deviation)
         for name, found in column_moments(df, numbers).items()
     ]
-    marked = {name: F.coalesce(column(name).cast("string"), F.lit(MISSING_TEXT)) for name in categories}
-    for name, counts in collect_levels(df.withColumns(marked), categories).items():
+    for name, counts in categories.items():
         heights = [_unit_height(copies, sum(counts.values())) for copies in counts.values()]
         steps.append(Category(name, list(counts), heights, MISSING_TEXT, signature.inputs[name]))
     return Preparation(signature, steps)

@@ -10,6 +10,7 @@ from pyspark.sql.types import NumericType, StructField
 
 from modelyard.functions.numbers import finite, finite_sql
 from modelyard.functions.sql_text import quoted, text_sql
+from modelyard.operators.bounded import local_table
 from modelyard.operators.quantiles import exact_quantiles
 
 
@@ -43,10 +44,12 @@ def stack_numbers(df: DataFrame, names: Sequence[str], keep: Sequence[str] = ())
 
 
 def quartile_summary(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Missing count, minimum, exact quartiles, mean and maximum of the named numeric columns."""
+    """Missing count, minimum, exact quartiles, mean and maximum of each named numeric column, even without rows."""
     value = finite("value")
     also = [F.count_if(value.isNull()).alias("missing_count"), F.avg(value).alias("mean_value")]
     summary = exact_quantiles(stack_numbers(df, names), ["column_name"], "value", also=also)
+    wanted = local_table(df.sparkSession, [(name,) for name in names], "column_name string")
+    summary = wanted.join(summary, "column_name", "left").fillna({"missing_count": 0})
     return summary.select("column_name", "missing_count", "min_value", "q1", "q2", "mean_value", "q3", "max_value")
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from modelyard.evaluation.agreement import confusion_matrix
 from modelyard.evaluation.curves import approximate_roc_area
 from modelyard.models.given import latest, score_given
+from modelyard.operators.bounded import local_table
 from modelyard.plans.brakes.events import DRIVER_TYPES, given_driver_models, labelled_events
 from modelyard.plans.sql_parts import BRAKE_NUMBERS, driver_scores, each
 
@@ -52,8 +53,12 @@ WHERE predicted = driver_type
 
 def roc_area_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ROC area of each class against the other two, per version, to within 0.002."""
-    scored = score_given(labelled_events(spark, data_dir), given_driver_models(spark, data_dir))
+    models = given_driver_models(spark, data_dir)
+    scored = score_given(labelled_events(spark, data_dir), models)
     pairs = ", ".join(f"'{name}', probabilities[{place}]" for place, name in enumerate(DRIVER_TYPES))
     by_class = scored.selectExpr("model_version", "driver_type", f"stack(3, {pairs}) AS (target_class, chance)")
     is_target = F.col("driver_type") == F.col("target_class")
-    return approximate_roc_area(by_class, is_target, F.col("chance"), ["model_version", "target_class"])
+    every = [(model.version, name) for model in models for name in DRIVER_TYPES]
+    wanted = local_table(spark, every, "model_version int, target_class string")
+    areas = approximate_roc_area(by_class, is_target, F.col("chance"), wanted.columns)
+    return wanted.join(areas, wanted.columns, "left").fillna({"positives": 0, "negatives": 0})

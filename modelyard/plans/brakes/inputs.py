@@ -106,7 +106,7 @@ def brake_auto_preparation(spark: SparkSession, data_dir: str, output: str | Non
 _LEVELS = """(SELECT list({'level': level, 'sd': sqrt(n * (total - n) / total / (total - 1))} ORDER BY n DESC, level)
               FROM (SELECT coalesce(@, '$NNUULL') AS level, count(*) AS n, sum(n) OVER () AS total
                     FROM fitted GROUP BY level)
-              WHERE (SELECT count(DISTINCT @) FROM fitted) <= 100) AS @_levels"""
+              WHERE (SELECT count(DISTINCT coalesce(@, '$NNUULL')) FROM fitted) <= 100) AS @_levels"""
 _SCALED = "coalesce(@ / nullif(stddev_samp(@) FILTER (is_train) OVER (), 0), 0)"
 _INDICATORS = "[if(l.level = coalesce(@, '$NNUULL') AND l.sd > 0, 1 / l.sd, 0) FOR l IN coalesce(@_levels, [])]"
 BRAKE_AUTO_PREPARATION_SQL = f"""

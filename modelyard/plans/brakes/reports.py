@@ -112,12 +112,14 @@ UNION ALL BY NAME SELECT 'new' AS origin, * EXCLUDE (event_time) FROM brake_inco
 def brake_overlay_cells(
     spark: SparkSession, data_dir: str, x: str = "brake_distance_ft", y: str = "braking_score"
 ) -> DataFrame:
-    """New events and each historical class on one scatter grid, to show which class they resemble."""
-    cells = scatter_cells(brake_history_overlay(spark, data_dir), x, y, ["origin", "driver_type"], bins=40)
+    """New events, each once, and each historical class on one scatter grid, to show which class they resemble."""
+    incoming = new_events(spark, data_dir).drop("event_time")
+    events = overlay({"history": read_table(spark, data_dir, "brake_history"), "new": incoming})
+    cells = scatter_cells(events, x, y, ["origin", "driver_type"], bins=40)
     return cells.withColumnRenamed("row_count", "event_count")
 
 
-BRAKE_OVERLAY_CELLS_SQL = _cells_sql(f"({BRAKE_HISTORY_OVERLAY_SQL})", "origin, driver_type")
+BRAKE_OVERLAY_CELLS_SQL = _cells_sql(f"(SELECT DISTINCT * FROM ({BRAKE_HISTORY_OVERLAY_SQL}))", "origin, driver_type")
 
 
 def new_events_with_vehicle_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,9 +19,10 @@ def tumor_quartile_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TUMOR_QUARTILE_SUMMARY_SQL = f"""
-SELECT column_name, count(*) - count(x) AS missing_count, min(x) AS min_value, quantile_cont(x, 0.25) AS q1,
+SELECT column_name, count(id) - count(x) AS missing_count, min(x) AS min_value, quantile_cont(x, 0.25) AS q1,
        quantile_cont(x, 0.5) AS q2, avg(x) AS mean_value, quantile_cont(x, 0.75) AS q3, max(x) AS max_value
-FROM (SELECT unnest([{each("'@'")}]) AS column_name, unnest([{each(present("@"))}]) AS x FROM tumors)
+FROM (SELECT id, unnest([{each("'@'")}]) AS column_name, unnest([{each(present("@"))}]) AS x FROM tumors)
+     RIGHT JOIN (SELECT unnest([{each("'@'")}]) AS column_name) USING (column_name)
 GROUP BY column_name
 """
 
