@@ -46,6 +46,26 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+BENCHMARK_CONTAMINATION_SQL = r"""
+WITH texts AS (SELECT doc_id, item_id::VARCHAR AS item,
+                      regexp_extract_all(translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+                          'abcdefghijklmnopqrstuvwxyz'), '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+               FROM (FROM documents UNION ALL BY NAME FROM benchmark)),
+     places AS (SELECT *, unnest(range(1, len(words) + 1)) AS place FROM texts),
+     windows AS (SELECT item, least(len(words), 10) AS size, words[place : place + size - 1] AS phrase
+                 FROM places WHERE item IS NOT NULL AND len(phrase) = size),
+     phrases AS (SELECT doc_id, place, words[place : place + size - 1] AS phrase
+                 FROM places, (SELECT DISTINCT size FROM windows)),
+     hits AS (SELECT doc_id, count(DISTINCT hit) AS n_hit, list_sort(list(DISTINCT item)) AS items
+              FROM (SELECT doc_id, item, unnest(range(place, place + size)) AS hit
+                    FROM phrases JOIN windows USING (phrase))
+              GROUP BY doc_id)
+SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(items), 0) AS n_items,
+       sha256(coalesce(array_to_string(items, ','), '')) AS items_sha256, items IS NOT NULL AS contaminated
+FROM texts LEFT JOIN hits USING (doc_id) WHERE doc_id IS NOT NULL
+"""
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log10 probability of each document under a model of six sevenths of them, beside a unigram baseline."""
     held_out, docs = in_fold(7, 2), _documents(spark, data_dir)

@@ -21,6 +21,8 @@ ODD_TEXTS = [
     "x" * 30_000,
     "to and fro " * 5_000,
 ]
+# Insults made up for the tests.
+INSULTS = ["wazzockhead", "jabberwhelp", "churlvex"]
 # Names that the operators use for working columns, and one that needs quoting.
 CLASHING_NAMES = ("doc", "variant", "_doc_0", "_FACTS_0", "_value_0", "_hits_0", "node", "start", "count", "a.b")
 
@@ -31,6 +33,14 @@ def prose(seed: int, words: int, letters: str = "aeioubdfgklmnprst") -> str:
     return " ".join("".join(rng.choices(letters, k=rng.randint(2, 8))) for _ in range(words))
 
 
+def abusive(seed: int, insults: list[str]) -> str:
+    """A hundred random words and four insults."""
+    rng, words = random.Random(seed), prose(seed, 100).split()
+    for _ in range(4):
+        words.insert(rng.randrange(100), rng.choice(insults))
+    return " ".join(words)
+
+
 def with_words_replaced(text: str, count: int, seed: int) -> str:
     """A near copy of ``text``."""
     rng, words = random.Random(seed), text.split(" ")
@@ -58,13 +68,3 @@ def assert_passed_through(rows: Iterable[Row]) -> None:
 def by_id(df: DataFrame, key: str = "doc_id") -> list[Row]:
     """All rows in the order of their ids, null last."""
     return sorted(df.collect(), key=lambda row: (row[key] is None, row[key]))
-
-
-def smallest_linked(count: int, links: Iterable[tuple[int, int]]) -> list[int]:
-    """For each of ``count`` rows, the smallest one that the links reach."""
-    labels = list(range(count))
-    for one, other in links:
-        low, high = sorted((labels[one], labels[other]))
-        if low != high:
-            labels = [low if label == high else label for label in labels]
-    return labels

@@ -6,7 +6,6 @@ import random
 import pyarrow as pa
 import pytest
 import regex
-import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -14,9 +13,9 @@ from pyspark.sql import functions as F
 from modelyard.llm.byte_bpe import ByteBpe
 from modelyard.llm.pretokens import character_kinds, split_pretokens
 from modelyard.operators.bounded import local_table
+from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, assert_passed_through, by_id, documents, prose, with_clashing_columns
 
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 TRICKY = "'''stremvld  \n\t\xa0\u2003\x1c\x00é語😀1½.S"
 KINDS = character_kinds()
 
@@ -31,7 +30,7 @@ def vocabulary():
 def test_words_are_the_matches_of_the_pattern(texts):
     words, offsets = split_pretokens(pa.array(texts), KINDS)
     found = [[word.decode() for word in words[start:end].to_pylist()] for start, end in itertools.pairwise(offsets)]
-    assert found == [regex.findall(PATTERN, text) for text in texts]
+    assert found == [regex.findall(brute_force.SPLIT_PATTERN, text) for text in texts]
 
 
 @pytest.mark.parametrize("shared_words", [0, 2**20])
@@ -42,7 +41,7 @@ def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, vocabulary, s
     docs = with_clashing_columns(documents(spark, [*texts, "One", "One"], [*range(len(texts)), None, None]), "token_ids")
     encoded = vocabulary.encode(docs, shared_words)
     rows = by_id(encoded.withColumn("decoded", vocabulary.decode(F.col("token_ids"))))
-    library = tiktoken.Encoding("test", pat_str=PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={})
+    library = brute_force.tokenizer(vocabulary.ranks)
     assert [row.token_ids for row in rows] == [library.encode_ordinary(text or "") for text in [*texts, "One", "One"]]
     assert all(row.decoded == (row.text or "").encode() for row in rows)
     assert_passed_through(rows)

@@ -10,30 +10,18 @@ from modelyard.llm.components import connected_components
 from modelyard.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from modelyard.llm.odd_sketches import Sketcher
 from modelyard.operators.bounded import local_table
+from tests.llm import brute_force
 from tests.llm.corpora import (
     ODD_TEXTS,
     assert_passed_through,
     by_id,
     documents,
     prose,
-    smallest_linked,
     with_clashing_columns,
     with_words_replaced,
 )
 
 
-def shingles(text):
-    words = (text or "").encode().lower().split()
-    return {tuple(words[start : start + 5]) for start in range(max(len(words) - 4, bool(words)))}
-
-
-def brute_force(texts, percent):
-    sets = list(map(shingles, texts))
-    pairs = itertools.combinations(range(len(texts)), 2)
-    links = [(a, b) for a, b in pairs if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
-    return list(zip(map(len, sets), smallest_linked(len(texts), links), strict=True))
-
-
 def corpus():
     """A crowd around the threshold, a chain whose ends are unlike, a pair exactly at 0.85, and odd texts."""
     crowd = [with_words_replaced(prose(1, 150), 1 + seed % 4, seed) for seed in range(120)]
@@ -48,7 +36,7 @@ def corpus():
 def test_groups_equal_brute_force(spark, percent, block_members):
     docs = with_clashing_columns(documents(spark, corpus()), "kept", "fingerprint")
     rows = by_id(find_near_duplicates(docs, percent / 100, block_members=block_members))
-    assert [(row.n_shingles, row.component_id) for row in rows] == brute_force(corpus(), percent)
+    assert [(row.n_shingles, row.component_id) for row in rows] == brute_force.shingle_groups(corpus(), percent)
     assert all(row.kept == (row.doc_id == row.component_id) for row in rows)
     assert_passed_through(rows)
 
@@ -82,4 +70,5 @@ def test_components_across_many_shards(spark):
     ids = random.Random(0).sample(range(300), 300)
     links = [*itertools.pairwise(ids[:120]), *((299, node) for node in ids[150:250]), (ids[260], ids[260])]
     found = connected_components(local_table(spark, links, "node long, root long"), links_per_task=40).collect()
-    assert sorted(found) == [(node, root) for node, root in enumerate(smallest_linked(300, links)) if node != root]
+    roots = brute_force.smallest_linked(300, links)
+    assert sorted(found) == [(node, root) for node, root in enumerate(roots) if node != root]

@@ -12,22 +12,10 @@ from hypothesis import strategies as st
 from modelyard.llm.repeated_passages import find_repeated_passages
 from modelyard.llm.run_length_index import RunLengthIndex
 from modelyard.llm.texts import flat_bytes
+from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, assert_passed_through, by_id, documents, prose, with_clashing_columns
 
 
-def brute_force(texts, window):
-    seen, results = set(), []
-    for data in ((text or "").encode() for text in texts):
-        marks = bytearray(len(data))
-        for start in range(len(data) - window + 1):
-            if (string := data[start : start + window]) in seen:
-                marks[start : start + window] = b"x" * window
-            seen.add(string)
-        rest = bytes(value for value, mark in zip(data, marks, strict=True) if not mark)
-        results.append((len(data), len(data) - len(rest), [run.span() for run in re.finditer(b"x+", marks)], rest))
-    return results
-
-
 def found(rows):
     return [(row.n_bytes, row.n_removed, row.spans, row.kept_bytes) for row in rows]
 
@@ -57,14 +45,14 @@ def test_removed_bytes_equal_brute_force(spark, window, shard_pieces):
     plain = prose(500, 30)
     texts += [*ODD_TEXTS, plain, f"+{plain[:99]}+", f"-{plain[:100]}-", prose(501, 7000) + plain, *ODD_TEXTS]
     rows = by_id(find_repeated_passages(with_clashing_columns(documents(spark, texts), "spans"), window, shard_pieces))
-    assert found(rows) == brute_force(texts, window)
+    assert found(rows) == brute_force.without_repeats(texts, window)
     assert_passed_through(rows)
 
 
 def test_a_repeated_row_does_not_repeat_itself_and_a_null_id_comes_last(spark):
     long, other = prose(1, 20_000), prose(2, 500)
     rows = by_id(find_repeated_passages(documents(spark, [long[:500], other, *[long] * 4], [None, 1, 2, 2, 2, 2])))
-    first, second, last = brute_force([other, long, long[:500]], 100)
+    first, second, last = brute_force.without_repeats([other, long, long[:500]], 100)
     assert found(rows) == [first, *[second] * 4, last]
 
 

@@ -4,34 +4,15 @@ import random
 import re
 
 from modelyard.llm.sanitization import sanitize
+from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, assert_passed_through, by_id, documents, with_clashing_columns
 from tests.support import plan_of
 
-PATTERNS = {
-    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
-    "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
-    "card": r"[0-9]([\x20-]?[0-9])+",
-    "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-}
 # All addresses, numbers and names in this file are made up.
 FRAGMENTS = ["a@b.co", "@", "x.y", "_", "10.0.0.255", "256", "0007", ".", "-", " ", "😀é", "+1 (555) 010-9999", "+4", "\n"]
 FRAGMENTS += ["4111 1111 1111 1111", "4111-1111-1111-1112", "\ufeff"]
 
 
-def passes(kind, match):
-    digits = [int(digit) for digit in re.findall("[0-9]", match)]
-    if kind == "card":
-        return 12 <= len(digits) <= 19 and sum(sum(divmod(d * (1 + at % 2), 10)) for at, d in enumerate(digits[::-1])) % 10 == 0
-    if kind == "ip":
-        return all(int(part) <= 255 for part in match.split("."))
-    return kind == "email" or 9 <= len(digits) <= 15
-
-
-def brute_force(text):
-    matches = [(kind, match) for kind, pattern in PATTERNS.items() for match in re.finditer(pattern, text or "")]
-    return sorted(((kind, *match.span()) for kind, match in matches if passes(kind, match[0])), key=lambda span: span[1])
-
-
 def masked(text, spans):
     parts, reached = [], 0
     for kind, start, end in spans:
@@ -43,9 +24,9 @@ def test_identifiers_equal_those_of_the_plain_patterns(spark):
     rng = random.Random(0)
     texts = ["".join(rng.choices(FRAGMENTS, k=12)) for _ in range(1500)]
     rows = by_id(sanitize(documents(spark, texts), support=10**6))
-    assert [row.spans for row in rows] == list(map(brute_force, texts))
+    assert [row.spans for row in rows] == list(map(brute_force.identifier_spans, texts))
     assert [row.clean_text for row in rows] == [masked(row.text, row.spans) for row in rows]
-    assert {span.kind for row in rows for span in row.spans} == set(PATTERNS)
+    assert {span.kind for row in rows for span in row.spans} == set(brute_force.PATTERNS)
 
 
 def test_terms_that_give_an_identifier_away_are_generalised_or_removed(spark):

@@ -9,7 +9,8 @@ from modelyard.llm.clustering import unit_rows
 from modelyard.llm.proximity_graph import NONE, robust_prune
 from modelyard.llm.similar_vectors import GraphSearch, find_similar_vectors
 from modelyard.operators.bounded import local_table
-from tests.llm.corpora import assert_passed_through, by_id, smallest_linked, with_clashing_columns
+from tests.llm.brute_force import smallest_linked
+from tests.llm.corpora import assert_passed_through, by_id, with_clashing_columns
 
 
 def embeddings(spark, rows):
@@ -39,15 +40,17 @@ def test_links_and_groups_equal_brute_force(spark):
 
 
 def test_the_audit_measures_recall_and_widens_a_poor_search(spark):
-    def recalls(least):
-        search = GraphSearch(overlap=1, part_rows=200, degree=2, beam=1, least_recall=least)
-        rows = by_id(find_similar_vectors(embeddings(spark, enumerate(cloud())), search=search), "vec_id")
+    def recall(least):
+        search = GraphSearch(overlap=1, part_rows=200, degree=4, beam=2, least_recall=least)
+        rows = by_id(find_similar_vectors(embeddings(spark, enumerate(pairs)), search=search), "vec_id")
         assert all(row.n_links <= most for row, most in zip(rows, links, strict=True))
-        assert rows[0].recall == pytest.approx(sum(row.n_links for row in rows) / links.sum(), abs=0.02)
+        assert rows[0].recall == pytest.approx(sum(row.n_links for row in rows) / links.sum())
         return rows[0].recall
 
-    links, _ = brute_force(cloud())
-    assert recalls(0) < 0.999 <= recalls(0.999)
+    one, noise = np.random.default_rng(0).normal(size=(2, 400, 24)).astype(np.float32)
+    pairs = np.vstack([one, one + 0.3 * noise])
+    links, _ = brute_force(pairs)
+    assert recall(0) < 0.9 and recall(0.98) >= 0.98
 
 
 def test_pruning_keeps_one_neighbour_per_direction():

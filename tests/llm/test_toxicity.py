@@ -6,20 +6,21 @@ import pytest
 
 from modelyard.llm.toxicity import train_toxicity_model
 from modelyard.operators.bounded import local_table
-from tests.llm.corpora import ODD_TEXTS, assert_passed_through, by_id, documents, prose, with_clashing_columns
-
-# Insults made up for the test, and misspellings that no training text holds.
-INSULTS = ["wazzockhead", "jabberwhelp", "churlvex"]
+from tests.llm.corpora import (
+    INSULTS,
+    ODD_TEXTS,
+    abusive,
+    assert_passed_through,
+    by_id,
+    documents,
+    prose,
+    with_clashing_columns,
+)
+
+# Misspellings of the made-up insults that no training text holds.
 MISSPELLINGS = ["wazzockhed", "JABBERWHELLP", "churlvexx"]
 
 
-def abusive(seed, insults):
-    rng, words = random.Random(seed), prose(seed, 100).split()
-    for _ in range(4):
-        words.insert(rng.randrange(100), rng.choice(insults))
-    return " ".join(words)
-
-
 def labels(spark, rows):
     return local_table(spark, rows, "doc_id long, toxic int")
 
