@@ -123,15 +123,16 @@ def _measure(blocks: Blocks, resample: _Resample) -> np.ndarray:
     shares = {key: [overall[None] / max(overall.sum(), 1)] for key in trees}
     choose = partial(best_splits, first_slots=resample.first_slots, classes=resample.classes)
 
-    level = 0
-    while growing := {key: tuple(tree) for key, tree in trees.items() if tree.open_nodes and level < candidates[key[0]].depth}:
+    for level in range(max(learner.depth for learner in candidates)):
+        unfinished = (key for key, tree in trees.items() if tree.open_nodes and level < candidates[key[0]].depth)
+        if not (growing := {key: tuple(trees[key]) for key in unfinished}):
+            break
         with _broadcast(context, growing) as shared:
             counts = blocks.rdd.flatMap(partial(resample.count_level, trees=shared, level=level))
             merged = counts.reduceByKey(_merge, min(len(growing), blocks.rdd.getNumPartitions()))
             for key, splits in merged.mapValues(choose).collect():
                 trees[key] = trees[key].grown(splits)
                 shares[key].append(splits.child_shares)
-        level += 1
     finished = {key: (tuple(tree), np.concatenate(shares[key], dtype=np.float32)) for key, tree in trees.items()}
     with _broadcast(context, finished) as shared:
         return blocks.total(partial(resample.held_out_counts, trees=shared))

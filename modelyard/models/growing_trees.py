@@ -69,7 +69,8 @@ def add_up(positions: np.ndarray, values: np.ndarray) -> Counts:
     bits = len(positions).bit_length()
     packed = np.sort(positions.astype(np.int64) << bits | np.arange(len(positions)))
     starts, _ = _runs(packed >> bits)
-    return narrow(packed[starts] >> bits), narrow(np.add.reduceat(values[packed & (1 << bits) - 1], starts, dtype=float))
+    sums = np.add.reduceat(values[packed & (1 << bits) - 1], starts, dtype=float)
+    return narrow(packed[starts] >> bits), narrow(sums)
 
 
 def best_splits(level: Counts, first_slots: np.ndarray, classes: int) -> Splits:

@@ -123,4 +123,5 @@ def _reevaluate(store: ModelStore, saved: SavedVersion) -> list[tuple]:
     schema = "model_name string, model_version int, row_count bigint, accuracy double"
     store.evaluations.append(local_table(store.spark, [(saved.name, saved.version, size, accuracy)], schema), started)
     figures = accuracy, saved.read_report("splits").get("test", {}).get("accuracy")
-    return [(saved.name, saved.version, cell["actual"], cell["predicted"], cell["row_count"], *figures) for cell in cells]
+    counts = ((cell["actual"], cell["predicted"], cell["row_count"]) for cell in cells)
+    return [(saved.name, saved.version, *count, *figures) for count in counts]

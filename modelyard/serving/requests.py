@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 
 from modelyard.features.signature import Signature
 from modelyard.functions.binding import bind
-from modelyard.functions.json_values import as_number, as_text, elements, is_absent, member_names, members, parse_document
+from modelyard.functions.json_values import (
+    as_number,
+    as_text,
+    elements,
+    is_absent,
+    member_names,
+    members,
+    parse_document,
+)
 from modelyard.functions.numbers import finite_sql, is_finite_sql
 from modelyard.functions.sql_text import quoted, text_sql
 from modelyard.operators.validation import Rules

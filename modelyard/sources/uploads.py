@@ -99,7 +99,7 @@ class Uploads:
         return judged.where("reason IS NOT NULL")
 
     def table(self, columns: Mapping[str, str], also: Sequence[str] = ()) -> DataFrame:
-        """One row per record: ``file_id``, ``line_no``, ``also`` from ``lines``, and the wanted columns by name and type.
+        """One row per record: ``file_id``, ``line_no``, the columns ``also`` of ``lines``, and the wanted ones, typed.
 
         Names match exactly and the first of equal names wins. Absent columns, empty fields, ``NA`` and
         text that is not of the wanted type are null.
@@ -141,7 +141,11 @@ class Uploads:
         )
 
     def write(
-        self, path: str, overwrite: bool = False, lines_per_part: int = _LINES_PER_PART, extended: DataFrame | None = None
+        self,
+        path: str,
+        overwrite: bool = False,
+        lines_per_part: int = _LINES_PER_PART,
+        extended: DataFrame | None = None,
     ) -> None:
         """Write each file's header and records as CSV under ``path/file_id=<id>/part=<n>``.
 

@@ -30,8 +30,8 @@ def random_object(rng, depth):
 def test_the_last_of_repeated_members_counts_in_any_session(spark, lenient):
     rng, schema = random.Random(0), StructType.fromDDL("n long, s string, o struct<n: long, s: string>")
     texts = [random_object(rng, 2) for _ in range(300)]
-    broken = ['{"n": 1, "n": 2', '{"n": 1, "n": 2} x', '{"n": 01, "n": 2}', r'{"\q": 1, "\q": 2}', '}{"n":1,"n":2}', None]
-    table = local_table(spark, [(text,) for text in texts + broken], "text string").select(parse_document(F.col("text")).alias("v"))
+    broken = ['{"n":1,"n":2', '{"n":1,"n":2} x', '{"n":01,"n":2}', r'{"\q":1,"\q":2}', '}{"n":1,"n":2}', None]
+    table = local_table(spark, zip(texts + broken), "text string").select(parse_document(F.col("text")).alias("v"))
     with temporary_settings(spark, {"spark.sql.variant.allowDuplicateKeys": lenient}):
         found = table.select(as_type(F.col("v"), schema), F.sort_array(member_names(members(F.col("v"))))).collect()
     expected = []
@@ -43,13 +43,14 @@ def test_the_last_of_repeated_members_counts_in_any_session(spark, lenient):
 
 def test_the_fields_of_an_export(spark, tmp_path):
     lines = [
-        '{"n": 1, "x": 1, "q": "1", "flag": true, "mixed": [{"a": 1}], "deep": [[{"a": {"b": [2, null]}}]], "none": null}',
+        '{"n":1, "x":1, "q":"1", "flag":true, "mixed":[{"a":1}], "deep":[[{"a":{"b":[2, null]}}]], "none":null}',
         '{"n": "", "x": 1e2, "q": 1, "big": 9223372036854775808, "mixed": {"a": 1}, "deep": [], "blank": ""}',
         '{"n": 0.5',
         "[1]",
     ]
     (tmp_path / "export.json").write_text("\n".join(lines))
-    expected = [("n", "integer", 2), ("x", "double", 2), ("q", "string", 2), ("flag", "boolean", 1), ("big", "double", 1)]
+    expected = [("n", "integer", 2), ("x", "double", 2), ("q", "string", 2), ("flag", "boolean", 1)]
+    expected += [("big", "double", 1)]
     expected += [("mixed", "string", 2), ("none", "string", 0), ("blank", "string", 1), ("deep", "list", 2)]
     expected += [("deep[]", "list", 1), ("deep[][]", "object", 1), ("deep[][].a", "object", 1)]
     expected += [("deep[][].a.b", "list", 1), ("deep[][].a.b[]", "integer", 1)]

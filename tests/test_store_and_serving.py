@@ -121,7 +121,7 @@ def test_scored_files_keep_every_source_column_as_it_was(store, tmp_path):
 
 
 def test_very_confident_scores_keep_their_order(spark, model):
-    rows = [(label, [score, 1 - score]) for label, score in [("small", 1e-9), ("small", 2e-9), ("big", 3e-9), ("big", 4e-9)]]
+    rows = [("big" if step > 2 else "small", [step * 1e-9, 1 - step * 1e-9]) for step in (1, 2, 3, 4)]
     scored = spark.createDataFrame(rows, "y string, probabilities array<double>")
     assert score_curve(model, scored, "big").summary().first().area_under_roc == 1
 
@@ -141,7 +141,8 @@ def test_versions_with_test_rows_are_evaluated_again_from_the_store(store, sampl
     release(store, "untested", model, rows.where("split = 'train'"), ["id"])
     pairs = [("big", "big"), ("big", "small"), ("small", "big"), ("small", "small")]
     expected = [("sizes", 2, *pair, count, 0.9, 0.9) for pair, count in zip(pairs, (5, 1, 0, 4), strict=True)]
-    assert sorted(reevaluate_store(store).collect()) == expected + [("untested", 1, *pair, 0, None, None) for pair in pairs]
+    expected += [("untested", 1, *pair, 0, None, None) for pair in pairs]
+    assert sorted(reevaluate_store(store).collect()) == expected
     reevaluate_store(store)
     assert store.evaluations.read().where("started_at IS NOT NULL").count() == 4
 

@@ -183,7 +183,8 @@ def test_requested_risks_rise_with_palpitations(spark, medium_data):
 
 def test_requests_are_answered_by_the_models_of_the_training_jobs(spark, medium_data, store, tmp_path):
     answers = stored_models.trained_model_request_scoring(spark, medium_data, store.root, f"{tmp_path}/out").toPandas()
-    for called, name, telling in (("heart_forest", "heart", "palpitationsperday"), ("tumor_logit", "tumor", "radius_worst")):
+    served = [("heart_forest", "heart", "palpitationsperday"), ("tumor_logit", "tumor", "radius_worst")]
+    for called, name, telling in served:
         own, model = answers[(answers.model_name == called) & (answers.status == "ok")], store.load(name)
         inputs = requested(medium_data, own)[list(map(str.upper if name == "heart" else str, model.signature.inputs))]
         inputs = inputs.rename(columns=str.lower)

@@ -38,7 +38,7 @@ SIGNATURE = Signature({"the_size": "double", "shade": "string"})
 
 @pytest.fixture(scope="module")
 def readings(spark):
-    rows = [("b", "u", 1.0), ("b", "v", 2.0), ("a", "u", 4.0), ("a", None, 9.0), (None, "u", math.nan), ("a", "u", None)]
+    rows = [("b", "u", 1), ("b", "v", 2), ("a", "u", 4), ("a", None, 9), (None, "u", math.nan), ("a", "u", None)]
     return local_table(spark, rows, "kind string, road string, x double")
 
 
@@ -83,7 +83,8 @@ def test_fold_summary(spark):
 
 
 def test_lift_splits_a_tie_by_key(spark):
-    rows = local_table(spark, [(1, True, 0.9), (3, False, 0.5), (2, True, 0.5), (4, True, 0.1)], "id int, y boolean, p double")
+    scored = [(1, True, 0.9), (3, False, 0.5), (2, True, 0.5), (4, True, 0.1)]
+    rows = local_table(spark, scored, "id int, y boolean, p double")
     lift = lift_table(rows, F.col("y"), F.col("p"), "id", buckets=2)
     assert_same_rows(lift, [(1, 2, 2, 2, 0.5, 0.7, 4 / 3), (2, 1, 4, 3, 0.1, 0.3, 1.0)])
 
@@ -92,11 +93,12 @@ def test_regression_diagnostics(spark):
     # The line y = 2x + 1 misses the other rows by -1, 0 and 4. Their y has mean 6 and squared deviations 42.
     fit = fit_linear(local_table(spark, [(0, 1), (1, 3), (2, 5)], "x double, y double"), "y", ["x"])
     others = local_table(spark, [("new", 1, 2), ("new", 2, 5), ("new", 3, 11)], "part string, x double, y double")
-    assert_same_rows(fit.diagnostics(others, ["part"]), [("new", 3, math.sqrt(17 / 3), 25 / 42, -1.0, -0.5, 0.0, 2.0, 4.0)])
+    residuals = (-1.0, -0.5, 0.0, 2.0, 4.0)
+    assert_same_rows(fit.diagnostics(others, ["part"]), [("new", 3, math.sqrt(17 / 3), 25 / 42, *residuals)])
 
 
 def test_an_adjusted_propensity(spark):
-    layers = {"adjust_hidden": {"a1": {"p": 4.0, "bias": -1.0}}, "adjust_output": {"adjusted": {"a1": 0.5, "bias": 0.25}}}
+    layers = {"adjust_hidden": {"a1": {"p": 4, "bias": -1}}, "adjust_output": {"adjusted": {"a1": 0.5, "bias": 0.25}}}
     with_it, without = (GivenModel("net", 1, SIGNATURE, ["B", "M"], own) for own in (layers, {}))
     chances = local_table(spark, [(0.25,), (0.5,), (None,)], "chance double")
     found = chances.select(with_it.adjusted("chance"), without.adjusted("chance"))
@@ -104,18 +106,21 @@ def test_an_adjusted_propensity(spark):
 
 
 def test_column_types(uploads):
-    first = [(1, "id", "integer", 2, 0), (2, "the size", "double", 2, 0), (3, "shade", "string", 1, 1), (4, "y", "string", 0, 2)]
+    first = [(1, "id", "integer", 2, 0), (2, "the size", "double", 2, 0)]
+    first += [(3, "shade", "string", 1, 1), (4, "y", "string", 0, 2)]
     second = [(2, 1, "shade", "integer", 1, 0), (2, 2, "note", "string", 1, 0)]
     assert_same_rows(uploads.column_types(), [*((1, *row) for row in first), *second])
 
 
 def test_files_against_a_signature(uploads):
-    assert_same_rows(check_files(uploads, SIGNATURE, "id", "y"), [(1, [], 0, True, 2, 1), (2, ["the_size"], 1, False, 1, 0)])
+    expected = [(1, [], 0, True, 2, 1), (2, ["the_size"], 1, False, 1, 0)]
+    assert_same_rows(check_files(uploads, SIGNATURE, "id", "y"), expected)
 
 
 def test_requests_against_a_signature(spark):
     bodies = ['[{"the_size": "1", "shade": null}, {"the_size": "x", "hue": 1, "hue": 2, "the_size": 1}]', "[{", None]
-    calls = local_table(spark, [*(("m", body) for body in bodies), ("other", "[{}]")], "model_name string, request_body string")
+    logged = [*(("m", body) for body in bodies), ("other", "[{}]")]
+    calls = local_table(spark, logged, "model_name string, request_body string")
     expected = [("m", "the_size", "wrong_type", 1), ("m", "shade", "missing", 2), ("m", "hue", "unknown", 1)]
     assert_same_rows(signature_problems(calls, {"m": SIGNATURE}), expected)
 
@@ -123,9 +128,11 @@ def test_requests_against_a_signature(spark):
 def test_replies(spark):
     whole = {"classes": ["N", "Y"], "probabilities": [[0.25, 0.75]], "predictions": ["Y"]}
     bodies = [json.dumps({"result": json.dumps(result)}) for result in (whole, whole | {"predictions": ["Y", "N"]})]
-    calls = local_table(spark, enumerate([bodies[0].replace("{", '{"result": 0, ', 1), bodies[1], None]), "call_id int, reply_body string")
+    with_result_twice = bodies[0].replace("{", '{"result": 0, ', 1)
+    calls = local_table(spark, enumerate([with_result_twice, bodies[1], None]), "call_id int, reply_body string")
     refused = [(1, 0, 0, "bad_reply", None, None, None), (2, 0, 0, "no_reply", None, None, None)]
-    assert_same_rows(decode_replies(calls), [(0, 1, 1, "ok", "N", 0.25, "Y"), (0, 1, 2, "ok", "Y", 0.75, "Y"), *refused])
+    decoded = [(0, 1, 1, "ok", "N", 0.25, "Y"), (0, 1, 2, "ok", "Y", 0.75, "Y")]
+    assert_same_rows(decode_replies(calls), decoded + refused)
 
 
 @pytest.mark.parametrize(("levels", "nulls", "features"), [(99, 1, 101), (100, 0, 101), (100, 1, 1)])
@@ -138,7 +145,8 @@ def test_reports_keep_their_rows_when_there_is_nothing_to_measure(spark, empty_d
     assert_same_rows(tumor_quartile_summary(spark, empty_data), [(name, 0, *[None] * 6) for name in MEASURES])
     tumor_versions, brake_versions = given_tumor_models(spark, empty_data), given_driver_models(spark, empty_data)
     assert tumor_versions and brake_versions
-    assert_same_rows(fold_accuracy_and_kappa(spark, empty_data), [(own.version, 0, *[None] * 4) for own in tumor_versions])
+    expected = [(own.version, 0, *[None] * 4) for own in tumor_versions]
+    assert_same_rows(fold_accuracy_and_kappa(spark, empty_data), expected)
     expected = [(own.version, name, 0, 0, None) for own in brake_versions for name in DRIVER_TYPES]
     assert_same_rows(roc_area_approx(spark, empty_data), expected)
 
@@ -152,8 +160,9 @@ def test_the_overlay_counts_an_event_that_was_sent_twice_once(spark, tmp_path):
 
 
 def test_numbers_run_on_across_ranges_and_batches(spark):
-    rows = spark.range(0, 900, numPartitions=6).selectExpr("if(id % 3 > 0, 5, nullif(id % 10, 0)) AS player", "id % 2 AS year")
-    many = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+    player = "if(id % 3 > 0, 5, nullif(id % 10, 0)) AS player"
+    rows = spark.range(0, 900, numPartitions=6).selectExpr(player, "id % 2 AS year")
+    many = {"spark.sql.adaptive.enabled": "false", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
     with temporary_settings(spark, many):
         found = sort_and_number(rows, ["player"], [F.col("year")], "n").collect()
     ordered = rows.orderBy("player", "year").collect()
