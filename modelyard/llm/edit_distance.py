@@ -54,7 +54,8 @@ def _banded_distance(rows: Column, columns: Column, edits: int) -> Column:
     surplus = F.size(rows) - F.size(columns)
 
     def state(up: Column, down: Column, cost: Column, done: Column) -> Column:
-        return F.struct(up.cast("long").alias("up"), down.cast("long").alias("down"), cost.alias("cost"), done.alias("done"))
+        vectors = up.cast("long").alias("up"), down.cast("long").alias("down")
+        return F.struct(*vectors, cost.alias("cost"), done.alias("done"))
 
     def neither(one: Column, other: Column) -> Column:
         return one.bitwiseOR(other).bitwiseXOR(band)

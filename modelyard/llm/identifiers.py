@@ -33,7 +33,7 @@ def _is_card(match: Column) -> Column:
     def passes_luhn(digits: Column) -> Column:
         # From the right, every second digit is doubled, and the digits of the results are added up.
         weighed = F.transform(F.split(F.reverse(digits), ""), lambda digit, place: digit.cast("int") * (1 + place % 2))
-        total = F.aggregate(weighed, F.lit(0), lambda earlier, value: earlier + value - F.when(value > 9, 9).otherwise(0))
+        total = F.aggregate(weighed, F.lit(0), lambda earlier, value: earlier + value % 10 + (value > 9).cast("int"))
         return F.when(F.length(digits).between(12, 19), total % 10 == 0).otherwise(False)
 
     return bind(_digits(match), passes_luhn)
@@ -66,7 +66,8 @@ def find_identifiers(docs: DataFrame, context: int) -> DataFrame:
     found = docs.where(text.rlike("[0-9@]")).select(*document_key(), F.inline(matches))
     distinct = found.repartition(*DOCUMENT).groupBy(found.columns).agg(F.count("*").alias("copies"))
     end = F.sum("advance").over(Window.partitionBy(*DOCUMENT, "kind").orderBy("number")).cast("int")
-    placed = distinct.withColumn("end", end).where("valid IS NOT NULL").select(*DOCUMENT, "copies", "kind", "valid.*", "end")
+    valid = distinct.withColumn("end", end).where("valid IS NOT NULL")
+    placed = valid.select(*DOCUMENT, "copies", "kind", "valid.*", "end")
     return placed.withColumn("start", F.col("end") - F.length("value"))
 
 

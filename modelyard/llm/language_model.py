@@ -78,7 +78,11 @@ class LanguageModel:
 
 
 def train_language_model(
-    docs: DataFrame, own_units: int = 256, shared_units: int = 255, lexicon_words: int = 2**19, shard_tokens: int = 2**22
+    docs: DataFrame,
+    own_units: int = 256,
+    shared_units: int = 255,
+    lexicon_words: int = 2**19,
+    shard_tokens: int = 2**22,
 ) -> LanguageModel:
     """Count all tokens, train one network on each shard of about ``shard_tokens``, and average their weights.
 

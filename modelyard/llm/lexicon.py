@@ -33,7 +33,7 @@ def count_words(texts: DataFrame, split: Callable[[pa.Array], pa.Array]) -> Data
 
 
 def frequent_words(counts: DataFrame, limit: int) -> DataFrame:
-    """At most ``limit`` of the most used words: all from some count on, if repeated and within ``LONGEST_WORD`` bytes."""
+    """At most ``limit`` of the repeated words of up to ``LONGEST_WORD`` bytes: all from some number of uses on."""
     eligible = counts.where((F.col("uses") > 1) & (F.length("word") <= LONGEST_WORD))
     # Sixteen levels per doubling keep the histogram small whatever the counts are.
     levels = eligible.groupBy(F.floor(16 * F.log2("uses"))).agg(F.min("uses").alias("least"), F.count("*").alias("n"))

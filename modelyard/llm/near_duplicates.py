@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import itertools
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,16 @@ from pyspark.sql import functions as F
 
 from modelyard.llm.arrays import GOLDEN, mix, offsets_of, owners, ranges, row_sums, run_starts
 from modelyard.llm.components import connected_components, label_components, with_roots
-from modelyard.llm.frames import DOCUMENT, NULL_ID, document_key, join_results, join_summary, keep, map_texts, spare_name
+from modelyard.llm.frames import (
+    DOCUMENT,
+    NULL_ID,
+    document_key,
+    join_results,
+    join_summary,
+    keep,
+    map_texts,
+    spare_name,
+)
 from modelyard.llm.odd_sketches import Sketcher, distances
 from modelyard.llm.texts import NOT_SPACE, Words, dictionary_codes, flat_bytes, from_flat_bytes
 from modelyard.llm.tiles import link_within_groups
@@ -65,7 +75,8 @@ def _components(docs: DataFrame, threshold: float, width: int, sketcher: Sketche
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     cutoff = sketcher.largest_distance(threshold)
-    found = map_texts(F.col("text"), lambda texts: _sketch(texts, width, sketcher, threshold), _SKETCHES, _BLOCK_BYTES, 256)
+    sketch = partial(_sketch, width=width, sketcher=sketcher, threshold=threshold)
+    found = map_texts(F.col("text"), sketch, _SKETCHES, _BLOCK_BYTES, row_bytes=256)
     sketched = keep(docs.select(*document_key(), found.alias("found")).select(*DOCUMENT, "found.*"), "sketches")
     first = F.min(F.struct(*DOCUMENT, "n_shingles", "bands", "sketch")).alias("first")
     sets = sketched.where("n_shingles > 0").groupBy("fingerprint").agg(first)
@@ -94,7 +105,7 @@ def _components(docs: DataFrame, threshold: float, width: int, sketcher: Sketche
 
 
 def _shingles(words: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """A row of ``width`` nonzero word codes per shingle, filled up with zeros for a short text, and the texts' offsets."""
+    """A row of ``width`` nonzero word codes per shingle, filled up with zeros in a short text, and their offsets."""
     lengths = np.diff(offsets)
     counts = np.maximum(lengths - width + 1, lengths > 0)
     padded = np.insert(words, np.repeat(offsets[1:], width), 0)

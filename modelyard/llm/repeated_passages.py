@@ -126,7 +126,8 @@ def _with_bytes(pieces: DataFrame, keyed: DataFrame, window: int) -> DataFrame:
 
     listed = F.collect_list(F.struct("start", "windows", "anchor")).alias("wanted")
     wanted = pieces.repartition(*DOCUMENT).groupBy(*DOCUMENT).agg(listed)
-    fetched = wanted.join(keyed, list(DOCUMENT)).select(*DOCUMENT, bind(F.col("text").cast("binary"), fetch).alias("own"))
+    own = bind(F.col("text").cast("binary"), fetch).alias("own")
+    fetched = wanted.join(keyed, list(DOCUMENT)).select(*DOCUMENT, own)
     return fetched.dropDuplicates(list(DOCUMENT)).select(*DOCUMENT, F.inline("own"))
 
 
@@ -142,7 +143,8 @@ def _matches(pieces: pa.Table, window: int) -> pa.Table:
     chain = smallest_reachable(len(places), *ends)
     opens_document = run_starts(*(pieces[name].to_numpy() for name in DOCUMENT))
     piece = np.searchsorted(index.origins, places, "right") - 1
-    in_corpus = np.cumsum(opens_document)[piece] << 32 | pieces["start"].to_numpy()[piece] + places - index.origins[piece]
+    piece_in_corpus = np.cumsum(opens_document) << 32 | pieces["start"].to_numpy()
+    in_corpus = piece_in_corpus[piece] + places - index.origins[piece]
     earliest = in_corpus.copy()
     np.minimum.at(earliest, chain, in_corpus)
     later = in_corpus[in_corpus > earliest[chain]]

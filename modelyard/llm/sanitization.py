@@ -28,7 +28,7 @@ def sanitize(docs: DataFrame, tolerated: float = 0.9, support: int = 3, context:
     beside it in at least ``support`` different texts. It is generalised to its first ``stem`` letters if those
     are common enough to be safe, and otherwise removed. A text without identifiers is left alone; null stays null.
 
-    A span is ``(kind, start, end)`` in characters. They are sorted by start, then as in ``SPAN_KINDS``, and may overlap.
+    A span is ``(kind, start, end)`` in characters. Spans may overlap, and sort by start, then as in ``SPAN_KINDS``.
     """
     kind, value = F.col("kind"), F.col("value")
     spelling = F.when(kind.isin("card", "phone"), F.regexp_replace(value, "[^0-9]+", "")).otherwise(F.lower(value))
@@ -80,9 +80,10 @@ def _nearby_terms(mentions: DataFrame, context: int) -> DataFrame:
 def _revealing_terms(
     docs: DataFrame, mentions: DataFrame, nearby: DataFrame, tolerated: float, support: int, stem: int
 ) -> DataFrame:
-    """The pairs of ``entity`` and ``term`` that disclose too much, with the ``kind`` of remedy and its ``replacement``."""
+    """The pairs of ``entity`` and ``term`` that disclose too much, with a ``kind`` of remedy and a ``replacement``."""
     own_terms = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_TERM), 0))
-    terms = keep(docs.select(F.explode(own_terms).alias("term")).groupBy("term").agg(F.count("*").alias("with_term")), "terms")
+    uses = docs.select(F.explode(own_terms).alias("term"))
+    terms = keep(uses.groupBy("term").agg(F.count("*").alias("with_term")), "terms")
     # A stem is in at least as many documents as its commonest term, which errs on the safe side.
     beginning = F.left("term", F.lit(stem))
     stems = terms.groupBy(F.xxhash64(beginning).alias("stem")).agg(F.max("with_term").alias("with_stem"))
@@ -119,7 +120,7 @@ def _replaced(findings: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
             return F.decode(F.concat(mark, F.substring(wide, 4 * start + 1, 4 * (end - start))), "UTF-32")
 
-        upto = F.transform(findings, lambda one, place: F.concat(between(ends[place], one["start"]), one["replacement"]))
+        upto = F.transform(findings, lambda one, at: F.concat(between(ends[at], one["start"]), one["replacement"]))
         return F.concat(F.array_join(upto, ""), between(F.element_at(ends, -1), F.length("text")))
 
     # The decoder takes a leading U+FEFF for a byte-order mark, so it is given one.

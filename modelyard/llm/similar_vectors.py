@@ -27,6 +27,7 @@ from modelyard.llm.frames import NULL_ID, join_summary, keep, ordered_id, spare_
 from modelyard.llm.proximity_graph import NONE, adjacency, build_graph, medoids, paired_cosines, range_search
 from modelyard.session import parallelism
 
+_FOUND = "node long, root long, linked long"
 _WIDENINGS = 3
 _MOST_CENTROIDS = 1024
 
@@ -86,10 +87,13 @@ def _audited_search(nodes: DataFrame, threshold: float, search: GraphSearch) ->
     # The audit takes its vectors from the other end, so that in a large table no cluster was fitted on them.
     truth = keep(_true_links(nodes, nodes.orderBy(F.desc("draw")).limit(search.audit_rows), width, threshold), "audit")
     for _ in range(_WIDENINGS + 1):
-        clusters = _clusters(sample, math.ceil(1.5 * count * search.overlap / search.part_rows), threshold, search.overlap)
-        found = keep(_search(keep(nodes.withColumn("clusters", clusters), "clusters"), width, threshold, search), "found")
+        # The average cluster fills two thirds of a part, so that few need a second one.
+        wanted = math.ceil(1.5 * count * search.overlap / search.part_rows)
+        clustered = keep(nodes.withColumn("clusters", _clusters(sample, wanted, threshold, search.overlap)), "clusters")
+        found = keep(_search(clustered, width, threshold, search), "found")
         audited = truth.join(found.groupBy("node").agg(F.sum("linked").alias("linked")), "node", "left")
-        recall = audited.agg(F.coalesce(F.try_divide(F.zeroifnull(F.sum("linked")), F.sum("expected")), F.lit(1.0))).first()[0]
+        linked, expected = audited.agg(F.zeroifnull(F.sum("linked")), F.sum("expected")).first()
+        recall = linked / expected if expected else 1.0
         if recall >= search.least_recall:
             return found, recall
         search = replace(search, overlap=2 * search.overlap, beam=2 * search.beam)
@@ -129,7 +133,7 @@ def _clusters(sample: np.ndarray, wanted: int, threshold: float, overlap: int) -
 
 
 def _search(nodes: DataFrame, width: int, threshold: float, search: GraphSearch) -> DataFrame:
-    """Rows ``(node, root, linked)``: links that span what was found, and the vectors that a tile linked with the node."""
+    """Rows ``(node, root, linked)``: links that span what a tile found, and how many it linked with the node."""
     tasks = parallelism(nodes.sparkSession)
     members = nodes.withColumn("cluster", F.explode("clusters"))
     sizes = members.groupBy("cluster").agg(F.ceil(F.count("*") / search.part_rows).alias("parts"))
@@ -149,7 +153,7 @@ def _search(nodes: DataFrame, width: int, threshold: float, search: GraphSearch)
     paired = members.join(graph, "node").withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     tiles = paired.withColumns({"low": F.least("part", "partner"), "high": F.greatest("part", "partner")})
     tiles = tiles.repartition(tasks, "cluster", "low", "high").groupBy("cluster", "low", "high")
-    return tiles.applyInArrow(lambda tile: _search_tile(tile, width, threshold, search.beam), "node long, root long, linked long")
+    return tiles.applyInArrow(lambda tile: _search_tile(tile, width, threshold, search.beam), _FOUND)
 
 
 def _search_tile(tile: pa.Table, width: int, threshold: float, beam: int) -> pa.Table:
@@ -190,8 +194,10 @@ def _true_links(nodes: DataFrame, probes: DataFrame, width: int, threshold: floa
         queries, totals = _unit_vectors(asked, width), np.zeros(len(asked))
         for rows in (batch[start : start + 1024] for batch in batches for start in range(0, len(batch), 1024)):
             query, row = np.nonzero(queries @ _unit_vectors(rows, width).T >= threshold)
-            same_node, same_length = (asked[name].to_numpy()[query] == rows[name].to_numpy()[row] for name in ("node", "length"))
+            same_node = asked["node"].to_numpy()[query] == rows["node"].to_numpy()[row]
+            same_length = asked["length"].to_numpy()[query] == rows["length"].to_numpy()[row]
             totals += np.bincount(query, rows["copies"].to_numpy()[row] * (same_length & ~same_node), len(asked))
         yield pa.record_batch({"node": asked["node"].to_numpy(), "expected": totals}).filter(totals > 0)
 
-    return nodes.mapInArrow(count, "node long, expected double").groupBy("node").agg(F.sum("expected").alias("expected"))
+    counted = nodes.mapInArrow(count, "node long, expected double")
+    return counted.groupBy("node").agg(F.sum("expected").alias("expected"))

@@ -78,7 +78,7 @@ def dictionary_codes(values: pa.Array) -> tuple[np.ndarray, pa.Array]:
 
 @dataclass(frozen=True)
 class Words:
-    """Word i is ``data[starts[i]:ends[i]]``. Text j has the words from ``offsets[j]``, the bytes from ``origins[j]``."""
+    """Word i is ``data[starts[i]:ends[i]]``. Text j starts at word ``offsets[j]`` and at byte ``origins[j]``."""
 
     data: np.ndarray
     starts: np.ndarray

@@ -166,4 +166,5 @@ def _subwords(words: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
             hashes[:, length - _SHORTEST_GRAM], fits[:, length - _SHORTEST_GRAM] = grams, room >= length
     hashes[offsets[:-1], -1], fits[offsets[:-1], -1] = hash_words(words) >> 32, True
     places = np.flatnonzero(fits)
-    return hashes.take(places).astype(np.int64) * buckets >> 32, np.diff(np.searchsorted(places, offsets * fits.shape[1]))
+    sizes = np.diff(np.searchsorted(places, offsets * fits.shape[1]))
+    return hashes.take(places).astype(np.int64) * buckets >> 32, sizes

@@ -45,7 +45,8 @@ def shingle_groups(texts, percent):
 def passes(kind, match):
     digits = [int(digit) for digit in re.findall("[0-9]", match)]
     if kind == "card":
-        return 12 <= len(digits) <= 19 and sum(sum(divmod(d * (1 + at % 2), 10)) for at, d in enumerate(digits[::-1])) % 10 == 0
+        total = sum(sum(divmod(digit * (1 + place % 2), 10)) for place, digit in enumerate(reversed(digits)))
+        return 12 <= len(digits) <= 19 and total % 10 == 0
     if kind == "ip":
         return all(int(part) <= 255 for part in match.split("."))
     return kind == "email" or 9 <= len(digits) <= 15
@@ -53,7 +54,8 @@ def passes(kind, match):
 
 def identifier_spans(text):
     matches = [(kind, match) for kind, pattern in PATTERNS.items() for match in re.finditer(pattern, text or "")]
-    return sorted(((kind, *match.span()) for kind, match in matches if passes(kind, match[0])), key=lambda span: span[1])
+    spans = [(kind, *match.span()) for kind, match in matches if passes(kind, match[0])]
+    return sorted(spans, key=lambda span: span[1])
 
 
 def without_repeats(texts, window):

@@ -38,7 +38,8 @@ def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, vocabulary, s
     rng = random.Random(0)
     texts = [*ODD_TEXTS, "<|endoftext|> isn't special", "=" * 777, " " * 99, prose(1, 400).replace(" ", "")]
     texts += [prose(seed, 200, "aab") for seed in range(5)] + ["".join(rng.choices(TRICKY, k=60)) for _ in range(200)]
-    docs = with_clashing_columns(documents(spark, [*texts, "One", "One"], [*range(len(texts)), None, None]), "token_ids")
+    docs = documents(spark, [*texts, "One", "One"], [*range(len(texts)), None, None])
+    docs = with_clashing_columns(docs, "token_ids")
     encoded = vocabulary.encode(docs, shared_words)
     rows = by_id(encoded.withColumn("decoded", vocabulary.decode(F.col("token_ids"))))
     library = brute_force.tokenizer(vocabulary.ranks)

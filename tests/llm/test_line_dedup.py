@@ -44,7 +44,8 @@ def brute_force(texts, edits, shortest):
 def test_the_banded_distance_agrees_with_the_full_table(spark, edits):
     rng = random.Random(edits)
     lines = ["".join(rng.choices("ab😀", k=rng.randint(0, 25))) for _ in range(4000)]
-    pairs = local_table(spark, [(line, edited(rng, line, rng.randint(0, 2 * edits + 1), "ab")) for line in lines], "a string, b string")
+    variants = [edited(rng, line, rng.randint(0, 2 * edits + 1), "ab") for line in lines]
+    pairs = local_table(spark, zip(lines, variants, strict=True), "a string, b string")
     verdicts = pairs.select(within_edits(F.col("a"), F.col("b"), edits), F.levenshtein("a", "b") <= edits)
     assert sorted(verdicts.distinct().collect()) == [(False, False), (True, True)]
 

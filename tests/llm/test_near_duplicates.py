@@ -43,7 +43,7 @@ def test_groups_equal_brute_force(spark, percent, block_members):
 
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     one, other, third = prose(1, 200), prose(2, 200), prose(3, 200)
-    rows = [(5, one), (5, one), (5, other), (None, with_words_replaced(one, 1, 0)), (None, third), (-1, None), (7, None)]
+    rows = [(5, one), (5, one), (5, other), (None, f"{one} more"), (None, third), (-1, None), (7, None)]
     kept = drop_near_duplicates(local_table(spark, rows, "doc_id long, text string")).collect()
     assert sorted(map(tuple, kept), key=str) == sorted([(5, one), (5, other), *rows[4:]], key=str)
 

@@ -91,7 +91,8 @@ def test_toxicity_scores(spark, medium_data):
 def test_no_line_is_left_twice(spark, medium_data, sample):
     rows = queries.repeated_lines(spark, medium_data).collect()
     lines = [line for row in rows for line in row.clean_text.split("\n") if line.strip()]
-    assert len(rows) == len(sample) and len(set(lines)) == len(lines) == sum(row.n_lines - row.n_removed for row in rows)
+    assert len(rows) == len(sample)
+    assert len(set(lines)) == len(lines) == sum(row.n_lines - row.n_removed for row in rows)
 
 
 def test_token_round_trip(spark, medium_data, sample, tokenizer):
@@ -103,7 +104,7 @@ def test_token_round_trip(spark, medium_data, sample, tokenizer):
 def test_repeated_passages(spark, medium_data, sample):
     expected = brute_force.without_repeats([row.text for row in sample], 100)
     rows = by_id(queries.repeated_passages(spark, medium_data))
-    assert [row[1:] for row in rows] == [(size, removed, len(spans), digest(rest)) for size, removed, spans, rest in expected]
+    assert [row[1:] for row in rows] == [(*sizes, len(spans), digest(rest)) for *sizes, spans, rest in expected]
 
 
 def test_each_stage_of_the_pipeline_removes_only_what_was_planted_for_it(spark, tmp_path, tokenizer):
@@ -115,7 +116,8 @@ def test_each_stage_of_the_pipeline_removes_only_what_was_planted_for_it(spark,
     rows = [(key, text, None, "made up", None if text is None else len(text)) for key, text in texts.items()]
     folder = write_folder(spark, tmp_path, documents=[*rows, rows[3]], labels=labels, benchmark=[(1, item)])
 
-    docs = with_clashing_columns(read_as_stored(spark, folder, "documents"), "score", "kept", "n_hit", "row", "clean_text")
+    docs = read_as_stored(spark, folder, "documents")
+    docs = with_clashing_columns(docs, "score", "kept", "n_hit", "row", "clean_text")
     *filters, (_, encode) = corpus_pipeline.STAGES
     staying, columns = set(texts), docs.dtypes
     for (name, stage), going in zip(filters, [set(range(0, 200, 8)), {202}, {203}, {204}], strict=True):

@@ -1,8 +1,8 @@
 from __future__ import annotations
 
+import itertools
 import os
 import random
-import re
 
 import pyarrow as pa
 import pytest
@@ -26,9 +26,10 @@ def test_matching_statistics_are_the_matches_of_neighbouring_suffixes(texts):
     lengths, sources = RunLengthIndex(*flat_bytes(pa.array(texts))).matching_statistics()
     suffixes = [text[start:] for text in texts for start in range(len(text) + 1)]
     ordered = [b"", *sorted(suffixes)]
-    expected = [(own, len(os.path.commonprefix([above, own]))) for above, own in zip(ordered, ordered[1:], strict=False)]
+    expected = [(pair[1], len(os.path.commonprefix(pair))) for pair in itertools.pairwise(ordered)]
     assert sorted(zip(suffixes, lengths, strict=True)) == expected
-    assert all(suffixes[source][:length] == own[:length] for own, source, length in zip(suffixes, sources, lengths, strict=True))
+    for own, source, length in zip(suffixes, sources, lengths, strict=True):
+        assert suffixes[source][:length] == own[:length]
 
 
 def test_repetitive_text_has_few_runs():
@@ -41,7 +42,8 @@ def test_removed_bytes_equal_brute_force(spark, window, shard_pieces):
     texts = []
     for seed in range(200):
         start, length = rng.randrange(2000), rng.choice([40, 66, 67, 68, 150, 400])
-        texts.append(f"{prose(seed, 3)}{source[start : start + length]}{prose(-seed, 2)} a line that all texts share, {seed}")
+        passage = source[start : start + length]
+        texts.append(f"{prose(seed, 3)}{passage}{prose(-seed, 2)} a line that all texts share, {seed}")
     plain = prose(500, 30)
     texts += [*ODD_TEXTS, plain, f"+{plain[:99]}+", f"-{plain[:100]}-", prose(501, 7000) + plain, *ODD_TEXTS]
     rows = by_id(find_repeated_passages(with_clashing_columns(documents(spark, texts), "spans"), window, shard_pieces))

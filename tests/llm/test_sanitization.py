@@ -9,7 +9,8 @@ from tests.llm.corpora import ODD_TEXTS, assert_passed_through, by_id, documents
 from tests.support import plan_of
 
 # All addresses, numbers and names in this file are made up.
-FRAGMENTS = ["a@b.co", "@", "x.y", "_", "10.0.0.255", "256", "0007", ".", "-", " ", "😀é", "+1 (555) 010-9999", "+4", "\n"]
+FRAGMENTS = ["a@b.co", "@", "x.y", "_", "10.0.0.255", "256", "0007", ".", "-", " ", "😀é"]
+FRAGMENTS += ["+1 (555) 010-9999", "+4", "\n"]
 FRAGMENTS += ["4111 1111 1111 1111", "4111-1111-1111-1112", "\ufeff"]
 
 

@@ -33,7 +33,8 @@ def brute_force(points):
 
 
 def test_links_and_groups_equal_brute_force(spark):
-    rows = by_id(find_similar_vectors(embeddings(spark, enumerate(cloud())), search=GraphSearch(part_rows=300)), "vec_id")
+    vectors = embeddings(spark, enumerate(cloud()))
+    rows = by_id(find_similar_vectors(vectors, search=GraphSearch(part_rows=300)), "vec_id")
     links, components = brute_force(cloud())
     assert [(row.n_links, row.component_id) for row in rows] == list(zip(links, components, strict=True))
     assert all(row.kept == (row.vec_id == row.component_id) and row.recall == 1 for row in rows)
@@ -56,7 +57,8 @@ def test_the_audit_measures_recall_and_widens_a_poor_search(spark):
 def test_pruning_keeps_one_neighbour_per_direction():
     angles = np.radians([0, 10, 12, -30, 100])
     points = np.column_stack([np.cos(angles), np.sin(angles)])
-    assert robust_prune(points, np.array([0]), np.array([[4, 2, 0, NONE, 3, 1, 1]]), 4, 1.2).tolist() == [[1, 3, 4, NONE]]
+    candidates = np.array([[4, 2, 0, NONE, 3, 1, 1]])
+    assert robust_prune(points, np.array([0]), candidates, degree=4, alpha=1.2).tolist() == [[1, 3, 4, NONE]]
 
 
 def test_odd_rows(spark):
@@ -65,7 +67,8 @@ def test_odd_rows(spark):
     vectors = with_clashing_columns(embeddings(spark, [*enumerate(unusable), *usable]), "kept", "copies")
     rows = by_id(find_similar_vectors(vectors), "vec_id")
     expected = [(2, 20, True), (2, 20, True), (2, 20, False), (0, 22, True), (2, 20, False)]
-    assert [(row.n_links, row.component_id, row.kept) for row in rows] == [*((0, at, True) for at in range(12)), *expected]
+    alone = [(0, own, True) for own in range(len(unusable))]
+    assert [(row.n_links, row.component_id, row.kept) for row in rows] == alone + expected
     assert_passed_through(rows)
 
 

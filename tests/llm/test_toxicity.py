@@ -1,7 +1,5 @@
 from __future__ import annotations
 
-import random
-
 import pytest
 
 from modelyard.llm.toxicity import train_toxicity_model
