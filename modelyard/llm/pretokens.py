@@ -11,8 +11,9 @@ import sys
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 
+from modelyard.llm.arrays import offsets_of
 from modelyard.llm.texts import code_points, flat_bytes, from_flat_bytes
 
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
@@ -21,11 +22,15 @@ _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
 def character_kinds() -> np.ndarray:
     """For every code point, whether it is a letter, a number, white space or something else."""
-    every = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
-    kinds = np.full(len(every), _OTHER, np.uint8)
-    for kind, pattern in ((_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+"), (_SPACE, r"\p{White_Space}+")):
-        for run in regex.finditer(pattern, every):
-            kinds[run.start() : run.end()] = kind
+    points = np.arange(sys.maxunicode + 1, dtype="<u4")
+    every = points.tobytes().decode("utf-32-le", "replace").encode()
+    offsets = offsets_of(1 + np.searchsorted([0x80, 0x800, 0x10000], points, "right"))
+    characters = from_flat_bytes(np.frombuffer(every, np.uint8), offsets).view(pa.large_string())
+    kinds = np.full(len(points), _OTHER, np.uint8)
+    for kind, test in ((_LETTER, pc.utf8_is_alpha), (_NUMBER, pc.utf8_is_numeric), (_SPACE, pc.utf8_is_space)):
+        kinds[test(characters).to_numpy(zero_copy_only=False)] = kind
+    # Arrow takes the four ASCII separators for white space, which Unicode does not.
+    kinds[0x1C:0x20] = _OTHER
     return kinds
 
 

@@ -3,9 +3,11 @@ from __future__ import annotations
 import itertools
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import regex
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -33,6 +35,15 @@ def test_words_are_the_matches_of_the_pattern(texts):
     assert found == [regex.findall(brute_force.SPLIT_PATTERN, text) for text in texts]
 
 
+@pytest.mark.parametrize(("pattern", "example"), [(r"\p{L}", "a"), (r"\p{N}", "1"), (r"\s", " ")])
+def test_all_characters_are_of_the_kind_that_tiktoken_takes_them_for(pattern, example):
+    every = "".join(map(chr, [*range(0xD800), *range(0xE000, len(KINDS))]))
+    single_bytes = {bytes([value]): value for value in range(256)}
+    matcher = tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={})
+    own = "".join(map(chr, np.flatnonzero(KINDS == KINDS[ord(example)])))
+    assert own.encode() == bytes(matcher.encode_ordinary(every))
+
+
 @pytest.mark.parametrize("shared_words", [0, 2**20])
 def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, vocabulary, shared_words):
     rng = random.Random(0)
