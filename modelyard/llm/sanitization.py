@@ -20,7 +20,7 @@ _TERM = r"[\p{L}\p{M}]++"
 _FINDINGS = "array<struct<start: int, order: int, end: int, kind: string, replacement: string>>"
 
 
-def sanitize(docs: DataFrame, tolerated: float = 0.9, support: int = 3, context: int = 120, stem: int = 2) -> DataFrame:
+def sanitize(docs: DataFrame, tolerated: float = 0.9, support: int = 1, context: int = 120, stem: int = 2) -> DataFrame:
     """Add ``spans``, all that is to be hidden, and ``clean_text``, in which it is replaced.
 
     Identifiers become their kind, as in ``[email]``. A term, which is a run of letters, within ``context``

@@ -33,13 +33,15 @@ def test_identifiers_equal_those_of_the_plain_patterns(spark):
 def test_terms_that_give_an_identifier_away_are_generalised_or_removed(spark):
     # Of 64 documents, 4 hold the address: 4 bits. Both names reveal all 4, "north" 1. "ma" carries under 1 bit.
     private = [f"Ask Marwenna Zyxt of the north é, m.z@example.org, on day {day}" for day in range(4)]
-    twice = [f"Quillon has q@example.org since day {day}" for day in range(2)]
+    twice = [f"Quillon of q@example.org on day {day}" for day in range(2)]
     public = [f"Ask the man of the {'north' if day < 28 else 'south'} é on day {day}" for day in range(58)]
-    result = sanitize(documents(spark, [*private, *twice, *public]))
+    docs = documents(spark, [*private, *twice, *public])
+    result = sanitize(docs)
     rows = by_id(result)
     assert rows[0].spans == [("generalized", 4, 12), ("removed", 13, 17), ("email", 34, 49)]
     assert rows[0].clean_text == "Ask ma* [removed] of the north é, [email], on day 0"
-    assert rows[4].clean_text == "Quillon has [email] since day 0"
+    assert rows[4].clean_text == "[removed] of [email] on day 0"
+    assert by_id(sanitize(docs, support=3))[4].clean_text == "Quillon of [email] on day 0"
     assert [(row.spans, row.clean_text) for row in rows[6:]] == [([], text) for text in public]
     assert not re.search("Python|Arrow|Pandas", plan_of(result))
 
