@@ -85,13 +85,17 @@ class LogBilinear:
         inputs, mixing, outputs, bias = self.layers(weights)
         tokens = np.flatnonzero(sequence != self.units)
         predicted = inputs.take(self._contexts(sequence, tokens), axis=0).reshape(len(tokens), -1) @ mixing
-        # Training keeps the logits near log-probabilities, so their exponentials are far from overflowing.
         vectors, shares, totals = np.ascontiguousarray(outputs.T), np.exp(bias[:, 0]), np.empty(len(tokens))
-        for start in range(0, len(tokens), _ROWS_AT_ONCE):
-            logits = predicted[start : start + _ROWS_AT_ONCE] @ vectors
-            totals[start : start + _ROWS_AT_ONCE] = np.exp(logits, out=logits) @ shares
+        with np.errstate(over="ignore", divide="ignore"):
+            for start in range(0, len(tokens), _ROWS_AT_ONCE):
+                logits = predicted[start : start + _ROWS_AT_ONCE] @ vectors
+                totals[start : start + _ROWS_AT_ONCE] = np.exp(logits, out=logits) @ shares
+            normalisers = np.log(totals)
+        # Training keeps the logits near log-probabilities. Should a sum leave single precision, it is taken again.
+        extreme = ~(np.abs(normalisers) < 60)
+        normalisers[extreme] = np.logaddexp.reduce(predicted[extreme] @ vectors + bias.T, axis=1)
         targets = sequence[tokens]
-        return np.einsum("ij,ij->i", predicted, outputs.take(targets, axis=0)) + bias[targets, 0] - np.log(totals)
+        return np.einsum("ij,ij->i", predicted, outputs.take(targets, axis=0)) + bias[targets, 0] - normalisers
 
     def _shapes(self) -> list[tuple[int, int]]:
         size = self.dimensions

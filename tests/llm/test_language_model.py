@@ -64,6 +64,14 @@ def test_the_probabilities_of_all_words_add_up_to_one(model):
     assert known + of_unit[0] == pytest.approx(1, abs=1e-5)
 
 
+def test_probabilities_stay_normalised_under_extreme_weights():
+    network = LogBilinear(4, context=1, dimensions=2)
+    weights = np.random.default_rng(0).normal(0, 10, len(network.initial_weights(np.ones(4)))).astype(np.float32)
+    sequence = np.array([[4, first, second] for first in range(4) for second in range(4)]).ravel()
+    second_words = np.exp(network.log_probabilities(weights, sequence)[1::2]).reshape(4, 4)
+    assert second_words.sum(axis=1) == pytest.approx(1, abs=1e-3)
+
+
 def test_the_weights_do_not_depend_on_the_layout(spark, model):
     again = train_language_model(documents(spark, TRAINING).repartition(7), **SIZES)
     np.testing.assert_allclose(again.weights, model.weights, atol=1e-5)
