@@ -6,6 +6,7 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
@@ -65,11 +66,11 @@ def _short_rows(df: DataFrame, limit: int) -> DataFrame:
     The executors withhold the long values of a row that takes more than its share. Those are fetched only once
     the sizes have shown that the whole table is small.
     """
-    is_long = {f"c{place}": isinstance(field.dataType, _OF_ANY_LENGTH) for place, field in enumerate(df.schema)}
-    measured = ", ".join(filter(is_long.get, is_long))
-    size = f"octet_length(to_json(struct({measured})))" if measured else "0"
-    values = (f"if(size <= {_share(limit)}, {name}, NULL) AS {name}" if is_long[name] else name for name in is_long)
-    return df.toDF(*is_long).selectExpr("*", f"{size} AS size").selectExpr(*values, "size").limit(limit + 1)
+    types = {f"c{place}": field.dataType for place, field in enumerate(df.schema.toNullable())}
+    long = [name for name, data_type in types.items() if isinstance(data_type, _OF_ANY_LENGTH)]
+    size = F.expr(f"octet_length(to_json(struct({', '.join(long)})))" if long else "0")
+    guarded = {name: F.expr(f"if(size <= {_share(limit)}, {name}, NULL)").cast(types[name]) for name in long}
+    return df.toDF(*types).withColumn("size", size).withColumns(guarded).limit(limit + 1)
 
 
 def _any_withheld(sizes: Sequence[int], limit: int) -> bool:

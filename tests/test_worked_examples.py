@@ -172,7 +172,7 @@ def test_numbers_run_on_across_ranges_and_batches(spark):
 
 def test_long_values_leave_the_executors_only_if_all_together_are_small(spark, monkeypatch):
     monkeypatch.setattr(bounded, "_SMALL_BYTES", 10**6)
-    few, many = (spark.range(count).selectExpr("id", "repeat('x', 100000) AS text") for count in (3, 30))
+    few, many = (spark.range(count).selectExpr("id", "struct(id)", "repeat('x', 100000)") for count in (3, 30))
     assert collect_bounded(few, "texts") == copy_if_small(few).collect() == few.collect()
     assert {row[1] for row in bounded._short_rows(many, 100).collect()} == {None}
     assert copy_if_small(many) is None
