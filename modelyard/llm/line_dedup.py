@@ -14,7 +14,8 @@ from modelyard.functions.binding import bind
 from modelyard.llm.edit_distance import within_edits
 from modelyard.llm.frames import DOCUMENT, document_key, join_results, join_summary, keep, spare_name
 
-_NOT_BLANK = r"[^\x20\x09-\x0D]"
+_BLOCK_BYTES = 2**17
+_WIDTH_STEP = 8
 # Latin letters from the most to the least common. They are dealt in turn into classes that change about equally often.
 _BY_FREQUENCY = "etaoinshrdlcumwfgypbvkjxqz"
 
@@ -28,13 +29,9 @@ def find_repeated_lines(docs: DataFrame, edits: int = 2, shortest: int = 30, cro
 
     An index entry that more than ``crowd`` lines share is split further. That changes the cost, not the result.
     """
-
-    def results(found: Column) -> dict[str, Column]:
-        lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(_NOT_BLANK))
-        n_lines, n_own = (F.zeroifnull(F.array_size(counted)).cast("long") for counted in (lines, found["own"]))
-        return {"clean_text": _rebuilt(found["own"]), "n_lines": n_lines, "n_removed": n_lines - n_own}
-
-    return join_results(docs, _own_lines(docs, edits, shortest, crowd), results)
+    name = spare_name(docs, "rebuilt")
+    rebuilt = join_results(docs, _own_lines(docs, edits, shortest, crowd), lambda found: {name: _rebuilt(found["own"])})
+    return rebuilt.withColumns({part: F.col(name)[part] for part in ("clean_text", "n_lines", "n_removed")}).drop(name)
 
 
 def drop_repeated_lines(docs: DataFrame, edits: int = 2, shortest: int = 30, crowd: int = 16) -> DataFrame:
@@ -42,8 +39,8 @@ def drop_repeated_lines(docs: DataFrame, edits: int = 2, shortest: int = 30, cro
     stays = spare_name(docs, "stays")
 
     def results(found: Column) -> dict[str, Column]:
-        had_lines = F.coalesce(F.col("text").rlike(_NOT_BLANK), F.lit(False))
-        return {"text": _rebuilt(found["own"]), stays: ~had_lines | (F.array_size(found["own"]) > 0)}
+        had_lines = F.coalesce(_has_ink(F.col("text")), F.lit(False))
+        return {"text": _rebuilt(found["own"])["clean_text"], stays: ~had_lines | (F.array_size(found["own"]) > 0)}
 
     return join_results(docs, _own_lines(docs, edits, shortest, crowd), results).where(F.col(stays)).drop(stays)
 
@@ -59,48 +56,68 @@ def _own_lines(docs: DataFrame, edits: int, shortest: int, crowd: int) -> DataFr
 
 
 def _rebuilt(own: Column) -> Column:
-    """The text with only its blank lines and those numbered in ``own``."""
+    """The text with only its blank lines and those numbered in ``own``, and the counts of lines."""
+    own = F.coalesce(own, F.array())
 
     def rebuild(lines: Column) -> Column:
-        blank = F.array_compact(F.transform(lines, lambda line, number: F.when(~line.rlike(_NOT_BLANK), number)))
-        staying = F.sort_array(F.concat(F.coalesce(own, F.array()), blank))
-        return F.array_join(F.transform(staying, lambda number: lines[number]), "\n")
+        def with_blank(blank: Column) -> Column:
+            staying = F.transform(F.sort_array(F.concat(own, blank)), lambda number: lines[number])
+            count = F.zeroifnull(F.array_size(lines) - F.array_size(blank)).cast("long")
+            text = F.array_join(staying, "\n")
+            return F.struct(text.alias("clean_text"), count.alias("n_lines"), (count - F.size(own)).alias("n_removed"))
+
+        numbers = F.transform(lines, lambda line, number: F.when(~_has_ink(line), number))
+        return bind(F.array_compact(numbers), with_blank)
 
     return bind(F.split("text", "\n"), rebuild)
 
 
+def _has_ink(text: Column) -> Column:
+    """Whether the text is not blank. Its first character nearly always tells, and spares decoding the rest."""
+    return (F.ascii(text) > ord(" ")) | text.rlike(r"[^\x20\x09-\x0D]")
+
+
 def _distinct_lines(keyed: DataFrame, edits: int, shortest: int) -> DataFrame:
-    """The first ``place`` and the ``keys`` of each line. A 128-bit fingerprint is shuffled instead of the text."""
-    text = F.col("text")
-    lines = keyed.select(*DOCUMENT, F.posexplode(F.split(text, "\n")).alias("line", "text")).where(text.rlike(_NOT_BLANK))
-    described = lines.withColumn("length", F.length(text)).select(
+    """The first ``place`` and the ``keys`` of each line. A 128-bit fingerprint is shuffled instead of the text.
+
+    Lines of about the same length have segments of the same width. The keys are the hashes of a line's own segments,
+    then those of its other probes, and last, if a few edits could give it another width, the probes for that one.
+    """
+    text, length, own, other = map(F.col, ("text", "length", "own", "other"))
+    lines = keyed.select(*DOCUMENT, F.posexplode(F.split(text, "\n")).alias("line", "text")).where(_has_ink(text))
+    step = _WIDTH_STEP * (edits + 1)
+    below, width, above = (((length + change) / step).cast("int") * _WIDTH_STEP for change in (-edits, 0, edits))
+    measured = lines.withColumns({"length": F.length(text), "bytes": text.cast("binary")})
+    in_own, in_other = _probes(own, edits), _probes(other, edits)
+    keys = F.when(length < shortest, None).when(own == other, in_own).otherwise(F.concat(in_own, in_other))
+    described = measured.withColumns({"own": width, "other": below + above - width}).select(
         F.xxhash64(text).alias("high"),
-        F.xxhash64("length", text).alias("low"),
-        F.struct(*DOCUMENT, "line").alias("place"),
-        F.when(F.col("length") >= shortest, _keys(text, F.col("length"), edits)).alias("keys"),
+        F.xxhash64(length, text).alias("low"),
+        F.struct(F.struct(*DOCUMENT, "line").alias("place"), keys.alias("keys")).alias("first"),
     )
-    return described.groupBy("high", "low").agg(F.min(F.struct("place", "keys")).alias("first")).select("first.*")
+    return described.groupBy("high", "low").agg(F.min("first").alias("first")).select("first.*")
 
 
-def _keys(text: Column, length: Column, edits: int) -> Column:
-    """The hashes of a line's ``edits + 1`` segments, followed by those of its other probes.
+def _probes(width: Column, edits: int) -> Column:
+    """Hashes of the substrings that could be an intact segment of ``width`` characters, the unmoved ones first.
 
-    Lines of about the same length share a layout. Some intact segment has no more edits before it than segments,
-    nor after it, so counted from the nearer end it has moved by no more than its number from that end.
+    Some intact segment has no more edits before it than segments, nor after it. So counted from the nearer end of
+    the line, it has moved by no more than its number from that end. Only its outer ``width`` bytes are hashed,
+    because bytes are found without walking over the characters before them.
     """
-    step = 8 * max(edits, 1)
+    text, size = F.col("text"), F.length("bytes")
 
-    def key(layout: Column, segment: int, shift: int) -> Column:
-        width = (layout * step / (edits + 1)).cast("int")
-        start = segment * width if 2 * segment <= edits else length - (edits + 1 - segment) * width
-        return F.xxhash64(layout, F.lit(segment), F.substring(text, start + shift + 1, width))
+    def probe(segment: int, number: int, shift: int) -> Column:
+        is_left, skipped = 2 * segment <= edits, number * width + shift
+        if number:
+            part = F.left if is_left else F.right
+            skipped = F.when(size == F.col("length"), skipped).otherwise(F.octet_length(part(text, skipped)))
+        start = skipped if is_left else size - skipped - width
+        return F.xxhash64(F.lit(segment), F.substring("bytes", start + 1, width))
 
-    reach = [min(segment, edits - segment) for segment in range(edits + 1)]
-    probes = [(segment, shift) for segment, most in enumerate(reach) for shift in range(-most, most + 1)]
-    probes.sort(key=lambda probe: probe[1] != 0)
-    below, own, above = (((length + change) / step).cast("int") for change in (-edits, 0, edits))
-    in_own, in_next = ([key(layout, *probe) for probe in probes] for layout in (own, below + above - own))
-    return F.when(below == above, F.array(*in_own)).otherwise(F.array(*in_own, *in_next))
+    numbers = [min(segment, edits - segment) for segment in range(edits + 1)]
+    probes = [(segment, own, shift) for segment, own in enumerate(numbers) for shift in range(-own, own + 1)]
+    return F.array(*(probe(*one) for one in sorted(probes, key=lambda one: one[2] != 0)))
 
 
 def _sharing_a_key(distinct: DataFrame, edits: int, crowd: int) -> DataFrame:
@@ -122,7 +139,7 @@ def _with_text(wanted: DataFrame, keyed: DataFrame, edits: int) -> DataFrame:
     fetched = wanted.join(keyed, list(DOCUMENT)).select(*DOCUMENT, bind(F.split("text", "\n"), fetch).alias("lines"))
     lines = fetched.dropDuplicates(list(DOCUMENT)).select(*DOCUMENT, F.inline("lines"))
     strands = F.array(*(F.regexp_replace("text", others, "") for others in _outside_classes(2 * edits + 1)))
-    described = F.transform(strands, lambda strand: F.struct(F.length(strand).alias("size"), F.hash(strand).alias("hash")))
+    described = F.transform(strands, lambda own: F.struct(F.length(own).alias("size"), F.hash(own).alias("hash")))
     return lines.select(F.struct(*DOCUMENT, "line").alias("place"), "text", "entries", described.alias("strands"))
 
 
@@ -138,24 +155,43 @@ def _near_repeats(suspects: DataFrame, edits: int) -> DataFrame:
     """The places of the lines that are within ``edits`` of an earlier line."""
     # An edit changes at most two of the 2k + 1 strands. One is intact, so a crowded entry can be split by strand.
     by_strand = F.transform("strands", lambda strand, number: F.xxhash64("key", number, strand["hash"]))
-    bucket = F.explode(F.when(F.col("crowded"), by_strand).otherwise(F.array("key")))
-    entries = suspects.select("place", "strands", F.inline("entries"))
-    probes = entries.select(bucket.alias("bucket"), "place", F.col("strands.size").alias("sizes"), "indexed", "crowded")
-    index = probes.where("indexed").select("bucket", "crowded", F.struct("place", "sizes").alias("earlier"))
+    bucket = F.explode(F.when(F.col("crowded"), by_strand).otherwise(F.array("key"))).alias("bucket")
+    line = F.struct("place", F.col("strands.size").alias("sizes")).alias("line")
+    probes = suspects.select("*", F.inline("entries")).select(bucket, line, "text", "indexed", "crowded")
+    sparse, crowds = probes.where("NOT crowded"), probes.where("crowded")
+
+    # In a crowd a line first meets only the earliest. That settles most near copies in linear time.
+    index = sparse.where("indexed").select("bucket", F.col("line").alias("earlier"))
+    leaders = crowds.where("indexed").groupBy("bucket").agg(F.min("line").alias("earlier"))
+    candidates = sparse.join(index, "bucket").unionByName(join_summary(crowds, leaders, "bucket"))
+    likely = candidates.where(_may_repeat(F.col("line"), F.col("earlier"), edits))
+    pairs = likely.select("line.place", F.col("earlier.place").alias("source")).distinct()
+    texts = suspects.select("place", "text")
+    both = pairs.join(texts.toDF("source", "source_text"), "source").join(texts, "place")
+    found = keep(both.where(within_edits(F.col("text"), F.col("source_text"), edits)).select("place"), "repeats")
+
+    waiting = crowds.join(found, F.col("line.place") == F.col("place"), "left_anti")
+    return found.union(keep(_repeats_in_crowds(waiting, crowds.where("indexed"), edits), "repeats"))
+
 
-    # Most lines of a crowd of near copies repeat its very first line, and then need not meet the others.
-    leaders = index.where("crowded").groupBy("bucket").agg(F.min("earlier").alias("earlier"))
-    early = keep(_verified(join_summary(probes.where("crowded"), leaders, "bucket"), suspects, edits), "repeats")
-    others = probes.join(early, "place", "left_anti").join(index.drop("crowded"), "bucket")
-    return keep(early.union(_verified(others, suspects, edits)), "repeats")
+def _repeats_in_crowds(waiting: DataFrame, index: DataFrame, edits: int) -> DataFrame:
+    """Deal each bucket into blocks of bounded size, and let a line search each of them until it finds a match."""
+    count = F.ceil(F.sum(F.octet_length("text")) / _BLOCK_BYTES).alias("blocks")
+    sizes = index.groupBy("bucket").agg(count, F.count("*").alias("lines")).where("lines > 1")
+    own_block = F.xxhash64("bucket", F.pmod(F.xxhash64("line.place"), "blocks")).alias("block")
+    members = F.collect_list(F.struct("line", "text")).alias("members")
+    blocks = join_summary(index, sizes, "bucket").groupBy(own_block).agg(members)
+    every_block = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda number: F.xxhash64("bucket", number))
+    visits = join_summary(waiting, sizes, "bucket").select("line", "text", F.explode(every_block).alias("block"))
 
+    def is_source(other: Column) -> Column:
+        return _may_repeat(F.col("line"), other["line"], edits) & within_edits(F.col("text"), other["text"], edits)
 
-def _verified(candidates: DataFrame, suspects: DataFrame, edits: int) -> DataFrame:
-    """The places whose candidate ``earlier`` is indeed earlier and within ``edits``."""
-    changes = [F.col("sizes")[strand] - F.col("earlier.sizes")[strand] for strand in range(2 * edits + 1)]
+    return join_summary(visits, blocks, "block").where(F.exists("members", is_source)).select("line.place").distinct()
+
+
+def _may_repeat(line: Column, other: Column, edits: int) -> Column:
+    """Whether ``other`` is earlier, and the strands have neither gained nor lost more than ``edits`` characters."""
+    changes = [line["sizes"][strand] - other["sizes"][strand] for strand in range(2 * edits + 1)]
     gained, lost = (sum(F.greatest(sign * change, F.lit(0)) for change in changes) for sign in (1, -1))
-    likely = candidates.where((gained <= edits) & (lost <= edits) & (F.col("earlier.place") < F.col("place")))
-    pairs = likely.select("place", F.col("earlier.place").alias("source")).distinct()
-    texts = suspects.select("place", "text")
-    both = pairs.join(texts.toDF("source", "source_text"), "source").join(texts, "place")
-    return both.where(within_edits(F.col("text"), F.col("source_text"), edits)).select("place").distinct()
+    return (other["place"] < line["place"]) & (gained <= edits) & (lost <= edits)

@@ -51,7 +51,8 @@ def test_the_banded_distance_agrees_with_the_full_table(spark, edits):
 
 
 @pytest.mark.parametrize(("edits", "shortest", "crowd"), [(2, 30, 16), (3, 1, 1)])
-def test_removed_lines_equal_brute_force(spark, edits, shortest, crowd):
+def test_removed_lines_equal_brute_force(spark, monkeypatch, edits, shortest, crowd):
+    monkeypatch.setattr("modelyard.llm.line_dedup._BLOCK_BYTES", 300)
     rng = random.Random(1)
     originals = [prose(length, 40)[:length] for length in (3, 16, 24, 29, 30, 31, 32, 47, 48, 49, 64, 71, 72, 120)]
     lines = [edited(rng, rng.choice(originals), rng.randint(0, 4)) for _ in range(500)] + ["", " "] * 10
