@@ -10,7 +10,7 @@ import base64
 import json
 import os
 import zlib
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,8 @@ from modelyard.llm.spans import concatenate
 from modelyard.llm.texts import dictionary_codes
 
 _BLOCK_BYTES = 2 * 2**20
-_RANKS_PER_BUCKET = 3
+# From here on characters take four bytes in UTF-8, and they sort as their numbers do.
+_FIRST_CHARACTER = 0x10000
 
 
 class ByteBpe:
@@ -68,35 +69,37 @@ class ByteBpe:
     def encode_word(self, word: Column) -> Column:
         """The ids of one word of at least one byte.
 
-        Each step of the fold takes the neighbours whose union has the lowest rank, and merges them wherever they
-        stand, from the left. A piece is a space and its bytes in hexadecimal, so that the step is one ``replace``.
+        Each step of the fold finds the neighbours whose union has the lowest rank, and merges them wherever they
+        stand, from the left. A token is held as one four-byte character, so that the merge is a plain ``replace``.
         """
+        buckets = self._merge_buckets()
 
-        def fold(rank: Callable[[Column], Column]) -> Column:
+        def fold(merges: Column) -> Column:
             def step(state: Column, _: Column) -> Column:
-                pieces = state["pieces"]
+                tokens = state["tokens"]
 
-                def merge_lowest(ranks: Column) -> Column:
-                    def merge(place: Column) -> Column:
-                        left, right = pieces[place - 1], pieces[place]
-                        pair, union = F.concat(left, comma, right, comma), F.concat(left, F.ltrim(right), comma)
-                        merged = F.split(F.replace(F.array_join(pieces, ","), pair, union), ",")
-                        return _state(F.when(place.isNull(), pieces).otherwise(merged), place.isNull())
+                def union_at(start: Column) -> Column:
+                    pair = F.substring(tokens, start, 8)
+                    return merges[F.crc32(pair).bitwiseAND(len(buckets) - 1)][pair]
 
-                    return bind(F.array_position(ranks, F.array_min(ranks)).cast("int"), merge)
+                def merge_lowest(unions: Column) -> Column:
+                    def merge(lowest: Column) -> Column:
+                        pair = F.substring(tokens, 4 * F.array_position(unions, lowest) - 3, 8)
+                        merged = F.replace(tokens.cast("string"), pair.cast("string"), lowest).cast("binary")
+                        return _state(F.coalesce(merged, tokens), lowest.isNull())
 
-                rights = F.slice(pieces, 2, F.size(pieces) - 2)
-                ranks = F.transform(rights, lambda right, place: rank(F.concat(pieces[place], F.ltrim(right))))
-                return F.when(state["done"], state).otherwise(bind(ranks, merge_lowest))
+                    return bind(F.array_min(unions), merge)
 
-            # The list of pieces ends in an empty one, so that a comma follows each of the others.
-            digits, comma = F.hex(word).cast("binary"), F.lit(",")
-            places = F.sequence(F.lit(1), 2 * F.length(word), F.lit(2))
-            singles = bind(digits, lambda hexed: F.transform(places, lambda at: _piece(F.substring(hexed, at, 2))))
-            merged = F.aggregate(places, _state(F.array_append(singles, ""), F.lit(False)), step)["pieces"]
-            return F.transform(F.array_remove(merged, ""), rank)
+                starts = F.sequence(F.lit(1), F.greatest(F.length(tokens) - 7, F.lit(1)), F.lit(4))
+                return F.when(state["done"], state).otherwise(bind(F.transform(starts, union_at), merge_lowest))
 
-        return self._with_ranks(fold)
+            singles = "".join(_character(self.ranks[bytes([value])]) for value in range(256))
+            unmerged = F.translate(F.decode(word, "ISO-8859-1"), bytes(range(256)).decode("latin-1"), singles)
+            steps = F.array_repeat(F.lit(0), F.length(word) - 1)
+            return F.aggregate(steps, _state(unmerged.cast("binary"), F.lit(False)), step)["tokens"].cast("string")
+
+        merged = bind(_literal(buckets, "array<map<string, string>>").cast("array<map<binary, string>>"), fold)
+        return F.transform(F.split(merged, ""), lambda token: F.ascii(token) - _FIRST_CHARACTER)
 
     def decode(self, ids: Column) -> Column:
         """The bytes that ``ids`` stand for; null for null. An id that the vocabulary lacks is an error."""
@@ -104,32 +107,32 @@ class ByteBpe:
         for token, rank in self.ranks.items():
             tokens[rank] = base64.b64encode(token).decode()
         pieces = _literal(tokens, "array<binary>")
-        return concatenate(F.transform(ids, lambda at: F.coalesce(F.get(pieces, at), F.raise_error("unknown token id"))))
-
-    def _with_ranks(self, use: Callable[[Callable[[Column], Column]], Column]) -> Column:
-        """``use(rank)``. Spark searches a map from end to end, so the ranks lie in many small maps, by checksum."""
-        buckets = [{} for _ in range(len(self.ranks) // _RANKS_PER_BUCKET)]
-        for token, rank in self.ranks.items():
-            piece = f" {token.hex().upper()}"
-            buckets[zlib.crc32(piece.encode()) % len(buckets)][piece] = rank
-
-        def with_maps(maps: Column) -> Column:
-            return use(lambda piece: bind(piece, lambda key: maps[F.crc32(key) % len(buckets)][key]))
+        unknown = F.raise_error("unknown token id")
+        return concatenate(F.transform(ids, lambda token: F.coalesce(F.get(pieces, token), unknown)))
 
-        return bind(_literal(buckets, "array<map<string, int>>"), with_maps)
+    def _merge_buckets(self) -> list[dict[str, str]]:
+        """The union of each pair of tokens that has one. Spark searches a map by scanning, so the maps are small."""
+        buckets = [{} for _ in range(2 ** len(self.ranks).bit_length())]
+        characters = {token: _character(rank) for token, rank in self.ranks.items()}
+        for token, union in characters.items():
+            for cut in range(1, len(token)):
+                if token[:cut] in characters and token[cut:] in characters:
+                    pair = characters[token[:cut]] + characters[token[cut:]]
+                    buckets[zlib.crc32(pair.encode()) % len(buckets)][pair] = union
+        return buckets
 
 
 def _literal(value: list, data_type: str) -> Column:
     """A large constant that reaches the JVM in one call. The optimiser folds it into a literal."""
-    return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
+    return F.from_json(F.lit(json.dumps(value, separators=(",", ":"), ensure_ascii=False)), data_type)
 
 
-def _piece(digits: Column) -> Column:
-    return F.concat(F.lit(" "), digits.cast("string"))
+def _character(rank: int) -> str:
+    return chr(_FIRST_CHARACTER + rank)
 
 
-def _state(pieces: Column, done: Column) -> Column:
-    return F.struct(pieces.alias("pieces"), done.alias("done"))
+def _state(tokens: Column, done: Column) -> Column:
+    return F.struct(tokens.alias("tokens"), done.alias("done"))
 
 
 def _known_stretches(texts: pa.Array, kinds: np.ndarray, lexicon: pa.RecordBatch) -> dict:
