@@ -7,6 +7,7 @@ broadcast. Other words are merged where they stand, by the same expression. No d
 from __future__ import annotations
 
 import base64
+import itertools
 import json
 import os
 import zlib
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from modelyard.functions.binding import bind
 from modelyard.llm.arrays import as_lists
 from modelyard.llm.frames import keep, map_texts, with_results
-from modelyard.llm.lexicon import as_lexicon, count_words, frequent_words, look_up
+from modelyard.llm.lexicon import Lexicon, count_words, frequent_words
 from modelyard.llm.pretokens import character_kinds, split_pretokens
 from modelyard.llm.spans import concatenate
 from modelyard.llm.texts import dictionary_codes
@@ -31,12 +32,17 @@ _FIRST_CHARACTER = 0x10000
 
 
 class ByteBpe:
-    """A trained vocabulary: the rank, which is also the id, of each token. Every single byte must have one."""
+    """A trained vocabulary: the rank, which is also the id, of each token.
+
+    Every single byte must be a token, and every longer one must arise from merges of lower ranks, as in any
+    vocabulary that BPE training has made.
+    """
 
     def __init__(self, ranks: Mapping[bytes, int]) -> None:
         if any(bytes([value]) not in ranks for value in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
-        self.ranks = ranks
+        self.ranks, self._buckets = ranks, 2 ** (len(ranks).bit_length() - 1)
+        self._merges = _as_json(_merge_buckets(ranks, self._buckets))
 
     @classmethod
     def load(cls, name: str, folder: str | None = None) -> ByteBpe:
@@ -55,7 +61,7 @@ class ByteBpe:
         frequent = frequent_words(keep(counts.where("uses > 1"), "word-counts"), shared_words)
         dealt = frequent.repartition(docs.sparkSession.sparkContext.defaultParallelism)
         encoded = dealt.select("word", self.encode_word(F.col("word")).alias("ids"))
-        lexicon = docs.sparkSession.sparkContext.broadcast(as_lexicon(encoded.toArrow()))
+        lexicon = Lexicon(docs.sparkSession, encoded.toArrow())
 
         def assemble(parts: Column) -> dict[str, Column]:
             others = F.transform(parts["others"], self.encode_word)
@@ -63,7 +69,7 @@ class ByteBpe:
             return {"token_ids": F.flatten(F.flatten(in_turn))}
 
         schema = "known array<array<int>>, others array<binary>"
-        parts = map_texts(text, lambda texts: _known_stretches(texts, kinds, lexicon.value), schema, _BLOCK_BYTES)
+        parts = map_texts(text, lambda texts: _known_stretches(texts, kinds, lexicon), schema, _BLOCK_BYTES)
         return with_results(docs, parts, assemble)
 
     def encode_word(self, word: Column) -> Column:
@@ -72,7 +78,6 @@ class ByteBpe:
         Each step of the fold finds the neighbours whose union has the lowest rank, and merges them wherever they
         stand, from the left. A token is held as one four-byte character, so that the merge is a plain ``replace``.
         """
-        buckets = self._merge_buckets()
 
         def fold(merges: Column) -> Column:
             def step(state: Column, _: Column) -> Column:
@@ -80,7 +85,7 @@ class ByteBpe:
 
                 def union_at(start: Column) -> Column:
                     pair = F.substring(tokens, start, 8)
-                    return merges[F.crc32(pair).bitwiseAND(len(buckets) - 1)][pair]
+                    return merges[F.crc32(pair).bitwiseAND(self._buckets - 1)][pair]
 
                 def merge_lowest(unions: Column) -> Column:
                     def merge(lowest: Column) -> Column:
@@ -98,7 +103,7 @@ class ByteBpe:
             steps = F.array_repeat(F.lit(0), F.length(word) - 1)
             return F.aggregate(steps, _state(unmerged.cast("binary"), F.lit(False)), step)["tokens"].cast("string")
 
-        merged = bind(_literal(buckets, "array<map<string, string>>").cast("array<map<binary, string>>"), fold)
+        merged = bind(_literal(self._merges, "array<map<string, string>>").cast("array<map<binary, string>>"), fold)
         return F.transform(F.split(merged, ""), lambda token: F.ascii(token) - _FIRST_CHARACTER)
 
     def decode(self, ids: Column) -> Column:
@@ -106,25 +111,40 @@ class ByteBpe:
         tokens = [None] * (max(self.ranks.values()) + 1)
         for token, rank in self.ranks.items():
             tokens[rank] = base64.b64encode(token).decode()
-        pieces = _literal(tokens, "array<binary>")
+        pieces = _literal(_as_json(tokens), "array<binary>")
         unknown = F.raise_error("unknown token id")
         return concatenate(F.transform(ids, lambda token: F.coalesce(F.get(pieces, token), unknown)))
 
-    def _merge_buckets(self) -> list[dict[str, str]]:
-        """The union of each pair of tokens that has one. Spark searches a map by scanning, so the maps are small."""
-        buckets = [{} for _ in range(2 ** len(self.ranks).bit_length())]
-        characters = {token: _character(rank) for token, rank in self.ranks.items()}
-        for token, union in characters.items():
-            for cut in range(1, len(token)):
-                if token[:cut] in characters and token[cut:] in characters:
-                    pair = characters[token[:cut]] + characters[token[cut:]]
-                    buckets[zlib.crc32(pair.encode()) % len(buckets)][pair] = union
-        return buckets
+
+def _merge_buckets(ranks: Mapping[bytes, int], count: int) -> list[dict[str, str]]:
+    """From each pair that merges to its union. Spark searches a map by scanning it, so there are many small maps."""
+    buckets = [{} for _ in range(count)]
+    for token, rank in ranks.items():
+        if len(token) > 1:
+            pair = "".join(_character(ranks[part]) for part in _halves(token, ranks))
+            buckets[zlib.crc32(pair.encode()) % count][pair] = _character(rank)
+    return buckets
+
+
+def _halves(token: bytes, ranks: Mapping[bytes, int]) -> list[bytes]:
+    """The two tokens whose merge makes this one. A file of ranks does not list them."""
+    parts, own = [token[place : place + 1] for place in range(len(token))], ranks[token]
+    while len(parts) > 2:
+        unions = [ranks.get(left + right, own) for left, right in itertools.pairwise(parts)]
+        if min(unions) >= own:
+            raise ValueError(f"no merges of lower rank lead to the token {token!r}")
+        place = unions.index(min(unions))
+        parts[place : place + 2] = [parts[place] + parts[place + 1]]
+    return parts
+
+
+def _as_json(value: list) -> str:
+    return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
 
 
-def _literal(value: list, data_type: str) -> Column:
-    """A large constant that reaches the JVM in one call. The optimiser folds it into a literal."""
-    return F.from_json(F.lit(json.dumps(value, separators=(",", ":"), ensure_ascii=False)), data_type)
+def _literal(text: str, data_type: str) -> Column:
+    """A large constant that reaches the JVM as one JSON text. The optimiser folds it into a literal."""
+    return F.from_json(F.lit(text), data_type)
 
 
 def _character(rank: int) -> str:
@@ -135,13 +155,12 @@ def _state(tokens: Column, done: Column) -> Column:
     return F.struct(tokens.alias("tokens"), done.alias("done"))
 
 
-def _known_stretches(texts: pa.Array, kinds: np.ndarray, lexicon: pa.RecordBatch) -> dict:
+def _known_stretches(texts: pa.Array, kinds: np.ndarray, lexicon: Lexicon) -> dict:
     """Per text, the words that the lexicon lacks, and the ids of the stretches before, between and after them."""
     words, offsets = split_pretokens(texts, kinds)
     codes, vocabulary = dictionary_codes(words)
-    rows = look_up(lexicon, vocabulary)
-    ids = lexicon["ids"].take(pa.array(rows, mask=rows < 0)).take(codes)
-    others = np.flatnonzero((rows < 0)[codes])
+    ids = lexicon.look_up(vocabulary)["ids"].take(codes)
+    others = np.flatnonzero(ids.is_null())
     text = np.searchsorted(offsets, others, "right") - 1
     stretches = pa.ListArray.from_arrays(ids.offsets.take(np.sort(np.concatenate([offsets, others]))), ids.values)
     return {

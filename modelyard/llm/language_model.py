@@ -13,13 +13,12 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.llm.arrays import as_lists, owners, row_sums
 from modelyard.llm.frames import DOCUMENT, document_key, join_results, keep, map_texts
-from modelyard.llm.lexicon import as_lexicon, count_words, frequent_words, look_up
+from modelyard.llm.lexicon import Lexicon, count_words, frequent_words
 from modelyard.llm.log_bilinear import LogBilinear
 from modelyard.llm.texts import NOT_SPACE, Words, dictionary_codes, flat_bytes, from_flat_bytes
 
@@ -35,7 +34,7 @@ class LanguageModel:
     counts: DataFrame
     tokens: int
     types: int
-    lexicon: Broadcast
+    lexicon: Lexicon
     masses: np.ndarray
     network: LogBilinear
     weights: np.ndarray
@@ -49,7 +48,7 @@ class LanguageModel:
         lexicon, masses, network, weights = self.lexicon, self.masses, self.network, self.weights
 
         def parts(texts: pa.Array) -> dict:
-            tokens = _Tokens(texts, lexicon.value)
+            tokens = _Tokens(texts, lexicon)
             chances = network.log_probabilities(weights, tokens.sequence(network)) - np.log(masses)[tokens.units]
             rare = np.flatnonzero(tokens.units == _RARE_UNIT)
             return {
@@ -95,11 +94,11 @@ def train_language_model(
     units = _units_of(frequent, own_units, shared_units)
     masses = np.bincount(units, frequent["uses"].to_numpy() + 1, 1).astype(float)
     masses[_RARE_UNIT] = tokens + types + 1 - masses.sum()
-    lexicon = docs.sparkSession.sparkContext.broadcast(as_lexicon(frequent.append_column("unit", [units])))
+    lexicon = Lexicon(docs.sparkSession, frequent.append_column("unit", [units]))
     network, noise = LogBilinear(len(masses)), masses / masses.sum()
 
     def encode(texts: pa.Array) -> dict:
-        own = _Tokens(texts, lexicon.value)
+        own = _Tokens(texts, lexicon)
         sequence = own.sequence(network)
         offsets = own.offsets + network.context * np.arange(len(own.offsets))
         return {"units": from_flat_bytes(sequence, offsets * sequence.itemsize)}
@@ -136,12 +135,11 @@ def _split(texts: pa.Array) -> Words:
 class _Tokens:
     """The tokens of a block as ``codes`` into its ``vocabulary``, whose ``uses`` are 0 outside the lexicon."""
 
-    def __init__(self, texts: pa.Array, lexicon: pa.RecordBatch) -> None:
+    def __init__(self, texts: pa.Array, lexicon: Lexicon) -> None:
         words = _split(texts)
         self.offsets = words.offsets
         self.codes, self.vocabulary = dictionary_codes(words.strings())
-        rows = look_up(lexicon, self.vocabulary)
-        entries = lexicon.select(["uses", "unit"]).take(pa.array(rows, mask=rows < 0))
+        entries = lexicon.look_up(self.vocabulary)
         self.uses = entries["uses"].fill_null(0).to_numpy()
         self.units = entries["unit"].fill_null(_RARE_UNIT).to_numpy().astype(np.uint16)[self.codes]
 

@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.llm.arrays import hash_ranges
@@ -50,18 +50,26 @@ def hash_words(words: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return hash_ranges(data, offsets[:-1], offsets[1:])
 
 
-def as_lexicon(entries: pa.Table) -> pa.RecordBatch:
-    """Arrange rows with a distinct ``word`` for :func:`look_up`."""
-    columns = {name: entries[name].combine_chunks() for name in entries.column_names}
-    hashes = np.concatenate([np.zeros(0, np.uint64), *map(hash_words, blocks(columns["word"], _BLOCK_BYTES))])
-    return pa.record_batch(columns | {"word": as_binary(columns["word"]), "hash": hashes}).take(np.argsort(hashes))
-
-
-def look_up(lexicon: pa.RecordBatch, words: pa.Array) -> np.ndarray:
-    """The row of each word, or -1. The hash only proposes a row; the word itself is compared."""
-    if not len(lexicon):
-        return np.full(len(words), -1)
-    hashes, rows = hash_words(words), np.empty(len(words), np.int64)
-    order = np.argsort(hashes)
-    rows[order] = np.searchsorted(lexicon["hash"].to_numpy(), hashes[order]).clip(max=len(lexicon) - 1)
-    return np.where(pc.equal(lexicon["word"].take(rows), words).to_numpy(zero_copy_only=False), rows, -1)
+class Lexicon:
+    """A bounded table with a distinct ``word`` in each row, broadcast to the tasks."""
+
+    def __init__(self, spark: SparkSession, entries: pa.Table) -> None:
+        self._shared = spark.sparkContext.broadcast([entries, None])
+
+    def look_up(self, words: pa.Array) -> pa.RecordBatch:
+        """The other columns of each word's row, or nulls. A hash only proposes the row; the word itself is compared."""
+        entries, known = self._by_hash()
+        hashes, rows = hash_words(words), np.empty(len(words), np.int64)
+        order = np.argsort(hashes)
+        rows[order] = np.searchsorted(known, hashes[order])
+        proposed = entries["word"].take(pa.array(rows, mask=rows == len(known)))
+        return entries.drop_columns("word").take(pc.if_else(pc.equal(proposed, words), rows, None))
+
+    def _by_hash(self) -> tuple[pa.RecordBatch, np.ndarray]:
+        """The rows and their sorted hashes. Each worker process arranges its copy once."""
+        held = self._shared.value
+        if held[1] is None:
+            held[0] = pa.record_batch([column.combine_chunks() for column in held[0].columns], held[0].schema)
+            hashes = np.concatenate([np.zeros(0, np.uint64), *map(hash_words, blocks(held[0]["word"], _BLOCK_BYTES))])
+            held[:] = held[0].take(np.argsort(hashes)), np.sort(hashes)
+        return tuple(held)

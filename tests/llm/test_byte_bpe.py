@@ -59,7 +59,9 @@ def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, vocabulary, s
     assert_passed_through(rows)
 
 
-def test_every_token_merges_into_itself(spark, vocabulary):
+@pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
+def test_every_token_merges_into_itself(spark, name):
+    vocabulary = ByteBpe.load(name)
     tokens = local_table(spark, vocabulary.ranks.items(), "word binary, rank int").repartition(4)
     assert tokens.where(vocabulary.encode_word(F.col("word")) != F.array("rank")).isEmpty()
 
@@ -71,3 +73,5 @@ def test_an_empty_table_and_unusable_ids(spark, vocabulary):
         spark.range(1).select(vocabulary.decode(F.array(F.lit(50_256))).alias("text")).collect()
     with pytest.raises(ValueError, match="256 bytes"):
         ByteBpe({b"a": 0})
+    with pytest.raises(ValueError, match="no merges"):
+        ByteBpe({bytes([value]): value for value in range(256)} | {b"abc": 256})

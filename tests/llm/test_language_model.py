@@ -56,11 +56,11 @@ def test_held_out_text_beats_the_baseline_and_its_own_reverse(spark, model):
 
 
 def test_the_probabilities_of_all_words_add_up_to_one(model):
-    network, lexicon = model.network, model.lexicon.value
+    network, counts = model.network, model.counts.toArrow()
     sequence = np.array([[*[network.units] * network.context, 3, 4, unit] for unit in range(network.units)]).ravel()
     of_unit = np.exp(network.log_probabilities(model.weights, sequence)[2::3]) / model.masses
-    units = dict(zip(lexicon["word"].to_pylist(), lexicon["unit"].to_pylist(), strict=True))
-    known = sum(of_unit[units.get(word, 0)] * (uses + 1) for word, uses in model.counts.collect())
+    units = model.lexicon.look_up(counts["word"].combine_chunks())["unit"].fill_null(0).to_numpy()
+    known = of_unit[units] @ (counts["uses"].to_numpy() + 1)
     assert known + of_unit[0] == pytest.approx(1, abs=1e-5)
 
 
