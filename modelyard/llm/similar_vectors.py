@@ -58,16 +58,19 @@ def find_similar_vectors(vectors: DataFrame, threshold: float = 0.95, search: Gr
         raise ValueError("the threshold must lie between 0 and 1")
     vector = F.col("embedding").cast("array<double>")
     usable = F.forall(vector, lambda value: F.abs(value) < math.inf) & F.exists(vector, lambda value: value != 0)
-    rows = vectors.where(usable).select(ordered_id("vec_id").alias("id"), "embedding").distinct()
-    copies = rows.groupBy("embedding").agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
-    nodes = keep(copies.withColumn("node", F.monotonically_increasing_id()), "vectors")
+    halves = F.xxhash64("embedding").alias("high"), F.xxhash64(F.size("embedding"), "embedding").alias("low")
+    fingerprint = F.when(usable, F.struct(*halves))
+    rows = vectors.where(usable).select(F.struct(*halves).alias("key"), ordered_id("vec_id").alias("id"), "embedding")
+    copies = rows.groupBy("key").agg(F.min("id").alias("first_id"), F.count_distinct("id").alias("copies"))
+    distinct = rows.select("key", "embedding").dropDuplicates(["key"]).join(copies, "key")
+    nodes = keep(distinct.withColumn("node", F.monotonically_increasing_id()), "vectors")
     found, recall = _audited_search(nodes, threshold, search)
 
     linked = found.groupBy("node").agg(F.sum("linked").alias("linked"))
     labelled = label_components(nodes, found).join(linked, "node", "left")
-    name = spare_name(vectors, "facts")
+    key, name = spare_name(vectors, "key"), spare_name(vectors, "facts")
     n_links = (F.zeroifnull("linked") + F.col("copies") - 1).alias("n_links")
-    facts, own = labelled.select(F.struct("embedding", "component", n_links).alias(name)), F.col(name)
+    facts, own = labelled.select("key", F.struct("component", n_links)).toDF(key, name), F.col(name)
     component = F.nullif(F.coalesce(own["component"], ordered_id("vec_id")), F.lit(NULL_ID))
     results = {
         "n_links": F.zeroifnull(own["n_links"]),
@@ -75,7 +78,7 @@ def find_similar_vectors(vectors: DataFrame, threshold: float = 0.95, search: Gr
         "kept": F.col("vec_id").eqNullSafe(component),
         "recall": F.lit(recall),
     }
-    return vectors.join(facts, F.col("embedding") == own["embedding"], "left").withColumns(results).drop(name)
+    return vectors.withColumn(key, fingerprint).join(facts, key, "left").withColumns(results).drop(key, name)
 
 
 def _audited_search(nodes: DataFrame, threshold: float, search: GraphSearch) -> tuple[DataFrame, float]:
@@ -83,9 +86,14 @@ def _audited_search(nodes: DataFrame, threshold: float, search: GraphSearch) ->
     length = F.size("embedding")
     padded = F.concat("embedding", F.array_repeat(F.lit(0).cast("float"), width - length)).alias("vector")
     nodes = nodes.select("node", "copies", padded, length.alias("length"), F.xxhash64("embedding").alias("draw"))
-    sample = _unit_vectors(nodes.orderBy("draw").limit(search.sample_rows).select("vector").toArrow(), width)
+
+    def lowest(draw: Column, rows: int) -> DataFrame:
+        # The filter keeps the many tasks of a large table from each sending their own lowest rows.
+        return nodes.where((draw / 2.0**64 + 0.5) * count < 2 * rows).orderBy(draw).limit(rows)
+
+    sample = _unit_vectors(lowest(F.col("draw"), search.sample_rows).select("vector").toArrow(), width)
     # The audit takes its vectors from the other end, so that in a large table no cluster was fitted on them.
-    truth = keep(_true_links(nodes, nodes.orderBy(F.desc("draw")).limit(search.audit_rows), width, threshold), "audit")
+    truth = keep(_true_links(nodes, lowest(F.bitwise_not("draw"), search.audit_rows), width, threshold), "audit")
     for _ in range(_WIDENINGS + 1):
         # The average cluster fills two thirds of a part, so that few need a second one.
         wanted = math.ceil(1.5 * count * search.overlap / search.part_rows)
