@@ -5,10 +5,11 @@ and avoids that in two ways.
 
 * Rows with the same leaf in every tree are one *route*. A route keeps only its first ``count`` rows, since no
   later one can win a tie.
-* Cut the trees into b bands. Two routes that differ in fewer than b trees agree on some whole band, so a
-  join on bands finds all of them. The search starts with one band and narrows the bands step by step, only
-  for the probes that still lack neighbours. Those lie in sparse regions, where few routes share a band.
-  A band that very many routes share all the same, such as one large leaf, is dealt out over all tasks.
+* Cut the trees into bands. Two routes that differ in fewer than r trees agree on one of any r bands, so a join on
+  the r bands of a probe that the fewest routes share finds all of them. The search starts with one band, and narrows
+  the bands and widens r step by step, only for the probes that still lack neighbours.
+
+A band that very many routes share all the same, such as one large leaf, is dealt out over all tasks.
 """
 
 from __future__ import annotations
@@ -28,10 +29,12 @@ from modelyard.functions.matrices import map_matrix
 from modelyard.functions.sql_text import column
 from modelyard.models.classifier import Classifier
 from modelyard.operators.joins import salted_join
-from modelyard.session import spread
+from modelyard.session import spread, temporary_settings
 from modelyard.storage import materialize
 
 _TREES_PER_WORD = 63
+# The join's work is in its pairs, so its tasks must not be merged for the few bytes that they read.
+_ALL_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @dataclass(frozen=True)
@@ -71,13 +74,15 @@ class _RouteLayout:
             for band in range(bands)
         ]
 
-    def band_counts(self) -> Iterator[int]:
-        """From one band of all trees to one band per tree, the bands a third as wide each time."""
+    def steps(self) -> Iterator[tuple[int, int]]:
+        """The number of bands and the reach of each step. Only the last has to use a probe's most common bands."""
         width = self.trees
         while width > 1:
-            yield math.ceil(self.trees / width)
-            width = math.ceil(width / 3)
-        yield self.trees
+            bands = math.ceil(self.trees / width)
+            yield bands, math.ceil(2 * bands / 3)
+            width = math.ceil(width / 5)
+        for sixths in (3, 4, 5, 6):
+            yield self.trees, math.ceil(sixths * self.trees / 6)
 
 
 def nearest_by_proximity(
@@ -97,12 +102,13 @@ def nearest_by_proximity(
     routes = materialize(contenders.groupBy("route").agg(F.collect_list("neighbour").alias("members")))
 
     waiting, answers = asking.select("asked").distinct(), []
-    for bands in layout.band_counts():
-        found = _first(_within_reach(waiting, routes, layout, bands), "asked", ["distance", "neighbour"], count)
-        if bands < layout.trees:
+    for bands, reach in layout.steps():
+        found = _first(_within_reach(waiting, routes, layout, bands, reach), "asked", ["distance", "neighbour"], count)
+        if reach < layout.trees:
             found = found.withColumn("total", F.max("place").over(Window.partitionBy("asked")))
             found = found.where(F.col("total") == count).drop("total")
-        answers.append(materialize(found))
+        with temporary_settings(known.sparkSession, _ALL_TASKS):
+            answers.append(materialize(found))
         waiting = materialize(waiting.join(answers[-1].where("place = 1"), "asked", "left_anti"))
         if waiting.isEmpty():
             break
@@ -125,8 +131,8 @@ def _routes(model: Classifier, df: DataFrame, layout: _RouteLayout) -> DataFrame
     return placed.withColumn("route", map_matrix(vector_to_array("_leaves"), layout.trees, layout.encode, "bigint"))
 
 
-def _within_reach(waiting: DataFrame, routes: DataFrame, layout: _RouteLayout, bands: int) -> DataFrame:
-    """For each waiting route, every known row that differs in fewer than ``bands`` trees, once."""
+def _within_reach(waiting: DataFrame, routes: DataFrame, layout: _RouteLayout, bands: int, reach: int) -> DataFrame:
+    """For each waiting route, every known row that differs in fewer than ``reach`` trees, once."""
     masks = layout.band_masks(bands)
 
     def by_band(df: DataFrame, route: str) -> DataFrame:
@@ -138,6 +144,13 @@ def _within_reach(waiting: DataFrame, routes: DataFrame, layout: _RouteLayout, b
         banded = df.withColumn("band", F.expr(f"explode(sequence(0, {bands - 1}))"))
         return banded.select(*df.columns, F.expr(f"struct(band, xxhash64({', '.join(visible)}) AS leaves) AS shared"))
 
+    known = by_band(routes, "route")
+    sized = by_band(waiting, "asked").join(known.groupBy("shared").count(), "shared", "left")
+    rarest = F.expr(f"slice(sort_array(collect_list(struct(count, shared))), 1, {reach}).shared AS rarest")
+    used = f"transform(sequence(0, {bands - 1}), band -> array_contains(rarest.band, band)) AS used"
+    asking = sized.groupBy("asked").agg(rarest).selectExpr("asked", "rarest", used)
+    asking = asking.selectExpr("asked", "used", "explode(rarest) AS shared")
+
     differing = {
         f"differing{group}": F.expr(" | ".join(f"({a} ^ {b})" for a, b in zip(*words, strict=True)))
         for group, words in enumerate(zip(layout.words_sql("asked"), layout.words_sql("route"), strict=True))
@@ -146,12 +159,12 @@ def _within_reach(waiting: DataFrame, routes: DataFrame, layout: _RouteLayout, b
     agreements = (
         " AND ".join(f"({name} & {bits}L) = 0" for name, bits in zip(differing, mask, strict=True)) for mask in masks
     )
-    first_agreeing = " ".join(f"WHEN {agrees} THEN {band}" for band, agrees in enumerate(agreements))
+    first_agreeing = " ".join(f"WHEN {own} AND used[{band}] THEN {band}" for band, own in enumerate(agreements))
     return (
-        salted_join(by_band(routes, "route"), by_band(waiting, "asked"), "shared", "inner")
+        salted_join(known, asking, "shared", "inner")
         .withColumns({"band": F.col("shared.band"), **differing})
         .withColumn("distance", F.expr(" + ".join(f"bit_count({name})" for name in differing)))
-        .where(F.col("distance") < bands)
+        .where(F.col("distance") < reach)
         .selectExpr("asked", "distance", f"explode(if(band = CASE {first_agreeing} END, members, NULL)) AS neighbour")
     )
 

@@ -65,7 +65,7 @@ def test_careers_are_shuffled_once_and_not_copied(spark, small_data):
 def test_the_proximity_search_deals_out_a_band_that_all_routes_share(spark):
     routes = spark.range(1000).selectExpr("array(2 * id) AS route", "array(id) AS members")
     waiting = routes.selectExpr("route AS asked").limit(1)
-    joined = proximity._within_reach(waiting, routes, proximity._RouteLayout(trees=2, leaf_bits=1), bands=2)
+    joined = proximity._within_reach(waiting, routes, proximity._RouteLayout(trees=2, leaf_bits=1), bands=2, reach=2)
     assert re.search(r"Join \[shared#\d+, _salt#", plan_of(joined)) and "SPARK_PARTITION_ID" in plan_of(joined)
 
 
