@@ -29,13 +29,15 @@ def read_csv(
     schema: StructType | str | None = None,
     short_dates: Sequence[str] = (),
     missing: str = "",
+    line_breaks: bool = False,
 ) -> DataFrame:
     """Read UTF-8 CSV with a header, with or without a byte-order mark.
 
     Without a ``schema`` the types are inferred, which costs one more scan. The text columns in
-    ``short_dates`` are read as month/day/two-digit year. Empty fields and ``missing`` are null.
+    ``short_dates`` are read as month/day/two-digit year. Empty fields and ``missing`` are null. With
+    ``line_breaks`` a quoted field may span lines; each file is then read by one task.
     """
-    reader = spark.read.options(header=True, nullValue=missing, **_DIALECT)
+    reader = spark.read.options(header=True, nullValue=missing, multiLine=line_breaks, **_DIALECT)
     df = reader.csv(path, schema=schema, inferSchema=schema is None)
     return df.withColumns({name: parse_short_date(column(name)) for name in short_dates})
 
@@ -75,11 +77,12 @@ def refine_csv(
     steps: Sequence[Callable[[DataFrame], DataFrame]],
     target: str | None = None,
     overwrite: bool = False,
+    line_breaks: bool = False,
 ) -> DataFrame:
     """Run a cleaning recipe over a CSV table, and write the result if there is a ``target``."""
     if not storage.exists(spark, source):
         raise FileNotFoundError(f"{source} does not exist")
-    refined = reduce(DataFrame.transform, steps, read_csv(spark, source, missing="NA"))
+    refined = reduce(DataFrame.transform, steps, read_csv(spark, source, missing="NA", line_breaks=line_breaks))
     if target is not None:
         write_csv(refined, target, overwrite)
     return refined
