@@ -10,8 +10,9 @@ import base64
 import itertools
 import json
 import os
+import sys
 import zlib
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,7 @@ from modelyard.llm.texts import dictionary_codes
 _BLOCK_BYTES = 2 * 2**20
 # From here on characters take four bytes in UTF-8, and they sort as their numbers do.
 _FIRST_CHARACTER = 0x10000
+_NO_UNION = f"={chr(sys.maxunicode)}"
 
 
 class ByteBpe:
@@ -41,8 +43,7 @@ class ByteBpe:
     def __init__(self, ranks: Mapping[bytes, int]) -> None:
         if any(bytes([value]) not in ranks for value in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
-        self.ranks, self._buckets = ranks, 2 ** (len(ranks).bit_length() - 1)
-        self._merges = _as_json(_merge_buckets(ranks, self._buckets))
+        self.ranks, self._buckets = ranks, _rank_map(ranks)
 
     @classmethod
     def load(cls, name: str, folder: str | None = None) -> ByteBpe:
@@ -85,13 +86,15 @@ class ByteBpe:
 
                 def union_at(start: Column) -> Column:
                     pair = F.substring(tokens, start, 8)
-                    return merges[F.crc32(pair).bitwiseAND(self._buckets - 1)][pair]
+                    entries = merges[F.crc32(pair).bitwiseAND(len(self._buckets) - 1)]
+                    return F.call_function("substring_index", entries.cast("string"), pair.cast("string"), F.lit(-1))
 
                 def merge_lowest(unions: Column) -> Column:
                     def merge(lowest: Column) -> Column:
                         pair = F.substring(tokens, 4 * F.array_position(unions, lowest) - 3, 8)
-                        merged = F.replace(tokens.cast("string"), pair.cast("string"), lowest).cast("binary")
-                        return _state(F.coalesce(merged, tokens), lowest.isNull())
+                        merged = F.replace(tokens.cast("string"), pair.cast("string"), F.substring(lowest, 2, 1))
+                        done = lowest.startswith(_NO_UNION)
+                        return _state(F.when(done, tokens).otherwise(merged.cast("binary")), done)
 
                     return bind(F.array_min(unions), merge)
 
@@ -103,27 +106,29 @@ class ByteBpe:
             steps = F.array_repeat(F.lit(0), F.length(word) - 1)
             return F.aggregate(steps, _state(unmerged.cast("binary"), F.lit(False)), step)["tokens"].cast("string")
 
-        merged = bind(_literal(self._merges, "array<map<string, string>>").cast("array<map<binary, string>>"), fold)
+        merged = bind(_literal(self._buckets), fold)
         return F.transform(F.split(merged, ""), lambda token: F.ascii(token) - _FIRST_CHARACTER)
 
     def decode(self, ids: Column) -> Column:
         """The bytes that ``ids`` stand for; null for null. An id that the vocabulary lacks is an error."""
-        tokens = [None] * (max(self.ranks.values()) + 1)
-        for token, rank in self.ranks.items():
-            tokens[rank] = base64.b64encode(token).decode()
-        pieces = _literal(_as_json(tokens), "array<binary>")
+        tokens = {rank: token for token, rank in self.ranks.items()}
+        pieces = _literal(map(tokens.get, range(max(tokens) + 1)))
         unknown = F.raise_error("unknown token id")
         return concatenate(F.transform(ids, lambda token: F.coalesce(F.get(pieces, token), unknown)))
 
 
-def _merge_buckets(ranks: Mapping[bytes, int], count: int) -> list[dict[str, str]]:
-    """From each pair that merges to its union. Spark searches a map by scanning it, so there are many small maps."""
-    buckets = [{} for _ in range(count)]
+def _rank_map(ranks: Mapping[bytes, int]) -> list[bytes]:
+    """A hash map from each pair that merges to its union, as buckets of entries ``;<pair>=<union>``.
+
+    What follows a pair in its bucket sorts by the union's rank. For an absent pair it is the whole bucket, which
+    starts with ``_NO_UNION``. Spark's own maps are searched from end to end, and spelled out in every plan it logs.
+    """
+    buckets = [_NO_UNION] * 2 ** (len(ranks).bit_length() - 2)
     for token, rank in ranks.items():
         if len(token) > 1:
             pair = "".join(_character(ranks[part]) for part in _halves(token, ranks))
-            buckets[zlib.crc32(pair.encode()) % count][pair] = _character(rank)
-    return buckets
+            buckets[zlib.crc32(pair.encode()) % len(buckets)] += f";{pair}={_character(rank)}"
+    return [entries.encode() for entries in buckets]
 
 
 def _halves(token: bytes, ranks: Mapping[bytes, int]) -> list[bytes]:
@@ -138,13 +143,10 @@ def _halves(token: bytes, ranks: Mapping[bytes, int]) -> list[bytes]:
     return parts
 
 
-def _as_json(value: list) -> str:
-    return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
-
-
-def _literal(text: str, data_type: str) -> Column:
-    """A large constant that reaches the JVM as one JSON text. The optimiser folds it into a literal."""
-    return F.from_json(F.lit(text), data_type)
+def _literal(values: Iterable[bytes | None]) -> Column:
+    """A long array that reaches the JVM as one JSON text. The optimiser folds it into a literal."""
+    encoded = [None if value is None else base64.b64encode(value).decode() for value in values]
+    return F.from_json(F.lit(json.dumps(encoded)), "array<binary>")
 
 
 def _character(rank: int) -> str:
