@@ -38,6 +38,10 @@ TreeKey = tuple[int, int]
 _ROWS_PER_TASK = 20_000
 _CELLS_PER_TASK = 200_000
 _RESAMPLES_AT_A_TIME = 10
+# Most cells hold one row. Looking its weight up among the quantiles of Poisson(1) is much faster than drawing it.
+_POISSON_QUANTILES = np.searchsorted(
+    np.cumsum([math.exp(-1) / math.factorial(weight) for weight in range(12)]), (np.arange(2**16) + 0.5) / 2**16
+).astype(np.uint8)
 
 
 def can_sweep(candidates: Sequence[object], examples: Examples) -> bool:
@@ -77,28 +81,32 @@ class _Resample:
 
     def count_level(self, block: Block, trees: Broadcast, level: int) -> Iterator[tuple[TreeKey, Counts]]:
         """This block's share of the class counts at the frontier of each tree."""
-        bins, (cells, width), drawn_for = block["bins"], block["bins"].shape, None
+        fitted, drawn_for = np.flatnonzero(block["fitted"][self.number]), None
+        bins, copies = block["bins"][fitted], block["fitted"][self.number, fitted]
+        (cells, width), per_node = bins.shape, self.first_slots[-1] * self.classes
         # By feature and cell: where in a node's counts the cell belongs.
-        places = ((bins + self.first_slots[:-1]) * self.classes + block["label"][:, None]).T.copy()
-        own_seed = zlib.crc32(bins)
+        places = narrow((bins + self.first_slots[:-1]) * self.classes + block["label"][fitted, None]).T.copy()
+        own_seed = zlib.crc32(block["bins"])
         for (candidate, number), fields in trees.value.items():
             learner, tree = self.candidates[candidate], Tree(*fields)
             if drawn_for != (seed := [learner.seed % 2**32, self.number, number]):
-                weights = _bag(block["fitted"][self.number], [*seed, own_seed]).astype(float)
+                weights = _bag(copies, [*seed, own_seed])
                 bag, drawn_for = np.flatnonzero(weights > 0), seed
             node = tree.descend(bins, bag, level) - tree.frontier
             live = np.flatnonzero(node >= 0)
             rows, node = gather(bag, live), gather(node, live)
 
+            # Feature by feature, so that the arrays stay small enough for the processor's cache.
             size = min(width, learner.inputs_per_split or math.ceil(math.sqrt(width)))
             if size < width:
                 # Seeded alike in every task, so all blocks agree on the features that a node considers.
                 preferred = np.random.default_rng([*seed, level]).random((width, tree.open_nodes)).argsort(axis=0)
-                hit = gather(places.ravel(), gather(preferred[:size] * cells, node) + rows)
+                hits = (gather(places.ravel(), gather(chosen * cells, node) + rows) for chosen in preferred[:size])
             else:
-                hit = gather(places, rows)
-            hit += node * (self.first_slots[-1] * self.classes)
-            yield (candidate, number), add_up(hit.ravel(), np.tile(gather(weights, rows), size))
+                hits = (gather(own, rows) for own in places)
+            starts, amounts = node * per_node, gather(weights, rows)
+            parts = ((starts + hit, amounts) for hit in hits)
+            yield (candidate, number), add_up(parts, size * len(rows), tree.open_nodes * per_node)
 
     def held_out_counts(self, block: Block, trees: Broadcast) -> np.ndarray:
         """This block's share of the confusion counts, from the cells that the resample holds out."""
@@ -150,11 +158,17 @@ def _broadcast(context: SparkContext, trees: dict) -> Iterator[Broadcast]:
 
 def _bag(copies: np.ndarray, seed: Sequence[int]) -> np.ndarray:
     """One tree's bootstrap. The sum of n Poisson(1) row weights is one Poisson(n) cell weight."""
-    return np.random.default_rng(seed).poisson(copies)
+    random = np.random.default_rng(seed)
+    draws = random.integers(len(_POISSON_QUANTILES), size=len(copies), dtype=np.uint16)
+    weights, several = gather(_POISSON_QUANTILES, draws).astype(np.int64), np.flatnonzero(copies != 1)
+    weights[several] = random.poisson(copies[several])
+    return weights
 
 
 def _merge(first: Counts, second: Counts) -> Counts:
-    return add_up(*map(np.concatenate, zip(first, second, strict=True)))
+    parts = [(positions.astype(np.intp), values.astype(np.int64)) for positions, values in (first, second)]
+    end = 1 + max(positions.max(initial=0) for positions, _ in parts)
+    return add_up(parts, len(first[0]) + len(second[0]), end)
 
 
 def _cells(rows: DataFrame, edges: Sequence[np.ndarray], resamples: int) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -60,16 +61,19 @@ class Splits(NamedTuple):
     child_shares: np.ndarray
 
 
-def add_up(positions: np.ndarray, values: np.ndarray) -> Counts:
-    """Sparse sums of ``values`` by position, in memory that is proportional to their number."""
-    if positions.max(initial=0) < 4 * len(positions):
-        sums = np.bincount(positions, values)
+def add_up(parts: Iterable[Counts], entries: int, end: int) -> Counts:
+    """Sparse sums of ``entries`` values at positions below ``end``, in memory that is proportional to their number."""
+    if end < 8 * entries:
+        sums = np.zeros(end, np.int64)
+        for positions, values in parts:
+            np.add.at(sums, positions, values)
         filled = np.flatnonzero(sums > 0)
-        return narrow(filled), narrow(sums[filled])
+        return narrow(filled), narrow(gather(sums, filled))
+    positions, values = map(np.concatenate, zip(*parts, strict=True))
     bits = len(positions).bit_length()
     packed = np.sort(positions.astype(np.int64) << bits | np.arange(len(positions)))
     starts, _ = _runs(packed >> bits)
-    sums = np.add.reduceat(values[packed & (1 << bits) - 1], starts, dtype=float)
+    sums = np.add.reduceat(values[packed & (1 << bits) - 1], starts, dtype=np.int64)
     return narrow(packed[starts] >> bits), narrow(sums)
 
 

@@ -15,6 +15,7 @@ from modelyard.models import boosting, forest_sweep
 from modelyard.models.boosting import RegularizedBoosting
 from modelyard.models.classifier import train
 from modelyard.models.examples import Blocks, Examples, cached
+from modelyard.models.growing_trees import add_up
 from modelyard.models.learners import RandomForest
 from modelyard.models.proximity import nearest_by_proximity
 from modelyard.models.tuning import Bootstrap, CrossValidation, Score, fit_one_by_one, grid, tune
@@ -142,6 +143,20 @@ def test_the_forest_sweep_grows_the_same_trees_as_recursive_search(spark, monkey
     assert found[0, 0].tolist() == expected.tolist()
 
 
+@pytest.mark.parametrize("copies", [0, 1, 3, 300])
+def test_a_cell_is_bagged_like_its_rows(copies):
+    weights = forest_sweep._bag(np.full(200_000, copies), [5])
+    assert (weights.mean(), weights.var()) == pytest.approx((copies, copies), rel=0.02)
+    assert (weights == 0).mean() == pytest.approx(np.exp(-copies), abs=0.004)
+
+
+@pytest.mark.parametrize("end", [10, 10**9])
+def test_sparse_and_dense_counts_add_up_alike(end):
+    parts = [(np.array([9, 2, 9]), np.array([1, 2**40, 3])), (np.array([2, 0]), np.array([5, 1]))]
+    positions, sums = add_up(iter(parts), 5, end)
+    assert (positions.tolist(), sums.tolist()) == ([0, 2, 9], [1, 2**40 + 5, 4])
+
+
 def test_the_forest_sweep_is_as_accurate_as_mllib(spark):
     candidates = grid(RandomForest(trees=40, depth=4), inputs_per_split=(1, 4))
     folded = CrossValidation(folds=2).assign(as_table(spark, np.digitize(SIGNAL, [-1, 3])), "id", "y")
