@@ -22,8 +22,9 @@ from modelyard.sources.tables import read_as_stored
 
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from the labelled documents, and drop all that the classifier takes for toxic."""
-    return train_toxicity_model(docs, read_as_stored(spark, sf_dir, "labels")).drop_toxic(spread(docs))
+    """Drop what the classifier takes for toxic. It learns from the folder's tables, so ``docs`` needs no labels."""
+    examples, labels = (read_as_stored(spark, sf_dir, table) for table in ("documents", "labels"))
+    return train_toxicity_model(examples, labels).drop_toxic(spread(docs))
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
