@@ -1,13 +1,14 @@
 """Find passages of a benchmark in training documents, through an FM-index of each shard of the corpus.
 
-The documents are not shuffled. A task cuts its rows into shards, indexes the words of one shard at a time,
+The search shuffles nothing. A task cuts its rows into shards, indexes the words of one shard at a time,
 and searches that index for every window of the benchmark.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -18,10 +19,9 @@ from pyspark.sql import functions as F
 
 from modelyard.llm.arrays import as_lists, merge_intervals, offsets_of, owners, ranges
 from modelyard.llm.fm_index import PADDING, SEPARATOR, FmIndex
-from modelyard.llm.frames import map_texts, spare_name, with_results
+from modelyard.llm.frames import DOCUMENT, document_key, join_results, keep, map_texts, spare_name
 from modelyard.llm.spans import SPANS, covered, cut_out, merge_spans
 from modelyard.llm.texts import ALPHANUMERIC, Words, dictionary_codes
-from modelyard.storage import materialize
 
 _HITS = f"n_words long, words {SPANS}, bytes {SPANS}, items array<string>"
 
@@ -48,17 +48,14 @@ def find_benchmark_passages(
     - ``item_ids``: the distinct items found, as sorted strings. An item without an id marks words but is not listed.
     - ``spans``: the marked runs in UTF-8 bytes, each up to the next word; ``clean_text``: the text without them.
 
-    A null text has no words and stays null. The benchmark is broadcast in batches of about ``batch_bytes``;
-    each further batch costs another pass over the documents.
+    A null text has no words and stays null. The benchmark is broadcast in batches of about ``batch_bytes``.
+    Each further batch costs another pass over the documents, of which only the hits are stored and joined back.
     """
-    name, searched = spare_name(docs, "hits"), None
-    for items in _batches(benchmark, batch_bytes):
-        hits = _search(docs, _windows_of(items, window), shard_bytes)
-        if searched is None:
-            searched = docs.withColumn(name, hits)
-        else:
-            searched = with_results(materialize(searched), hits, lambda more: {name: _combined(F.col(name), more)})
-    found = F.col(name)
+    searches = (_search(docs, _windows_of(items, window), shard_bytes) for items in _batches(benchmark, batch_bytes))
+    name = spare_name(docs, "hits")
+    searched, found = docs.withColumn(name, next(searches)), F.col(name)
+    if further := [_stored_hits(docs, hits) for hits in searches]:
+        searched = join_results(searched, _by_document(further), lambda more: {name: _combined(found, more)})
     results = {
         "n_words": found["n_words"],
         "n_hit": covered(found["words"]),
@@ -139,9 +136,21 @@ def _items_by_text(windows: _Windows, phrase: np.ndarray, text: np.ndarray, coun
     return as_lists(windows.item_ids.take(item), text, count)
 
 
-def _combined(earlier: Column, more: Column) -> Column:
-    return F.struct(
-        more["n_words"].alias("n_words"),
-        *(merge_spans(F.concat(earlier[unit], more[unit])).alias(unit) for unit in ("words", "bytes")),
-        F.array_union(earlier["items"], more["items"]).alias("items"),
+def _stored_hits(docs: DataFrame, hits: Column) -> DataFrame:
+    """What one batch finds, for only the documents in which it finds anything."""
+    found = docs.select(*document_key(), hits.alias("hits")).where(F.size("hits.words") > 0)
+    return keep(found.select(*DOCUMENT, "hits.*").dropDuplicates(list(DOCUMENT)), "benchmark-hits")
+
+
+def _by_document(hits: Sequence[DataFrame]) -> DataFrame:
+    gathered = (F.flatten(F.collect_list(part)).alias(part) for part in ("words", "bytes", "items"))
+    return reduce(DataFrame.union, hits).groupBy(*DOCUMENT).agg(*gathered)
+
+
+def _combined(own: Column, more: Column) -> Column:
+    both = F.struct(
+        own["n_words"].alias("n_words"),
+        *(merge_spans(F.concat(own[unit], more[unit])).alias(unit) for unit in ("words", "bytes")),
+        F.array_union(own["items"], more["items"]).alias("items"),
     )
+    return F.when(more.isNull(), own).otherwise(both)

@@ -10,8 +10,10 @@ from hypothesis import strategies as st
 from modelyard.llm.arrays import ranges
 from modelyard.llm.decontamination import find_benchmark_passages
 from modelyard.llm.fm_index import PADDING, FmIndex
+from modelyard.llm.frames import NULL_ID
 from modelyard.llm.suffixes import suffix_array
 from modelyard.operators.bounded import local_table
+from modelyard.session import temporary_settings
 from tests.llm.corpora import ODD_TEXTS, assert_passed_through, by_id, documents, prose, with_clashing_columns
 from tests.support import plan_of
 
@@ -80,6 +82,17 @@ def test_spans_are_merged_and_cut_out(spark):
     assert [(row.spans, row.clean_text) for row in by_id(found)] == [cleaned, cleaned, ([], None), cleaned]
 
 
+def test_a_benchmark_of_several_batches_stores_hits_but_no_texts(spark):
+    passages = [prose(seed, 10) for seed in range(6)]
+    texts, ids = [" ".join(passages)] * 3 + [prose(9, 40), None], [1, 1, None, 2, 3]
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        docs, items = documents(spark, texts, ids), benchmark(spark, enumerate(passages))
+        found = find_benchmark_passages(docs, items, batch_bytes=130)
+        assert by_id(found) == by_id(find_benchmark_passages(docs, items))
+    stored = spark.read.parquet(*found.inputFiles())
+    assert "text" not in stored.columns and {row.doc for row in stored.collect()} == {1, NULL_ID}
+
+
 def test_empty_tables(spark):
     assert not find_benchmark_passages(documents(spark, []), benchmark(spark, [(1, "a")])).collect()
     row = find_benchmark_passages(documents(spark, ["a b"]), benchmark(spark, [])).first()

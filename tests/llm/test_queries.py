@@ -130,6 +130,18 @@ def test_each_stage_of_the_pipeline_removes_only_what_was_planted_for_it(spark,
     assert [(row.doc_id, row.token_ids) for row in by_id(encode(spark, docs, folder))] == expected
 
 
+def test_the_toxicity_stage_filters_a_delivery_that_has_no_labelled_document(spark, tmp_path):
+    def rows(seeds):
+        texts = {seed: abusive(seed, INSULTS) if seed % 8 == 0 else prose(seed, 100) for seed in seeds}
+        return [(seed, text, None, "made up", len(text)) for seed, text in texts.items()]
+
+    labels = [(seed, int(seed % 8 == 0)) for seed in range(200)]
+    folder = write_folder(spark, tmp_path, documents=rows(range(200)), labels=labels)
+    delivery = local_table(spark, rows(range(400, 424)), SCHEMAS["documents"])
+    kept = corpus_pipeline.without_toxic_documents(spark, delivery, folder)
+    assert [row.doc_id for row in by_id(kept)] == [seed for seed in range(400, 424) if seed % 8]
+
+
 def test_the_pipeline_on_empty_tables(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_folder(spark, tmp_path))
     assert result.columns == ["doc_id", "n_tokens", "token_ids"] and result.isEmpty()
