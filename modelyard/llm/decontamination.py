@@ -24,6 +24,7 @@ from modelyard.llm.spans import SPANS, covered, cut_out, merge_spans
 from modelyard.llm.texts import ALPHANUMERIC, Words, dictionary_codes
 
 _HITS = f"n_words long, words {SPANS}, bytes {SPANS}, items array<string>"
+_BATCH_BYTES = 4 * 2**20
 
 
 class _Windows(NamedTuple):
@@ -37,7 +38,7 @@ class _Windows(NamedTuple):
 
 
 def find_benchmark_passages(
-    docs: DataFrame, benchmark: DataFrame, window: int = 10, shard_bytes: int = 2**20, batch_bytes: int = 4 * 2**20
+    docs: DataFrame, benchmark: DataFrame, window: int = 10, shard_bytes: int = 2**20, batch_bytes: int = _BATCH_BYTES
 ) -> DataFrame:
     """Mark every word that lies in an occurrence of ``window`` consecutive words of an item of ``benchmark``.
 
@@ -67,10 +68,13 @@ def find_benchmark_passages(
     return searched.withColumns(results).drop(name)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, window: int = 10, batch_bytes: int = _BATCH_BYTES
+) -> DataFrame:
     """The rows in which :func:`find_benchmark_passages` marks nothing, unchanged."""
-    packed = docs.select("text", F.struct("*").alias("row"))
-    return find_benchmark_passages(packed, benchmark, window).where(~F.col("contaminated")).select("row.*")
+    packed = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    marked = find_benchmark_passages(packed, benchmark, window, batch_bytes=batch_bytes)
+    return marked.where(~F.col("contaminated")).select("row.*")
 
 
 def _batches(benchmark: DataFrame, batch_bytes: int) -> Iterator[pa.Table]:

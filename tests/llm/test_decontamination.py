@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from modelyard.llm.arrays import ranges
-from modelyard.llm.decontamination import find_benchmark_passages
+from modelyard.llm.decontamination import drop_contaminated, find_benchmark_passages
 from modelyard.llm.fm_index import PADDING, FmIndex
 from modelyard.llm.frames import NULL_ID
 from modelyard.llm.suffixes import suffix_array
@@ -91,6 +91,7 @@ def test_a_benchmark_of_several_batches_stores_hits_but_no_texts(spark):
         assert by_id(found) == by_id(find_benchmark_passages(docs, items))
     stored = spark.read.parquet(*found.inputFiles())
     assert "text" not in stored.columns and {row.doc for row in stored.collect()} == {1, NULL_ID}
+    assert by_id(drop_contaminated(docs, items, batch_bytes=130)) == [(2, texts[3]), (3, None)]
 
 
 def test_empty_tables(spark):
