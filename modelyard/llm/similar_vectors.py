@@ -1,17 +1,19 @@
 """Near-duplicate embeddings, found through a robust-pruned graph that is built and searched shard by shard.
 
-1. Equal vectors become one node, and each node joins its few nearest clusters. A large cluster is dealt into parts.
+1. Equal vectors become one node, and each node joins its nearest clusters: as many as it takes for pairs right at the
+   threshold to meet in one, which are more in a larger table. A large cluster is dealt into parts.
 2. A graph is built on each part, and the adjacency lists of a node are united.
 3. Each node searches that graph from the medoids of every part of its clusters. What it finds is verified in double
    precision and counted in the first cluster that both share. Only counts and spanning links leave the task.
-4. Recall is audited against brute force, and if it falls short the search is repeated more widely.
+4. Recall is audited against brute force, vector by vector, and if it falls short the search is repeated more widely.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,13 +32,24 @@ from modelyard.session import parallelism
 _FOUND = "node long, root long, linked long"
 _WIDENINGS = 3
 _MOST_CENTROIDS = 1024
+_LEAST_OVERLAP = 3
+_TRIAL_ROWS = 2000
+_TRIAL_PAIRS = 20_000
+_FEW_NEIGHBOURS = 3
+
+type _Assignment = Callable[[np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
 class GraphSearch:
-    """How the search is laid out. Clusters are fitted on ``sample_rows`` vectors, and ``audit_rows`` are audited."""
+    """How the search is laid out. Clusters are fitted on ``sample_rows`` vectors.
+
+    A vector joins ``overlap`` clusters: by default so many that at most the share ``separated`` of trial pairs right
+    at the threshold have none in common. The share ``audit_share`` of the vectors is audited, or about ``audit_rows``
+    if that is more.
+    """
 
-    overlap: int = 3
+    overlap: int | None = None
     part_rows: int = 1500
     degree: int = 20
     beam: int = 20
@@ -44,6 +57,8 @@ class GraphSearch:
     sample_rows: int = 20_000
     audit_rows: int = 2000
     least_recall: float = 0.98
+    audit_share: float = 0.01
+    separated: float = 0.001
 
 
 def find_similar_vectors(vectors: DataFrame, threshold: float = 0.95, search: GraphSearch = GraphSearch()) -> DataFrame:
@@ -51,6 +66,8 @@ def find_similar_vectors(vectors: DataFrame, threshold: float = 0.95, search: Gr
 
     Added columns: ``n_links``, the other vectors linked directly; ``component_id``, the smallest id that links
     reach; ``kept``, whether that is the row's own; and the audited ``recall``, 1 if there was nothing to find.
+    That is the lowest of three shares of links found: of all audited links, the mean per vector, and the mean per
+    vector with few neighbours. So the many links of one large group cannot make up for lost pairs.
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing, and so do
     vectors of different lengths. Rows equal in id and vector count as one, and a null id as the largest.
     """
@@ -92,22 +109,50 @@ def _audited_search(nodes: DataFrame, threshold: float, search: GraphSearch) ->
         return nodes.where((draw / 2.0**64 + 0.5) * count < 2 * rows).orderBy(draw).limit(rows)
 
     sample = _unit_vectors(lowest(F.col("draw"), search.sample_rows).select("vector").toArrow(), width)
-    # The audit takes its vectors from the other end, so that in a large table no cluster was fitted on them.
-    truth = keep(_true_links(nodes, lowest(F.bitwise_not("draw"), search.audit_rows), width, threshold), "audit")
-    for _ in range(_WIDENINGS + 1):
+    # Trials and audit take their vectors from the other end, so that in a large table no cluster was fitted on them.
+    trial = _unit_vectors(lowest(F.bitwise_not("draw"), _TRIAL_ROWS).select("vector").toArrow(), width)
+    truth = _audit(nodes, count, width, threshold, search)
+
+    def assignment(overlap: int) -> _Assignment:
         # The average cluster fills two thirds of a part, so that few need a second one.
-        wanted = math.ceil(1.5 * count * search.overlap / search.part_rows)
-        clustered = keep(nodes.withColumn("clusters", _clusters(sample, wanted, threshold, search.overlap)), "clusters")
+        return _clusters(sample, math.ceil(1.5 * count * overlap / search.part_rows), threshold, overlap)
+
+    assign = assignment(overlap := search.overlap or _LEAST_OVERLAP)
+    while count and not search.overlap and _separated_share(assign, trial, threshold) > search.separated:
+        assign = assignment(overlap := math.ceil(1.5 * overlap))
+
+    for widening in range(_WIDENINGS + 1):
+        if widening:
+            assign, search = assignment(overlap * 2**widening), replace(search, beam=2 * search.beam)
+        clustered = keep(nodes.withColumn("clusters", map_matrix(F.col("vector"), width, assign, "long")), "clusters")
         found = keep(_search(clustered, width, threshold, search), "found")
-        audited = truth.join(found.groupBy("node").agg(F.sum("linked").alias("linked")), "node", "left")
-        linked, expected = audited.agg(F.zeroifnull(F.sum("linked")), F.sum("expected")).first()
-        recall = linked / expected if expected else 1.0
-        if recall >= search.least_recall:
+        if (recall := _recall(truth, found)) >= search.least_recall:
             return found, recall
-        search = replace(search, overlap=2 * search.overlap, beam=2 * search.beam)
     raise RuntimeError(f"the widest search reached a recall of only {recall:.3f}")
 
 
+def _recall(truth: DataFrame, found: DataFrame) -> float:
+    """The lowest of the recall over all links, its mean per probe, and its mean per probe with few neighbours."""
+    audited = truth.join(found.groupBy("node").agg(F.sum("linked").alias("linked")), "node", "left").fillna(0)
+    own, few = F.col("linked") / F.col("expected"), F.col("neighbours") <= _FEW_NEIGHBOURS
+    shares = F.sum("linked") / F.sum("expected"), F.avg(own), F.avg(F.when(few, own))
+    return audited.agg(F.coalesce(F.least(*shares), F.lit(1.0))).first()[0]
+
+
+def _separated_share(assign: _Assignment, points: np.ndarray, threshold: float) -> float:
+    """How often a point shares no cluster with a copy of it that is turned at random by the threshold's angle."""
+    # A group of near copies counts once, or it would speak for the whole table.
+    points = points[~np.tril(points @ points.T >= threshold, -1).any(axis=1)]
+    points = np.resize(points.astype(np.float32), (_TRIAL_PAIRS, points.shape[1]))
+    random, separated = np.random.default_rng(0), 0
+    for own in np.array_split(points, _TRIAL_PAIRS // 500):
+        noise = random.normal(size=own.shape)
+        sideways = unit_rows(noise - np.einsum("ij,ij->i", noise, own)[:, None] * own)
+        turned = threshold * own + math.sqrt(1 - threshold**2) * sideways
+        separated += np.diff(np.sort(np.hstack([assign(own), assign(turned)]))).all(axis=1).sum()
+    return separated / _TRIAL_PAIRS
+
+
 def _unit_vectors(rows: pa.Table | pa.RecordBatch, width: int) -> np.ndarray:
     return _scaled(to_matrix(rows["vector"], width))
 
@@ -117,7 +162,7 @@ def _scaled(vectors: np.ndarray) -> np.ndarray:
     return unit_rows(vectors.astype(float) / np.abs(vectors).max(axis=1, keepdims=True))
 
 
-def _clusters(sample: np.ndarray, wanted: int, threshold: float, overlap: int) -> Column:
+def _clusters(sample: np.ndarray, wanted: int, threshold: float, overlap: int) -> _Assignment:
     """The numbers of a vector's nearest clusters. Beyond one codebook, a cluster is a centroid from each of several."""
     books = math.ceil(math.log(max(wanted, 2), _MOST_CENTROIDS))
     # Centroids twice the threshold's angle apart cannot cut a group of near duplicates into many small ones.
@@ -137,7 +182,7 @@ def _clusters(sample: np.ndarray, wanted: int, threshold: float, overlap: int) -
     def in_slices(vectors: np.ndarray) -> np.ndarray:
         return np.vstack([nearest(part) for part in np.array_split(vectors, len(vectors) // 512 + 1)])
 
-    return map_matrix(F.col("vector"), sample.shape[1], in_slices, "long")
+    return in_slices
 
 
 def _search(nodes: DataFrame, width: int, threshold: float, search: GraphSearch) -> DataFrame:
@@ -171,41 +216,58 @@ def _search_tile(tile: pa.Table, width: int, threshold: float, beam: int) -> pa.
     points, nodes, part = exact.astype(np.float32), tile["node"].to_numpy(), tile["part"].to_numpy()
     sources = pc.list_parent_indices(tile["neighbours"]).to_numpy()
     targets = pc.index_in(pc.list_flatten(tile["neighbours"]), tile["node"]).fill_null(NONE).to_numpy()
-    usable = (targets != NONE) & (part[sources] == part[targets])
+    sources, targets, partner = sources[targets != NONE], targets[targets != NONE], tile["partner"].to_numpy()
+    usable = part[sources] == part[targets]
     graph = adjacency(points, sources[usable], targets[usable])
 
     # The range is wider than the threshold, so that a vector just outside it can lead on to others inside.
     found, least_cosine = np.zeros((len(tile), len(tile)), bool), 2 * threshold - 1 - 1e-4
     for searched in np.unique(part):
-        own, queries = np.flatnonzero(part == searched), np.flatnonzero(tile["partner"].to_numpy() == searched)
+        own, queries = np.flatnonzero(part == searched), np.flatnonzero(partner == searched)
         if len(queries):
             found[queries] = range_search(points, graph, own[medoids(points[own])], queries, beam, least_cosine)
+    # A united edge is a candidate itself, also if it leads to the other part or no search came by it.
+    found[sources, targets] |= partner[sources] == part[targets]
 
     left, right = np.nonzero(np.triu(found | found.T, 1))
     clusters, lengths = to_matrix(tile["clusters"], len(tile["clusters"][0])), tile["length"].to_numpy()
     counts = (paired_cosines(exact, left, right) >= threshold) & (lengths[left] == lengths[right])
-    for earlier in np.where(clusters < tile["cluster"][0].as_py(), clusters, NONE).T:
-        for others in clusters.T:
-            counts &= earlier[left] != others[right]
     left, right, copies = left[counts], right[counts], tile["copies"].to_numpy()
+    for earlier in np.sort(clusters).T:
+        pairs, counts = np.flatnonzero(earlier[left] < tile["cluster"][0].as_py()), np.ones(len(left), bool)
+        for others in clusters.T:
+            counts[pairs] &= earlier[left[pairs]] != others[right[pairs]]
+        left, right = left[counts], right[counts]
     linked = np.bincount(left, copies[right], len(tile)) + np.bincount(right, copies[left], len(tile))
     roots = nodes[smallest_reachable(len(tile), left, right)]
     return pa.table({"node": nodes, "root": roots, "linked": linked.astype(np.int64)}).filter(linked > 0)
 
 
+def _audit(nodes: DataFrame, count: int, width: int, threshold: float, search: GraphSearch) -> DataFrame:
+    """The true links of the nodes with the highest draws. They are asked in blocks about the size of the sample."""
+    share = min(1.0, max(search.audit_share, search.audit_rows / max(count, 1)))
+    probes, blocks = nodes.where(0.5 - F.col("draw") / 2.0**64 <= share), int(share * count / search.sample_rows) + 1
+    asked = (probes.where(F.pmod("draw", F.lit(blocks)) == block) for block in range(blocks))
+    return reduce(DataFrame.union, (_true_links(nodes, block, width, threshold) for block in asked))
+
+
 def _true_links(nodes: DataFrame, probes: DataFrame, width: int, threshold: float) -> DataFrame:
-    """By brute force, how many vectors each of a bounded number of probes should be linked with."""
+    """By brute force, the ``expected`` links and distinct ``neighbours`` of each of a bounded number of probes."""
     shared = nodes.sparkSession.sparkContext.broadcast(probes.toArrow())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         asked = shared.value
-        queries, totals = _unit_vectors(asked, width), np.zeros(len(asked))
-        for rows in (batch[start : start + 1024] for batch in batches for start in range(0, len(batch), 1024)):
+        queries, (totals, neighbours) = _unit_vectors(asked, width), np.zeros((2, len(asked)))
+        own, step = asked["node"].to_numpy(), 2**21 // (len(asked) + 1) + 1
+        for rows in (batch[start : start + step] for batch in batches for start in range(0, len(batch), step)):
             query, row = np.nonzero(queries @ _unit_vectors(rows, width).T >= threshold)
-            same_node = asked["node"].to_numpy()[query] == rows["node"].to_numpy()[row]
             same_length = asked["length"].to_numpy()[query] == rows["length"].to_numpy()[row]
-            totals += np.bincount(query, rows["copies"].to_numpy()[row] * (same_length & ~same_node), len(asked))
-        yield pa.record_batch({"node": asked["node"].to_numpy(), "expected": totals}).filter(totals > 0)
-
-    counted = nodes.mapInArrow(count, "node long, expected double")
-    return counted.groupBy("node").agg(F.sum("expected").alias("expected"))
+            links = same_length & (own[query] != rows["node"].to_numpy()[row])
+            totals += np.bincount(query, rows["copies"].to_numpy()[row] * links, len(asked))
+            neighbours += np.bincount(query, links, len(asked))
+        yield pa.record_batch({"node": own, "expected": totals, "neighbours": neighbours}).filter(totals > 0)
+
+    counted = nodes.mapInArrow(count, "node long, expected double, neighbours double").groupBy("node")
+    truth = keep(counted.agg(*(F.sum(name).alias(name) for name in ("expected", "neighbours"))), "audit")
+    shared.destroy()
+    return truth

@@ -54,6 +54,35 @@ def test_the_audit_measures_recall_and_widens_a_poor_search(spark):
     assert recall(0) < 0.9 and recall(0.98) >= 0.98
 
 
+def pairs_beside_a_group(pairs, group):
+    """Made-up vectors: lone pairs at a cosine of 0.952, followed by one group of near copies."""
+    rng = np.random.default_rng(0)
+    one, noise = unit_rows(rng.normal(size=(pairs, 64))), rng.normal(size=(pairs, 64))
+    sideways = unit_rows(noise - (noise * one).sum(axis=1, keepdims=True) * one)
+    copies = rng.normal(size=64) + 0.05 * rng.normal(size=(group, 64))
+    return np.vstack([one, 0.952 * one + math.sqrt(1 - 0.952**2) * sideways, copies]).astype(np.float32)
+
+
+def test_lone_pairs_are_found_among_many_clusters_without_help_from_the_audit(spark):
+    vectors = embeddings(spark, enumerate(pairs_beside_a_group(2000, 100)))
+    search = GraphSearch(part_rows=150, sample_rows=1000, least_recall=0)
+    rows = by_id(find_similar_vectors(vectors, search=search), "vec_id")
+    assert sum((row.n_links, row.component_id) == (1, row.vec_id - 2000) for row in rows[2000:4000]) >= 1995
+
+
+def test_a_large_group_does_not_hide_lost_pairs_from_the_audit(spark):
+    def recalls(**settings):
+        search = GraphSearch(overlap=1, part_rows=200, sample_rows=500, **settings)
+        rows = by_id(find_similar_vectors(vectors, search=search), "vec_id")
+        return rows[0].recall, np.mean([row.n_links for row in rows[:800]])
+
+    vectors = embeddings(spark, enumerate(pairs_beside_a_group(400, 400)))
+    reported, true = recalls()
+    assert reported == pytest.approx(true) and true >= 0.98
+    reported, true = recalls(least_recall=0, audit_rows=1, audit_share=1)
+    assert reported == pytest.approx(true) and true < 0.9
+
+
 def test_pruning_keeps_one_neighbour_per_direction():
     angles = np.radians([0, 10, 12, -30, 100])
     points = np.column_stack([np.cos(angles), np.sin(angles)])
