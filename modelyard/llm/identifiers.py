@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -54,35 +56,41 @@ KINDS = (
 )
 
 
-def find_identifiers(docs: DataFrame, context: int) -> DataFrame:
+def has_identifier(text: Column) -> Column:
+    """Whether :func:`find_identifiers` finds anything in the text."""
+
+    def holds(kind: Kind) -> Column:
+        return text.rlike(kind.hint) & F.exists(F.regexp_extract_all(text, F.lit(kind.pattern), 0), kind.passes)
+
+    return text.rlike("[0-9@]") & reduce(or_, map(holds, KINDS))
+
+
+def find_identifiers(docs: DataFrame) -> DataFrame:
     """One row per identifier: its document, ``kind``, ``value``, and ``start`` and ``end`` in characters.
 
     Matches are taken from the left without overlap within a kind; one that fails its check is dropped whole.
-    ``before`` and ``after`` hold up to ``context`` characters, but stop at the next match of the kind, and ``copies``
-    is the number of rows that are this document.
+    ``copies`` is the number of rows that are this document.
     """
     text = F.col("text")
-    matches = F.flatten(F.array(*(_matches(text, kind, context) for kind in KINDS)))
+    matches = F.flatten(F.array(*(_matches(text, kind) for kind in KINDS)))
     found = docs.where(text.rlike("[0-9@]")).select(*document_key(), F.inline(matches))
     distinct = found.repartition(*DOCUMENT).groupBy(found.columns).agg(F.count("*").alias("copies"))
     end = F.sum("advance").over(Window.partitionBy(*DOCUMENT, "kind").orderBy("number")).cast("int")
-    valid = distinct.withColumn("end", end).where("valid IS NOT NULL")
-    placed = valid.select(*DOCUMENT, "copies", "kind", "valid.*", "end")
+    valid = distinct.withColumn("end", end).where("value IS NOT NULL")
+    placed = valid.select(*DOCUMENT, "copies", "kind", "value", "end")
     return placed.withColumn("start", F.col("end") - F.length("value"))
 
 
-def _matches(text: Column, kind: Kind, context: int) -> Column:
+def _matches(text: Column, kind: Kind) -> Column:
     """Each match, with how far its end lies beyond that of the one before."""
 
     def describe(gaps: Column) -> Column:
         def one(match: Column, number: Column) -> Column:
-            before, after = F.right(gaps[number], F.lit(context)), F.left(gaps[number + 1], F.lit(context))
-            valid = F.struct(match.alias("value"), before.alias("before"), after.alias("after"))
             return F.struct(
                 F.lit(kind.name).alias("kind"),
                 number.alias("number"),
                 (F.length(gaps[number]) + F.length(match)).alias("advance"),
-                F.when(kind.passes(match), valid).alias("valid"),
+                F.when(kind.passes(match), match).alias("value"),
             )
 
         return F.transform(F.regexp_extract_all(text, F.lit(kind.pattern), 0), one)

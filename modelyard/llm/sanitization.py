@@ -1,18 +1,19 @@
-"""Mask personal data, and the words beside it that would give it away (Sánchez, Batet and Viejo, 2013).
+"""Mask personal data, and the words of its text that would give it away (Sánchez, Batet and Viejo, 2013).
 
 An identifier e carries the information IC(e) = -log p(e). A term t reveals PMI(e; t) = log p(e, t) / (p(e) p(t))
-of it, with all probabilities counted in documents of the corpus. A name that always stands beside one address
+of it, with all probabilities counted in documents of the corpus. A name that only ever comes with one address
 reveals all of it, however well the address is masked. No Python runs on the executors.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelyard.functions.binding import bind
-from modelyard.llm.frames import DOCUMENT, join_results, join_summary, keep
-from modelyard.llm.identifiers import KINDS, find_identifiers
+from modelyard.llm.frames import DOCUMENT, document_key, join_results, join_summary, keep
+from modelyard.llm.identifiers import KINDS, find_identifiers, has_identifier
+from modelyard.session import parallelism
 
 SPAN_KINDS = (*(kind.name for kind in KINDS), "generalized", "removed")
 
@@ -20,30 +21,35 @@ _TERM = r"[\p{L}\p{M}]++"
 _FINDINGS = "array<struct<start: int, order: int, end: int, kind: string, replacement: string>>"
 
 
-def sanitize(docs: DataFrame, tolerated: float = 0.9, support: int = 1, context: int = 120, stem: int = 2) -> DataFrame:
+def sanitize(docs: DataFrame, tolerated: float = 0.9, support: int = 1, *, stem: int = 2) -> DataFrame:
     """Add ``spans``, all that is to be hidden, and ``clean_text``, in which it is replaced.
 
-    Identifiers become their kind, as in ``[email]``. A term, which is a run of letters, within ``context``
-    characters of one is hidden if it reveals more than the share ``tolerated`` of its information, and stands
-    beside it in at least ``support`` different texts. It is generalised to its first ``stem`` letters if those
+    Identifiers become their kind, as in ``[email]``. A term, which is a run of letters, is hidden throughout a text
+    if it reveals more than the share ``tolerated`` of the information of an identifier anywhere in that text, and
+    comes with it in at least ``support`` different texts. It is generalised to its first ``stem`` letters if those
     are common enough to be safe, and otherwise removed. A text without identifiers is left alone; null stays null.
 
     A span is ``(kind, start, end)`` in characters. Spans may overlap, and sort by start, then as in ``SPAN_KINDS``.
     """
     kind, value = F.col("kind"), F.col("value")
     spelling = F.when(kind.isin("card", "phone"), F.regexp_replace(value, "[^0-9]+", "")).otherwise(F.lower(value))
-    mentions = keep(find_identifiers(docs, context).withColumn("entity", F.xxhash64(kind, spelling)), "identifiers")
-    nearby = _nearby_terms(mentions, context)
-    revealing = keep(_revealing_terms(docs, mentions, nearby, tolerated, support, stem), "revealing-terms")
+    private = keep(docs.select("doc_id", "text").where(has_identifier(F.col("text"))), "private-texts")
+    mentions = keep(find_identifiers(private).withColumn("entity", F.xxhash64(kind, spelling)), "identifiers")
+    texts = private.select(*document_key(), "text").repartition(parallelism(docs.sparkSession), *DOCUMENT)
+    texts = texts.dropDuplicates(list(DOCUMENT))
+    revealing = keep(_revealing_terms(docs, texts, mentions, tolerated, support, stem), "revealing-terms")
 
     fields = [*DOCUMENT, "kind", "start", "end", "replacement"]
     masked = mentions.withColumn("replacement", F.concat(F.lit("["), kind, F.lit("]"))).select(fields)
-    hidden = masked.union(nearby.join(revealing, ["entity", "term"]).select(fields)).repartition(*DOCUMENT)
-    # A term beside several identifiers is hidden once, in the stricter way.
-    order = F.array_position(F.lit(list(SPAN_KINDS)), kind).cast("int").alias("order")
-    finding = F.max(F.struct("start", order, "end", "kind", "replacement")).alias("finding")
-    findings = hidden.groupBy(*DOCUMENT, "start", F.least(order, F.lit(len(KINDS) + 1))).agg(finding)
-    facts = findings.groupBy(*DOCUMENT).agg(F.sort_array(F.collect_list("finding")).alias("findings"))
+    terms = _placed_terms(texts.join(revealing, list(DOCUMENT), "semi")).join(revealing, [*DOCUMENT, "term"])
+    order = F.array_position(F.lit(list(SPAN_KINDS)), kind).cast("int")
+    hidden = masked.union(terms.select(fields)).withColumn("order", order)
+    # A term that lies within an identifier goes with it, and needs no span of its own.
+    is_identifier, so_far = F.col("order") <= len(KINDS), Window.partitionBy(*DOCUMENT).orderBy("start")
+    hidden = hidden.withColumn("masked_to", F.max(F.when(is_identifier, F.col("end")).otherwise(0)).over(so_far))
+    findings = hidden.where(is_identifier | (F.col("end") > F.col("masked_to"))).groupBy(*DOCUMENT)
+    finding = F.struct("start", "order", "end", "kind", "replacement")
+    facts = findings.agg(F.sort_array(F.collect_list(finding)).alias("findings"))
 
     def results(found: Column) -> dict[str, Column]:
         own = F.coalesce(found["findings"], F.array().cast(_FINDINGS))
@@ -53,61 +59,66 @@ def sanitize(docs: DataFrame, tolerated: float = 0.9, support: int = 1, context:
     return join_results(docs, facts, results)
 
 
-def _nearby_terms(mentions: DataFrame, context: int) -> DataFrame:
-    """One row for each term beside each identifier, with its place in the text."""
+def _distinct_terms() -> Column:
+    """A row for each ``term`` of the text. Each is put in lower case alone, since a sigma's depends on what follows."""
+    terms = F.transform(F.regexp_extract_all("text", F.lit(_TERM), 0), lambda term: F.lower(term))
+    return F.explode(F.array_distinct(terms)).alias("term")
 
-    def terms(side: str, origin: Column) -> Column:
-        text = F.col(side)
 
-        def place(gaps: Column) -> Column:
-            def add(placed: Column, term: Column) -> Column:
-                start = F.coalesce(F.try_element_at(placed, F.lit(-1))["end"], origin) + F.length(gaps[F.size(placed)])
-                fields = F.lower(term).alias("term"), start.alias("start"), (start + F.length(term)).alias("end")
-                return F.array_append(placed, F.struct(*fields))
+def _placed_terms(texts: DataFrame) -> DataFrame:
+    """One row for each occurrence of a term, with its place in the text."""
+    gaps, words = F.split("text", _TERM).alias("gap"), F.regexp_extract_all("text", F.lit(_TERM), 0).alias("word")
+    steps = texts.select(*DOCUMENT, F.posexplode(F.arrays_zip(gaps, words)).alias("number", "step"))
+    word, so_far = F.col("step.word"), Window.partitionBy(*DOCUMENT).orderBy("number")
+    end = F.sum(F.length("step.gap") + F.length(word)).over(so_far).cast("int")
+    placed = steps.withColumn("end", end).withColumn("start", F.col("end") - F.length(word))
+    return placed.select(*DOCUMENT, F.lower(word).alias("term"), "start", "end").where("term IS NOT NULL")
 
-            none = F.array().cast("array<struct<term: string, start: int, end: int>>")
-            return F.aggregate(F.regexp_extract_all(text, F.lit(_TERM), 0), none, add)
 
-        return bind(F.split(text, _TERM), place)
+def _holders(mentions: DataFrame) -> DataFrame:
+    """Each document with its entities, and the number of rows ``with_entity``.
 
-    # A term that touches the edge of the context may be only the rest of a word.
-    start, end = F.col("start"), F.col("end")
-    around = F.concat(terms("before", start - F.length("before")), terms("after", end))
-    whole = F.filter(around, lambda term: (term["start"] > start - context) & (term["end"] < end + context))
-    return mentions.select(*DOCUMENT, "copies", "entity", F.inline(whole))
+    Entities that are in the very same documents are revealed by the same terms, so they become one. A directory of
+    many names and addresses would otherwise pair each name with each address.
+    """
+    holders = mentions.select(*DOCUMENT, "copies", "entity").distinct()
+    facts = F.sum("copies").alias("with_entity"), F.bit_xor(F.xxhash64(*DOCUMENT)).alias("held_by")
+    counted = join_summary(holders, holders.groupBy("entity").agg(*facts), "entity")
+    return counted.select(*DOCUMENT, "copies", F.col("held_by").alias("entity"), "with_entity").distinct()
 
 
 def _revealing_terms(
-    docs: DataFrame, mentions: DataFrame, nearby: DataFrame, tolerated: float, support: int, stem: int
+    docs: DataFrame, texts: DataFrame, mentions: DataFrame, tolerated: float, support: int, stem: int
 ) -> DataFrame:
-    """The pairs of ``entity`` and ``term`` that disclose too much, with a ``kind`` of remedy and a ``replacement``."""
-    own_terms = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_TERM), 0))
-    uses = docs.select(F.explode(own_terms).alias("term"))
-    terms = keep(uses.groupBy("term").agg(F.count("*").alias("with_term")), "terms")
+    """Each ``term`` that discloses too much in one of the ``texts``, with a ``kind`` of remedy and ``replacement``."""
+    terms = keep(docs.select(_distinct_terms()).groupBy("term").agg(F.count("*").alias("with_term")), "terms")
     # A stem is in at least as many documents as its commonest term, which errs on the safe side.
     beginning = F.left("term", F.lit(stem))
     stems = terms.groupBy(F.xxhash64(beginning).alias("stem")).agg(F.max("with_term").alias("with_stem"))
-    holders = mentions.select(*DOCUMENT, "copies", "entity").distinct()
-    entities = holders.groupBy("entity").agg(F.sum("copies").alias("with_entity"))
-    together = nearby.drop("start", "end").distinct().groupBy("entity", "term")
-    pairs = together.agg(F.sum("copies").alias("with_both"), F.count_distinct("variant").alias("texts"))
-
-    counted = pairs.where(F.col("texts") >= support).join(terms, "term").withColumn("stem", F.xxhash64(beginning))
-    counted = join_summary(join_summary(counted, entities, "entity"), stems, "stem")
     total = docs.count()
 
     def information(documents: str) -> Column:
         return F.log2(total / F.col(documents))
 
+    def reveals(with_both: str) -> Column:
+        return information("with_entity") + information("with_term") - information(with_both) > allowed
+
     allowed = tolerated * information("with_entity")
-    revealed = information("with_entity") + information("with_term") - information("with_both")
+    uses = texts.select(*DOCUMENT, _distinct_terms()).join(terms, "term")
+    # Most terms are too common to reveal an entity even if they were in all of its documents, and need no count.
+    suspects = keep(uses.join(_holders(mentions), list(DOCUMENT)).where(reveals("with_entity")), "suspect-terms")
+    together = suspects.groupBy("entity", "term", "with_entity", "with_term")
+    pairs = together.agg(F.sum("copies").alias("with_both"), F.count_distinct("variant").alias("texts"))
+    pairs = pairs.where((F.col("texts") >= support) & reveals("with_both")).withColumn("stem", F.xxhash64(beginning))
     # Nothing reveals more about an entity than the information that it carries itself.
     is_safe = (F.length("term") > stem) & (information("with_stem") <= allowed)
-    return counted.where(revealed > allowed).select(
-        "entity",
-        "term",
-        F.when(is_safe, "generalized").otherwise("removed").alias("kind"),
-        F.when(is_safe, F.concat(beginning, F.lit("*"))).otherwise("[removed]").alias("replacement"),
+    pairs = keep(join_summary(pairs, stems, "stem").select("entity", "term", is_safe.alias("safe")), "revealing-pairs")
+
+    # A term that reveals several entities of a text is hidden in the stricter way.
+    remedies = suspects.join(pairs, ["entity", "term"]).groupBy(*DOCUMENT, "term")
+    return remedies.agg(
+        F.when(F.every("safe"), "generalized").otherwise("removed").alias("kind"),
+        F.when(F.every("safe"), F.concat(beginning, F.lit("*"))).otherwise("[removed]").alias("replacement"),
     )
 
 

@@ -1,11 +1,12 @@
 from __future__ import annotations
 
+import math
 import random
 import re
 
 from modelyard.llm.sanitization import sanitize
 from tests.llm import brute_force
-from tests.llm.corpora import ODD_TEXTS, assert_passed_through, by_id, documents, with_clashing_columns
+from tests.llm.corpora import ODD_TEXTS, assert_passed_through, by_id, documents, prose, with_clashing_columns
 from tests.support import plan_of
 
 # All addresses, numbers and names in this file are made up.
@@ -46,6 +47,44 @@ def test_terms_that_give_an_identifier_away_are_generalised_or_removed(spark):
     assert not re.search("Python|Arrow|Pandas", plan_of(result))
 
 
+def test_a_revealing_term_is_hidden_throughout_its_text(spark):
+    body = "and so on " * 50
+    cleaned = {
+        f"Zyxt {body}z@example.org": f"[removed] {body}[email]",
+        f"Quillon quillon@example.org 😀 {body}QUILLON": f"[removed] [email] 😀 {body}[removed]",
+        "Marwenna, age 42, card 4111 1111 1111 1111": "[removed], age 42, card [card]",
+        f"ΖΥΞΟΣ.and {body}10.0.0.1": f"[removed].and {body}[ip]",
+    }
+    public = ["and so on, age, card"] * 60
+    rows = by_id(sanitize(documents(spark, [*cleaned, *public])))
+    assert [row.clean_text for row in rows] == [*cleaned.values(), *public]
+
+
+def test_hidden_terms_equal_brute_force_over_whole_texts(spark):
+    rng, words = random.Random(0), prose(0, 400).split()
+    texts = [" ".join(rng.choices(words, [1 / rank for rank in range(1, 401)], k=60)) for _ in range(70)]
+    texts = [text + "".join(f" 10.0.0.{rng.randrange(12)}" for _ in range(rng.randrange(3))) for text in texts]
+    ids = [*range(70), 0, 1, 2, 3]
+    held = [set(texts[own].split()) for own in ids]
+
+    def bits(*items):
+        return math.log2(len(held) / sum(own.issuperset(items) for own in held))
+
+    def reveals(term, text):
+        return any(bits(ip) + bits(term) - bits(ip, term) > 0.9 * bits(ip) for ip in re.findall("[0-9.]+", text))
+
+    rows = by_id(sanitize(documents(spark, [texts[own] for own in ids], ids)))
+    expected = [[term.span() for term in re.finditer("[a-z]+", row.text) if reveals(term[0], row.text)] for row in rows]
+    assert any(expected) and [[span[1:] for span in row.spans if span.kind != "ip"] for row in rows] == expected
+
+
+def test_a_long_directory_of_names_and_addresses(spark):
+    names = prose(0, 20_000).split()
+    directory = "".join(f"x{name} {number}@example.org\n" for number, name in enumerate(names))
+    rows = by_id(sanitize(documents(spark, [directory, "other", "texts"])))
+    assert rows[0].clean_text.splitlines() == ["[removed] [email]"] * len(names)
+
+
 def test_odd_rows_and_very_long_runs(spark):
     runs = ["7" * 300_000, "1 " * 200_000, "a" * 300_000 + "@", "a@b" + ".c" * 100_000, "to a@b.co, " * 20_000]
     texts = [*ODD_TEXTS, *runs, "x@y.org", "x@y.org"]
