@@ -11,8 +11,12 @@ from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from modelyard.features.preparation import TooFewRows
 from modelyard.functions.sql_text import double_sql
+from modelyard.operators.bounded import collect_bounded, pin
+from modelyard.operators.ranking import summary_totals
 
 # Bins are bytes, so no bin exceeds this cut.
 NO_SPLIT = 255
@@ -30,6 +34,20 @@ def quantile_edges(rows: DataFrame, width: int, bins: int) -> list[np.ndarray]:
     return [np.unique(edges) for edges in rows.selectExpr(*sketches).first()]
 
 
+def exact_edges(rows: DataFrame, bins: int) -> list[np.ndarray]:
+    """As :func:`quantile_edges`, but from the counts of all values, so that the layout of the rows does not matter."""
+    if not 2 <= bins <= NO_SPLIT:
+        raise ValueError(f"bins must lie between 2 and {NO_SPLIT}")
+    counts = pin(rows.selectExpr("posexplode(features) AS (place, value)").groupBy("place", "value").count())
+    total = counts.where("place = 0").agg(F.sum("count")).first()[0]
+    if not total:
+        raise TooFewRows("there are no rows to train on")
+    ranked = summary_totals(counts, ["place"], [F.col("value")], "through", F.col("count"))
+    before, after = (f"least({rank} * {bins - 1} DIV {total}, {bins - 2})" for rank in ("(through - count)", "through"))
+    edges = ranked.where(f"through = count OR {before} < {after}").groupBy("place").agg(F.collect_list("value"))
+    return [np.sort(upper) for _, upper in sorted(collect_bounded(edges, "features"))]
+
+
 def to_bins(features: np.ndarray, edges: Sequence[np.ndarray]) -> np.ndarray:
     """The bin of each value, as a byte. A value exceeds edge k exactly if its bin exceeds k."""
     bins = np.empty(features.shape, np.uint8)

@@ -15,12 +15,13 @@ from modelyard.features.signature import Signature
 from modelyard.functions.sql_text import text_sql
 from modelyard.models.boosting import BoostedTrees, RegularizedBoosting
 from modelyard.models.examples import Examples
+from modelyard.models.grown_forest import GrownForest
 from modelyard.models.learners import GradientBoosting, NeuralNetwork, RandomForest, SparkPredictor
 
 Learner = RandomForest | GradientBoosting | NeuralNetwork | RegularizedBoosting
 
 DESCRIPTION_FILE = "model.json"
-_PREDICTORS = {kind.__name__: kind for kind in (SparkPredictor, BoostedTrees)}
+_PREDICTORS = {kind.__name__: kind for kind in (SparkPredictor, BoostedTrees, GrownForest)}
 
 
 @dataclass(frozen=True)
@@ -30,7 +31,7 @@ class Classifier:
     label: str
     classes: Sequence[str]
     preparation: Preparation
-    predictor: SparkPredictor | BoostedTrees
+    predictor: SparkPredictor | BoostedTrees | GrownForest
     algorithm: Mapping[str, object]
 
     @property

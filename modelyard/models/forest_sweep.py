@@ -1,12 +1,12 @@
-"""Measure random-forest settings on many resamples of one table.
+"""Fit deep random forests, and measure their settings on many resamples of one table.
 
 Three settings on thirty folds are ninety forests. The table is reduced once to its distinct cells of binned values,
 with a count per resample; the larger the table, the more rows share a cell. The trees of all settings of a resample
 then grow together: per level, they are broadcast, tasks count classes by node and bin, and a shuffle brings each
 tree's counts together to choose its splits.
 
-The method is that of MLlib, which fits the final model: Poisson bagging, quantile bins, a random subset of
-features per node, Gini impurity, and averaged leaf shares.
+The method is that of MLlib: Poisson bagging, quantile bins, a random subset of features per node, Gini impurity,
+and averaged leaf shares.
 """
 
 from __future__ import annotations
@@ -26,16 +26,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.matrices import to_matrix
-from modelyard.models.binned_trees import gather, quantile_edges, to_bins
-from modelyard.models.examples import Block, Blocks, Examples, cached, packed, unpacked
+from modelyard.models.binned_trees import exact_edges, gather, to_bins
+from modelyard.models.examples import Block, Blocks, Examples, packed, unpacked
 from modelyard.models.growing_trees import Counts, Tree, add_up, best_splits, narrow
+from modelyard.models.grown_forest import GrownForest
 from modelyard.models.learners import RandomForest
+from modelyard.operators.ranking import number_rows
 from modelyard.storage import materialize
 
 # A candidate's number and a tree's.
 TreeKey = tuple[int, int]
 
-_ROWS_PER_TASK = 20_000
 _CELLS_PER_TASK = 200_000
 _RESAMPLES_AT_A_TIME = 10
 # Most cells hold one row. Looking its weight up among the quantiles of Poisson(1) is much faster than drawing it.
@@ -44,6 +45,22 @@ _POISSON_QUANTILES = np.searchsorted(
 ).astype(np.uint8)
 
 
+@dataclass(frozen=True)
+class BinnedForest(RandomForest):
+    """A random forest over numeric features that is grown from the table's cells, which suits deep trees.
+
+    MLlib passes over all rows for every few thousand nodes. This takes one pass over the cells for each level.
+    """
+
+    def fit(self, examples: Examples) -> GrownForest:
+        if any(examples.arities):
+            raise ValueError("a binned forest takes numeric features; code categories as indicators")
+        rows = examples.rows.withColumn("uses", F.array(F.lit(1)))
+        with _cell_blocks(rows, self.bins, resamples=1) as (blocks, edges):
+            grown = _grow(blocks, _Resample(0, [self], _first_slots(edges), examples.classes)).values()
+        return GrownForest(edges, self.depth, [Tree(*fields) for fields, _ in grown], [shares for _, shares in grown])
+
+
 def can_sweep(candidates: Sequence[object], examples: Examples) -> bool:
     """Whether these are forests over numeric features that share their bins. They may have any depth."""
     if any(examples.arities) or not all(isinstance(learner, RandomForest) for learner in candidates):
@@ -53,20 +70,35 @@ def can_sweep(candidates: Sequence[object], examples: Examples) -> bool:
 
 def sweep(examples: Examples, candidates: Sequence[RandomForest], resamples: int) -> np.ndarray:
     """Held-out confusion counts by candidate and resample."""
-    with cached(examples.rows, _ROWS_PER_TASK) as rows:
-        edges = quantile_edges(rows, examples.width, candidates[0].bins)
-        cells = materialize(_cells(rows, edges, resamples))
-    dealt = cells.repartition(math.ceil(cells.count() / _CELLS_PER_TASK), "cell").sortWithinPartitions("cell", "label")
-    first_slots = np.cumsum([0, *(len(upper) + 1 for upper in edges)])
-    with Blocks(unpacked(materialize(packed(dealt, partial(_as_block, resamples=resamples))))) as blocks:
+    with _cell_blocks(examples.rows, candidates[0].bins, resamples) as (blocks, edges):
 
         def measure(resample: int) -> np.ndarray:
-            return _measure(blocks, _Resample(resample, candidates, first_slots, examples.classes))
+            return _measure(blocks, _Resample(resample, candidates, _first_slots(edges), examples.classes))
 
         with ThreadPoolExecutor(_RESAMPLES_AT_A_TIME) as pool:
             return np.stack(list(pool.map(measure, range(resamples))), axis=1)
 
 
+@contextmanager
+def _cell_blocks(rows: DataFrame, bins: int, resamples: int) -> Iterator[tuple[Blocks, list[np.ndarray]]]:
+    """Cache the cells as blocks, in a layout that follows from the rows alone; also give the edges.
+
+    Each task gets a run of the sorted cells. Those are alike, so it has counts for only some of the deep nodes.
+    """
+    edges = exact_edges(rows, bins)
+    cells, order = materialize(_cells(rows, edges, resamples)), [F.col("cell"), F.col("label")]
+    count = cells.count()
+    tasks = math.ceil(count / _CELLS_PER_TASK)
+    task = F.expr(f"int((place - 1) * {tasks} DIV {count})")
+    dealt = number_rows(cells, [], order, "place").repartitionById(tasks, task).sortWithinPartitions("place")
+    with Blocks(unpacked(materialize(packed(dealt, partial(_as_block, resamples=resamples))))) as blocks:
+        yield blocks, edges
+
+
+def _first_slots(edges: Sequence[np.ndarray]) -> np.ndarray:
+    return np.cumsum([0, *(len(upper) + 1 for upper in edges)])
+
+
 @dataclass(frozen=True)
 class _Resample:
     """What tasks do for the forests of one resample."""
@@ -123,6 +155,12 @@ class _Resample:
 
 def _measure(blocks: Blocks, resample: _Resample) -> np.ndarray:
     """Grow the forests of one resample, and count how they classify what it holds out."""
+    with _broadcast(blocks.rdd.context, _grow(blocks, resample)) as shared:
+        return blocks.total(partial(resample.held_out_counts, trees=shared))
+
+
+def _grow(blocks: Blocks, resample: _Resample) -> dict[TreeKey, tuple[tuple, np.ndarray]]:
+    """The trees of one resample: the fields of each, and its class shares by node."""
     context, candidates = blocks.rdd.context, resample.candidates
     keys = [(place, number) for place, learner in enumerate(candidates) for number in range(learner.trees)]
     # Trees with the same number follow each other, because they share their bag.
@@ -141,9 +179,7 @@ def _measure(blocks: Blocks, resample: _Resample) -> np.ndarray:
             for key, splits in merged.mapValues(choose).collect():
                 trees[key] = trees[key].grown(splits)
                 shares[key].append(splits.child_shares)
-    finished = {key: (tuple(tree), np.concatenate(shares[key], dtype=np.float32)) for key, tree in trees.items()}
-    with _broadcast(context, finished) as shared:
-        return blocks.total(partial(resample.held_out_counts, trees=shared))
+    return {key: (tuple(tree), np.concatenate(shares[key], dtype=np.float32)) for key, tree in trees.items()}
 
 
 @contextmanager

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from modelyard.functions.matrices import map_matrix
 from modelyard.functions.sql_text import column
 from modelyard.models.classifier import Classifier
+from modelyard.models.grown_forest import GrownForest
 from modelyard.operators.joins import salted_join
 from modelyard.session import spread, temporary_settings
 from modelyard.storage import materialize
@@ -88,14 +89,13 @@ class _RouteLayout:
 def nearest_by_proximity(
     model: Classifier, probes: DataFrame, probe_key: str, known: DataFrame, shown: Sequence[str], count: int
 ) -> DataFrame:
-    """For each probe, the ``count`` known rows that share its leaf in the most trees of an MLlib forest.
+    """For each probe, the ``count`` known rows that share its leaf in the most trees of a forest.
 
     The result has ``probe_key``, ``place`` from 1, ``shared_trees``, ``proximity`` as a share of all trees, and
     ``neighbour``, a struct of the ``shown`` columns, which also break ties and should start with a key. Rows
     that share no leaf are not neighbours, and rows with a missing input take no part.
     """
-    forest = model.predictor.model
-    layout = _RouteLayout(forest.getNumTrees, max(1, forest.getMaxDepth()))
+    layout = _RouteLayout(model.algorithm["trees"], max(1, model.algorithm["depth"]))
     asking = materialize(_routes(model, probes, layout).select(column(probe_key), F.col("route").alias("asked")))
     members = _routes(model, known, layout).select("route", F.struct(*map(column, shown)).alias("neighbour"))
     contenders = _first(members, "route", ["neighbour"], count)
@@ -125,8 +125,11 @@ def nearest_by_proximity(
 
 def _routes(model: Classifier, df: DataFrame, layout: _RouteLayout) -> DataFrame:
     """Add the ``route`` of every complete row."""
-    forest = model.predictor.model.copy().setProbabilityCol("").setLeafCol("_leaves")
     prepared = model.preparation.transform(spread(df).where(model.preparation.is_complete()), "_features")
+    if isinstance(grown := model.predictor, GrownForest):
+        route = map_matrix(F.col("_features"), len(grown.edges), lambda rows: layout.encode(grown.leaves(rows)), "long")
+        return prepared.withColumn("route", route)
+    forest = model.predictor.model.copy().setProbabilityCol("").setLeafCol("_leaves")
     placed = forest.transform(prepared.withColumn(forest.getFeaturesCol(), array_to_vector("_features")))
     return placed.withColumn("route", map_matrix(vector_to_array("_leaves"), layout.trees, layout.encode, "bigint"))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from modelyard.features.preparation import fit_dummy_coded
 from modelyard.models.classifier import Classifier, train
-from modelyard.models.learners import RandomForest
+from modelyard.models.forest_sweep import BinnedForest
 from modelyard.models.lifecycle import Release, release
 from modelyard.models.proximity import nearest_by_proximity
 from modelyard.models.store import ModelStore, SavedVersion
@@ -33,9 +33,9 @@ DEPTH = 13
 INPUTS_PER_SPLIT = (2, 7, 12)
 
 
-def forest(depth: int = DEPTH) -> RandomForest:
+def forest(depth: int = DEPTH) -> BinnedForest:
     """The settings that all forests of brake events share."""
-    return RandomForest(trees=50, depth=depth, seed=SEED)
+    return BinnedForest(trees=50, depth=depth, seed=SEED)
 
 
 def tune_and_release(
