@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -26,11 +26,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.matrices import to_matrix
-from modelyard.models.binned_trees import exact_edges, gather, to_bins
+from modelyard.models.binned_trees import exact_edges, to_bins
 from modelyard.models.examples import Block, Blocks, Examples, packed, unpacked
 from modelyard.models.growing_trees import Counts, Tree, add_up, best_splits, narrow
 from modelyard.models.grown_forest import GrownForest
 from modelyard.models.learners import RandomForest
+from modelyard.models.level_counts import Cells, LevelCounter
 from modelyard.operators.ranking import number_rows
 from modelyard.storage import materialize
 
@@ -39,10 +40,15 @@ TreeKey = tuple[int, int]
 
 _CELLS_PER_TASK = 200_000
 _RESAMPLES_AT_A_TIME = 10
-# Most cells hold one row. Looking its weight up among the quantiles of Poisson(1) is much faster than drawing it.
-_POISSON_QUANTILES = np.searchsorted(
-    np.cumsum([math.exp(-1) / math.factorial(weight) for weight in range(12)]), (np.arange(2**16) + 0.5) / 2**16
-).astype(np.uint8)
+_UNMERGED_COUNTS = 16
+# Most cells hold few rows. Looking a weight up among the quantiles of Poisson(n) is much faster than drawing it.
+_POISSON_QUANTILES = np.array(
+    [
+        np.cumprod([math.exp(-mean), *(mean / np.arange(1, 128))]).cumsum().searchsorted(np.arange(0.5, 2**12) / 2**12)
+        for mean in range(48)
+    ],
+    np.uint8,
+)
 
 
 @dataclass(frozen=True)
@@ -111,34 +117,26 @@ class _Resample:
     def class_counts(self, block: Block) -> np.ndarray:
         return np.bincount(block["label"], block["fitted"][self.number], self.classes)
 
-    def count_level(self, block: Block, trees: Broadcast, level: int) -> Iterator[tuple[TreeKey, Counts]]:
-        """This block's share of the class counts at the frontier of each tree."""
-        fitted, drawn_for = np.flatnonzero(block["fitted"][self.number]), None
-        bins, copies = block["bins"][fitted], block["fitted"][self.number, fitted]
-        (cells, width), per_node = bins.shape, self.first_slots[-1] * self.classes
-        # By feature and cell: where in a node's counts the cell belongs.
-        places = narrow((bins + self.first_slots[:-1]) * self.classes + block["label"][fitted, None]).T.copy()
-        own_seed = zlib.crc32(block["bins"])
-        for (candidate, number), fields in trees.value.items():
-            learner, tree = self.candidates[candidate], Tree(*fields)
+    def count_level(self, blocks: Iterable[Block], trees: Broadcast, level: int) -> Iterator[tuple[TreeKey, Counts]]:
+        """One task's share of the class counts at the frontier of each tree."""
+        cells, urns, drawn_for = [], [], None
+        for block in blocks:
+            fitted = np.flatnonzero(block["fitted"][self.number])
+            cells.append(Cells(block["bins"][fitted], block["label"][fitted], self.first_slots))
+            urns.append((block["fitted"][self.number, fitted], zlib.crc32(block["bins"])))
+        growing, width = {key: Tree(*fields) for key, fields in trees.value.items()}, len(self.first_slots) - 1
+        counter = LevelCounter(cells, self.first_slots, self.classes, max(tree.open_nodes for tree in growing.values()))
+        for (candidate, number), tree in growing.items():
+            learner = self.candidates[candidate]
             if drawn_for != (seed := [learner.seed % 2**32, self.number, number]):
-                weights = _bag(copies, [*seed, own_seed])
-                bag, drawn_for = np.flatnonzero(weights > 0), seed
-            node = tree.descend(bins, bag, level) - tree.frontier
-            live = np.flatnonzero(node >= 0)
-            rows, node = gather(bag, live), gather(node, live)
-
-            # Feature by feature, so that the arrays stay small enough for the processor's cache.
+                weights, drawn_for = [_bag(copies, [*seed, own_seed]) for copies, own_seed in urns], seed
             size = min(width, learner.inputs_per_split or math.ceil(math.sqrt(width)))
             if size < width:
                 # Seeded alike in every task, so all blocks agree on the features that a node considers.
                 preferred = np.random.default_rng([*seed, level]).random((width, tree.open_nodes)).argsort(axis=0)
-                hits = (gather(places.ravel(), gather(chosen * cells, node) + rows) for chosen in preferred[:size])
             else:
-                hits = (gather(own, rows) for own in places)
-            starts, amounts = node * per_node, gather(weights, rows)
-            parts = ((starts + hit, amounts) for hit in hits)
-            yield (candidate, number), add_up(parts, size * len(rows), tree.open_nodes * per_node)
+                preferred = np.arange(width)[:, None].repeat(tree.open_nodes, axis=1)
+            yield (candidate, number), counter.count(tree, level, weights, preferred[:size])
 
     def held_out_counts(self, block: Block, trees: Broadcast) -> np.ndarray:
         """This block's share of the confusion counts, from the cells that the resample holds out."""
@@ -174,8 +172,9 @@ def _grow(blocks: Blocks, resample: _Resample) -> dict[TreeKey, tuple[tuple, np.
         if not (growing := {key: tuple(trees[key]) for key in unfinished}):
             break
         with _broadcast(context, growing) as shared:
-            counts = blocks.rdd.flatMap(partial(resample.count_level, trees=shared, level=level))
-            merged = counts.reduceByKey(_merge, min(len(growing), blocks.rdd.getNumPartitions()))
+            counts = blocks.rdd.mapPartitions(partial(resample.count_level, trees=shared, level=level))
+            tasks = min(len(growing), blocks.rdd.getNumPartitions())
+            merged = counts.mapValues(lambda own: [own]).reduceByKey(_gathered, tasks).mapValues(_merge)
             for key, splits in merged.mapValues(choose).collect():
                 trees[key] = trees[key].grown(splits)
                 shares[key].append(splits.child_shares)
@@ -194,17 +193,24 @@ def _broadcast(context: SparkContext, trees: dict) -> Iterator[Broadcast]:
 
 def _bag(copies: np.ndarray, seed: Sequence[int]) -> np.ndarray:
     """One tree's bootstrap. The sum of n Poisson(1) row weights is one Poisson(n) cell weight."""
-    random = np.random.default_rng(seed)
-    draws = random.integers(len(_POISSON_QUANTILES), size=len(copies), dtype=np.uint16)
-    weights, several = gather(_POISSON_QUANTILES, draws).astype(np.int64), np.flatnonzero(copies != 1)
-    weights[several] = random.poisson(copies[several])
+    random, (means, quantiles) = np.random.default_rng(seed), _POISSON_QUANTILES.shape
+    draws = random.integers(quantiles, size=len(copies), dtype=np.uint16)
+    weights = _POISSON_QUANTILES.take(copies.astype(np.intp) * quantiles + draws, mode="clip").astype(np.int64)
+    many = np.flatnonzero(copies >= means)
+    weights[many] = random.poisson(copies[many])
     return weights
 
 
-def _merge(first: Counts, second: Counts) -> Counts:
-    parts = [(positions.astype(np.intp), values.astype(np.int64)) for positions, values in (first, second)]
-    end = 1 + max(positions.max(initial=0) for positions, _ in parts)
-    return add_up(parts, len(first[0]) + len(second[0]), end)
+def _gathered(first: list[Counts], second: list[Counts]) -> list[Counts]:
+    """The counts of several tasks. Adding up many at a time is cheaper than adding them in pairs."""
+    both = first + second
+    return both if len(both) <= _UNMERGED_COUNTS else [_merge(both)]
+
+
+def _merge(counts: Sequence[Counts]) -> Counts:
+    end = 1 + max(int(positions.max(initial=0)) for positions, _ in counts)
+    parts = ((positions.astype(np.intp), values.astype(np.int64)) for positions, values in counts)
+    return add_up(parts, sum(len(positions) for positions, _ in counts), end)
 
 
 def _cells(rows: DataFrame, edges: Sequence[np.ndarray], resamples: int) -> DataFrame:

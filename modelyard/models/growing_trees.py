@@ -9,7 +9,7 @@ import numpy as np
 
 from modelyard.models.binned_trees import NO_SPLIT, gather
 
-# The non-zero counts of one level: sorted positions in (node, slot, class), and their values.
+# The non-zero counts of one level: positions in (node, slot, class), and their values.
 # A slot is one bin of one feature, and ``first_slots`` has the first of each feature and then their number.
 Counts = tuple[np.ndarray, np.ndarray]
 
@@ -33,9 +33,12 @@ class Tree(NamedTuple):
     def open_nodes(self) -> int:
         return len(self.left) - self.frontier
 
-    def descend(self, bins: np.ndarray, rows: np.ndarray, levels: int) -> np.ndarray:
-        """The node that each of the chosen rows of ``bins`` reaches within ``levels`` steps."""
-        flat, starts, node = bins.ravel(), rows * bins.shape[1], np.zeros(len(rows), np.intp)
+    def descend(self, bins: np.ndarray, rows: np.ndarray, levels: int, start: np.ndarray | None = None) -> np.ndarray:
+        """The node that each chosen row of ``bins`` reaches within ``levels`` steps from the root or its ``start``."""
+        node = np.zeros(len(rows), np.intp) if start is None else start
+        if not levels:
+            return node
+        flat, starts = bins.ravel(), rows * bins.shape[1]
         feature, left = self.feature.astype(np.intp), self.left.astype(np.intp)
         for _ in range(levels):
             goes_right = gather(flat, starts + gather(feature, node)) > gather(self.cut, node)
@@ -62,7 +65,7 @@ class Splits(NamedTuple):
 
 
 def add_up(parts: Iterable[Counts], entries: int, end: int) -> Counts:
-    """Sparse sums of ``entries`` values at positions below ``end``, in memory that is proportional to their number."""
+    """Sorted sums of ``entries`` values at positions below ``end``, in memory that is proportional to their number."""
     if end < 8 * entries:
         sums = np.zeros(end, np.int64)
         for positions, values in parts:
@@ -78,7 +81,7 @@ def add_up(parts: Iterable[Counts], entries: int, end: int) -> Counts:
 
 
 def best_splits(level: Counts, first_slots: np.ndarray, classes: int) -> Splits:
-    """For each node, the split that lowers its Gini impurity most, if any does."""
+    """From sorted counts: for each node, the split that lowers its Gini impurity most, if any does."""
     # One entry per occupied slot of a node: the split that sends this slot, and those below it, left.
     occupied, labels = np.divmod(level[0].astype(np.intp), classes)
     starts, entry = _runs(occupied)
