@@ -25,8 +25,9 @@ Block = dict[str, np.ndarray]
 
 # Six Arrow batches of Spark's default size make a block of 60,000 rows.
 _BATCHES_PER_BLOCK = 6
-# How many partial results one task, or the application, adds up at a time.
+# How many partial results one task adds up at a time, and how many the application receives at most.
 _FAN_IN = 64
+_MOST_RESULTS = 4
 _UPDATES_PER_CHECKPOINT = 10
 _MOST_ROWS_PER_TASK = 1_000_000
 _BUNDLE = 10_000
@@ -101,10 +102,11 @@ class Blocks:
         return cls(unpacked(packed(rows, pack)))
 
     def total(self, function: Callable[[Block], np.ndarray]) -> np.ndarray:
-        """One pass: the sum of ``function`` over all blocks, added up in a tree on a large cluster."""
+        """One pass: the sum of ``function`` over all blocks. The executors add it up, all but the last few terms."""
         shares = self.rdd.map(function)
-        depth = math.ceil(math.log(self.rdd.getNumPartitions(), _FAN_IN))
-        result = shares.treeReduce(operator.add, depth) if depth > 1 else shares.reduce(operator.add)
+        while shares.getNumPartitions() > _MOST_RESULTS:
+            shares = _added_up(shares, math.ceil(shares.getNumPartitions() / _FAN_IN))
+        result = shares.reduce(operator.add)
         self._release()
         return result
 
@@ -146,3 +148,9 @@ def packed(rows: DataFrame, pack: Callable[[pa.Table], Block]) -> DataFrame:
 def unpacked(blocks: DataFrame) -> RDD:
     """The blocks of a table made by :func:`packed`."""
     return blocks.rdd.map(lambda row: pickle.loads(row.block))
+
+
+def _added_up(shares: RDD, tasks: int) -> RDD:
+    """The same total, as one sum in each of ``tasks`` partitions."""
+    keyed = shares.mapPartitionsWithIndex(lambda number, own: ((number % tasks, share) for share in own))
+    return keyed.reduceByKey(operator.add, tasks).values()

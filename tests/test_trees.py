@@ -7,6 +7,7 @@ from dataclasses import replace
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import RDD
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
@@ -118,6 +119,18 @@ def test_many_partitions_are_added_up_in_a_tree(spark, monkeypatch):
         assert blocks.total(lambda block: np.array([block["x"].sum(), len(block["x"])])).tolist() == [15, 6]
 
 
+def test_the_shares_of_many_tasks_are_added_up_on_the_executors(spark, monkeypatch):
+    def collect(rdd):
+        received.extend(results := plain_collect(rdd))
+        return results
+
+    received, plain_collect = [], RDD.collect
+    monkeypatch.setattr(RDD, "collect", collect)
+    with Blocks.of(spark.range(0, 24, numPartitions=12), lambda table: {"x": table["id"].to_numpy()}) as blocks:
+        assert blocks.total(lambda block: block["x"].sum()) == 276
+    assert received == [276]
+
+
 @pytest.mark.parametrize("deepest", [4, 25])
 def test_the_forest_sweep_grows_the_same_trees_as_recursive_search(spark, monkeypatch, deepest):
     def purity(rows):
