@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,7 @@ from modelyard.storage import materialize
 
 # The smallest share of rows that Spark's frequent-items sketch can look for.
 _FINEST_SUPPORT = 1e-4
+_ROWS_PER_TASK = 500_000
 _WHOLE_TABLE = "_whole_table"
 
 
@@ -65,10 +67,13 @@ def join_text_key(left: DataFrame, text_key: str, right: DataFrame, integer_key:
 def sample_and_rest(df: DataFrame, sample: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """The rows whose ``key`` is listed in ``sample``, and all the others.
 
-    The list may be of any size, and may hold nulls and repeats.
+    The list may be of any size, and may hold nulls and repeats. It is never broadcast, and the number of tasks
+    follows from a count of the rows: ids compress so well that their stored size says little of their memory.
     """
-    listed = sample.select(column(key)).distinct()
-    return df.join(listed, key, "left_semi"), df.join(listed, key, "left_anti")
+    ids = sample.select(column(key)).where(column(key).isNotNull())
+    tasks = max(parallelism(df.sparkSession), math.ceil((df.count() + ids.count()) / _ROWS_PER_TASK))
+    rows, listed = df.repartition(tasks, column(key)), ids.repartition(tasks, column(key)).distinct().hint("merge")
+    return rows.join(listed, key, "left_semi"), rows.join(listed, key, "left_anti")
 
 
 def _attach_constants(rows: DataFrame, figures: DataFrame, how: str) -> DataFrame:

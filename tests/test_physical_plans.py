@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from modelyard.cli import ready_made_jobs
 from modelyard.functions.json_values import parse_document
 from modelyard.models import proximity
+from modelyard.operators import joins
 from tests.support import plan_of
 
 JOBS = ready_made_jobs()
@@ -62,6 +63,15 @@ def test_careers_are_shuffled_once_and_not_copied(spark, small_data):
     assert lineage.count("ShuffledRowRDD") == lineage.count("FileScanRDD") == 1
 
 
+def test_a_sample_list_is_never_broadcast_and_gets_more_tasks_as_it_grows(spark, monkeypatch):
+    monkeypatch.setattr(joins, "_ROWS_PER_TASK", 15)
+    monkeypatch.setattr(joins, "parallelism", lambda spark: 2)
+    for size in (30, 120):
+        for side in joins.sample_and_rest(spark.range(size), spark.range(0, size, 2), "id"):
+            assert "Broadcast" not in final_plan(side)
+            assert (side.rdd.getNumPartitions(), side.count()) == (size // 10, size // 2)
+
+
 def test_the_proximity_search_deals_out_a_band_that_all_routes_share(spark):
     routes = spark.range(1000).selectExpr("array(2 * id) AS route", "array(id) AS members")
     waiting = routes.selectExpr("route AS asked").limit(1)
