@@ -10,10 +10,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.features.preparation import TooFewRows
+from modelyard.functions.matrices import to_matrix
 from modelyard.functions.sql_text import double_sql
 from modelyard.operators.bounded import collect_bounded, pin
 from modelyard.operators.ranking import summary_totals
@@ -56,6 +58,21 @@ def to_bins(features: np.ndarray, edges: Sequence[np.ndarray]) -> np.ndarray:
     return bins
 
 
+def cell_of(features: Column, edges: Sequence[np.ndarray]) -> Column:
+    """A row's bins as one short binary value. No tree can tell the rows of one cell apart."""
+
+    def cell(batch: pa.Array) -> pa.Array:
+        bins = to_bins(to_matrix(batch, len(edges)), edges)
+        return pa.Array.from_buffers(pa.binary(len(edges)), len(bins), [None, pa.py_buffer(bins)]).cast(pa.binary())
+
+    return F.arrow_udf(cell, "binary")(features)
+
+
+def bins_of(cells: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The bins by row and feature, from one or more values of :func:`cell_of`."""
+    return np.frombuffer(b"".join(cells.to_pylist()), np.uint8).reshape(len(cells), -1)
+
+
 def nodes_of(level: int) -> slice:
     """Where the nodes of one level lie in a tree's arrays."""
     return slice(2**level - 1, 2 ** (level + 1) - 1)

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.matrices import to_matrix
-from modelyard.models.binned_trees import exact_edges, to_bins
+from modelyard.models.binned_trees import bins_of, cell_of, exact_edges
 from modelyard.models.examples import Block, Blocks, Examples, packed, unpacked
 from modelyard.models.growing_trees import Counts, Tree, add_up, best_splits, narrow
 from modelyard.models.grown_forest import GrownForest
@@ -215,21 +215,15 @@ def _merge(counts: Sequence[Counts]) -> Counts:
 
 def _cells(rows: DataFrame, edges: Sequence[np.ndarray], resamples: int) -> DataFrame:
     """Per distinct binned row and label, by resample: how often it is ``fitted`` and ``held_out``."""
-
-    def cell(features: pa.Array) -> pa.Array:
-        bins = to_bins(to_matrix(features, len(edges)), edges)
-        return pa.Array.from_buffers(pa.binary(len(edges)), len(bins), [None, pa.py_buffer(bins)]).cast(pa.binary())
-
     fitted = ", ".join(f"sum(uses[{resample}])" for resample in range(resamples))
     held_out = ", ".join(f"count_if(uses[{resample}] = 0)" for resample in range(resamples))
     return (
-        rows.select(F.arrow_udf(cell, "binary")("features").alias("cell"), "label", "uses")
+        rows.select(cell_of(F.col("features"), edges).alias("cell"), "label", "uses")
         .groupBy("cell", "label")
         .agg(F.expr(f"array({fitted}) AS fitted"), F.expr(f"array({held_out}) AS held_out"))
     )
 
 
 def _as_block(cells: pa.Table, resamples: int) -> Block:
-    bins = np.frombuffer(b"".join(cells["cell"].to_pylist()), np.uint8).reshape(cells.num_rows, -1)
     counts = {name: narrow(to_matrix(cells[name], resamples)).T.copy() for name in ("fitted", "held_out")}
-    return {"bins": bins, "label": narrow(cells["label"].to_numpy()), **counts}
+    return {"bins": bins_of(cells["cell"]), "label": narrow(cells["label"].to_numpy()), **counts}

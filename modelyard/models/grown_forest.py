@@ -30,16 +30,16 @@ class GrownForest:
 
         def probabilities(values: np.ndarray) -> np.ndarray:
             votes = np.zeros((len(values), self.shares[0].shape[1]))
-            for shares, nodes in zip(self.shares, self._nodes(values), strict=True):
+            for shares, nodes in zip(self.shares, self._nodes(to_bins(values, self.edges)), strict=True):
                 votes += shares.take(nodes, axis=0)
             return votes / votes.sum(axis=1, keepdims=True)
 
         return df.withColumn("probabilities", map_matrix(features, len(self.edges), probabilities))
 
-    def leaves(self, values: np.ndarray) -> np.ndarray:
-        """By row of ``values`` and tree, the number of the leaf that it reaches, which is below ``2**depth``."""
+    def leaves(self, bins: np.ndarray) -> np.ndarray:
+        """By row of ``bins`` and tree, the number of the leaf that it reaches, which is below ``2**depth``."""
         numbers = ((tree.left == np.arange(len(tree.left))).cumsum() - 1 for tree in self.trees)
-        return np.array([own[nodes] for own, nodes in zip(numbers, self._nodes(values), strict=True)]).T
+        return np.array([own[nodes] for own, nodes in zip(numbers, self._nodes(bins), strict=True)]).T
 
     def save(self, spark: SparkSession, folder: str) -> dict:
         """Write a Parquet row for each tree, and return what else :meth:`load` needs to know."""
@@ -60,6 +60,6 @@ class GrownForest:
             shares.append(own.reshape(len(left), -1))
         return cls(list(map(np.array, saved["edges"])), saved["depth"], trees, shares)
 
-    def _nodes(self, values: np.ndarray) -> Iterator[np.ndarray]:
-        bins, rows = to_bins(values, self.edges), np.arange(len(values))
+    def _nodes(self, bins: np.ndarray) -> Iterator[np.ndarray]:
+        rows = np.arange(len(bins))
         return (tree.descend(bins, rows, self.depth) for tree in self.trees)

@@ -21,12 +21,14 @@ from functools import reduce
 from itertools import batched
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelyard.functions.matrices import map_matrix
 from modelyard.functions.sql_text import column
+from modelyard.models.binned_trees import bins_of, cell_of
 from modelyard.models.classifier import Classifier
 from modelyard.models.grown_forest import GrownForest
 from modelyard.operators.joins import salted_join
@@ -34,6 +36,7 @@ from modelyard.session import spread, temporary_settings
 from modelyard.storage import materialize
 
 _TREES_PER_WORD = 63
+_FILTER_WORDS = 2**17
 # The join's work is in its pairs, so its tasks must not be merged for the few bytes that they read.
 _ALL_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -97,7 +100,7 @@ def nearest_by_proximity(
     """
     layout = _RouteLayout(model.algorithm["trees"], max(1, model.algorithm["depth"]))
     asking = materialize(_routes(model, probes, layout).select(column(probe_key), F.col("route").alias("asked")))
-    members = _routes(model, known, layout).select("route", F.struct(*map(column, shown)).alias("neighbour"))
+    members = _members(model, known, F.struct(*map(column, shown)).alias("neighbour"), layout, count)
     contenders = _first(members, "route", ["neighbour"], count)
     routes = materialize(contenders.groupBy("route").agg(F.collect_list("neighbour").alias("members")))
 
@@ -123,12 +126,35 @@ def nearest_by_proximity(
     )
 
 
+def _prepared(model: Classifier, df: DataFrame) -> DataFrame:
+    """The complete rows, with their ``_features``."""
+    return model.preparation.transform(spread(df).where(model.preparation.is_complete()), "_features")
+
+
+def _members(model: Classifier, known: DataFrame, neighbour: Column, layout: _RouteLayout, count: int) -> DataFrame:
+    """The ``route`` and ``neighbour`` of known rows. A cell is routed once, and only its first rows can win."""
+    if not isinstance(forest := model.predictor, GrownForest):
+        return _routes(model, known, layout).select("route", neighbour)
+    rows = _prepared(model, known).select(cell_of(F.col("_features"), forest.edges).alias("cell"), neighbour)
+    cells = _first(rows, "cell", ["neighbour"], count).groupBy("cell").agg(F.collect_list("neighbour").alias("members"))
+    routed = cells.withColumn("route", _route_of(F.col("cell"), forest, layout))
+    return routed.select("route", F.explode("members").alias("neighbour"))
+
+
+def _route_of(cell: Column, forest: GrownForest, layout: _RouteLayout) -> Column:
+    def route(cells: pa.Array) -> pa.Array:
+        words = layout.encode(forest.leaves(bins_of(cells)))
+        return pa.ListArray.from_arrays(np.arange(len(words) + 1, dtype=np.int32) * words.shape[1], words.ravel())
+
+    # Spark would otherwise run the function again for a filter on its result.
+    return F.arrow_udf(route, "array<bigint>").asNondeterministic()(cell)
+
+
 def _routes(model: Classifier, df: DataFrame, layout: _RouteLayout) -> DataFrame:
     """Add the ``route`` of every complete row."""
-    prepared = model.preparation.transform(spread(df).where(model.preparation.is_complete()), "_features")
+    prepared = _prepared(model, df)
     if isinstance(grown := model.predictor, GrownForest):
-        route = map_matrix(F.col("_features"), len(grown.edges), lambda rows: layout.encode(grown.leaves(rows)), "long")
-        return prepared.withColumn("route", route)
+        return prepared.withColumn("route", _route_of(cell_of(F.col("_features"), grown.edges), grown, layout))
     forest = model.predictor.model.copy().setProbabilityCol("").setLeafCol("_leaves")
     placed = forest.transform(prepared.withColumn(forest.getFeaturesCol(), array_to_vector("_features")))
     return placed.withColumn("route", map_matrix(vector_to_array("_leaves"), layout.trees, layout.encode, "bigint"))
@@ -147,11 +173,11 @@ def _within_reach(waiting: DataFrame, routes: DataFrame, layout: _RouteLayout, b
         banded = df.withColumn("band", F.expr(f"explode(sequence(0, {bands - 1}))"))
         return banded.select(*df.columns, F.expr(f"struct(band, xxhash64({', '.join(visible)}) AS leaves) AS shared"))
 
-    known = by_band(routes, "route")
-    sized = by_band(waiting, "asked").join(known.groupBy("shared").count(), "shared", "left")
+    known, wanted = by_band(routes, "route"), by_band(waiting, "asked")
+    sized = wanted.join(_possibly_wanted(known, wanted).groupBy("shared").count(), "shared", "left")
     rarest = F.expr(f"slice(sort_array(collect_list(struct(count, shared))), 1, {reach}).shared AS rarest")
     used = f"transform(sequence(0, {bands - 1}), band -> array_contains(rarest.band, band)) AS used"
-    asking = sized.groupBy("asked").agg(rarest).selectExpr("asked", "rarest", used)
+    asking = materialize(sized.groupBy("asked").agg(rarest).selectExpr("asked", "rarest", used))
     asking = asking.selectExpr("asked", "used", "explode(rarest) AS shared")
 
     differing = {
@@ -164,7 +190,7 @@ def _within_reach(waiting: DataFrame, routes: DataFrame, layout: _RouteLayout, b
     )
     first_agreeing = " ".join(f"WHEN {own} AND used[{band}] THEN {band}" for band, own in enumerate(agreements))
     return (
-        salted_join(known, asking, "shared", "inner")
+        salted_join(_possibly_wanted(known, asking), asking, "shared", "inner")
         .withColumns({"band": F.col("shared.band"), **differing})
         .withColumn("distance", F.expr(" + ".join(f"bit_count({name})" for name in differing)))
         .where(F.col("distance") < reach)
@@ -172,6 +198,14 @@ def _within_reach(waiting: DataFrame, routes: DataFrame, layout: _RouteLayout, b
     )
 
 
+def _possibly_wanted(known: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All rows whose ``shared`` band is wanted, and a few others. A bit set of fixed size spares the rest a shuffle."""
+    word = F.expr(f"shiftright(xxhash64(shared), 6) & {_FILTER_WORDS - 1}")
+    bit = F.expr("shiftleft(1L, int(xxhash64(shared) & 63))")
+    marks = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    return known.join(F.broadcast(marks), (word == F.col("word")) & (bit.bitwiseAND(F.col("bits")) != 0), "left_semi")
+
+
 def _first(df: DataFrame, group: str, order: Sequence[str], count: int) -> DataFrame:
     """The first rows of each group, with their ``place``. Spark applies the limit before the shuffle too."""
     place = F.row_number().over(Window.partitionBy(group).orderBy(*order))
