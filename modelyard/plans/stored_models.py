@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.models.lifecycle import reevaluate_store, release
+from modelyard.models.lifecycle import Release, reevaluate_store, release
 from modelyard.models.store import ModelStore
 from modelyard.operators.splits import part, split_exact
 from modelyard.plans.brakes.events import SEED, labelled_events
@@ -32,15 +33,21 @@ class Route(NamedTuple):
     spelling: Mapping[str, str] | None = None
 
 
+def release_driver_forest(spark: SparkSession, data_dir: str, store: ModelStore, depth: int = DEPTH) -> Release:
+    """Fit the forest of brake events on 70% of each class, and save it with the other events as its test rows."""
+    events = split_exact(labelled_events(spark, data_dir), "event_id", 0.7, SEED, strata=["driver_type"])
+    return release(store, "driver", fit_driver_forest(part(events, "train"), depth), events, keep=["event_id", "vin"])
+
+
 def stored_model_reevaluation(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, depth: int = DEPTH
 ) -> DataFrame:
     """Save the heart, tumour and brake models with their test rows, then evaluate all versions from the store alone."""
     store = ModelStore(spark, store_dir)
-    release_heart_forest(spark, data_dir, store)
-    release_pca_boosting(spark, data_dir, store)
-    events = split_exact(labelled_events(spark, data_dir), "event_id", 0.7, SEED, strata=["driver_type"])
-    release(store, "driver", fit_driver_forest(part(events, "train"), depth), events, keep=["event_id", "vin"])
+    jobs = (partial(release_driver_forest, depth=depth), release_heart_forest, release_pca_boosting)
+    # Each fit is a chain of short passes with few tasks, which alone would leave most cores idle.
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        list(pool.map(lambda job: job(spark, data_dir, store), jobs))
     return reevaluate_store(store)
 
 

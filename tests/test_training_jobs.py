@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import math
 from dataclasses import replace
+from threading import Barrier
 
 import numpy as np
 import pandas as pd
@@ -208,6 +209,13 @@ def test_three_stored_models_repeat_their_test_accuracy(spark, small_data, store
         assert store.find(name).table("test_rows").count() == rows
 
 
+def test_the_three_stored_models_are_trained_side_by_side(spark, store, monkeypatch):
+    all_started = Barrier(3, timeout=10)
+    for job in ("release_heart_forest", "release_pca_boosting", "release_driver_forest"):
+        monkeypatch.setattr(stored_models, job, lambda *_, **__: all_started.wait())
+    assert stored_models.stored_model_reevaluation(spark, "unread", store.root).isEmpty()
+
+
 def test_early_stopping_keeps_the_fewest_trees_with_the_lowest_validation_error(spark, medium_data, monkeypatch):
     monkeypatch.setattr(boosting, "LONG_RUN", replace(boosting.LONG_RUN, rounds=12, step=1.0))
     scored = boosting.tumor_early_stopped_boosting(spark, medium_data)
