@@ -142,12 +142,13 @@ class _Resample:
         """This block's share of the confusion counts, from the cells that the resample holds out."""
         rows = np.flatnonzero(block["held_out"][self.number])
         votes = np.zeros((len(self.candidates), len(rows), self.classes), np.float32)
+        cells = Cells(block["bins"][rows], block["label"][rows], self.first_slots)
         for (candidate, _), (fields, shares) in trees.value.items():
-            leaves = Tree(*fields).descend(block["bins"], rows, self.candidates[candidate].depth)
+            leaves = cells.descend(Tree(*fields), self.candidates[candidate].depth)
             votes[candidate] += shares.take(leaves, axis=0)
         confusion = np.zeros((len(votes), self.classes, self.classes), np.int64)
         for counts, predicted in zip(confusion, votes.argmax(axis=2), strict=True):
-            np.add.at(counts, (block["label"][rows], predicted), block["held_out"][self.number, rows])
+            np.add.at(counts, (cells.labels, predicted), block["held_out"][self.number, rows])
         return confusion
 
 

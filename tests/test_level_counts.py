@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
 import numpy as np
 import pytest
 
 from modelyard.models import forest_sweep
 from modelyard.models.growing_trees import Tree, best_splits
+from modelyard.models.learners import RandomForest
 from modelyard.models.level_counts import Cells, LevelCounter
 
 SIZES = [32, 2, 2, 32, 2, 5, 2]
@@ -40,3 +43,19 @@ def test_the_counts_of_many_tasks_are_merged_before_they_pile_up():
         gathered = forest_sweep._gathered(gathered, [(np.array([task % 2, 127], np.int8), np.array([1, 100], np.int8))])
         assert len(gathered) <= 16
     assert [part.tolist() for part in forest_sweep._merge(gathered)] == [[0, 1, 127], [50, 50, 10_000]]
+
+
+@pytest.mark.parametrize("copies", [0, 2])
+def test_held_out_cells_pass_the_top_of_a_tree_as_bit_sets(monkeypatch, copies):
+    def descend(tree, bins, rows, levels, start=None):
+        assert levels == 0
+        return start
+
+    monkeypatch.setattr(Tree, "descend", descend)
+    resample = forest_sweep._Resample(0, [RandomForest(trees=1, depth=1)], np.array([0, 2]), classes=2)
+    block = {"bins": np.array([[0], [1], [1]], np.uint8), "label": np.array([0, 0, 1], np.int8)}
+    block |= {"held_out": np.full((1, 3), copies), "fitted": np.array([[90, 0, 90]]) * copies}
+    ((key, counts),) = resample.count_level([block], SimpleNamespace(value={(0, 0): Tree.root()}), level=0)
+    splits = best_splits(forest_sweep._merge([counts]), resample.first_slots, classes=2)
+    stump = {key: (Tree.root().grown(splits), np.vstack([[0.5, 0.5], splits.child_shares]))}
+    assert resample.held_out_counts(block, SimpleNamespace(value=stump)).tolist() == [[[copies, copies], [0, copies]]]
