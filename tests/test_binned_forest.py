@@ -65,3 +65,8 @@ def test_exact_edges_are_the_quantiles_and_the_minimum(spark):
 
 def test_the_forest_for_arriving_events_is_grown_from_cells(spark, awkward_data):
     assert_is_the_whole_brake_forest(brakes.save_driver_forest(spark, awkward_data, ModelStore(spark)).load())
+
+
+def test_driving_styles_come_from_a_forest_grown_from_cells(spark, awkward_data, tmp_path):
+    assert not brakes.vehicle_driving_style(spark, awkward_data, str(tmp_path)).where("scored_events > 0").isEmpty()
+    assert_is_the_whole_brake_forest(ModelStore(spark, str(tmp_path)).load(brakes.MODEL_NAME))
