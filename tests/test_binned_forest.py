@@ -70,3 +70,9 @@ def test_the_forest_for_arriving_events_is_grown_from_cells(spark, awkward_data)
 def test_driving_styles_come_from_a_forest_grown_from_cells(spark, awkward_data, tmp_path):
     assert not brakes.vehicle_driving_style(spark, awkward_data, str(tmp_path)).where("scored_events > 0").isEmpty()
     assert_is_the_whole_brake_forest(ModelStore(spark, str(tmp_path)).load(brakes.MODEL_NAME))
+
+
+def test_new_events_are_classified_by_a_forest_grown_from_cells(spark, awkward_data, tmp_path):
+    events = brakes.new_brake_event_classification(spark, awkward_data, str(tmp_path)).collect()
+    assert {(event.is_valid, event.predicted is not None) for event in events} == {(True, True), (False, False)}
+    assert_is_the_whole_brake_forest(ModelStore(spark, str(tmp_path)).load(brakes.MODEL_NAME))
