@@ -62,7 +62,7 @@ class ByteBpe:
         frequent = frequent_words(keep(counts.where("uses > 1"), "word-counts"), shared_words)
         dealt = frequent.repartition(docs.sparkSession.sparkContext.defaultParallelism)
         encoded = dealt.select("word", self.encode_word(F.col("word")).alias("ids"))
-        lexicon = Lexicon(docs.sparkSession, encoded.toArrow())
+        lexicon = Lexicon.of(encoded)
 
         def assemble(parts: Column) -> dict[str, Column]:
             others = F.transform(parts["others"], self.encode_word)

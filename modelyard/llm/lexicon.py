@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from modelyard.llm.arrays import hash_ranges
 from modelyard.llm.texts import as_binary, blocks, dictionary_codes, flat_bytes
@@ -53,9 +54,15 @@ def hash_words(words: pa.Array | pa.ChunkedArray) -> np.ndarray:
 class Lexicon:
     """A bounded table with a distinct ``word`` in each row, broadcast to the tasks."""
 
-    def __init__(self, spark: SparkSession, entries: pa.Table) -> None:
+    def __init__(self, spark: SparkSession, entries: pa.Table | list[bytes]) -> None:
         self._shared = spark.sparkContext.broadcast([entries, None])
 
+    @classmethod
+    def of(cls, entries: DataFrame) -> Lexicon:
+        """From a bounded table on the cluster. It travels in compressed parts, which only the tasks unpack."""
+        parts = [row.part for row in entries.mapInArrow(_compressed, "part binary").collect()]
+        return cls(entries.sparkSession, parts or to_arrow_schema(entries.schema).empty_table())
+
     def look_up(self, words: pa.Array) -> pa.RecordBatch:
         """The other columns of each word's row, or nulls. A hash only proposes the row; the word itself is compared."""
         entries, known = self._by_hash()
@@ -69,7 +76,18 @@ class Lexicon:
         """The rows and their sorted hashes. Each worker process arranges its copy once."""
         held = self._shared.value
         if held[1] is None:
+            if isinstance(held[0], list):
+                held[0] = pa.concat_tables(pa.ipc.open_stream(part).read_all() for part in held[0])
             held[0] = pa.record_batch([column.combine_chunks() for column in held[0].columns], held[0].schema)
             hashes = np.concatenate([np.zeros(0, np.uint64), *map(hash_words, blocks(held[0]["word"], _BLOCK_BYTES))])
             held[:] = held[0].take(np.argsort(hashes)), np.sort(hashes)
         return tuple(held)
+
+
+def _compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    for batch in batches:
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
+            writer.write_batch(batch)
+        yield pa.record_batch({"part": [sink.getvalue().to_pybytes()]})

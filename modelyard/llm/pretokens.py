@@ -17,20 +17,26 @@ from modelyard.llm.arrays import offsets_of
 from modelyard.llm.texts import code_points, flat_bytes, from_flat_bytes
 
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
+_PLANE = 2**16
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
 
 def character_kinds() -> np.ndarray:
     """For every code point, whether it is a letter, a number, white space or something else."""
-    points = np.arange(sys.maxunicode + 1, dtype="<u4")
+    planes = (np.arange(first, first + _PLANE, dtype="<u4") for first in range(0, sys.maxunicode, _PLANE))
+    kinds = np.concatenate([_kinds_of(points) for points in planes])
+    # Arrow takes the four ASCII separators for white space, which Unicode does not.
+    kinds[0x1C:0x20] = _OTHER
+    return kinds
+
+
+def _kinds_of(points: np.ndarray) -> np.ndarray:
     every = points.tobytes().decode("utf-32-le", "replace").encode()
     offsets = offsets_of(1 + np.searchsorted([0x80, 0x800, 0x10000], points, "right"))
     characters = from_flat_bytes(np.frombuffer(every, np.uint8), offsets).view(pa.large_string())
     kinds = np.full(len(points), _OTHER, np.uint8)
     for kind, test in ((_LETTER, pc.utf8_is_alpha), (_NUMBER, pc.utf8_is_numeric), (_SPACE, pc.utf8_is_space)):
         kinds[test(characters).to_numpy(zero_copy_only=False)] = kind
-    # Arrow takes the four ASCII separators for white space, which Unicode does not.
-    kinds[0x1C:0x20] = _OTHER
     return kinds
 
 
