@@ -8,6 +8,7 @@ split has a cut that nothing exceeds.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -73,6 +74,39 @@ def bins_of(cells: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(b"".join(cells.to_pylist()), np.uint8).reshape(len(cells), -1)
 
 
+def by_cell(rows: DataFrame, edges: Sequence[np.ndarray], keys: Sequence[str], sums: Sequence[Column]) -> DataFrame:
+    """The aggregates ``sums`` for each ``cell`` of ``features``, as :func:`cell_of` gives it, and each of ``keys``.
+
+    No row leaves the JVM: bins are found by bisection, and grouped as words of eight.
+    """
+    values = (f"coalesce(features[{place}], double('nan')) AS _value{place}" for place in range(len(edges)))
+    bins = [f"_bin{place}" for place in range(len(edges))]
+    rows = rows.selectExpr("*", *values, *(f"0 AS {name}" for name in bins))
+    for level in reversed(range(max(map(len, edges)).bit_length())):
+        searched = ((place, upper) for place, upper in enumerate(edges) if len(upper) >> level)
+        rows = rows.withColumns({bins[place]: _bisected(place, upper, level) for place, upper in searched})
+
+    words = {f"_word{number}": own[::-1] for number, own in enumerate(batched(bins, 8))}
+    packed = {
+        word: F.expr(" | ".join(f"shiftleft(bigint({name}), {8 * place})" for place, name in enumerate(own)))
+        for word, own in words.items()
+    }
+    digits = (F.lpad(F.hex(word), 2 * len(own), "0") for word, own in words.items())
+    grouped = rows.withColumns(packed).groupBy(*words, *keys).agg(*sums)
+    return grouped.select(F.unhex(F.concat(*digits)).alias("cell"), "*").drop(*words)
+
+
+def _bisected(place: int, upper: np.ndarray, level: int) -> Column:
+    """A feature's bin down to its bit ``level``, from the bits above. Nothing exceeds NaN, which ends the edges."""
+    middles = ", ".join([*map(double_sql, upper[2**level - 1 :: 2 ** (level + 1)].tolist()), "double('nan')"])
+    return F.expr(f"shiftleft(_bin{place}, 1) | int(_value{place} > get(array({middles}), _bin{place}))")
+
+
+def first_slots_of(edges: Sequence[np.ndarray]) -> np.ndarray:
+    """With the bins of all features numbered in a row: the first of each feature, and then their number."""
+    return np.cumsum([0, *(len(upper) + 1 for upper in edges)])
+
+
 def nodes_of(level: int) -> slice:
     """Where the nodes of one level lie in a tree's arrays."""
     return slice(2**level - 1, 2 ** (level + 1) - 1)

@@ -145,8 +145,17 @@ def packed(rows: DataFrame, pack: Callable[[pa.Table], Block]) -> DataFrame:
     return rows.mapInArrow(pack_task, "block binary")
 
 
+def packed_by(rows: DataFrame, key: str, pack: Callable[[pa.Table], Block]) -> DataFrame:
+    """For each value of the integer ``key``, the serialised block that ``pack`` makes of its bounded number of rows."""
+
+    def pack_group(group: pa.Table) -> pa.Table:
+        return pa.table({key: [group[key][0].as_py()], "block": [pickle.dumps(pack(group))]})
+
+    return rows.groupBy(key).applyInArrow(pack_group, f"{key} long, block binary")
+
+
 def unpacked(blocks: DataFrame) -> RDD:
-    """The blocks of a table made by :func:`packed`."""
+    """The blocks of a table made by :func:`packed` or :func:`packed_by`."""
     return blocks.rdd.map(lambda row: pickle.loads(row.block))
 
 

@@ -18,6 +18,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,19 +27,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.matrices import to_matrix
-from modelyard.models.binned_trees import bins_of, cell_of, exact_edges
-from modelyard.models.examples import Block, Blocks, Examples, packed, unpacked
+from modelyard.models.binned_trees import bins_of, by_cell, exact_edges, first_slots_of
+from modelyard.models.examples import Block, Blocks, Examples, packed_by, unpacked
 from modelyard.models.growing_trees import Counts, Tree, add_up, best_splits, narrow
 from modelyard.models.grown_forest import GrownForest
 from modelyard.models.learners import RandomForest
 from modelyard.models.level_counts import Cells, LevelCounter
 from modelyard.operators.ranking import number_rows
+from modelyard.session import temporary_settings
 from modelyard.storage import materialize
 
 # A candidate's number and a tree's.
 TreeKey = tuple[int, int]
 
 _CELLS_PER_TASK = 200_000
+_CELLS_PER_BLOCK = 60_000
+# With many features or resamples, binning and counting as one method would be too long for HotSpot to compile.
+_CELL_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 _RESAMPLES_AT_A_TIME = 10
 _UNMERGED_COUNTS = 16
 # Most cells hold few rows. Looking a weight up among the quantiles of Poisson(n) is much faster than drawing it.
@@ -63,7 +68,7 @@ class BinnedForest(RandomForest):
             raise ValueError("a binned forest takes numeric features; code categories as indicators")
         rows = examples.rows.withColumn("uses", F.array(F.lit(1)))
         with _cell_blocks(rows, self.bins, resamples=1) as (blocks, edges):
-            grown = _grow(blocks, _Resample(0, [self], _first_slots(edges), examples.classes)).values()
+            grown = _grow(blocks, _Resample.of(0, [self], edges, examples.classes)).values()
         return GrownForest(edges, self.depth, [Tree(*fields) for fields, _ in grown], [shares for _, shares in grown])
 
 
@@ -79,7 +84,7 @@ def sweep(examples: Examples, candidates: Sequence[RandomForest], resamples: int
     with _cell_blocks(examples.rows, candidates[0].bins, resamples) as (blocks, edges):
 
         def measure(resample: int) -> np.ndarray:
-            return _measure(blocks, _Resample(resample, candidates, _first_slots(edges), examples.classes))
+            return _measure(blocks, _Resample.of(resample, candidates, edges, examples.classes))
 
         with ThreadPoolExecutor(_RESAMPLES_AT_A_TIME) as pool:
             return np.stack(list(pool.map(measure, range(resamples))), axis=1)
@@ -87,22 +92,37 @@ def sweep(examples: Examples, candidates: Sequence[RandomForest], resamples: int
 
 @contextmanager
 def _cell_blocks(rows: DataFrame, bins: int, resamples: int) -> Iterator[tuple[Blocks, list[np.ndarray]]]:
-    """Cache the cells as blocks, in a layout that follows from the rows alone; also give the edges.
+    """Cache the cells as blocks, which follow from the rows alone because they seed the bags; also give the edges.
 
     Each task gets a run of the sorted cells. Those are alike, so it has counts for only some of the deep nodes.
     """
     edges = exact_edges(rows, bins)
-    cells, order = materialize(_cells(rows, edges, resamples)), [F.col("cell"), F.col("label")]
-    count = cells.count()
-    tasks = math.ceil(count / _CELLS_PER_TASK)
-    task = F.expr(f"int((place - 1) * {tasks} DIV {count})")
-    dealt = number_rows(cells, [], order, "place").repartitionById(tasks, task).sortWithinPartitions("place")
-    with Blocks(unpacked(materialize(packed(dealt, partial(_as_block, resamples=resamples))))) as blocks:
+    with temporary_settings(rows.sparkSession, _CELL_SETTINGS):
+        cells = materialize(_cells(rows, edges, resamples))
+    count, order = cells.count(), [F.col("cell"), F.col("label")]
+    runs = math.ceil(count / _CELLS_PER_TASK)
+    run_start = f"(((place - 1) * {runs} DIV {count}) * {count} + {runs - 1}) DIV {runs}"
+    block_start = F.expr(f"place - 1 - (place - 1 - {run_start}) % {_CELLS_PER_BLOCK}")
+    numbered = number_rows(cells, [], order, "place").withColumn("start", block_start)
+    stored = packed_by(numbered, "start", partial(_as_block, resamples=resamples))
+    tasks = _in_full_waves(runs, rows.sparkSession.sparkContext.defaultParallelism)
+    dealt = stored.repartitionById(tasks, F.expr(f"int(start * {tasks} DIV {count})"))
+    with Blocks(unpacked(materialize(dealt))) as blocks:
         yield blocks, edges
 
 
-def _first_slots(edges: Sequence[np.ndarray]) -> np.ndarray:
-    return np.cumsum([0, *(len(upper) + 1 for upper in edges)])
+def _in_full_waves(tasks: int, cores: int) -> int:
+    """Every level waits for its last task, so a few tasks more than there are cores would double its time."""
+    return tasks if tasks < cores else tasks - tasks % cores
+
+
+class _Settings(NamedTuple):
+    """All that tasks need of a learner. The learner itself would make each worker load MLlib."""
+
+    trees: int
+    depth: int
+    seed: int
+    inputs_per_split: int | None
 
 
 @dataclass(frozen=True)
@@ -110,10 +130,15 @@ class _Resample:
     """What tasks do for the forests of one resample."""
 
     number: int
-    candidates: Sequence[RandomForest]
+    candidates: Sequence[_Settings]
     first_slots: np.ndarray
     classes: int
 
+    @classmethod
+    def of(cls, number: int, learners: Sequence[RandomForest], edges: Sequence[np.ndarray], classes: int) -> _Resample:
+        candidates = [_Settings(own.trees, own.depth, own.seed, own.inputs_per_split) for own in learners]
+        return cls(number, candidates, first_slots_of(edges), classes)
+
     def class_counts(self, block: Block) -> np.ndarray:
         return np.bincount(block["label"], block["fitted"][self.number], self.classes)
 
@@ -124,6 +149,8 @@ class _Resample:
             fitted = np.flatnonzero(block["fitted"][self.number])
             cells.append(Cells(block["bins"][fitted], block["label"][fitted], self.first_slots))
             urns.append((block["fitted"][self.number, fitted], zlib.crc32(block["bins"])))
+        if not cells:
+            return
         growing, width = {key: Tree(*fields) for key, fields in trees.value.items()}, len(self.first_slots) - 1
         counter = LevelCounter(cells, self.first_slots, self.classes, max(tree.open_nodes for tree in growing.values()))
         for (candidate, number), tree in growing.items():
@@ -218,13 +245,11 @@ def _cells(rows: DataFrame, edges: Sequence[np.ndarray], resamples: int) -> Data
     """Per distinct binned row and label, by resample: how often it is ``fitted`` and ``held_out``."""
     fitted = ", ".join(f"sum(uses[{resample}])" for resample in range(resamples))
     held_out = ", ".join(f"count_if(uses[{resample}] = 0)" for resample in range(resamples))
-    return (
-        rows.select(cell_of(F.col("features"), edges).alias("cell"), "label", "uses")
-        .groupBy("cell", "label")
-        .agg(F.expr(f"array({fitted}) AS fitted"), F.expr(f"array({held_out}) AS held_out"))
-    )
+    counts = F.expr(f"array({fitted}) AS fitted"), F.expr(f"array({held_out}) AS held_out")
+    return by_cell(rows, edges, ["label"], counts)
 
 
 def _as_block(cells: pa.Table, resamples: int) -> Block:
+    cells = cells.sort_by("place")
     counts = {name: narrow(to_matrix(cells[name], resamples)).T.copy() for name in ("fitted", "held_out")}
     return {"bins": bins_of(cells["cell"]), "label": narrow(cells["label"].to_numpy()), **counts}

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pytest
+from pyspark import SparkContext, cloudpickle
 from pyspark.sql import functions as F
 
 from modelyard.features.preparation import TooFewRows, fit_indexed
 from modelyard.models import forest_sweep
-from modelyard.models.binned_trees import exact_edges
+from modelyard.models.binned_trees import exact_edges, to_bins
 from modelyard.models.classifier import train
 from modelyard.models.forest_sweep import BinnedForest
 from modelyard.models.grown_forest import GrownForest
 from modelyard.models.store import ModelStore
+from modelyard.operators.bounded import local_table
 from modelyard.plans.brakes import forests as brakes
 from modelyard.session import temporary_settings
 from tests.test_trees import NAMES, SIGNAL, VALUES, as_examples, as_table
@@ -76,3 +80,34 @@ def test_new_events_are_classified_by_a_forest_grown_from_cells(spark, awkward_d
     events = brakes.new_brake_event_classification(spark, awkward_data, str(tmp_path)).collect()
     assert {(event.is_valid, event.predicted is not None) for event in events} == {(True, True), (False, False)}
     assert_is_the_whole_brake_forest(ModelStore(spark, str(tmp_path)).load(brakes.MODEL_NAME))
+
+
+def test_rows_are_reduced_to_their_cells_without_leaving_the_jvm(spark):
+    edges = [np.linspace(-1, 1, size) for size in (254, 1, 2, 3, 4, 31, 32, 128, 129, 7)]
+    random = np.random.default_rng(1)
+    choices = ([*upper, *np.nextafter(upper, 2), -0.0, -np.inf, np.inf, np.nan] for upper in edges)
+    values = np.column_stack([random.choice(own, 400) for own in choices])[random.integers(400, size=900)]
+    schema = "features array<double>, label int, uses array<int>"
+    cells = forest_sweep._cells(local_table(spark, [(row, 1, [2, 0]) for row in values.tolist()], schema), edges, 2)
+    expected = Counter(map(bytes, to_bins(values, edges)))
+    assert sorted(cells.collect()) == [(cell, 1, [2 * n, 0], [0, n]) for cell, n in sorted(expected.items())]
+    assert "Arrow" not in cells._jdf.queryExecution().executedPlan().toString()
+
+
+def test_the_same_blocks_are_dealt_to_full_waves_of_tasks(spark, monkeypatch):
+    def tasks(cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        with forest_sweep._cell_blocks(rows, bins=200, resamples=1) as (blocks, _):
+            return blocks.rdd.map(lambda block: block["bins"].ravel().tolist()).glom().collect()
+
+    monkeypatch.setattr(forest_sweep, "_CELLS_PER_TASK", 20)
+    rows = spark.range(100).selectExpr("array(double(id)) AS features", "0 AS label", "array(1) AS uses")
+    for cores, expected in ((4, 4), (8, 5)):
+        dealt = tasks(cores)
+        assert len(dealt) == expected
+        assert sorted(block for own in dealt for block in own) == np.arange(100).reshape(5, 20).tolist()
+
+
+def test_the_tasks_that_grow_trees_do_not_load_mllib():
+    resample = forest_sweep._Resample.of(0, [BinnedForest()], [np.zeros(1)], classes=2)
+    assert b"pyspark.ml" not in cloudpickle.dumps(resample)
