@@ -10,8 +10,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from modelyard.functions.matrices import map_matrix
-from modelyard.models.binned_trees import to_bins
+from modelyard.models.binned_trees import first_slots_of, to_bins
 from modelyard.models.growing_trees import Tree
+from modelyard.models.level_counts import BinnedRows
 
 _SAVED_SCHEMA = "tree bigint, feature array<int>, cut array<int>, left array<int>, shares array<float>"
 
@@ -61,5 +62,5 @@ class GrownForest:
         return cls(list(map(np.array, saved["edges"])), saved["depth"], trees, shares)
 
     def _nodes(self, bins: np.ndarray) -> Iterator[np.ndarray]:
-        rows = np.arange(len(bins))
-        return (tree.descend(bins, rows, self.depth) for tree in self.trees)
+        rows = BinnedRows(bins, first_slots_of(self.edges))
+        return (rows.descend(tree, self.depth) for tree in self.trees)

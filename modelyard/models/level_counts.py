@@ -16,11 +16,11 @@ _BIT_SET_LEVELS = 7
 _FEWEST_JOINT_BINS, _MOST_JOINT_BINS = 32, 1024
 
 
-class Cells:
-    """A block of binned rows with their labels, arranged for sending them down many trees."""
+class BinnedRows:
+    """A block of binned rows, arranged for sending them down many trees."""
 
-    def __init__(self, bins: np.ndarray, labels: np.ndarray, first_slots: np.ndarray):
-        self.bins, self.labels, self.first_slots, self.rows = bins, labels, first_slots, np.arange(len(bins))
+    def __init__(self, bins: np.ndarray, first_slots: np.ndarray):
+        self.bins, self.first_slots, self.rows = bins, first_slots, np.arange(len(bins))
         self.columns = bins.T.copy()
         cuts = (np.arange(size, dtype=np.uint8)[:, None] for size in np.diff(first_slots))
         # By slot, the set of the rows whose bin exceeds it. That of the very last slot is empty.
@@ -41,6 +41,14 @@ class Cells:
         return tree.descend(self.bins, self.rows, levels - top, gather(node, turns))
 
 
+class Cells(BinnedRows):
+    """Binned rows with their labels."""
+
+    def __init__(self, bins: np.ndarray, labels: np.ndarray, first_slots: np.ndarray):
+        super().__init__(bins, first_slots)
+        self.labels = labels
+
+
 class LevelCounter:
     """Counts the blocks of one task for trees that have at most ``widest`` open nodes."""
 
